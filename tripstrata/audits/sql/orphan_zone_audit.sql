@@ -4,7 +4,7 @@ WITH ends AS (
     SELECT 'dropoff', dolocationid, * FROM trips
 )
 SELECT type, location_id, count(*) AS trip_count, count(passenger_count) AS lost_count,
-       round(sum(total_amount) FILTER (passenger_count IS NOT NULL), 2) AS lost_amount,
+       round(round(sum(total_amount) FILTER (passenger_count IS NOT NULL) * 100, 4)) / 100 AS lost_amount,
        min(tpep_pickup_datetime) AS first_pickup, max(tpep_pickup_datetime) AS last_pickup
 FROM ends ANTI JOIN zones ON locationid = location_id
 GROUP BY ALL

@@ -16,6 +16,13 @@ def require_location(path: str) -> str:
     return path.rstrip("/")
 
 
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are the same or one lies inside the other, however they are spelled."""
+    resolved = (resolve(spark, require_location(path)) for path in (one, other))
+    shorter, longer = sorted((f"{storage.makeQualified(path).toString()}/" for storage, path in resolved), key=len)
+    return longer.startswith(shorter)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = resolve(spark, path)
     return filesystem.exists(location)

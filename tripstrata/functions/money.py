@@ -36,7 +36,8 @@ def cents(amount: ColumnOrName) -> Column:
 
 def rounded_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the sum of the non-null amounts to the cent, null if there is none."""
-    return F.round(F.sum(amount), 2)
+    # Dropping the floating-point noise first keeps the order of rows from deciding a half cent.
+    return F.round(F.round(F.sum(amount), 6), 2)
 
 
 def positive_sum(amount: ColumnOrName) -> Column:

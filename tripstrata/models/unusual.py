@@ -5,6 +5,8 @@ tariff and time. The deviations are judged together, by their Mahalanobis distan
 long, slow and dear at once and scores low, while a high fare for a short ride scores high.
 """
 
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -12,14 +14,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.functions import ColumnOrName
 from tripstrata.functions.clock import day_of_week, in_seconds
 from tripstrata.functions.trips import trip_duration
 from tripstrata.models.features import GroupEffects, signed_log
 from tripstrata.schema import CHARGES, PICKUP_TIME, RIDE, ROUTE
 
 READINGS = ("distance", "duration", "fare", "surcharges", "tip", "total")
-# Trips beyond this score are left out when the normal spread is estimated a second time.
-_TRIM_SCORE = 5.0
+# A reading that is off by more than this (a factor of four) says nothing about normal trips.
+# Learning from such readings would widen the normal spread until it hides them.
+_ORDINARY = math.log(4)
 # The least variance of a reading, so that one that hardly ever deviates does not flag every cent.
 _VARIANCE_FLOOR = 0.1**2
 
@@ -63,21 +67,26 @@ def score_trips(silver: DataFrame, flag_above: float = 8.0) -> DataFrame:
     # Coarse groups come first, so a route with few trips falls back on its pair of boroughs.
     coarse = {"places": ["pu_borough", "pu_service_zone", "do_borough", "do_service_zone", "ratecodeid"]}
     fine = {"route": ROUTE, "hour": [day_of_week(PICKUP_TIME) > 5, F.hour(PICKUP_TIME)], "payment": ["payment_type"]}
-    for groupings in (coarse, fine):
-        usual = GroupEffects.fit(deviations, groupings, {name: F.col(name) for name in READINGS}, prior_rows=5)
-        left = {
-            name: F.col(name) - mean - sum(F.col(f"{grouping}_{name}") for grouping in groupings)
-            for name, mean in usual.means.items()
-        }
-        deviations = usual.attach(deviations).withColumns(left).drop(*usual.columns)
-    deviations = deviations.fillna(0.0, READINGS)
+    deviations = _less_usual(deviations, coarse, learn_within=math.inf)
+    deviations = _less_usual(deviations, fine, learn_within=_ORDINARY).fillna(0.0, READINGS)
 
-    ordinary = _Spread.of(deviations).score(deviations).where(F.col("score") <= _TRIM_SCORE)
+    ordinary = deviations.where(F.greatest(*map(F.abs, READINGS)) <= _ORDINARY)
     scored = _Spread.of(ordinary).score(deviations).withColumn("unusual", F.col("score") > flag_above)
     amounts = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
     return scored.select(*RIDE, *amounts, "missing_readings", "score", "reason", "unusual")
 
 
+def _less_usual(trips: DataFrame, groupings: Mapping[str, Sequence[ColumnOrName]], learn_within: float) -> DataFrame:
+    """Subtract from each reading what is usual in the trip's groups."""
+    targets = {name: F.when(F.abs(name) <= learn_within, F.col(name)) for name in READINGS}
+    usual = GroupEffects.fit(trips, groupings, targets, prior_rows=5)
+    left = {
+        name: F.col(name) - mean - sum(F.col(f"{grouping}_{name}") for grouping in groupings)
+        for name, mean in usual.means.items()
+    }
+    return usual.attach(trips).withColumns(left).drop(*usual.columns)
+
+
 def _readings() -> dict[str, Column]:
     def added_up(names) -> Column:
         return sum(F.coalesce(name, F.lit(0.0)) for name in names)

@@ -43,6 +43,16 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pic
     return rows.groupBy(*keys).agg(chosen.alias("chosen")).select("chosen.*")
 
 
+def count_in_both(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct key of two tables, with its `old_copies` and `new_copies`. Null equals null.
+
+    Both tables go through one aggregation instead of a join, so copies collapse before the shuffle.
+    """
+    tagged = old.select(*keys, F.lit(False).alias("is_new")).union(new.select(*keys, F.lit(True)))
+    is_new = F.col("is_new")
+    return tagged.groupBy(*keys).agg(F.count_if(~is_new).alias("old_copies"), F.count_if(is_new).alias("new_copies"))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on columns of the same name, in which null equals null."""
     renamed = {key: f"right_{key}" for key in keys}

@@ -6,7 +6,6 @@ Totals can be added up, so the same definitions serve batch runs, streaming refr
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +16,7 @@ from tripstrata.filesystem import require_location
 from tripstrata.functions.clock import month_of, month_start
 from tripstrata.functions.labels import TRIP_LABELS
 from tripstrata.operators.keyed import row_count
+from tripstrata.plans.silver import picked_up_in
 from tripstrata.schema import DOUBLE, LONG, MONTH, PICKUP_TIME, TEXT, schema_of
 from tripstrata.sinks.parquet import replace_table
 from tripstrata.sources.parquet import read_declared, read_inferred
@@ -149,16 +149,11 @@ def replace_month(silver: DataFrame, gold: str, month: str, marts: Sequence[Mart
     The month's own folder is overwritten. A dynamic overwrite would keep its old rows if `silver`
     had no trip in that month.
     """
-    first_day = datetime.strptime(month, "%Y-%m")
 
     def write_month(rows: DataFrame, path: str, partition: str) -> None:
-        replace_table(rows.drop(partition), f"{path}/{partition}={first_day:%Y-%m}")
+        replace_table(rows.drop(partition), f"{path}/{partition}={month}")
 
-    write_marts(_totals_in_one_scan(silver.where(picked_up_in(month)), marts), gold, marts, write_month)
-
-
-def picked_up_in(month: str) -> Column:
-    return month_start(PICKUP_TIME) == F.lit(f"{datetime.strptime(month, '%Y-%m'):%Y-%m-%d}").cast("date")
+    write_marts(_totals_in_one_scan(picked_up_in(silver, month), marts), gold, marts, write_month)
 
 
 def read_marts(spark: SparkSession, gold: str) -> DataFrame:

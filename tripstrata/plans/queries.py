@@ -81,9 +81,9 @@ def silver_labelled_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_recover_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trips that are added to silver once the updates have brought their zones."""
     target = f"{scratch_folder(spark, 'lake')}/silver"
-    trips, former = read_table(spark, sf_dir, "trips"), read_table(spark, sf_dir, "zones")
-    silver.write_silver(trips, former, target)
-    return upkeep.recover_orphans(trips, zone_insert_if_absent(spark, sf_dir), former, target)
+    trips = read_table(spark, sf_dir, "trips")
+    silver.write_silver(trips, read_table(spark, sf_dir, "zones"), target)
+    return upkeep.recover_orphans(trips, zone_insert_if_absent(spark, sf_dir), target)
 
 
 def silver_restate_zones(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.functions.clock import month_of, month_start
-from tripstrata.operators.keyed import distinct_values, is_among, null_safe_join, row_count
-from tripstrata.plans.gold import picked_up_in
-from tripstrata.plans.silver import with_month
+from tripstrata.operators.keyed import count_in_both, distinct_values, is_among, null_safe_join, row_count
+from tripstrata.plans.silver import picked_up_in, with_month
 from tripstrata.schema import DROPOFF_TIME, MONTH, PICKUP_TIME, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
 from tripstrata.sinks.parquet import finish_rewrite, rewrite
 from tripstrata.sources.parquet import read_declared
@@ -28,19 +27,10 @@ def distinct_records(bronze: DataFrame) -> DataFrame:
 
 
 def month_difference(old: DataFrame, new: DataFrame, month: str) -> DataFrame:
-    """The records of a month (yyyy-MM) whose number of copies differs between two issues.
-
-    Both issues go through one aggregation instead of a join, so copies collapse before the shuffle.
-    """
-    old_copies, new_copies = F.col("old_copies"), F.col("new_copies")
-    return (
-        _tagged(old, new, TRIP_COLUMNS)
-        .where(picked_up_in(month))
-        .groupBy(*TRIP_COLUMNS)
-        .agg(F.count_if(~F.col("is_new")).alias("old_copies"), F.count_if("is_new").alias("new_copies"))
-        .where(old_copies != new_copies)
-        .withColumn("change", F.when(old_copies == 0, "added").when(new_copies == 0, "removed").otherwise("recounted"))
-    )
+    """The records of a month (yyyy-MM) whose number of copies differs between two issues."""
+    change = F.when(F.col("old_copies") == 0, "added").when(F.col("new_copies") == 0, "removed").otherwise("recounted")
+    counted = count_in_both(picked_up_in(old, month), picked_up_in(new, month), TRIP_COLUMNS)
+    return counted.where("old_copies <> new_copies").withColumn("change", change)
 
 
 def merge_rides(revised: DataFrame, table: str) -> DataFrame:
@@ -55,19 +45,10 @@ def merge_rides(revised: DataFrame, table: str) -> DataFrame:
     stored = read_declared(spark, table, _MERGED_SCHEMA).where(is_among(MONTH, months)).drop("merge_action")
 
     # With one stored row per ride on their other side, both joins can be split on a hot ride.
-    rides = materialize(
-        _tagged(stored, revised, MERGE_KEY)
-        .groupBy(*MERGE_KEY)
-        .agg(F.bool_or("is_new").alias("revised"), F.bool_and("is_new").alias("unseen"))
-        .where("revised")
-        .select(*MERGE_KEY, F.when(F.col("unseen"), "inserted").otherwise("replaced").alias("merge_action")),
-        "revised-rides",
-    )
+    action = F.when(F.col("old_copies") == 0, "inserted").otherwise("replaced").alias("merge_action")
+    rides = count_in_both(stored, revised, MERGE_KEY).where("new_copies > 0").select(*MERGE_KEY, action)
+    rides = materialize(rides, "revised-rides")
     kept = null_safe_join(stored, rides, MERGE_KEY, "left_anti")
     incoming = null_safe_join(with_month(revised.select(*TRIP_COLUMNS)), rides, MERGE_KEY, "left")
     rewrite(kept.unionByName(incoming, allowMissingColumns=True), table, MONTH)
     return read_declared(spark, table, _MERGED_SCHEMA).fillna("kept", ["merge_action"]).drop(MONTH)
-
-
-def _tagged(old: DataFrame, new: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return old.select(*columns, F.lit(False).alias("is_new")).union(new.select(*columns, F.lit(True)))

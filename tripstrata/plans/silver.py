@@ -3,19 +3,19 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import month_of
+from tripstrata.functions.clock import month_of, wall_clock
 from tripstrata.functions.labels import TRIP_LABELS
 from tripstrata.operators.keyed import row_count
 from tripstrata.operators.roles import join_roles
 from tripstrata.schema import (
     MONTH,
     PICKUP_TIME,
-    ROLE_COLUMNS,
     ROUTE,
     SILVER_COLUMNS,
     TRIP_COLUMNS,
@@ -68,6 +68,15 @@ def with_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn(MONTH, month_of(PICKUP_TIME))
 
 
+def picked_up_in(trips: DataFrame, month: str) -> DataFrame:
+    """The trips of one month, given as yyyy-MM. Of a table stored by month, only that partition is read."""
+    start = datetime.fromisoformat(f"{month}-01")
+    if MONTH in trips.columns:
+        return trips.where(F.col(MONTH) == month)
+    end = (start + timedelta(days=31)).replace(day=1)
+    return trips.where((F.col(PICKUP_TIME) >= wall_clock(start)) & (F.col(PICKUP_TIME) < wall_clock(end)))
+
+
 def write_silver(
     bronze: DataFrame, zones: DataFrame, silver: str, files: int | None = None, by_month: bool = False
 ) -> SilverCounts:
@@ -125,7 +134,7 @@ def split_bronze(bronze: DataFrame, zones: DataFrame, silver: str, quarantine: s
     Raises if the two stored tables do not add up to bronze.
     """
     spark = bronze.sparkSession
-    accepted = to_silver(bronze, zones).select(*TRIP_COLUMNS, *ROLE_COLUMNS)
+    accepted = to_silver(bronze, zones).select(*SILVER_COLUMNS)
     rejected = with_rejection_reason(bronze, zones).where(F.isnotnull("reason")).select(*bronze.columns, "reason")
     run_together(spark, [partial(replace_table, accepted, silver), partial(replace_table, rejected, quarantine)])
 

@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 from tripstrata import filesystem
 from tripstrata.functions.clock import month_of, month_start
 from tripstrata.functions.money import rounded_sum
-from tripstrata.operators.keyed import aggregate_by_month, distinct_values, is_among, null_safe_join, row_count
+from tripstrata.operators.keyed import (
+    aggregate_by_month,
+    count_in_both,
+    distinct_values,
+    is_among,
+    null_safe_join,
+    row_count,
+)
 from tripstrata.operators.roles import join_roles
 from tripstrata.plans.silver import to_silver, with_month
 from tripstrata.schema import (
     MONTH,
     MONTHLY_SILVER_SCHEMA,
     PICKUP_TIME,
+    ROUTE,
     SILVER_COLUMNS,
     SILVER_SCHEMA,
     ZONE_ATTRIBUTES,
@@ -38,8 +46,7 @@ def compact_silver(spark: SparkSession, source: str, target: str, max_rows_per_f
     Every file has a task of its own, so a large month is written in parallel. The source is left
     as it is, which is why a stop loses nothing: point readers at `target` once the job has ended.
     """
-    source, target = filesystem.require_location(source), filesystem.require_location(target)
-    if f"{source}/".startswith(f"{target}/") or f"{target}/".startswith(f"{source}/"):
+    if filesystem.overlap(spark, source, target):
         raise ValueError("the compacted table must lie apart from its source")
 
     # A row's place in its source file spreads copies of one record, and is the same on a retry.
@@ -60,24 +67,26 @@ def compact_silver(spark: SparkSession, source: str, target: str, max_rows_per_f
     )
 
 
-def recover_orphans(bronze: DataFrame, zones: DataFrame, former_zones: DataFrame, silver: str) -> DataFrame:
-    """Append to silver, built with `former_zones`, the trips that the enlarged `zones` now admit.
+def recover_orphans(bronze: DataFrame, zones: DataFrame, silver: str) -> DataFrame:
+    """Append to silver the trips that new zones now admit, and return them.
 
-    Returns these trips as stored, and logs the months whose marts are out of date. Trips that are
-    stored already are not appended again, also if an earlier run stored only some of them.
+    These are the trips of the routes on which silver has fewer rows than it should. So a rerun
+    appends nothing, or just what a stopped run left out. The months whose marts are now out of
+    date are logged.
     """
-    spark = bronze.sparkSession
-    stored, partition = _open_silver(spark, silver)
-    missing = _outside(to_silver(bronze, zones), former_zones)
-    present = _outside(stored, former_zones)
-    missing = materialize(missing if present.isEmpty() else missing.exceptAll(present), "recovered")
+    stored, partition = _open_silver(bronze.sparkSession, silver)
+    stored, admitted = stored.select(*SILVER_COLUMNS), to_silver(bronze, zones).select(*SILVER_COLUMNS)
+    short = materialize(count_in_both(stored, admitted, ROUTE).where("old_copies < new_copies"), "short-routes")
+    missing = admitted.join(short, list(ROUTE), "left_semi")
+    if not short.where("old_copies > 0").isEmpty():
+        missing = missing.exceptAll(stored.join(short, list(ROUTE), "left_semi"))
+    missing = materialize(missing.select(*SILVER_COLUMNS), "recovered")
 
     stale = distinct_values(missing, month_of(PICKUP_TIME))
     if stale:
-        rows = with_month(missing).hint("rebalance", MONTH) if partition else missing.hint("rebalance")
-        rows.write.parquet(silver, mode="append", partitionBy=partition)
+        (with_month(missing) if partition else missing).write.parquet(silver, mode="append", partitionBy=partition)
         log.warning("%s: recovered trips make the marts of these months stale: %s", silver, sorted(stale, key=str))
-    return _outside(read_declared(spark, silver, SILVER_SCHEMA), former_zones)
+    return missing
 
 
 def restate_silver(zones: DataFrame, silver: str) -> DataFrame:
@@ -119,9 +128,3 @@ def _open_silver(spark: SparkSession, silver: str) -> tuple[DataFrame, str | Non
     if filesystem.matching(spark, f"{silver}/*=*") != filesystem.matching(spark, f"{silver}/{MONTH}=*"):
         raise ValueError(f"{silver} is partitioned by something other than {MONTH}: compact it first")
     return read_declared(spark, silver, MONTHLY_SILVER_SCHEMA), MONTH
-
-
-def _outside(silver: DataFrame, zones: DataFrame) -> DataFrame:
-    """The silver rows that start or end in a zone that `zones` lacks."""
-    joined = join_roles(silver, zones.select(ZONE_KEY), ZONE_KEY, ZONE_ROLES, "left")
-    return joined.where(F.isnull("pu_locationid") | F.isnull("do_locationid")).select(*SILVER_COLUMNS)
