@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tests.rows import ZONES, awkward_tables, write_file, write_tables
 from tripstrata.schema import ZONE_SCHEMA
 
-pytest.register_assert_rewrite("tests.compare")
+pytest.register_assert_rewrite("tests.compare", "tests.plans")
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, sql_rows
+from tests.plans import assert_plan_scales
 from tests.rows import NOON, ZONES, frame, trip
 from tripstrata.functions.clock import wall_clock
 from tripstrata.models import queries
@@ -74,6 +75,7 @@ def test_every_later_trip_gets_a_duration_that_ignores_its_dropoff(spark, awkwar
     expected = sql_rows(f"SELECT pickup, pulocationid, dolocationid, trip_distance, duration {TIMED} AND {LATER}", awkward)
     assert_same_rows(scored.drop("predicted_seconds"), expected)
     assert all(0 < row.predicted_seconds < math.inf for row in scored.collect())
+    assert_plan_scales(scored)
 
     slower = f"if({DROPOFF_TIME} - {PICKUP_TIME} = INTERVAL 10 MINUTE, {DROPOFF_TIME} + INTERVAL 1 HOUR, {DROPOFF_TIME})"
     altered = altered_from(silver, queries.TRAIN_BEFORE, fare_amount="0", **{DROPOFF_TIME: slower})
@@ -94,6 +96,7 @@ def test_every_later_card_trip_gets_a_probability_that_ignores_its_tip(spark, aw
     columns = "vendorid, pickup, pulocationid, dolocationid, fare_amount, 4 * tip_amount >= fare_amount"
     assert_same_rows(scored.drop("probability"), sql_rows(f"SELECT {columns} {TIPPED} AND {LATER}", awkward))
     assert all(0 <= row.probability <= 1 for row in scored.collect())
+    assert_plan_scales(scored)
 
     altered = altered_from(silver, queries.TRAIN_BEFORE, tip_amount="tip_amount * 9", total_amount="0")
     assert_same_rows(score_generous_tips(altered, queries.TRAIN_BEFORE).drop("generous"), scored.drop("generous"))
@@ -112,6 +115,7 @@ def test_every_other_trip_gets_a_learned_rate_code_that_ignores_its_own(spark, a
                     FROM silver WHERE (ratecodeid BETWEEN 1 AND 6 AND NOT {LATER}) IS NOT TRUE"""
     assert_same_rows(inferred.drop("predicted_code"), sql_rows(statement, awkward))
     assert {row.predicted_code for row in inferred.collect()} <= {1, 2, 6}
+    assert_plan_scales(inferred)
 
     again = infer_rate_codes(altered_from(silver, queries.TRAIN_BEFORE, ratecodeid="4"), queries.TRAIN_BEFORE)
     assert_same_rows(again.drop("ratecodeid", "row_role"), inferred.drop("ratecodeid", "row_role"))
@@ -195,3 +199,4 @@ def test_every_trip_gets_a_finite_score(spark, awkward):
     scored = queries.score_unusual_trips(spark, awkward)
     assert_same_rows(scored.select(*scored.columns[:9]), silver_view(spark, awkward).select(*scored.columns[:9]))
     assert all(0 <= row.score < math.inf and row.reason for row in scored.collect())
+    assert_plan_scales(scored)

@@ -1,5 +1,6 @@
 """The stored silver and gold tables: their layout, their upkeep, and the daily run."""
 
+import logging
 from datetime import datetime
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import ZONES, data_files, delivery, frame, trip, write_file, zone
+from tripstrata.filesystem import move_folder
 from tripstrata.plans import gold
 from tripstrata.plans.daily import Lake, run_daily
 from tripstrata.plans.revisions import merge_rides
@@ -190,20 +192,26 @@ def test_a_merge_that_stops_with_a_month_gone_is_completed_by_a_rerun(spark, tmp
     def trips(*rows):
         return frame(spark, rows, TRIP_SCHEMA)
 
-    def lose_february(*_):
-        trips().write.parquet(f"{table}/pickup_month=2024-02", mode="overwrite")
-
     table, kept = f"{tmp_path}/trips", [trip(JANUARY), trip(vendorid=2), trip(vendorid=2)]
     revised = [trip(dolocationid=4), trip(None, vendorid=None, tip_amount=5.0), trip(vendorid=3), trip(vendorid=3)]
     replace_table(with_month(trips(*kept, trip(), trip(), trip(None, vendorid=None))), table, MONTH)
     january = data_files(f"{table}/pickup_month=2024-01")
 
-    with stop_in("tripstrata.sinks.parquet._publish", lose_february):
+    with stop_in("tripstrata.filesystem.move_folder", move_folder):
         merge_rides(trips(*revised), table)
+    assert not Path(f"{table}/pickup_month=2024-02").exists()
     assert_same_rows(merge_rides(trips(*revised), table).drop("merge_action"), trips(*kept, *revised))
     assert data_files(f"{table}/pickup_month=2024-01") == january
 
 
+def test_a_merge_reports_its_own_actions_and_not_those_of_an_earlier_one(spark, tmp_path):
+    table = f"{tmp_path}/trips"
+    replace_table(with_month(frame(spark, [trip(JANUARY, vendorid=1), trip(vendorid=2)], TRIP_SCHEMA)), table, MONTH)
+    merge_rides(frame(spark, [trip(JANUARY, vendorid=1)], TRIP_SCHEMA), table)
+    merged = merge_rides(frame(spark, [trip(vendorid=2), trip(vendorid=3)], TRIP_SCHEMA), table)
+    assert_same_rows(merged.select("vendorid", "merge_action"), [(1, "kept"), (2, "replaced"), (3, "inserted")])
+
+
 class TestDailyRun:
     @pytest.fixture
     def lake(self, tmp_path) -> Lake:
@@ -211,19 +219,23 @@ class TestDailyRun:
 
     @pytest.fixture
     def run(self, spark, tmp_path, lake):
-        fetches = write_file(tmp_path / "fetches.parquet", [delivery(1, "a"), delivery(2, "a")], DELIVERY_SCHEMA)
-        records = write_file(tmp_path / "records.parquet", [trip(), trip(dolocationid=3), trip(delivery_id=2)])
+        rows = [trip(), trip(dolocationid=3), trip(delivery_id=2), trip(delivery_id=3), trip(JANUARY, delivery_id=3)]
+        records = write_file(tmp_path / "records.parquet", rows)
 
-        def run(zone_lines: str = "1\n2\n") -> list:
+        def run(zone_lines: str = "1\n2\n", files: str = "aa") -> list:
+            """Run with a fetch log that has one delivery for each letter of `files`."""
+            log = [delivery(number, name) for number, name in enumerate(files, 1)]
+            fetches = write_file(tmp_path / "fetches.parquet", log, DELIVERY_SCHEMA)
             (tmp_path / "zones.csv").write_text(f"LocationID,Borough,Zone,service_zone\n{zone_lines}")
             run_daily(spark, fetches, records, f"{tmp_path}/zones.csv", lake)
-            return gold.PAYMENT_TYPE.read(spark, lake.gold).collect()
+            return sorted(gold.PAYMENT_TYPE.read(spark, lake.gold).collect())
 
         return run
 
     def test_a_failed_stage_stops_the_later_ones_and_each_restart_gets_further(self, run, lake, stop_in):
-        for stage in ("land_files", "load_lookup", "write_silver", "build_gold"):
-            with stop_in(f"tripstrata.plans.daily.{stage}"):
+        stages = [f"plans.daily.{name}" for name in ("land_files", "load_lookup", "update_silver")]
+        for stage in (*stages, "streaming.layers.monthly_totals", "plans.daily.write_marts"):
+            with stop_in(f"tripstrata.{stage}"):
                 run()
             assert not Path(lake.gold).exists()
         finished_silver = data_files(lake.silver)
@@ -231,6 +243,16 @@ class TestDailyRun:
         assert data_files(lake.silver) == finished_silver
         assert {path.name for path in Path(lake.gold).iterdir()} == {mart.name for mart in gold.MARTS}
 
-    def test_silver_is_built_again_once_a_zone_is_added(self, run):
+    def test_a_later_run_reads_only_the_new_file(self, run, lake, caplog):
+        run()
+        before = data_files(lake.silver)
+        caplog.set_level(logging.INFO, "tripstrata")
+        assert run(files="aab") == [("2024-01", "Credit card", 1, 12.0), ("2024-02", "Credit card", 2, 24.0)]
+        assert "batch_id=1: 2 rows read" in caplog.text
+        assert before.items() < data_files(lake.silver).items()
+
+    def test_silver_is_built_again_once_a_zone_is_added(self, spark, run, lake):
         run()
-        assert run("3\n") == [("2024-02", "Credit card", 2, 24.0)]
+        run(files="aab")
+        assert run("3\n", "aab") == [("2024-01", "Credit card", 1, 12.0), ("2024-02", "Credit card", 3, 36.0)]
+        assert stored_silver(spark, lake.silver).count() == 4

@@ -1,8 +1,9 @@
-"""Every query that has a SQL statement returns what the statement does."""
+"""Every query that has a SQL statement returns what the statement does, by a plan that scales."""
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.plans import assert_plan_scales
 from tripstrata.catalog import all_queries, all_statements
 
 QUERIES, STATEMENTS = all_queries(), all_statements()
@@ -10,7 +11,9 @@ QUERIES, STATEMENTS = all_queries(), all_statements()
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
+    assert_plan_scales(result)
 
 
 @pytest.mark.parametrize("name", QUERIES)

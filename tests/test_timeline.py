@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.compare import assert_same_rows, sql_rows
 from tripstrata.operators.matching import unserved_requests
 from tripstrata.operators.near_matches import chain_near_matches
-from tripstrata.operators.timeline import activity_slots, sessions, sweep, wait_for_next
+from tripstrata.operators.timeline import activity_slots, count_nearby, sessions, sweep, wait_for_next
 from tripstrata.reports.queries import minimum_cab_shifts
 
 SPAN_SCHEMA = "key int, start long, end long, probe long"
@@ -30,6 +30,18 @@ def test_sweep_counts_intervals_that_span_many_slices(spark):
     assert_same_rows(swept.where("probes > 0").select("key", "at", "covering"), list(expected))
 
 
+@pytest.mark.parametrize("reach", [0, 1, 3])
+def test_nearby_rows_are_counted_across_slices_with_both_bounds_included(spark, reach):
+    rng = random.Random(5)
+    rows = [(rng.choice([1, None]), rng.randint(-90, 90) * MINUTE + rng.choice([0, 0, 1])) for _ in range(700)]
+    expected = [
+        (key, at, rows.count((key, at)), sum(other == key and abs(time - at) <= reach * MINUTE for other, time in rows))
+        for key, at in set(rows)
+    ]
+    found = count_nearby(spark.createDataFrame(rows, "key int, at long"), ["key"], timedelta(minutes=reach))
+    assert_same_rows(found, expected)
+
+
 def test_wait_for_next_looks_across_slices_and_is_strict(spark):
     rng = random.Random(2)
     rows = [(rng.randint(1, 6), rng.randint(-60, 60), rng.random() < 0.15) for _ in range(600)]

@@ -1,4 +1,4 @@
-"""The quality of what vendors and the publisher deliver: broken rules, stray months, silences, resends."""
+"""The quality of the delivered records: broken rules, stray months, silences and resends."""
 
 from datetime import timedelta
 

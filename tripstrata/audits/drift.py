@@ -1,6 +1,7 @@
 """Changes over time that call for a look: shifting mixes, odd days, and marts gone stale."""
 
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import date_of, month_of, month_start, wall_clock
 from tripstrata.operators.keyed import null_safe_join, row_count
 from tripstrata.operators.roles import unpivot_roles
-from tripstrata.plans.gold import PAYMENT_TYPE
-from tripstrata.schema import DATE, LONG, MONTH, PICKUP_TIME, ROUTE, ZONE_KEY
+from tripstrata.plans.gold import MARTS, PAYMENT_TYPE, Mart, monthly_totals
+from tripstrata.schema import DATE, DOUBLE, LONG, MONTH, PICKUP_TIME, ROUTE, ZONE_KEY
+from tripstrata.workspace import materialize
 
 MIX_FEATURES = ("vendorid", "passenger_count", "payment_type", "ratecodeid", *ROUTE)
 
@@ -95,3 +97,28 @@ def reconcile_payment_mart(published: DataFrame, silver: DataFrame) -> DataFrame
         .fillna(0, ["published_count"])
         .select(*keys, count, "silver_count", "published_amount", "silver_amount", status.alias("status"))
     )
+
+
+def mart_changes(old_silver: DataFrame, new_silver: DataFrame) -> DataFrame:
+    """The figures of the five marts that differ between two versions of silver, with both values.
+
+    A value is null where its version lacks the group. Differences of floating-point noise are left out.
+    """
+    versions = {"old_value": old_silver, "new_value": new_silver}
+    tagged = (monthly_totals(silver).withColumn("version", F.lit(name)) for name, silver in versions.items())
+    totals = materialize(reduce(DataFrame.union, tagged), "totals")
+
+    def figures(mart: Mart) -> DataFrame:
+        keys = F.col(mart.keys[0]).alias("label"), (F.col("type") if mart.by_zone else F.lit(None)).alias("type")
+        values = {name: {"value": F.col(name).cast(DOUBLE)} for name in mart.measures}
+        rows = mart.from_totals(totals, "version").withColumn("mart", F.lit(mart.name))
+        return unpivot_roles(rows, values, "version", "mart", MONTH, *keys, name="measure")
+
+    old, new = map(F.col, versions)
+    same = old.eqNullSafe(new) | (F.abs(old - new) < 1e-6 + 1e-12 * F.abs(old)).eqNullSafe(True)
+    return (
+        reduce(DataFrame.union, map(figures, MARTS))
+        .groupBy("mart", MONTH, "label", "type", "measure")
+        .agg(*(F.max(F.when(F.col("version") == name, F.col("value"))).alias(name) for name in versions))
+        .where(~same)
+    )

@@ -1,53 +1,69 @@
 """An exact profile of every column of a table."""
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructField
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField
 
 from tripstrata.functions.clock import MICROS_PER_SECOND, epoch_micros
 from tripstrata.operators.keyed import row_count
-from tripstrata.operators.roles import unpivot_roles
 from tripstrata.schema import DOUBLE, LONG, TEXT, WALL_CLOCK
 
-# Values are compared in the slot of their own kind, because a double cannot tell large longs apart.
-_SLOTS = {"whole": LONG, "real": DOUBLE, "text": TEXT}
-
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """For each column its rows, nulls, NaNs, distinct values and numeric range (times in epoch seconds).
 
-    The table is scanned once and its cells are counted by value. Columns with few values thus
-    collapse before the shuffle, and those with many are spread over all tasks.
+    Each column is read once, together with the others of its kind, and its cells are counted by value.
+    Columns with few values thus collapse before the shuffle, and those with many are spread over all tasks.
     """
-    fields = list(rows.schema)
-    cells = unpivot_roles(rows, {index: _in_slots(field) for index, field in enumerate(fields)}, name="column")
-    values = cells.groupBy("column", *_SLOTS).agg(row_count().alias("rows"))
-    every_column = rows.sparkSession.range(len(fields), numPartitions=1).selectExpr("int(id) AS column", "0L AS rows")
-
-    is_null, is_nan = F.isnull("whole") & F.isnull("real") & F.isnull("text"), F.isnan("real")
-    is_time = F.col("column").isin([index for index, field in enumerate(fields) if field.dataType == WALL_CLOCK])
-    number = F.when(is_time, F.col("whole") / MICROS_PER_SECOND).when(~is_nan, F.coalesce("whole", "real"))
-    profile = (
+    comparable = rows.select(*(_comparable(field).alias(field.name) for field in rows.schema))
+    kinds = defaultdict(list)
+    for field in comparable.schema:
+        kinds[field.dataType].append(field.name)
+    values = reduce(DataFrame.union, (_value_counts(comparable, names, kind) for kind, names in kinds.items()))
+    # These rows give a table without rows its profile too.
+    every_column = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(rows.columns)).alias("name"), F.lit(0).alias("rows")
+    )
+
+    is_null, is_nan, number = F.col("is_null"), F.isnan("number"), F.col("number")
+    is_time = F.col("name").isin([field.name for field in rows.schema if field.dataType == WALL_CLOCK])
+    ranged = F.when(is_time, number / MICROS_PER_SECOND).when(~is_nan, number)
+    return (
         values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column")
+        .groupBy(F.lower("name").alias("column_name"))
         .agg(
             F.sum("rows").alias("row_count"),
             F.sum(F.when(is_null, F.col("rows")).otherwise(0)).alias("null_count"),
             F.sum(F.when(is_nan, F.col("rows")).otherwise(0)).alias("nan_count"),
             F.count_if(~is_null & ~is_nan).alias("distinct_count"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
+            F.min(ranged).alias("min_value"),
+            F.max(ranged).alias("max_value"),
         )
     )
-    names = F.lit([field.name.lower() for field in fields])
-    return profile.select(F.get(names, F.col("column")).alias("column_name"), *profile.columns[1:])
 
 
-def _in_slots(field: StructField) -> dict[str, Column]:
+def _comparable(field: StructField) -> Column:
+    """A column as one of three kinds. Whole numbers stay whole, as a double cannot tell large ones apart."""
     if field.dataType == WALL_CLOCK:
-        filled = {"whole": epoch_micros(field.name)}
-    elif isinstance(field.dataType, IntegralType):
-        filled = {"whole": F.col(field.name)}
-    else:
-        filled = {"real" if isinstance(field.dataType, FractionalType) else "text": F.col(field.name)}
-    return {slot: filled.get(slot, F.lit(None)).cast(kind) for slot, kind in _SLOTS.items()}
+        return epoch_micros(field.name)
+    if isinstance(field.dataType, IntegralType):
+        return F.col(field.name).cast(LONG)
+    return F.col(field.name).cast(DOUBLE if isinstance(field.dataType, FractionalType) else TEXT)
+
+
+def _value_counts(rows: DataFrame, names: list[str], kind: DataType) -> DataFrame:
+    """A row for each distinct value of each named column, with its `rows` and the value as a `number`."""
+    return (
+        rows.select(F.posexplode(F.array(*names)).alias("position", "value"))
+        .groupBy("position", "value")
+        .agg(row_count().alias("rows"))
+        .select(
+            F.get(F.lit(names), F.col("position")).alias("name"),
+            "rows",
+            F.isnull("value").alias("is_null"),
+            (F.lit(None) if kind == TEXT else F.col("value")).cast(DOUBLE).alias("number"),
+        )
+    )

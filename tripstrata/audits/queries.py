@@ -4,9 +4,10 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.audits import charges, deliveries, drift, losses, profile
+from tripstrata.audits import charges, deliveries, drift, landing, losses, profile
 from tripstrata.plans.gold import PAYMENT_TYPE, publish_marts
-from tripstrata.plans.silver import silver_view
+from tripstrata.plans.queries import REISSUED_MONTH
+from tripstrata.plans.silver import picked_up_in, silver_view
 from tripstrata.schema import TRIP_COLUMNS
 from tripstrata.sources.tables import read_table
 from tripstrata.workspace import scratch_folder
@@ -42,6 +43,21 @@ def file_month_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return deliveries.file_months(read_table(spark, sf_dir, "trips"), read_table(spark, sf_dir, "deliveries"))
 
 
+def landed_day_coverage(spark: SparkSession, sf_dir: str, thin_below: float = 0.25) -> DataFrame:
+    """Each day's landed rows against what is usual, which shows the holes that unlanded files leave."""
+    return landing.day_coverage(read_table(spark, sf_dir, "trips"), read_table(spark, sf_dir, "deliveries"), thin_below)
+
+
+def month_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each month had landed by each day, to decide when a month is safe to publish."""
+    return landing.month_fill(read_table(spark, sf_dir, "trips"), read_table(spark, sf_dir, "deliveries"))
+
+
+def refetched_file_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What bronze misses by skipping a file that was fetched again with other rows."""
+    return landing.refetch_differences(read_table(spark, sf_dir, "trips"), read_table(spark, sf_dir, "deliveries"))
+
+
 def vendor_reporting_gaps(spark: SparkSession, sf_dir: str, minutes: int = 60) -> DataFrame:
     """The periods in which a meter vendor reported no trips."""
     return deliveries.reporting_gaps(read_table(spark, sf_dir, "trips"), timedelta(minutes=minutes))
@@ -85,3 +101,9 @@ def gold_reconciliation(spark: SparkSession, sf_dir: str, published_at: datetime
     covered = drift.fetched_before(silver, read_table(spark, sf_dir, "deliveries"), published_at)
     publish_marts(covered, gold, [PAYMENT_TYPE])
     return drift.reconcile_payment_mart(PAYMENT_TYPE.read(spark, gold), silver)
+
+
+def revised_month_impact(spark: SparkSession, sf_dir: str, month: str = REISSUED_MONTH) -> DataFrame:
+    """The mart figures that would change if a month were rebuilt from its reissue."""
+    versions = (picked_up_in(silver_view(spark, sf_dir, trips), month) for trips in ("trips", "trips_revised"))
+    return drift.mart_changes(*versions)

@@ -44,3 +44,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = resolve(spark, source)
     if not filesystem.rename(location, resolve(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder of files, or what a stopped move has left of it: object stores move file by file."""
+    filesystem, location = resolve(spark, source)
+    if not filesystem.exists(location):
+        return
+    if exists(spark, target):
+        for status in filesystem.listStatus(location):
+            rename(spark, status.getPath().toString(), f"{target}/{status.getPath().getName()}")
+    else:
+        filesystem.mkdirs(resolve(spark, target)[1].getParent())
+        rename(spark, source, target)

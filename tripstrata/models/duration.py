@@ -2,13 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import day_of_week, in_seconds, wall_clock
 from tripstrata.functions.trips import has_plausible_distance, lasts, trip_duration
-from tripstrata.models.features import GroupEffects, assembled, linear_score
+from tripstrata.models.features import GroupEffects, Moments, linear_score
 from tripstrata.schema import PICKUP_TIME, ROUTE
 
 SHORTEST, LONGEST = timedelta(minutes=1), timedelta(hours=3)
@@ -42,11 +42,18 @@ def predict_durations(silver: DataFrame, train_before: datetime) -> DataFrame:
     paces = GroupEffects.fit(training, groupings, {"pace": F.col("label") - F.col("log_miles")}, prior_rows=20)
     if paces.rows:
         features = ["log_miles", "root_log_miles", "square_log_miles", *paces.columns]
-        # The normal equations need one pass. The faint penalty keeps them solvable.
-        model = LinearRegression(solver="normal", regParam=1e-6).fit(assembled(paces.attach(training), features))
-        scored = paces.attach(later).withColumn("prediction", linear_score(model, features))
+        scored = paces.attach(later).withColumn("prediction", _least_squares(paces.attach(training), features))
     else:
         scored = later.withColumn("prediction", F.col("log_miles") + F.log(F.lit(_DEFAULT_SECONDS_PER_MILE)))
 
     seconds = F.least(F.greatest(F.exp("prediction"), F.lit(SHORTEST.total_seconds())), F.lit(LONGEST.total_seconds()))
     return scored.select(PICKUP_TIME, *ROUTE, "trip_distance", "actual_seconds", seconds.alias("predicted_seconds"))
+
+
+def _least_squares(training: DataFrame, features: list[str]) -> Column:
+    """The best linear prediction of `label`. It takes one pass, where MLlib adds a second for its summary."""
+    moments = Moments.of(training, [*features, "label"])
+    # The faint penalty keeps the equations solvable when features do not vary independently.
+    among_features = moments.covariance[:-1, :-1] + 1e-8 * np.eye(len(features))
+    weights = np.linalg.solve(among_features, moments.covariance[:-1, -1])
+    return linear_score(features, weights, moments.mean[-1] - weights @ moments.mean[:-1])

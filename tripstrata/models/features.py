@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +69,26 @@ class GroupEffects:
                 "level", *(F.col(target).alias(f"{grouping}_{target}") for target in self.means)
             )
             rows = rows.join(effects, _level(columns) == F.col("level"), "left").drop("level")
-        return rows.fillna(0.0, self.columns)
+        return rows.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in self.columns})
+
+
+@dataclass(frozen=True)
+class Moments:
+    """The means and the covariance matrix of some columns."""
+
+    mean: np.ndarray
+    covariance: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str], weight: str = "1D") -> "Moments":
+        """One aggregation over columns of finite doubles. `weight` is a SQL expression."""
+        terms = ["1D", *columns]
+        products = (f"sum(weight * {one} * {other})" for one, other in combinations_with_replacement(terms, 2))
+        found = rows.selectExpr(*columns, f"{weight} AS weight").selectExpr(*products).first()
+        sums = np.zeros((len(terms), len(terms)))
+        sums[np.triu_indices(len(terms))] = [value or 0.0 for value in found]
+        means = (sums + np.triu(sums, 1).T) / (sums[0, 0] or 1)
+        return cls(means[0, 1:], means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]))
 
 
 def assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -85,10 +106,9 @@ def weighted_cells(rows: DataFrame, features: Sequence[str], label: Column) -> D
     return assembled(cells.repartition(_CELL_PARTITIONS, *features).sortWithinPartitions(*features, "label"), features)
 
 
-def linear_score(model, features: Sequence[str]) -> Column:
-    """A fitted linear model as plain arithmetic on columns, which spares building a vector per row."""
-    terms = (F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist()))
-    return sum(terms, F.lit(model.intercept))
+def linear_score(features: Sequence[str], weights: np.ndarray, intercept: float = 0.0) -> Column:
+    """A linear model as plain arithmetic on columns, which spares building a vector per row."""
+    return sum((F.col(name) * weight for name, weight in zip(features, weights.tolist())), F.lit(float(intercept)))
 
 
 def binned(value: ColumnOrName, per_unit: int) -> Column:

@@ -41,7 +41,7 @@ def score_generous_tips(silver: DataFrame, train_before: datetime) -> DataFrame:
         featured = rates.attach(trips).withColumns(log_odds)
         with cached(weighted_cells(featured.where(is_training), rates.columns, F.col("generous"))) as cells:
             model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(cells)
-        probability = 1 / (1 + F.exp(-linear_score(model, rates.columns)))
+        probability = 1 / (1 + F.exp(-linear_score(rates.columns, model.coefficients.toArray(), model.intercept)))
 
     later = featured.where(~is_training)
     return later.select("vendorid", PICKUP_TIME, *ROUTE, "fare_amount", "generous", probability.alias("probability"))

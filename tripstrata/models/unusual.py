@@ -7,8 +7,6 @@ long, slow and dear at once and scores low, while a high fare for a short ride s
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions import ColumnOrName
 from tripstrata.functions.clock import day_of_week, in_seconds
 from tripstrata.functions.trips import trip_duration
-from tripstrata.models.features import GroupEffects, signed_log
+from tripstrata.models.features import GroupEffects, Moments, linear_score, signed_log
 from tripstrata.schema import CHARGES, PICKUP_TIME, RIDE, ROUTE
 
 READINGS = ("distance", "duration", "fare", "surcharges", "tip", "total")
@@ -28,52 +26,40 @@ _ORDINARY = math.log(4)
 _VARIANCE_FLOOR = 0.1**2
 
 
-@dataclass(frozen=True)
-class _Spread:
-    """The mean and inverse covariance of the deviations."""
-
-    mean: np.ndarray
-    precision: np.ndarray
-
-    @classmethod
-    def of(cls, deviations: DataFrame) -> "_Spread":
-        products = [f"avg({a} * {b})" for a, b in combinations_with_replacement(READINGS, 2)]
-        found = deviations.selectExpr(*(f"avg({name})" for name in READINGS), *products).first()
-        mean, upper = np.split(np.array([value or 0.0 for value in found]), [len(READINGS)])
-        moments = np.zeros((len(READINGS), len(READINGS)))
-        moments[np.triu_indices(len(READINGS))] = upper
-        covariance = moments + np.triu(moments, 1).T - np.outer(mean, mean)
-        return cls(mean, np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(len(READINGS))))
-
-    def score(self, deviations: DataFrame) -> DataFrame:
-        """Add `score`, and the `reason`: the reading that contributes most to it."""
-        centred = [f"({name} - {mean!r}D)" for name, mean in zip(READINGS, self.mean.tolist())]
-        parts = {
-            f"{name}_part": F.expr(f"{own} * ({' + '.join(f'{weight!r}D * {x}' for weight, x in zip(row, centred))})")
-            for name, own, row in zip(READINGS, centred, self.precision.tolist())
-        }
-        reason = F.coalesce(*(F.when(F.col(f"{name}_part") == F.greatest(*parts), name) for name in READINGS))
-        score = F.sqrt(F.abs(sum(map(F.col, parts))))
-        return deviations.withColumns(parts).withColumns({"score": score, "reason": reason})
-
-
 def score_trips(silver: DataFrame, flag_above: float = 8.0) -> DataFrame:
     """Every trip with its `score` in standard deviations, the main `reason`, and whether it is `unusual`.
 
     A null or NaN reading is counted in `missing_readings` and otherwise taken as usual.
     """
-    deviations = silver.withColumns({name: signed_log(value) for name, value in _readings().items()})
-    deviations = deviations.withColumn("missing_readings", sum(F.isnull(name).cast("int") for name in READINGS))
+    deviations = silver.withColumns(_readings()).withColumns({name: signed_log(name) for name in READINGS})
+    # The array filter also cuts the generated code in two. In one piece it is too long for the JVM to compile.
+    deviations = deviations.withColumn("missing_readings", F.size(F.filter(F.array(*READINGS), F.isnull)))
     # Coarse groups come first, so a route with few trips falls back on its pair of boroughs.
     coarse = {"places": ["pu_borough", "pu_service_zone", "do_borough", "do_service_zone", "ratecodeid"]}
     fine = {"route": ROUTE, "hour": [day_of_week(PICKUP_TIME) > 5, F.hour(PICKUP_TIME)], "payment": ["payment_type"]}
     deviations = _less_usual(deviations, coarse, learn_within=math.inf)
-    deviations = _less_usual(deviations, fine, learn_within=_ORDINARY).fillna(0.0, READINGS)
+    deviations = _less_usual(deviations, fine, learn_within=_ORDINARY)
+    deviations = deviations.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in READINGS})
 
-    ordinary = deviations.where(F.greatest(*map(F.abs, READINGS)) <= _ORDINARY)
-    scored = _Spread.of(ordinary).score(deviations).withColumn("unusual", F.col("score") > flag_above)
+    is_ordinary = " AND ".join(f"abs({name}) <= {_ORDINARY}D" for name in READINGS)
+    scored = _with_score(deviations, Moments.of(deviations, READINGS, weight=f"double({is_ordinary})"))
     amounts = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
-    return scored.select(*RIDE, *amounts, "missing_readings", "score", "reason", "unusual")
+    unusual = (F.col("score") > flag_above).alias("unusual")
+    return scored.select(*RIDE, *amounts, "missing_readings", "score", "reason", unusual)
+
+
+def _with_score(deviations: DataFrame, normal: Moments) -> DataFrame:
+    """Add the Mahalanobis distance as `score`, and the `reason`: the reading that contributes most to it."""
+    precision = np.linalg.inv(normal.covariance + _VARIANCE_FLOOR * np.eye(len(READINGS)))
+    centred = {name: F.col(name) - mean for name, mean in zip(READINGS, normal.mean.tolist())}
+    parts = {f"{name}_part": F.col(name) * linear_score(READINGS, row) for name, row in zip(READINGS, precision)}
+    reason = F.coalesce(*(F.when(F.col(f"{name}_part") == F.col("largest_part"), name) for name in READINGS))
+    return (
+        deviations.withColumns(centred)
+        .withColumns(parts)
+        .withColumn("largest_part", F.greatest(*parts))
+        .withColumns({"score": F.sqrt(F.abs(sum(map(F.col, parts)))), "reason": reason})
+    )
 
 
 def _less_usual(trips: DataFrame, groupings: Mapping[str, Sequence[ColumnOrName]], learn_within: float) -> DataFrame:

@@ -8,14 +8,16 @@ a third of the rows is thus spread over as many tasks as it has slices.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import micros, slot_start
+from tripstrata.functions.clock import SECOND, micros, slot_start
 from tripstrata.operators.keyed import row_count
 
 # The positions in a row's list of instants. Later positions carry its interval into further slices.
 _PROBE, _END, _START = 0, 1, 2
+# With slices this wide, one instant in twelve is near enough to an edge to be copied across it.
+_REACHES_PER_SLICE = 24
 
 
 def sweep(rows: DataFrame, keys: Sequence[str], width: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -43,6 +45,28 @@ def sweep(rows: DataFrame, keys: Sequence[str], width: timedelta = timedelta(hou
     )
 
 
+def count_nearby(rows: DataFrame, keys: Sequence[str], reach: timedelta) -> DataFrame:
+    """A row per key and instant `at`, with its `rows` and all rows `nearby`: at most `reach` away from it.
+
+    The count is the difference of two running sums. A sliding frame would add up its rows anew each time.
+    """
+    width, at = max(reach, SECOND) * _REACHES_PER_SLICE, F.col("at")
+    reached = F.sequence(*(slot_start(at + micros(side), width) for side in (-reach, reach)), F.lit(micros(width)))
+    in_order = Window.partitionBy(*keys, "slice").orderBy("at")
+
+    def rows_up_to(offset: int) -> Column:
+        return F.coalesce(F.sum("rows").over(in_order.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+    return (
+        rows.groupBy(*keys, "at")
+        .agg(row_count().alias("rows"))
+        .withColumn("slice", F.explode(reached))
+        .withColumn("nearby", rows_up_to(micros(reach)) - rows_up_to(-micros(reach) - 1))
+        .where(F.col("slice") == slot_start(at, width))
+        .drop("slice")
+    )
+
+
 def wait_for_next(rows: DataFrame, keys: Sequence[str], reach: timedelta) -> DataFrame:
     """A forward as-of join of probes to events, given as rows with a time `at` and `is_event`.
 

@@ -15,7 +15,7 @@ from tripstrata.functions.money import rounded_sum
 from tripstrata.operators.keyed import aggregate_by_month, first_per_key, row_count
 from tripstrata.schema import DELIVERED_TRIP_SCHEMA, LONG, MONTH, PICKUP_TIME, TEXT, schema_of
 from tripstrata.sinks.parquet import replace_partitions
-from tripstrata.sources.parquet import read_if_present
+from tripstrata.sources.parquet import read_if_present, stream_declared
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,11 @@ def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     return read_if_present(spark, bronze, DELIVERED_TRIP_SCHEMA)
 
 
+def stream_bronze(spark: SparkSession, bronze: str) -> DataFrame:
+    """The landed records as a stream, which is empty while no file has landed."""
+    return stream_declared(spark, f"{bronze}/source_file=*", DELIVERED_TRIP_SCHEMA)
+
+
 def read_ledger(spark: SparkSession, bronze: str) -> DataFrame:
     """The files that bronze holds, each with the delivery that brought it."""
     return read_if_present(spark, f"{bronze}/{LEDGER}", LEDGER_SCHEMA)
@@ -40,8 +45,7 @@ def land_files(deliveries: DataFrame, records: DataFrame, bronze: str) -> int:
     """
     bronze = require_location(bronze)
     held = read_ledger(deliveries.sparkSession, bronze).select("file_name")
-    offered = deliveries.where(fetch_succeeded()).select("file_name", "fetched_at", "delivery_id")
-    due = first_per_key(offered.join(held, "file_name", "left_anti"), ["file_name"], ["fetched_at", "delivery_id"])
+    due = first_complete_fetches(deliveries).join(held, "file_name", "left_anti")
     count = due.count()
     if count:
         folders = due.select("delivery_id", _folder_name(F.col("file_name")).alias("source_file"))
@@ -80,6 +84,12 @@ def delivery_months(records: DataFrame) -> DataFrame:
     return held.select("delivery_id", MONTH, "row_count", "first_pickup", "last_pickup", "total_amount")
 
 
+def first_complete_fetches(deliveries: DataFrame) -> DataFrame:
+    """The fetch that lands for each file: its `file_name`, `fetched_at` and `delivery_id`."""
+    complete = deliveries.where(fetch_succeeded()).select("file_name", "fetched_at", "delivery_id")
+    return first_per_key(complete, ["file_name"], ["fetched_at", "delivery_id"])
+
+
 def fetch_succeeded() -> Column:
     return F.col("status").eqNullSafe("ok")
 

@@ -1,20 +1,21 @@
 """The daily run: land files, load the zones, build silver, publish gold."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import filesystem
-from tripstrata.plans.bronze import land_files, read_bronze, read_ledger
-from tripstrata.plans.gold import build_gold
+from tripstrata.plans.bronze import land_files, stream_bronze
+from tripstrata.plans.gold import write_marts
 from tripstrata.plans.lookup import load_lookup
-from tripstrata.plans.silver import write_silver
-from tripstrata.schema import DELIVERED_TRIP_SCHEMA, DELIVERY_SCHEMA, ZONE_ATTRIBUTES
+from tripstrata.schema import DELIVERED_TRIP_SCHEMA, DELIVERY_SCHEMA, SILVER_SCHEMA, ZONE_ATTRIBUTES, ZONE_SCHEMA
 from tripstrata.sources.parquet import read_declared
 from tripstrata.sources.stores import DimensionStore, ParquetStore
+from tripstrata.streaming.batches import BatchTable, for_each_batch
+from tripstrata.streaming.layers import add_to_silver, read_totals
 
 log = logging.getLogger(__name__)
 
@@ -38,29 +39,30 @@ class Lake:
 def run_daily(spark: SparkSession, deliveries: str, records: str, lookup: str, lake: Lake) -> None:
     """Bring the lake up to date from the fetch log, the fetched records and the zone lookup.
 
-    A stage that fails raises, and the later ones do not run. To resume, run again: landing and the
-    zone load add only what is missing, and silver is kept if it was completed from the same input.
+    Each stage takes only what is new, so a day's run costs as much as that day's files. A stage that
+    fails raises, and the later ones do not run. To resume, run again.
     """
     fetches = read_declared(spark, deliveries, DELIVERY_SCHEMA)
     land_files(fetches, read_declared(spark, records, DELIVERED_TRIP_SCHEMA), lake.bronze)
     zones = load_lookup(spark, lookup, lake.zones, ZONE_ATTRIBUTES)
+    update_silver(spark, zones, lake)
+    write_marts(read_totals(spark, lake.silver), lake.gold)
 
-    # The marker lies inside the silver folder, so whatever replaces silver also removes it.
-    marker = f"{lake.silver}/_BUILT_FROM_{_fingerprint(read_ledger(spark, lake.bronze), zones)}"
-    _unless_marked(spark, marker, lambda: write_silver(read_bronze(spark, lake.bronze), zones, lake.silver))
-    build_gold(spark, f"{lake.silver}/*.parquet", lake.gold)
 
+def update_silver(spark: SparkSession, zones: DataFrame, lake: Lake) -> None:
+    """Add the bronze files that silver lacks, and log their row counts.
 
-def _fingerprint(files: DataFrame, zones: DataFrame) -> str:
-    """A digest of the landed files and the zones that does not depend on their order."""
-    digest = F.xxhash64(F.to_json(F.struct("*"))).alias("digest")
-    combined = files.select(digest).union(zones.select(digest)).agg(F.hex(F.bit_xor("digest"))).first()[0]
-    return combined or "NOTHING"
-
-
-def _unless_marked(spark: SparkSession, marker: str, stage: Callable[[], object]) -> None:
-    if filesystem.exists(spark, marker):
-        log.info("skipping a finished stage: found %s", marker)
-        return
-    stage()
-    filesystem.touch(spark, marker)
+    A new or changed zone can affect trips of any age, so with other zones silver starts over.
+    """
+    # The checkpoint lies inside the silver folder, so whatever replaces silver also resets it.
+    checkpoint = f"{lake.silver}/_checkpoint/zones-{_digest(zones.select(*ZONE_SCHEMA.names))}"
+    if filesystem.exists(spark, lake.silver) and not filesystem.exists(spark, checkpoint):
+        log.warning("%s was not built with today's zones, and is built again", lake.silver)
+        BatchTable(lake.silver, SILVER_SCHEMA).start_over(spark)
+    add_batch = partial(add_to_silver, zones=zones, silver=lake.silver)
+    for_each_batch(stream_bronze(spark, lake.bronze), add_batch, checkpoint)
+
+
+def _digest(rows: DataFrame) -> str:
+    """A digest of distinct rows that does not depend on their order."""
+    return rows.agg(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct(*rows.columns)))))).first()[0] or "0"

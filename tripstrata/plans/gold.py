@@ -34,6 +34,13 @@ MEASURES = {
 }
 _AMOUNTS = {"fare": "fare_amount", "total": "total_amount", "tip": "tip_amount"}
 _ZONE_NAMES = {"pickup": "pu_zone", "dropoff": "do_zone"}
+# The totals of all five marts, as they are stored.
+TOTALS_SCHEMA = schema_of(
+    **dict.fromkeys((MONTH, *TRIP_LABELS, "type", "zone_name"), TEXT),
+    trips=LONG,
+    **{f"{name}_sum": DOUBLE for name in _AMOUNTS},
+    **{f"{name}_count": LONG for name in _AMOUNTS},
+)
 
 
 @dataclass(frozen=True)
@@ -56,9 +63,9 @@ class Mart:
         measures = {name: MEASURES[name][0] for name in self.measures}
         return schema_of(**dict.fromkeys((MONTH, *self.keys), TEXT), **measures)
 
-    def from_totals(self, totals: DataFrame) -> DataFrame:
+    def from_totals(self, totals: DataFrame, *more_keys: str) -> DataFrame:
         own = totals.where(F.col("type").isNotNull() == self.by_zone)
-        return own.groupBy(MONTH, *self.keys).agg(*map(measure, self.measures))
+        return own.groupBy(MONTH, *self.keys, *more_keys).agg(*map(measure, self.measures))
 
     def from_silver(self, silver: DataFrame) -> DataFrame:
         return self.from_totals(monthly_totals(silver, [self]))
@@ -67,9 +74,9 @@ class Mart:
         """Month, then the mart's own order. The keys break ties so that reruns write equal files."""
         return [F.asc(MONTH), (F.desc if self.descending else F.asc)(self.order_by), *map(F.asc, self.keys)]
 
-    def in_storage_order(self, rows: DataFrame) -> DataFrame:
-        """One sorted file per month, without the sampling pass of a global sort."""
-        return rows.repartition(MONTH).sortWithinPartitions(*self.order())
+    def for_storage(self, totals: DataFrame) -> DataFrame:
+        """The mart laid out as one sorted file per month. One shuffle serves the sums and the layout."""
+        return self.from_totals(totals.repartition(MONTH)).sortWithinPartitions(*self.order())
 
     def path(self, gold: str) -> str:
         return f"{require_location(gold)}/{self.name}"
@@ -129,7 +136,7 @@ def write_marts(
     write: Callable[[DataFrame, str, str], object] = replace_table,
 ) -> None:
     """Derive the marts from `totals` and store them side by side with `write(rows, path, partition)`."""
-    writes = [partial(write, mart.in_storage_order(mart.from_totals(totals)), mart.path(gold), MONTH) for mart in marts]
+    writes = [partial(write, mart.for_storage(totals), mart.path(gold), MONTH) for mart in marts]
     run_together(totals.sparkSession, writes)
 
 

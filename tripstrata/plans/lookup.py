@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.text import csv_fields, null_if_token
+from tripstrata.functions.text import csv_fields
 from tripstrata.plans.zones import insert_if_absent
 from tripstrata.schema import INT, TEXT, ZONE_ATTRIBUTES, ZONE_KEY, schema_of
 from tripstrata.sinks.parquet import replace_table
+from tripstrata.sources.layouts import without_null_tokens
 from tripstrata.sources.lines import read_lookup_lines
 from tripstrata.sources.stores import DimensionStore
 
@@ -88,7 +89,7 @@ def load_lookup(
     if quarantine is not None:
         quarantine_lines(classified, quarantine)
 
-    values = [null_if_token(F.get("fields", position)).alias(name) for position, name in enumerate(attributes, 1)]
+    values = [F.get("fields", position).alias(name) for position, name in enumerate(attributes, 1)]
     valid = classified.where(F.col("outcome") == "valid").select(ZONE_KEY, *values, "line_id")
     target.create_if_absent(spark, schema_of(**{ZONE_KEY: INT}, **dict.fromkeys(attributes, TEXT)), ZONE_KEY)
-    return insert_if_absent(valid, target, arrival="line_id")
+    return insert_if_absent(without_null_tokens(valid), target, arrival="line_id")

@@ -151,8 +151,7 @@ def gold_overwrite_month(spark: SparkSession, sf_dir: str, month: str = REISSUED
     """The payment mart after one month is rebuilt from its reissue."""
     target = scratch_folder(spark, "gold")
     gold.publish_marts(silver_view(spark, sf_dir), target, [gold.PAYMENT_TYPE])
-    reissue = silver.to_silver(read_table(spark, sf_dir, "trips_revised"), read_table(spark, sf_dir, "zones"))
-    gold.replace_month(reissue, target, month, [gold.PAYMENT_TYPE])
+    gold.replace_month(silver_view(spark, sf_dir, "trips_revised"), target, month, [gold.PAYMENT_TYPE])
     return gold.PAYMENT_TYPE.read(spark, target)
 
 

@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.functions.clock import month_of, month_start
-from tripstrata.operators.keyed import count_in_both, distinct_values, is_among, null_safe_join, row_count
+from tripstrata.operators.keyed import (
+    count_distinct_ids,
+    count_in_both,
+    distinct_values,
+    is_among,
+    null_safe_join,
+    row_count,
+)
 from tripstrata.plans.silver import picked_up_in, with_month
 from tripstrata.schema import DROPOFF_TIME, MONTH, PICKUP_TIME, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
-from tripstrata.sinks.parquet import finish_rewrite, rewrite
+from tripstrata.sinks.parquet import finish_rewrite, swap_in
 from tripstrata.sources.parquet import read_declared
 from tripstrata.workspace import materialize
 
@@ -22,7 +29,7 @@ def distinct_records(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(*TRIP_COLUMNS).agg(
         F.min("delivery_id").alias("first_delivery_id"),
         row_count().alias("copies"),
-        F.count_distinct("delivery_id").alias("delivery_count"),
+        count_distinct_ids(bronze, "delivery_id").alias("delivery_count"),
     )
 
 
@@ -50,5 +57,8 @@ def merge_rides(revised: DataFrame, table: str) -> DataFrame:
     rides = materialize(rides, "revised-rides")
     kept = null_safe_join(stored, rides, MERGE_KEY, "left_anti")
     incoming = null_safe_join(with_month(revised.select(*TRIP_COLUMNS)), rides, MERGE_KEY, "left")
-    rewrite(kept.unionByName(incoming, allowMissingColumns=True), table, MONTH)
-    return read_declared(spark, table, _MERGED_SCHEMA).fillna("kept", ["merge_action"]).drop(MONTH)
+    swap_in(kept.unionByName(incoming, allowMissingColumns=True), table, MONTH)
+
+    # Untouched months may still carry the actions of an earlier merge.
+    this_merge = F.coalesce(F.when(is_among(MONTH, months), F.col("merge_action")), F.lit("kept"))
+    return read_declared(spark, table, _MERGED_SCHEMA).select(*TRIP_COLUMNS, this_merge.alias("merge_action"))

@@ -59,9 +59,9 @@ def to_silver(bronze: DataFrame, zones: DataFrame) -> DataFrame:
     return with_zones(bronze.where(has_passenger_count()), zones)
 
 
-def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_view(spark: SparkSession, data_dir: str, trips: str = "trips") -> DataFrame:
     """Silver computed straight from a data folder, so that a query scans only the columns it uses."""
-    return to_silver(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones"))
+    return to_silver(read_table(spark, data_dir, trips), read_table(spark, data_dir, "zones"))
 
 
 def with_month(trips: DataFrame) -> DataFrame:

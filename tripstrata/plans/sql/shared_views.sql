@@ -59,6 +59,11 @@ updated_zones AS (
     SELECT * FROM zone_states
     QUALIFY row_number() OVER (PARTITION BY locationid ORDER BY valid_from DESC NULLS LAST) = 1
 ),
+-- What spreadsheets and data frame libraries write for a missing value.
+null_tokens (token) AS (
+    SELECT unnest(['', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>',
+                   'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'])
+),
 -- Lookup lines, each judged on its own.
 lookup_lines AS (
     SELECT *,

@@ -8,7 +8,8 @@ from tripstrata.operators.keyed import aggregate_by_month, row_count
 from tripstrata.operators.roles import unpivot_roles
 from tripstrata.plans.gold import FARE_BY_DISTANCE, LOCATION_FREQUENCY
 from tripstrata.plans.silver import has_passenger_count, silver_view, with_month, with_zones, write_silver
-from tripstrata.schema import DROPOFF_ROLE, MONTH, MONTHLY_SILVER_SCHEMA, PICKUP_ROLE, RIDE, TRIP_SCHEMA
+from tripstrata.schema import DROPOFF_ROLE, MONTH, MONTHLY_SILVER_SCHEMA, PICKUP_ROLE, RIDE, SILVER_COLUMNS, TRIP_SCHEMA
+from tripstrata.sources.layouts import without_null_tokens
 from tripstrata.sources.parquet import read_declared, read_inferred
 from tripstrata.sources.tables import read_table, table_path
 from tripstrata.workspace import scratch_folder
@@ -24,6 +25,11 @@ def scan_glob(spark: SparkSession, sf_dir: str, tables: str = "trips_rev*") -> D
     return read_inferred(spark, table_path(sf_dir, tables))
 
 
+def normalize_nulls(spark: SparkSession, sf_dir: str, table: str = "trips_legacy") -> DataFrame:
+    """A table cleaned as the zone lookup is: lower-cased column names, and null tokens in text as nulls."""
+    return without_null_tokens(read_inferred(spark, table_path(sf_dir, table)))
+
+
 def filter_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trips that pass silver's first rule: they have a passenger count."""
     return scan_typed(spark, sf_dir).where(has_passenger_count())
@@ -44,6 +50,11 @@ def join_dual_role(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_zones(scan_typed(spark, sf_dir), read_table(spark, sf_dir, "zones"))
 
 
+def project_star_rename(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows that pass both rules, in silver's columns: those of the trip, then the zones' by role."""
+    return silver_view(spark, sf_dir).select(*SILVER_COLUMNS)
+
+
 def write_compact(spark: SparkSession, sf_dir: str, files: int = 5) -> DataFrame:
     """Silver as stored in a set number of files."""
     target = f"{scratch_folder(spark, 'lake')}/silver"

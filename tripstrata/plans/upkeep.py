@@ -30,7 +30,7 @@ from tripstrata.schema import (
     ZONE_KEY,
     ZONE_ROLES,
 )
-from tripstrata.sinks.parquet import finish_rewrite, rewrite, stored_as
+from tripstrata.sinks.parquet import finish_rewrite, stored_as, swap_in
 from tripstrata.sources.parquet import read_declared
 from tripstrata.workspace import materialize
 
@@ -116,7 +116,7 @@ def restate_silver(zones: DataFrame, silver: str) -> DataFrame:
     months = distinct_values(report.where(F.col("restated_count") > 0), MONTH)
     if months:
         rows = restated.select(*stored.columns)
-        rewrite(rows.where(is_among(MONTH, months)) if partition else rows, silver, partition)
+        swap_in(rows.where(is_among(MONTH, months)) if partition else rows, silver, partition)
     return report
 
 

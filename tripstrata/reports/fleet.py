@@ -9,36 +9,38 @@ from tripstrata.functions.clock import MICROS_PER_SECOND, date_of, epoch_micros,
 from tripstrata.functions.trips import has_plausible_duration
 from tripstrata.operators.matching import unserved_requests
 from tripstrata.operators.roles import unpivot_roles
-from tripstrata.operators.timeline import sweep, wait_for_next
+from tripstrata.operators.timeline import count_nearby, sweep, wait_for_next
 from tripstrata.schema import DATE, DROPOFF_TIME, LONG, PICKUP_TIME, RIDE, ROUTE
 
 
 def peak_concurrency(silver: DataFrame) -> DataFrame:
     """For each day, the most trips under way at one of its pickups, and when that was first reached."""
     trips = _on_time_line(silver.where(has_plausible_duration()))
-    pickups = sweep(trips.selectExpr("pickup AS start", "dropoff AS end", "pickup AS probe"), []).where("probes > 0")
+    spans = trips.selectExpr("pickup AS start", "dropoff AS end", "bigint(NULL) AS probe")
     peak = F.min(F.struct((-F.col("covering")).alias("rank"), "at"))
-    return pickups.groupBy(date_of(from_epoch_micros("at")).alias(DATE)).agg(
-        F.sum("probes").alias("trip_count"),
-        F.max("covering").alias("peak_trips"),
-        from_epoch_micros(peak["at"]).alias("peak_at"),
+    return (
+        sweep(spans, [])
+        .where("opened > 0")
+        .groupBy(date_of(from_epoch_micros("at")).alias(DATE))
+        .agg(
+            F.sum("opened").alias("trip_count"),
+            F.max("covering").alias("peak_trips"),
+            from_epoch_micros(peak["at"]).alias("peak_at"),
+        )
     )
 
 
 def shareable_rides(silver: DataFrame, within: timedelta = timedelta(minutes=5)) -> DataFrame:
     """By pickup zone and day, the rides for which others left on the same route `within` that time."""
-    rides = _on_time_line(silver.where(F.isnotnull(PICKUP_TIME)).select(*RIDE).distinct())
-    reach = micros(within)
-    spans = rides.selectExpr(*ROUTE, f"pickup - {reach} AS start", f"pickup + {reach} + 1 AS end", "pickup AS probe")
-    partners = F.col("covering") - 1
+    rides = silver.where(F.isnotnull(PICKUP_TIME)).select(*RIDE).distinct()
+    partners = F.col("nearby") - 1
     return (
-        sweep(spans, ROUTE)
-        .where("probes > 0")
+        count_nearby(rides.withColumn("at", epoch_micros(PICKUP_TIME)), ROUTE, within)
         .groupBy("pulocationid", date_of(from_epoch_micros("at")).alias(DATE))
         .agg(
-            F.sum("probes").alias("ride_count"),
-            F.sum(F.when(partners > 0, F.col("probes")).otherwise(0)).alias("shareable_count"),
-            F.sum(F.col("probes") * partners).alias("partner_links"),
+            F.sum("rows").alias("ride_count"),
+            F.sum(F.when(partners > 0, F.col("rows")).otherwise(0)).alias("shareable_count"),
+            F.sum(F.col("rows") * partners).alias("partner_links"),
             F.max(partners).alias("max_partners"),
         )
     )

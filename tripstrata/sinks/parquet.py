@@ -6,7 +6,9 @@ an overwrite deletes the old files before the new ones are in place.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +17,16 @@ from tripstrata.operators.keyed import distinct_values, is_among, null_safe_join
 from tripstrata.sources.parquet import read_declared, read_inferred
 from tripstrata.workspace import materialize
 
-# A complete staged copy holds a marker of this name, followed by the table's partition column.
-_READY = "_READY-"
+# A complete staged copy holds one of these markers, which says what remains to be done with it.
+# The first is followed by the name of the table's partition column.
+_TO_COPY, _TO_MOVE_OUT, _TO_MOVE_IN = "_TO-COPY-", "_TO-MOVE-OUT", "_TO-MOVE-IN"
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None, **options: str | int) -> None:
     """Replace a whole table, all partitions included. `options` go to Spark's Parquet writer."""
     path = filesystem.require_location(path)
     _overwrite(rows, path, partition_by, partitionOverwriteMode="static", **options)
-    for superseded in _ready_markers(rows.sparkSession, path):
+    for superseded in _pending_markers(rows.sparkSession, path):
         _settle(rows.sparkSession, superseded)
 
 
@@ -45,23 +48,36 @@ def rewrite(rows: DataFrame, path: str, partition_by: str | None = None) -> None
     the table or that copy is complete. Call `finish_rewrite` before reading the table for `rows`.
     """
     spark, path = rows.sparkSession, filesystem.require_location(path)
-    staged = f"{path}.staged-{uuid.uuid4().hex}"
-    marker = f"{staged}/{_READY}{partition_by or ''}"
-    rows.write.parquet(staged)
-    filesystem.touch(spark, marker)
-    _publish(read_declared(spark, staged, rows.schema), path, partition_by)
-    _settle(spark, marker)
-    storage, own_copy = filesystem.resolve(spark, staged)
-    storage.delete(own_copy, True)
+    with _staging_folder(spark, path) as staged:
+        marker = f"{staged}/{_TO_COPY}{partition_by or ''}"
+        rows.write.parquet(f"{staged}/rows")
+        filesystem.touch(spark, marker)
+        _publish(read_declared(spark, f"{staged}/rows", rows.schema), path, partition_by)
+        _settle(spark, marker)
+
+
+def swap_in(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Like `rewrite`, for large tables: the staged files are moved into place, not written again.
+
+    The files that they replace are kept in a new folder under `PATH.previous`, for a rollback.
+    """
+    spark, path = rows.sparkSession, filesystem.require_location(path)
+    with _staging_folder(spark, path) as staged:
+        rows.write.parquet(f"{staged}/rows", partitionBy=partition_by)
+        filesystem.touch(spark, f"{staged}/{_TO_MOVE_OUT}")
+        _swap(spark, staged, path)
 
 
 def finish_rewrite(spark: SparkSession, path: str) -> None:
-    """Complete a rewrite that stopped half way, if there is one. Its staged copy is left in place."""
+    """Complete a `rewrite` or `swap_in` that stopped half way, if any. Its staging folder is left in place."""
     path = filesystem.require_location(path)
-    for marker in _ready_markers(spark, path):
-        staged, _, partition_by = marker.rpartition(f"/{_READY}")
-        _publish(read_inferred(spark, staged), path, partition_by or None)
-        _settle(spark, marker)
+    for marker in _pending_markers(spark, path):
+        staged, _, pending = marker.rpartition("/")
+        if pending.startswith(_TO_COPY):
+            _publish(read_inferred(spark, f"{staged}/rows"), path, pending.removeprefix(_TO_COPY) or None)
+            _settle(spark, marker)
+        else:
+            _swap(spark, staged, path)
 
 
 def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> None:
@@ -90,8 +106,34 @@ def _publish(rows: DataFrame, path: str, partition_by: str | None) -> None:
     _overwrite(rows, path, partition_by, partitionOverwriteMode="dynamic" if partition_by else "static")
 
 
-def _ready_markers(spark: SparkSession, path: str) -> list[str]:
-    return filesystem.matching(spark, f"{path}.staged-*/{_READY}*")
+def _swap(spark: SparkSession, staged: str, path: str) -> None:
+    """Move the old files out, then the new ones in. The marker keeps a second attempt from mixing them up."""
+    if filesystem.matching(spark, f"{staged}/rows/*.parquet"):
+        folders = [""]
+    else:
+        folders = [found[found.rindex("/") :] for found in filesystem.matching(spark, f"{staged}/rows/*=*")]
+    if filesystem.exists(spark, f"{staged}/{_TO_MOVE_OUT}"):
+        previous = f"{path}.previous/{staged.rpartition('.staged-')[2]}"
+        for folder in folders:
+            filesystem.move_folder(spark, f"{path}{folder}", f"{previous}{folder}")
+        filesystem.rename(spark, f"{staged}/{_TO_MOVE_OUT}", f"{staged}/{_TO_MOVE_IN}")
+    for folder in folders:
+        filesystem.move_folder(spark, f"{staged}/rows{folder}", f"{path}{folder}")
+    _settle(spark, f"{staged}/{_TO_MOVE_IN}")
+
+
+@contextmanager
+def _staging_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder beside a table. It is removed if the block succeeds, and kept for recovery if not."""
+    staged = f"{path}.staged-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    storage, own_folder = filesystem.resolve(spark, staged)
+    storage.mkdirs(own_folder)
+    yield staged
+    storage.delete(own_folder, True)
+
+
+def _pending_markers(spark: SparkSession, path: str) -> list[str]:
+    return filesystem.matching(spark, f"{path}.staged-*/_TO-*")
 
 
 def _settle(spark: SparkSession, marker: str) -> None:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType, TimestampType
 
 from tripstrata.functions.clock import from_epoch_micros
-from tripstrata.schema import TRIP_SCHEMA, WALL_CLOCK
+from tripstrata.functions.text import null_if_token
+from tripstrata.schema import TEXT, TRIP_SCHEMA, WALL_CLOCK
 from tripstrata.sources.parquet import STRICT
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,12 @@ def layout_drift(found: StructType, declared: StructType) -> LayoutDrift:
     )
 
 
+def without_null_tokens(rows: DataFrame) -> DataFrame:
+    """`rows` with lower-cased column names, and with nulls where a text column holds a null token such as N/A."""
+    texts = [field.name for field in rows.schema if field.dataType == TEXT]
+    return rows.withColumns({name: null_if_token(f"`{name}`") for name in texts}).toDF(*map(str.lower, rows.columns))
+
+
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
     """`rows` in the declared schema, plus `lost_values`.
 

@@ -25,8 +25,10 @@ def read_inferred(spark: SparkSession, pattern: str) -> DataFrame:
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like `read_declared`, but a table that has not been written yet reads as empty."""
-    if filesystem.exists(spark, path):
-        return read_declared(spark, path, schema)
+    return read_declared(spark, path, schema) if filesystem.exists(spark, path) else no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     # The limit tells the planner that there are no rows, so it drops joins and unions with them.
     return spark.createDataFrame([], schema).limit(0)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata import schema
+from tripstrata import filesystem, schema
 from tripstrata.sources.parquet import read_declared, stream_declared
 
 TABLE_SCHEMAS = {
@@ -25,5 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's files as a stream, read in place."""
+    if not filesystem.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     # A stream takes a folder or a pattern. The braces make a single file a pattern too.
     return stream_declared(spark, table_path(data_dir, f"{{{name}}}"), TABLE_SCHEMAS[name])

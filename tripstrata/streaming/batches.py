@@ -10,8 +10,8 @@ from pyspark.sql.types import StructField, StructType
 
 from tripstrata.filesystem import require_location
 from tripstrata.schema import LONG
-from tripstrata.sinks.parquet import stored_as
-from tripstrata.sources.parquet import read_if_present
+from tripstrata.sinks.parquet import replace_table, stored_as
+from tripstrata.sources.parquet import no_rows, read_if_present
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -52,5 +52,13 @@ class BatchTable:
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those `before` a given one."""
-        rows = read_if_present(spark, self.path, StructType([*self.schema, StructField("batch_id", LONG)]))
+        rows = read_if_present(spark, self.path, self._stored_schema)
         return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
+
+    def start_over(self, spark: SparkSession) -> None:
+        """Replace the table with one that has no batches, to be filled under a new checkpoint."""
+        replace_table(no_rows(spark, self._stored_schema), self.path, "batch_id")
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, StructField("batch_id", LONG)])

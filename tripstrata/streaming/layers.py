@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.filesystem import require_location
 from tripstrata.operators.keyed import distinct_values, is_among
-from tripstrata.plans.gold import monthly_totals, write_marts
+from tripstrata.plans.gold import TOTALS_SCHEMA, monthly_totals, write_marts
 from tripstrata.plans.silver import write_silver
 from tripstrata.plans.zones import apply_updates
 from tripstrata.schema import MONTH, SILVER_SCHEMA
@@ -37,20 +37,33 @@ def read_streamed_silver(spark: SparkSession, silver: str) -> DataFrame:
     return BatchTable(silver, SILVER_SCHEMA).read(spark)
 
 
-def refresh_gold(trips: DataFrame, zones: DataFrame, silver: str, gold: str, checkpoint: str) -> None:
-    """Add newly landed trips to silver, and rewrite the months that they touch in all five marts.
+def add_to_silver(batch: DataFrame, batch_id: int, zones: DataFrame, silver: str) -> DataFrame:
+    """Store a batch of trips in silver together with its monthly totals, and return these.
 
-    Each batch's monthly totals are kept beside the marts, and a month is rebuilt from those. One
-    late trip therefore never causes a scan of its month's silver.
+    Marts are rebuilt from the totals of all batches, so one late trip never causes a scan of its month.
     """
-    table = BatchTable(silver, SILVER_SCHEMA)
+    folder = BatchTable(silver, SILVER_SCHEMA).folder(batch_id)
+    write_silver(batch, zones, folder)
+    totals = monthly_totals(read_declared(batch.sparkSession, folder, SILVER_SCHEMA))
+    return _totals_table(silver).write(totals, batch_id)
+
+
+def read_totals(spark: SparkSession, silver: str) -> DataFrame:
+    """The monthly totals of every batch that `add_to_silver` has stored."""
+    return _totals_table(silver).read(spark)
+
+
+def refresh_gold(trips: DataFrame, zones: DataFrame, silver: str, gold: str, checkpoint: str) -> None:
+    """Add newly landed trips to silver, and rewrite the months that they touch in all five marts."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_silver(batch, zones, table.folder(batch_id))
-        totals = monthly_totals(read_declared(spark, table.folder(batch_id), SILVER_SCHEMA))
-        history = BatchTable(f"{require_location(gold)}/batch_totals", totals.schema)
-        touched = is_among(MONTH, distinct_values(history.write(totals, batch_id), MONTH))
-        write_marts(history.read(spark).where(touched), gold, write=replace_partitions)
+        months = distinct_values(add_to_silver(batch, batch_id, zones, silver), MONTH)
+        totals = read_totals(batch.sparkSession, silver).where(is_among(MONTH, months))
+        write_marts(totals, gold, write=replace_partitions)
 
     for_each_batch(trips, refresh, checkpoint)
+
+
+def _totals_table(silver: str) -> BatchTable:
+    # Readers of silver skip this folder, and whatever replaces silver takes its totals along.
+    return BatchTable(f"{require_location(silver)}/_totals/monthly", TOTALS_SCHEMA)
