@@ -12,9 +12,9 @@ pytest.register_assert_rewrite("tests.compare", "tests.plans")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose defaults are unkind: a zone with daylight saving, and dynamic overwrites."""
+    """A session that retries tasks, and has unkind defaults: a zone with daylight saving, and dynamic overwrites."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -64,12 +64,15 @@ def setting(spark):
     before = {}
 
     def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -109,8 +109,8 @@ def awkward_tables(seed: int = 7, size: int = 2500) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     trips = [_awkward_trip(rng) for _ in range(size)]
     for original in rng.choices(trips, k=size // 5):
-        total = original["total_amount"]
-        trips.append(original | {"delivery_id": rng.randint(1, 9), "total_amount": total and rng.choice([1, -1]) * total})
+        total, delivery_id = original["total_amount"], rng.randint(1, 9)
+        trips.append(original | {"delivery_id": delivery_id, "total_amount": total and rng.choice([1, -1]) * total})
     trips += [trip(delivery_id=rng.randint(1, 3)) for _ in range(len(trips) // 2)]
     rng.shuffle(trips)
 

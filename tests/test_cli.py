@@ -1,10 +1,12 @@
 """The command line, from raw files to marts and through the upkeep jobs."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import trip, write_file
-from tripstrata.catalog import all_statements
+from tripstrata.catalog import all_queries, all_statements
 from tripstrata.cli import build_parser, main
 from tripstrata.commands import COMMANDS
 from tripstrata.plans.gold import PAYMENT_TYPE
@@ -29,6 +31,13 @@ def test_no_job_runs_without_its_locations(name, capsys):
     assert "required" in capsys.readouterr().err
 
 
+def test_the_documents_name_every_job_and_query():
+    root = Path(__file__).parents[1]
+    readme, query_list = ((root / name).read_text(encoding="utf-8") for name in ("README.md", "docs/queries.md"))
+    assert [name for name in COMMANDS if f"`{name}`" not in readme] == []
+    assert [name for name in all_queries() if f"| `{name}` |" not in query_list] == []
+
+
 def test_a_query_takes_its_parameters_and_writes_its_result(spark, run, tmp_path):
     run("query gold_reconciliation --data-dir IN --published-at 2000-01-01 --output OUT/result")
     assert {row.status for row in spark.read.parquet(f"{tmp_path}/result").collect()} == {"missing"}

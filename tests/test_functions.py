@@ -37,7 +37,8 @@ def test_distance_buckets_are_half_open_and_the_last_takes_null_and_nan(check):
 
 
 def test_cents_round_as_the_amount_is_written(check):
-    amounts = [sign * Decimal(base + step) / 1000 for sign in (1, -1) for base in (0, 999_990_000) for step in range(3000)]
+    thousandths = [base + step for base in (0, 999_990_000) for step in range(3000)]
+    amounts = [sign * Decimal(number) / 1000 for sign in (1, -1) for number in thousandths]
     cases = [(float(amount), int((amount * 100).quantize(1, ROUND_HALF_UP))) for amount in amounts]
     check(money.cents("value"), "double", [*cases, (1e6, 10**8), (1e6 + 0.01, None), (NAN, None), (-INF, None)])
 

@@ -34,7 +34,8 @@ def test_distinct_ids_are_exact_with_and_without_bit_sets(spark, ids, with_bit_s
 
 
 def test_one_row_per_key_is_taken_whole_with_its_nulls(spark):
-    rows = spark.createDataFrame([(1, 2, "b"), (1, 1, None), (1, 3, "c"), (None, None, "d")], "key int, n int, v string")
+    values = [(1, 2, "b"), (1, 1, None), (1, 3, "c"), (None, None, "d")]
+    rows = spark.createDataFrame(values, "key int, n int, value string")
     assert_same_rows(first_per_key(rows, ["key"], ["n"]), [(1, 1, None), (None, None, "d")])
     assert_same_rows(last_per_key(rows, ["key"], ["n"]), [(1, 3, "c"), (None, None, "d")])
 

@@ -46,7 +46,8 @@ def test_tariffs_equal_least_squares(spark, data_dir):
     for month, vendor, rows in sql_rows(statement, data_dir):
         inputs, fares = np.array(rows)[:, :3], np.array(rows)[:, 3]
         prices = np.linalg.lstsq(inputs, fares)[0]
-        expected.append((month, vendor, len(rows), *prices.tolist(), math.sqrt(np.mean((inputs @ prices - fares) ** 2))))
+        rmse = math.sqrt(np.mean((inputs @ prices - fares) ** 2))
+        expected.append((month, vendor, len(rows), *prices.tolist(), rmse))
     assert expected
     assert_same_rows(queries.fit_fare_tariff(spark, data_dir), expected)
 
@@ -72,14 +73,15 @@ def test_durations_beat_the_median_by_half(spark, city):
 def test_every_later_trip_gets_a_duration_that_ignores_its_dropoff(spark, awkward):
     silver = silver_view(spark, awkward)
     scored = predict_durations(silver, queries.TRAIN_BEFORE)
-    expected = sql_rows(f"SELECT pickup, pulocationid, dolocationid, trip_distance, duration {TIMED} AND {LATER}", awkward)
-    assert_same_rows(scored.drop("predicted_seconds"), expected)
+    columns = "pickup, pulocationid, dolocationid, trip_distance, duration"
+    assert_same_rows(scored.drop("predicted_seconds"), sql_rows(f"SELECT {columns} {TIMED} AND {LATER}", awkward))
     assert all(0 < row.predicted_seconds < math.inf for row in scored.collect())
     assert_plan_scales(scored)
 
-    slower = f"if({DROPOFF_TIME} - {PICKUP_TIME} = INTERVAL 10 MINUTE, {DROPOFF_TIME} + INTERVAL 1 HOUR, {DROPOFF_TIME})"
+    slower = f"{DROPOFF_TIME} + INTERVAL 1 HOUR * int({DROPOFF_TIME} - {PICKUP_TIME} = INTERVAL 10 MINUTE)"
     altered = altered_from(silver, queries.TRAIN_BEFORE, fare_amount="0", **{DROPOFF_TIME: slower})
-    assert_same_rows(predict_durations(altered, queries.TRAIN_BEFORE).drop("actual_seconds"), scored.drop("actual_seconds"))
+    again = predict_durations(altered, queries.TRAIN_BEFORE)
+    assert_same_rows(again.drop("actual_seconds"), scored.drop("actual_seconds"))
 
 
 def test_generous_tips_are_ranked_well_and_calibrated(spark, city):
@@ -186,7 +188,8 @@ def test_planted_faults_are_flagged_for_the_right_reason(spark, city):
         "total": {"total_amount": "total_amount + 40"},
     }
     for number, changes in enumerate(faults.values(), 100):
-        silver = silver.union(sound.withColumns({name: F.expr(sql) for name, sql in changes.items()} | {"vendorid": F.lit(number)}))
+        faulty = sound.withColumns({name: F.expr(sql) for name, sql in changes.items()})
+        silver = silver.union(faulty.withColumn("vendorid", F.lit(number)))
     scored = score_trips(silver).toPandas()
 
     assert scored[scored.vendorid < 100].unusual.mean() < 0.04

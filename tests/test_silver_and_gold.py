@@ -96,7 +96,7 @@ def test_each_mart_has_one_sorted_file_per_month_and_accounts_for_every_trip(spa
     gold.publish_marts(silver, str(tmp_path))
     trips, months = silver.count(), with_month(silver).select(MONTH).distinct().count()
     for mart in gold.MARTS:
-        files = [pq.ParquetFile(file).read() for file in Path(mart.path(str(tmp_path))).glob("pickup_month=*/*.parquet")]
+        files = [pq.ParquetFile(file).read() for file in (tmp_path / mart.name).glob("pickup_month=*/*.parquet")]
         assert len(files) == months
         assert sum(sum(file[mart.measures[0]].to_pylist()) for file in files) == trips * (2 if mart.by_zone else 1)
         for file in files:
@@ -146,6 +146,13 @@ def test_compaction_keeps_all_rows_and_bounds_the_files(spark, awkward, silver,
     assert data_files(silver) == before
 
 
+def test_copies_of_one_record_are_compacted_by_one_task_per_file(spark, zones, silver, tmp_path):
+    write_silver(frame(spark, [trip()] * 9000), zones, silver)
+    compact_silver(spark, silver, f"{tmp_path}/compact", max_rows_per_file=1000)
+    tasks = [file.name.split("-")[1] for file in (tmp_path / "compact").rglob("*.parquet")]
+    assert len(tasks) == len(set(tasks)) == 10
+
+
 @pytest.mark.parametrize("target", ["{0}/silver/", "{0}/silver/compact", "{0}", "file://{0}/other/../silver"])
 def test_compaction_refuses_to_overwrite_its_source(spark, silver, tmp_path, target):
     with pytest.raises(ValueError, match="apart"):

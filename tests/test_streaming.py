@@ -67,7 +67,10 @@ def on_silver(job, zones):
 
 
 def gold_job(zones):
-    return lambda trips, lake, checkpoint: layers.refresh_gold(trips, zones, f"{lake}/silver", f"{lake}/gold", checkpoint)
+    def job(trips, lake: str, checkpoint: str) -> None:
+        layers.refresh_gold(trips, zones, f"{lake}/silver", f"{lake}/gold", checkpoint)
+
+    return job
 
 
 def test_bronze_gets_every_row_once(spark, landing, awkward):

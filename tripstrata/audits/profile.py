@@ -1,6 +1,5 @@
 """An exact profile of every column of a table."""
 
-from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,22 +18,19 @@ def column_profile(rows: DataFrame) -> DataFrame:
     Columns with few values thus collapse before the shuffle, and those with many are spread over all tasks.
     """
     comparable = rows.select(*(_comparable(field).alias(field.name) for field in rows.schema))
-    kinds = defaultdict(list)
-    for field in comparable.schema:
-        kinds[field.dataType].append(field.name)
-    values = reduce(DataFrame.union, (_value_counts(comparable, names, kind) for kind, names in kinds.items()))
+    kinds = dict.fromkeys(field.dataType for field in comparable.schema)
+    values = reduce(DataFrame.union, (_value_counts(comparable, kind) for kind in kinds))
     # These rows give a table without rows its profile too.
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(rows.columns)).alias("name"), F.lit(0).alias("rows")
-    )
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr("id AS column", "0 AS rows")
 
-    is_null, is_nan, number = F.col("is_null"), F.isnan("number"), F.col("number")
-    is_time = F.col("name").isin([field.name for field in rows.schema if field.dataType == WALL_CLOCK])
+    column, is_null, is_nan, number = F.col("column"), F.col("is_null"), F.isnan("number"), F.col("number")
+    is_time = column.isin([index for index, field in enumerate(rows.schema) if field.dataType == WALL_CLOCK])
     ranged = F.when(is_time, number / MICROS_PER_SECOND).when(~is_nan, number)
     return (
         values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.lower("name").alias("column_name"))
+        .groupBy(column)
         .agg(
+            F.get(F.lit([name.lower() for name in rows.columns]), column).alias("column_name"),
             F.sum("rows").alias("row_count"),
             F.sum(F.when(is_null, F.col("rows")).otherwise(0)).alias("null_count"),
             F.sum(F.when(is_nan, F.col("rows")).otherwise(0)).alias("nan_count"),
@@ -42,6 +38,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.min(ranged).alias("min_value"),
             F.max(ranged).alias("max_value"),
         )
+        .drop("column")
     )
 
 
@@ -54,14 +51,15 @@ def _comparable(field: StructField) -> Column:
     return F.col(field.name).cast(DOUBLE if isinstance(field.dataType, FractionalType) else TEXT)
 
 
-def _value_counts(rows: DataFrame, names: list[str], kind: DataType) -> DataFrame:
-    """A row for each distinct value of each named column, with its `rows` and the value as a `number`."""
+def _value_counts(rows: DataFrame, kind: DataType) -> DataFrame:
+    """A row for each distinct value in the columns of one kind, with its `rows` and the value as a `number`."""
+    indexes = {field.name: index for index, field in enumerate(rows.schema) if field.dataType == kind}
     return (
-        rows.select(F.posexplode(F.array(*names)).alias("position", "value"))
+        rows.select(F.posexplode(F.array(*indexes)).alias("position", "value"))
         .groupBy("position", "value")
         .agg(row_count().alias("rows"))
         .select(
-            F.get(F.lit(names), F.col("position")).alias("name"),
+            F.get(F.lit(list(indexes.values())), F.col("position")).alias("column"),
             "rows",
             F.isnull("value").alias("is_null"),
             (F.lit(None) if kind == TEXT else F.col("value")).cast(DOUBLE).alias("number"),

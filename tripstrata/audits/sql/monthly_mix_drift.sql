@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT date_trunc('month', pickup) AS month,
-           unnest(['vendorid', 'passenger_count', 'payment_type', 'ratecodeid', 'pulocationid', 'dolocationid']) AS feature,
+           unnest(['vendorid', 'passenger_count', 'payment_type', 'ratecodeid',
+                   'pulocationid', 'dolocationid']) AS feature,
            unnest([vendorid, passenger_count, payment_type, ratecodeid, pulocationid, dolocationid]) AS value
     FROM silver
     WHERE pickup IS NOT NULL

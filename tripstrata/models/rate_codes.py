@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import wall_clock
@@ -45,11 +45,7 @@ def infer_rate_codes(silver: DataFrame, train_before: datetime) -> DataFrame:
         "taxed": F.signum(signed_log(F.abs("mta_tax"))),
     }
     for grouping in groupings:
-        candidates = (
-            F.struct((F.col(f"{grouping}_{name}") + shares.means[name]).alias("share"), F.lit(float(value)).alias("code"))
-            for name, value in zip(targets, TARIFF_CODES)
-        )
-        likeliest = F.greatest(*candidates)
+        likeliest = _likeliest_code(shares, grouping)
         features |= {f"{grouping}_code": likeliest["code"], f"{grouping}_share": binned(likeliest["share"], 4)}
     featured = shares.attach(silver).withColumns(features).fillna(_MISSING, list(features))
 
@@ -67,3 +63,12 @@ def infer_rate_codes(silver: DataFrame, train_before: datetime) -> DataFrame:
         F.when(is_coded, "test").otherwise("fill").alias("row_role"),
         F.col("prediction").cast("long").alias("predicted_code"),
     )
+
+
+def _likeliest_code(shares: GroupEffects, grouping: str) -> Column:
+    """The `code` that is commonest in the trip's group, and its `share` there."""
+    candidates = []
+    for code in TARIFF_CODES:
+        share = F.col(f"{grouping}_is_{code}") + shares.means[f"is_{code}"]
+        candidates.append(F.struct(share.alias("share"), F.lit(float(code)).alias("code")))
+    return F.greatest(*candidates)

@@ -39,7 +39,8 @@ def fit_tariffs(silver: DataFrame, least_trips: int = 30) -> DataFrame:
     return (
         moments.where(F.col("trip_count") >= least_trips)
         .withColumn("determinant", F.expr(f"if({unique}, dd * tt - dt * dt, NULL)"))
-        .selectExpr("*", "(df * tt - tf * dt) / determinant AS per_mile", "(tf * dd - df * dt) / determinant AS per_minute")
+        .withColumn("per_mile", F.expr("(df * tt - tf * dt) / determinant"))
+        .withColumn("per_minute", F.expr("(tf * dd - df * dt) / determinant"))
         .selectExpr(
             MONTH,
             "vendorid",

@@ -54,7 +54,8 @@ def travel_time_paths(silver: DataFrame, zones: DataFrame) -> DataFrame:
     )
     # A best path has fewer hops than there are zones, so one number orders by seconds, then hops.
     zone_count = max(zones.count(), 1)
-    paths = path_closure(links.withColumn("weight", F.col("direct_seconds") * zone_count + 1), CHEAPEST_PATH, zone_count)
+    weighted = links.withColumn("weight", F.col("direct_seconds") * zone_count + 1)
+    paths = path_closure(weighted, CHEAPEST_PATH, zone_count)
     cost = F.col("weight").cast("long")
     return (
         paths.where(F.col("source") != F.col("target"))
@@ -83,7 +84,9 @@ def markets(silver: DataFrame, zones: DataFrame) -> DataFrame:
         F.min("node").over(Window.partitionBy("community")).alias("lowest"),
     )
     return zones.join(members, ZONE_KEY, "left").select(
-        ZONE_KEY, F.coalesce("degree", F.lit(0)).alias("trip_ends"), F.coalesce("lowest", ZONE_KEY).alias("community_id")
+        ZONE_KEY,
+        F.coalesce("degree", F.lit(0)).alias("trip_ends"),
+        F.coalesce("lowest", ZONE_KEY).alias("community_id"),
     )
 
 

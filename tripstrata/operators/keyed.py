@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripstrata.functions import ColumnOrName, as_column
@@ -78,10 +78,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def distinct_values(rows: DataFrame, partition: ColumnOrName) -> list:
     """The values of a partition column, such as the months or days that some rows fall in."""
-    found = rows.select(partition).distinct().head(MAX_PARTITIONS + 1)
+    return [value for (value,) in fetch_partitions(rows.select(partition).distinct())]
+
+
+def fetch_partitions(partitions: DataFrame) -> list[Row]:
+    """Fetch a table that has one row per partition of another. Raises if there are absurdly many."""
+    found = partitions.head(MAX_PARTITIONS + 1)
     if len(found) > MAX_PARTITIONS:
         raise ValueError(f"the rows fall in more than {MAX_PARTITIONS} partitions")
-    return [row[0] for row in found]
+    return found
 
 
 def is_among(column: ColumnOrName, values: Collection) -> Column:

@@ -46,8 +46,10 @@ def land_files(deliveries: DataFrame, records: DataFrame, bronze: str) -> int:
     bronze = require_location(bronze)
     held = read_ledger(deliveries.sparkSession, bronze).select("file_name")
     due = first_complete_fetches(deliveries).join(held, "file_name", "left_anti")
-    count = due.count()
+    count, first_id, last_id = due.agg(row_count(), F.min("delivery_id"), F.max("delivery_id")).first()
     if count:
+        # Unlike the join, this filter reaches the scan, which then skips the records of earlier days.
+        records = records.where(F.col("delivery_id").between(first_id, last_id))
         folders = due.select("delivery_id", _folder_name(F.col("file_name")).alias("source_file"))
         replace_partitions(records.join(folders, "delivery_id"), bronze, "source_file")
         due.select(*LEDGER_SCHEMA.names).write.mode("append").parquet(f"{bronze}/{LEDGER}")

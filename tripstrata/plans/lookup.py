@@ -27,10 +27,10 @@ _ZONE_ID = r"\A[0-9]{1,9}\z"
 def header_attributes(lines: DataFrame) -> list[str]:
     """The lower-cased names that follow the key in the first header."""
     headers = lines.where(F.col("line_no") == 1).orderBy("line_id")
-    first = headers.select(csv_fields(F.lower("line_text")).alias("names")).first()
-    if first is None or first.names is None or first.names[0] != ZONE_KEY:
+    first = headers.select(csv_fields("line_text").alias("names")).first()
+    if first is None or first.names is None or first.names[0].lower() != ZONE_KEY:
         raise ValueError("a zone lookup must start with a header whose first column is LocationID")
-    return first.names[1:]
+    return [name.lower() for name in first.names[1:]]
 
 
 def classify_lines(lines: DataFrame, attributes: Sequence[str] = ZONE_ATTRIBUTES) -> DataFrame:

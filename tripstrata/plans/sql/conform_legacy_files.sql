@@ -4,7 +4,8 @@ WITH legacy AS (
                TRY_CAST(vendorid AS INT) AS vendorid,
                TRY_CAST(pulocationid AS INT) AS pulocationid,
                TRY_CAST(dolocationid AS INT) AS dolocationid,
-               if(passenger_count = trunc(passenger_count), TRY_CAST(passenger_count AS BIGINT), NULL) AS passenger_count,
+               if(passenger_count = trunc(passenger_count), TRY_CAST(passenger_count AS BIGINT), NULL)
+                   AS passenger_count,
                if(ratecodeid = trunc(ratecodeid), TRY_CAST(ratecodeid AS BIGINT), NULL) AS ratecodeid
            ),
            list_count([l.vendorid, l.pulocationid, l.dolocationid, l.passenger_count, l.ratecodeid]) AS had

@@ -2,7 +2,9 @@
 
 import logging
 import math
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tripstrata.operators.keyed import (
     aggregate_by_month,
     count_in_both,
     distinct_values,
+    fetch_partitions,
     is_among,
     null_safe_join,
     row_count,
@@ -38,6 +41,7 @@ log = logging.getLogger(__name__)
 
 # Rows are dealt to files by hash. Aiming below the limit keeps the fuller ones from spilling over.
 _FILE_FILL = 0.9
+_LAYOUT_SCHEMA = pa.schema({MONTH: pa.date32(), "files": pa.int64(), "first_task": pa.int64()})
 
 
 def compact_silver(spark: SparkSession, source: str, target: str, max_rows_per_file: int = 1_000_000) -> DataFrame:
@@ -49,18 +53,21 @@ def compact_silver(spark: SparkSession, source: str, target: str, max_rows_per_f
     if filesystem.overlap(spark, source, target):
         raise ValueError("the compacted table must lie apart from its source")
 
+    rows, month = read_declared(spark, source, SILVER_SCHEMA), month_start(PICKUP_TIME)
+    files = F.ceil(row_count() / math.ceil(max_rows_per_file * _FILE_FILL))
+    quotas = dict(fetch_partitions(rows.groupBy(month).agg(files)))
+    *first_tasks, tasks = accumulate(quotas.values(), initial=0)
+    layout = pa.table({MONTH: list(quotas), "files": list(quotas.values()), "first_task": first_tasks}, _LAYOUT_SCHEMA)
+
     # A row's place in its source file spreads copies of one record, and is the same on a retry.
-    rows = read_declared(spark, source, SILVER_SCHEMA).select(
-        "*",
-        month_start(PICKUP_TIME).alias(MONTH),
-        F.xxhash64("_metadata.row_index", "_metadata.file_size", PICKUP_TIME).alias("lot"),
+    lot = F.xxhash64("_metadata.row_index", "_metadata.file_size", PICKUP_TIME)
+    compacted = (
+        null_safe_join(rows.withColumns({MONTH: month, "lot": lot}), spark.createDataFrame(layout), [MONTH])
+        .repartitionById(max(tasks, 1), (F.col("first_task") + F.pmod("lot", "files")).cast("int"))
+        .select(*SILVER_COLUMNS, month_of(MONTH).alias(MONTH))
     )
-    quota = F.ceil(row_count() / math.ceil(max_rows_per_file * _FILE_FILL))
-    quotas = materialize(rows.groupBy(MONTH).agg(quota.alias("files")), "file-quotas")
-    tasks = quotas.agg(F.sum("files")).first()[0] or 1
-    dealt = null_safe_join(rows, quotas, [MONTH]).repartition(2 * tasks, MONTH, F.pmod("lot", "files"))
-    compacted = dealt.select(*SILVER_COLUMNS, month_of(MONTH).alias(MONTH))
-    return stored_as(compacted, target, MONTH, maxRecordsPerFile=max_rows_per_file).groupBy(MONTH).agg(
+    stored = stored_as(compacted, target, MONTH, maxRecordsPerFile=max_rows_per_file)
+    return stored.groupBy(MONTH).agg(
         row_count().alias("trip_count"),
         rounded_sum("total_amount").alias("total_amount"),
         F.count_if(F.col("_metadata.row_index") == 0).alias("file_count"),

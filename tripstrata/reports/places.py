@@ -89,8 +89,8 @@ def zone_frequency_as_of(bronze: DataFrame, zones: DataFrame, updates: DataFrame
     """
     names = zone_versions(zones, updates, tracked=["zone"]).select(ZONE_KEY, "zone", "valid_from", "valid_to")
     trips = bronze.where(has_passenger_count() & F.isnotnull(PICKUP_TIME))
-    began = F.col(PICKUP_TIME)
-    in_force = F.coalesce(began >= F.col("valid_from"), F.lit(True)) & F.coalesce(began < F.col("valid_to"), F.lit(True))
+    began, since, until = F.col(PICKUP_TIME), F.col("valid_from"), F.col("valid_to")
+    in_force = (since.isNull() | (began >= since)) & (until.isNull() | (began < until))
     for role, zone_id in ZONE_ROLES.items():
         named = trips.join(names, (F.col(zone_id) == F.col(ZONE_KEY)) & in_force)
         trips = named.select(*trips.columns, F.col("zone").alias(f"{role}_zone"))

@@ -49,6 +49,7 @@ def heavy_routes(silver: DataFrame, one_in: int = 500) -> DataFrame:
     """
     return (
         aggregate_by_month(silver, ROUTE, row_count().alias("approx_count"))
-        .select(MONTH, *ROUTE, F.sum("approx_count").over(Window.partitionBy(MONTH)).alias("month_trips"), "approx_count")
+        .withColumn("month_trips", F.sum("approx_count").over(Window.partitionBy(MONTH)))
         .where(F.col("approx_count") * one_in >= F.col("month_trips"))
+        .select(MONTH, *ROUTE, "month_trips", "approx_count")
     )

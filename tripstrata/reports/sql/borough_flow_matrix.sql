@@ -1,5 +1,6 @@
 WITH flows AS (
-    SELECT pickup_month, pu_borough, do_borough, count(*) AS trip_count, round(round(sum(total_amount) * 100, 4)) / 100 AS total_amount
+    SELECT pickup_month, pu_borough, do_borough, count(*) AS trip_count,
+           round(round(sum(total_amount) * 100, 4)) / 100 AS total_amount
     FROM silver
     GROUP BY ALL
 )

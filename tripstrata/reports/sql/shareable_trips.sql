@@ -1,5 +1,6 @@
 WITH rides AS (
-    SELECT DISTINCT vendorid, pickup, dropoff, pulocationid, dolocationid, pickup_date FROM silver WHERE pickup IS NOT NULL
+    SELECT DISTINCT vendorid, pickup, dropoff, pulocationid, dolocationid, pickup_date
+    FROM silver WHERE pickup IS NOT NULL
 ), partnered AS (
     SELECT a.*, count(*) - 1 AS partners
     FROM rides a JOIN rides b USING (pulocationid, dolocationid)

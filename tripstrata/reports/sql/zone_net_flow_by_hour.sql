@@ -6,7 +6,8 @@ WITH hours AS (
            (SELECT count(*) FROM silver
             WHERE pulocationid = locationid AND isodow(pickup) = day_of_week AND hour(pickup) = hour_of_day) AS pickups,
            (SELECT count(*) FROM silver
-            WHERE dolocationid = locationid AND isodow(dropoff) = day_of_week AND hour(dropoff) = hour_of_day) AS dropoffs
+            WHERE dolocationid = locationid AND isodow(dropoff) = day_of_week
+              AND hour(dropoff) = hour_of_day) AS dropoffs
     FROM hours
 )
 SELECT *, dropoffs - pickups AS net_inflow,

@@ -42,10 +42,11 @@ def duration_percentiles(silver: DataFrame) -> DataFrame:
     """Exact, linearly interpolated percentiles of the plausible travel times of every route."""
     durations = silver.where(has_plausible_duration()).select(*ROUTE, in_micros(trip_duration()).alias("duration"))
     ranked = ranked_values(durations, ROUTE, "duration", slot_start("duration", timedelta(minutes=5)))
-    return ranked.groupBy(*ROUTE).agg(
-        F.sum("rows").alias("trip_count"),
-        *((_percentile("duration", percent) / MICROS_PER_SECOND).alias(n) for n, percent in DURATION_PERCENTILES.items()),
+    percentiles = (
+        (_percentile("duration", percent) / MICROS_PER_SECOND).alias(name)
+        for name, percent in DURATION_PERCENTILES.items()
     )
+    return ranked.groupBy(*ROUTE).agg(F.sum("rows").alias("trip_count"), *percentiles)
 
 
 def speed_by_hour(silver: DataFrame) -> DataFrame:

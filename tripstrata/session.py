@@ -1,6 +1,7 @@
-"""The Spark session used by the command line. Library functions work in any session."""
+"""Spark settings. The command line builds its own session, but library functions work in any."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,10 +11,32 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of each column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep years of aggregates, which would otherwise lie on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
+_FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, resources and storage access come from spark-submit or `settings`."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def balanced_scans(spark: SparkSession) -> Iterator[None]:
+    """Within the block, deal files to tasks by their real size, unless the session has its own setting.
+
+    Spark adds 4 MB to each file for the cost of opening it. Among many small files, that crowds the
+    large files of a hot partition into a few tasks, which a job that rewrites every row then waits for.
+    """
+    if spark.conf.get(_FILE_OPEN_COST, None) is not None:
+        yield
+        return
+    spark.conf.set(_FILE_OPEN_COST, "128k")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FILE_OPEN_COST)

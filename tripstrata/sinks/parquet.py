@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata import filesystem
 from tripstrata.operators.keyed import distinct_values, is_among, null_safe_join
+from tripstrata.session import balanced_scans
 from tripstrata.sources.parquet import read_declared, read_inferred
 from tripstrata.workspace import materialize
 
@@ -62,7 +63,7 @@ def swap_in(rows: DataFrame, path: str, partition_by: str | None = None) -> None
     The files that they replace are kept in a new folder under `PATH.previous`, for a rollback.
     """
     spark, path = rows.sparkSession, filesystem.require_location(path)
-    with _staging_folder(spark, path) as staged:
+    with _staging_folder(spark, path) as staged, balanced_scans(spark):
         rows.write.parquet(f"{staged}/rows", partitionBy=partition_by)
         filesystem.touch(spark, f"{staged}/{_TO_MOVE_OUT}")
         _swap(spark, staged, path)
@@ -99,7 +100,8 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition_by: str
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: str | None, **options: str | int) -> None:
-    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=partition_by)
+    with balanced_scans(rows.sparkSession):
+        rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
 def _publish(rows: DataFrame, path: str, partition_by: str | None) -> None:

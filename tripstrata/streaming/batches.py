@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tripstrata.filesystem import require_location
 from tripstrata.schema import LONG
+from tripstrata.session import balanced_scans
 from tripstrata.sinks.parquet import replace_table, stored_as
 from tripstrata.sources.parquet import no_rows, read_if_present
 
@@ -27,7 +28,8 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, mode: str = "append"
 ) -> None:
     """`run_available` with a function as the sink. After a stop it may get the last batch again."""
-    run_available(stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
+    with balanced_scans(stream.sparkSession):
+        run_available(stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,8 @@ def track_top_zones(silver: DataFrame, zones: DataFrame, target: str, checkpoint
 
     The counts of all zones are held, so a zone that late trips bring back returns with all its trips.
     """
-    counts = _dated(silver).groupBy(date_of(PICKUP_TIME).alias(DATE), "pulocationid").agg(row_count().alias("trip_count"))
+    day = date_of(PICKUP_TIME).alias(DATE)
+    counts = _dated(silver).groupBy(day, "pulocationid").agg(row_count().alias("trip_count"))
     rank = F.row_number().over(Window.partitionBy(DATE).orderBy(F.desc("trip_count"), "pulocationid"))
 
     def publish(so_far: DataFrame, _: int) -> None:
