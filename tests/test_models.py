@@ -198,6 +198,12 @@ def test_planted_faults_are_flagged_for_the_right_reason(spark, city):
         assert (planted.unusual & (planted.reason == reason)).mean() > 0.9
 
 
+def test_a_reversal_is_not_flagged_just_for_being_negative(spark, city):
+    scored = queries.score_unusual_trips(spark, city).toPandas()
+    reversals = scored[scored.total_amount < 0]
+    assert len(reversals) > 100 and reversals.unusual.mean() < 0.04
+
+
 def test_every_trip_gets_a_finite_score(spark, awkward):
     scored = queries.score_unusual_trips(spark, awkward)
     assert_same_rows(scored.select(*scored.columns[:9]), silver_view(spark, awkward).select(*scored.columns[:9]))

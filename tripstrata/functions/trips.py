@@ -1,4 +1,4 @@
-"""What counts as a plausible trip, for the jobs that leave meter faults out."""
+"""Measures of a trip, and what counts as plausible for the jobs that leave meter faults out."""
 
 from datetime import timedelta
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import MICROSECOND, interval
-from tripstrata.schema import DROPOFF_TIME, PICKUP_TIME
+from tripstrata.schema import CHARGES, DROPOFF_TIME, PICKUP_TIME
 
 # Beyond these, the meter was left running or is broken.
 LONGEST_TRIP = timedelta(hours=6)
@@ -18,6 +18,11 @@ def trip_duration() -> Column:
     return F.col(DROPOFF_TIME) - F.col(PICKUP_TIME)
 
 
+def surcharges() -> Column:
+    """All charges but the fare and the tip. A null one counts as 0."""
+    return sum(F.coalesce(name, F.lit(0.0)) for name in CHARGES if name not in ("fare_amount", "tip_amount"))
+
+
 def lasts(shortest: timedelta, longest: timedelta) -> Column:
     """The duration lies within the bounds, both included. Null if a time is missing."""
     return trip_duration().between(interval(shortest), interval(longest))

@@ -41,6 +41,6 @@ def cluster_zone_profiles(spark: SparkSession, sf_dir: str, kinds: int = 4) -> D
     return demand.cluster_rhythms(silver_view(spark, sf_dir), kinds)
 
 
-def score_unusual_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+def score_unusual_trips(spark: SparkSession, sf_dir: str, flag_above: float = 8.0) -> DataFrame:
     """Every trip scored for meter faults or fraud, with the reading that stands out most."""
-    return unusual.score_trips(silver_view(spark, sf_dir))
+    return unusual.score_trips(silver_view(spark, sf_dir), flag_above)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import wall_clock
 from tripstrata.functions.labels import CARD_PAYMENT
 from tripstrata.functions.money import is_finite, is_positive
+from tripstrata.functions.trips import surcharges
 from tripstrata.models.features import GroupEffects, binned, linear_score, weighted_cells
-from tripstrata.schema import CHARGES, PICKUP_TIME, ROUTE
+from tripstrata.schema import PICKUP_TIME, ROUTE
 from tripstrata.workspace import cached
 
 
@@ -25,13 +26,12 @@ def score_generous_tips(silver: DataFrame, train_before: datetime) -> DataFrame:
     trips = trips.withColumn("generous", 4 * tip >= fare)
     is_training = F.col(PICKUP_TIME) < wall_clock(train_before)
 
-    surcharges = sum(F.coalesce(name, F.lit(0.0)) for name in CHARGES if name not in ("fare_amount", "tip_amount"))
     groupings = {
         "vendor": ["vendorid"],
         "pickup": ["pulocationid"],
         "hour": [F.hour(PICKUP_TIME)],
         "fare": [binned(F.log(fare), 3)],
-        "surcharges": [binned(F.try_divide(fare, fare + F.abs(surcharges)), 30)],
+        "surcharges": [binned(F.try_divide(fare, fare + F.abs(surcharges())), 30)],
     }
     rates = GroupEffects.fit(trips.where(is_training), groupings, {"rate": F.col("generous")}, prior_rows=15)
     share = rates.means["rate"]

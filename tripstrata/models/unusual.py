@@ -9,14 +9,14 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions import ColumnOrName
-from tripstrata.functions.clock import day_of_week, in_seconds
-from tripstrata.functions.trips import trip_duration
+from tripstrata.functions.clock import day_of_week
+from tripstrata.functions.trips import surcharges, trip_duration
 from tripstrata.models.features import GroupEffects, Moments, linear_score, signed_log
-from tripstrata.schema import CHARGES, PICKUP_TIME, RIDE, ROUTE
+from tripstrata.schema import PICKUP_TIME, RIDE, ROUTE
 
 READINGS = ("distance", "duration", "fare", "surcharges", "tip", "total")
 # A reading that is off by more than this (a factor of four) says nothing about normal trips.
@@ -29,11 +29,11 @@ _VARIANCE_FLOOR = 0.1**2
 def score_trips(silver: DataFrame, flag_above: float = 8.0) -> DataFrame:
     """Every trip with its `score` in standard deviations, the main `reason`, and whether it is `unusual`.
 
-    A null or NaN reading is counted in `missing_readings` and otherwise taken as usual.
+    A null or NaN reading is counted in `missing_readings` and otherwise taken as usual. A reversal is
+    bookkeeping and no fault, so it scores as the trip that it undoes.
     """
-    deviations = silver.withColumns(_readings()).withColumns({name: signed_log(name) for name in READINGS})
     # The array filter also cuts the generated code in two. In one piece it is too long for the JVM to compile.
-    deviations = deviations.withColumn("missing_readings", F.size(F.filter(F.array(*READINGS), F.isnull)))
+    deviations = _with_readings(silver).withColumn("missing_readings", F.size(F.filter(F.array(*READINGS), F.isnull)))
     # Coarse groups come first, so a route with few trips falls back on its pair of boroughs.
     coarse = {"places": ["pu_borough", "pu_service_zone", "do_borough", "do_service_zone", "ratecodeid"]}
     fine = {"route": ROUTE, "hour": [day_of_week(PICKUP_TIME) > 5, F.hour(PICKUP_TIME)], "payment": ["payment_type"]}
@@ -73,16 +73,20 @@ def _less_usual(trips: DataFrame, groupings: Mapping[str, Sequence[ColumnOrName]
     return usual.attach(trips).withColumns(left).drop(*usual.columns)
 
 
-def _readings() -> dict[str, Column]:
-    def added_up(names) -> Column:
-        return sum(F.coalesce(name, F.lit(0.0)) for name in names)
-
-    fare = F.abs("fare_amount") + 1
-    return {
+def _with_readings(trips: DataFrame) -> DataFrame:
+    """Add the `READINGS` on their logarithmic scale. Those of a reversal are those of the charge that it undoes."""
+    fare, tip, total, sign = F.col("fare_amount"), F.col("tip_amount"), F.col("total_amount"), F.col("sign")
+    charged = F.coalesce(fare, F.lit(0.0)) + F.coalesce(tip, F.lit(0.0)) + F.col("surcharges")
+    readings = {
         "distance": F.col("trip_distance"),
-        "duration": in_seconds(trip_duration()) / 60,
-        "fare": F.col("fare_amount"),
-        "surcharges": added_up(name for name in CHARGES if name not in ("fare_amount", "tip_amount")),
-        "tip": F.col("tip_amount") / fare,
-        "total": F.col("total_amount") - added_up(CHARGES),
+        "duration": trip_duration().cast("long") / 60,
+        "fare": sign * fare,
+        "surcharges": sign * F.col("surcharges"),
+        "tip": sign * tip / (F.abs(fare) + 1),
+        "total": sign * (total - charged),
     }
+    return (
+        trips.withColumns({"sign": F.when((fare < 0) & (total < 0), -1.0).otherwise(1.0), "surcharges": surcharges()})
+        .withColumns(readings)
+        .withColumns({name: signed_log(name) for name in READINGS})
+    )
