@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.plans import assert_plan_scales, explained
+from tripstrata.operators import broadcasts
 from tripstrata.plans.gold import PAYMENT_TYPE, monthly_totals
 from tripstrata.plans.revisions import distinct_records
 from tripstrata.plans.silver import picked_up_in, silver_view, to_silver, write_silver
@@ -29,16 +30,18 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r" Exchange (\w+)", plan)
 
 
-def test_silver_filters_in_the_scan_and_shuffles_nothing(spark, city):
+def test_silver_filters_in_the_scan_and_shuffles_nothing_even_without_automatic_broadcasts(spark, city, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = explained(silver_view(spark, city))
     [scan] = trip_scans(plan)
     assert "IsNotNull(passenger_count)" in scan
     assert plan.count("BroadcastHashJoin") == 2 and not shuffles(plan)
 
 
-def test_a_dimension_beyond_the_size_limit_is_not_broadcast_and_hot_zones_are_split(spark, awkward, setting, tmp_path):
+def test_a_large_dimension_is_not_broadcast_and_hot_zones_are_split(spark, awkward, setting, monkeypatch, tmp_path):
     expected = silver_view(spark, awkward).collect()
     read_table(spark, awkward, "trips").repartition(8).write.parquet(f"{tmp_path}/trips")
+    monkeypatch.setattr(broadcasts, "BROADCAST_LIMIT_BYTES", 1)
     setting("spark.sql.autoBroadcastJoinThreshold", "1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1000")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000")
@@ -48,6 +51,19 @@ def test_a_dimension_beyond_the_size_limit_is_not_broadcast_and_hot_zones_are_sp
     assert "Broadcast" not in explained(silver) and "skew=true" in explained(silver)
 
 
+def test_rows_of_unknown_size_are_not_taken_to_be_small(spark):
+    assert not broadcasts.is_small(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id int"))
+
+
+@pytest.mark.parametrize("limit, kept", [(2**20, [1, 1, None]), (1, [1, 1, 2, None])])
+def test_a_prefilter_keeps_every_match_and_gives_way_to_too_many_keys(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(broadcasts, "BROADCAST_LIMIT_BYTES", limit)
+    rows = spark.createDataFrame([(1,), (1,), (2,), (None,)], "key int")
+    filtered = broadcasts.prefilter(rows, rows.where("key IS DISTINCT FROM 2"), ["key"])
+    assert_same_rows(filtered, [(key,) for key in kept])
+    assert not shuffles(explained(filtered))
+
+
 def test_all_marts_come_from_one_scan_that_sums_before_it_shuffles(spark, city):
     plan = explained(monthly_totals(silver_view(spark, city)))
     assert len(trip_scans(plan)) == 1 and shuffles(plan) == ["hashpartitioning"]

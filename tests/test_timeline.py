@@ -11,35 +11,37 @@ from tests import brute_force
 from tests.compare import assert_same_rows, sql_rows
 from tripstrata.operators.matching import unserved_requests
 from tripstrata.operators.near_matches import chain_near_matches
-from tripstrata.operators.timeline import activity_slots, count_nearby, sessions, sweep, wait_for_next
+from tripstrata.operators.timeline import activity_slots, sessions, sum_nearby, sweep, wait_for_next
 from tripstrata.reports.queries import minimum_cab_shifts
 
-SPAN_SCHEMA = "key int, start long, end long, probe long"
 TEN = timedelta(microseconds=10)
 MINUTE = 60_000_000
 
 
 def test_sweep_counts_intervals_that_span_many_slices(spark):
     rng = random.Random(1)
-    starts = [rng.randint(-50, 50) for _ in range(200)]
-    spans = [(rng.choice([1, None]), start, start + rng.randint(1, 45), rng.randint(-60, 99)) for start in starts]
-    expected = {
-        (key, probe, sum(row[0] == key and row[1] <= probe < row[2] for row in spans)) for key, _, _, probe in spans
-    }
-    swept = sweep(spark.createDataFrame(spans, SPAN_SCHEMA), ["key"], TEN)
-    assert_same_rows(swept.where("probes > 0").select("key", "at", "covering"), list(expected))
+    starts = [(rng.choice([1, None]), rng.randint(-50, 50)) for _ in range(200)]
+    spans = [(key, start, start + rng.randint(1, 45)) for key, start in starts]
+    expected = [
+        (key, at, starts.count((key, at)), sum(other == key and start <= at < end for other, start, end in spans))
+        for key, at in set(starts)
+    ]
+    assert_same_rows(sweep(spark.createDataFrame(spans, "key int, start long, end long"), ["key"], TEN), expected)
 
 
-@pytest.mark.parametrize("reach", [0, 1, 3])
-def test_nearby_rows_are_counted_across_slices_with_both_bounds_included(spark, reach):
+@pytest.mark.parametrize("before, after", [(0, 0), (3, 3), (15, 0), (1, 40)])
+def test_nearby_values_are_summed_across_slices_with_both_bounds_included(spark, before, after):
     rng = random.Random(5)
-    rows = [(rng.choice([1, None]), rng.randint(-90, 90) * MINUTE + rng.choice([0, 0, 1])) for _ in range(700)]
-    expected = [
-        (key, at, rows.count((key, at)), sum(other == key and abs(time - at) <= reach * MINUTE for other, time in rows))
-        for key, at in set(rows)
-    ]
-    found = count_nearby(spark.createDataFrame(rows, "key int, at long"), ["key"], timedelta(minutes=reach))
-    assert_same_rows(found, expected)
+    instants = {(rng.choice([1, None]), rng.randint(-130, 130) * MINUTE + rng.choice([0, 0, 1])) for _ in range(700)}
+    rows = [(key, at, at % 7) for key, at in instants]
+    expected = []
+    for key, at, value in rows:
+        nearby = sum(row[2] for row in rows if row[0] == key and -before * MINUTE <= row[1] - at <= after * MINUTE)
+        expected.append((key, at, value, nearby))
+
+    bounds = timedelta(minutes=before), timedelta(minutes=after)
+    found = sum_nearby(spark.createDataFrame(rows, "key int, at long, value long"), ["key"], "value", *bounds)
+    assert_same_rows(found.drop("slice"), expected)
 
 
 def test_wait_for_next_looks_across_slices_and_is_strict(spark):
@@ -64,10 +66,11 @@ def test_unserved_requests_equal_a_maximum_matching(spark, piece):
     rng, rows, expected = random.Random(3), [], []
     for key in range(150):
         offers, requests = ([rng.randint(-70, 70) * MINUTE for _ in range(rng.randint(least, 40))] for least in (0, 1))
-        rows += [(key, at, at + 15 * MINUTE + 1, None) for at in offers] + [(key, None, None, at) for at in requests]
+        rows += [(key, at, True) for at in offers] + [(key, at, False) for at in requests]
         options = [[n for n, offer in enumerate(offers) if 0 <= at - offer <= 15 * MINUTE] for at in requests]
         expected.append((key, len(requests), len(requests) - brute_force.matching_size(options)))
-    assert_same_rows(unserved_requests(spark.createDataFrame(rows, SPAN_SCHEMA), ["key"], piece), expected)
+    rows = spark.createDataFrame(rows, "key int, at long, is_offer boolean")
+    assert_same_rows(unserved_requests(rows, ["key"], timedelta(minutes=15), piece), expected)
 
 
 def test_fewest_shifts_equal_a_minimum_path_cover(spark, data_dir):

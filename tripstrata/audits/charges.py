@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.money import LARGEST_AMOUNT, cents, is_positive
+from tripstrata.operators.broadcasts import broadcast_if_small, prefilter
 from tripstrata.operators.keyed import aggregate_by_month, null_safe_join, row_count
 from tripstrata.operators.ranks import ceil_div, log_band, ranked_values, value_at
 from tripstrata.schema import CHARGES, MONTH, PICKUP_TIME, RIDE, ROUTE
@@ -31,20 +32,19 @@ def total_gaps(silver: DataFrame) -> DataFrame:
 def net_of_reversals(silver: DataFrame) -> DataFrame:
     """By month and vendor, the trips that remain when each reversal cancels one charge of its ride.
 
-    Reversals are rare, so they are counted and stored first. While that table is small, the
-    charges that it matches are picked out without shuffling the others.
+    Reversals are rare, so the rides that have none are dropped before the shuffle where that is possible.
     """
     total = F.col("total_amount")
     is_reversal = is_positive(-total)
-    reversals = silver.where(is_reversal).groupBy(*RIDE, (-total).alias("total_amount"))
-    reversals = materialize(reversals.agg(row_count().alias("reversals")), "reversals")
+    identified = silver.dropna(subset=RIDE)
     pairs = (
-        silver.join(reversals, [*RIDE, "total_amount"])
-        .groupBy(*RIDE, "total_amount")
-        .agg(F.least(row_count(), F.max("reversals")).alias("pairs"))
+        prefilter(identified, identified.where(is_reversal), RIDE)
+        .groupBy(*RIDE, F.abs(total).alias("amount"))
+        .agg(F.least(F.count_if(is_positive(total)), F.count_if(is_reversal)).alias("pairs"))
+        .where("pairs > 0")
     )
     cancelled = aggregate_by_month(
-        pairs, ["vendorid"], F.sum("pairs").alias("pairs"), F.sum(F.col("pairs") * total).alias("amount")
+        pairs, ["vendorid"], F.sum("pairs").alias("pairs"), F.expr("sum(pairs * amount)").alias("amount")
     )
     trips = aggregate_by_month(
         silver, ["vendorid"], row_count().alias("trip_count"), F.count_if(is_reversal).alias("reversals")
@@ -84,5 +84,5 @@ def fare_outliers(silver: DataFrame, fence: int = 3, least_trips: int = 8) -> Da
         )
     )
     side = F.when(fare < low - fence * (high - low), "low").when(fare > high + fence * (high - low), "high")
-    judged = fares.join(materialize(quartiles, "quartiles"), list(ROUTE))
+    judged = fares.join(broadcast_if_small(materialize(quartiles, "quartiles")), list(ROUTE))
     return judged.select(*fares.columns, low, high, side.alias("side")).where(F.isnotnull("side"))

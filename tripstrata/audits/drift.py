@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import date_of, month_of, month_start, wall_clock
+from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.operators.keyed import null_safe_join, row_count
 from tripstrata.operators.roles import unpivot_roles
 from tripstrata.plans.gold import MARTS, PAYMENT_TYPE, Mart, monthly_totals
@@ -82,7 +83,8 @@ def demand_anomalies(
 
 def fetched_before(trips: DataFrame, deliveries: DataFrame, moment: datetime) -> DataFrame:
     """The trips that had been delivered before a moment."""
-    return trips.join(deliveries.where(F.col("fetched_at") < wall_clock(moment)), "delivery_id", "left_semi")
+    earlier = deliveries.where(F.col("fetched_at") < wall_clock(moment)).select("delivery_id")
+    return trips.join(broadcast_if_small(earlier), "delivery_id", "left_semi")
 
 
 def reconcile_payment_mart(published: DataFrame, silver: DataFrame) -> DataFrame:

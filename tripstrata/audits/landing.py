@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import date_of, day_of_week, month_of, month_start
+from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.operators.keyed import row_count
 from tripstrata.plans.bronze import fetch_succeeded, first_complete_fetches
 from tripstrata.schema import DATE, MONTH, PICKUP_TIME, TRIP_COLUMNS
+from tripstrata.workspace import materialize
 
 
 def day_coverage(records: DataFrame, deliveries: DataFrame, thin_below: float = 0.25) -> DataFrame:
@@ -25,7 +27,7 @@ def day_coverage(records: DataFrame, deliveries: DataFrame, thin_below: float =
         .distinct()
         .select("month", F.explode(F.sequence("month", F.last_day("month"))).alias(DATE))
     )
-    landed = records.join(first_complete_fetches(deliveries), "delivery_id", "left_semi")
+    landed = records.join(broadcast_if_small(first_complete_fetches(deliveries)), "delivery_id", "left_semi")
     counts = landed.groupBy(date_of(PICKUP_TIME).alias(DATE)).agg(row_count().alias("row_count"))
 
     rows, usual = F.col("row_count"), F.col("usual_rows")
@@ -73,12 +75,12 @@ def refetch_differences(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     landed = first_complete_fetches(deliveries).select("file_name", F.col("delivery_id").alias("landed_delivery_id"))
     fetches = deliveries.where(fetch_succeeded()).select("delivery_id", "file_name").join(landed, "file_name")
     is_landed, copies = F.col("delivery_id") == F.col("landed_delivery_id"), F.col("copies")
-    compared = fetches.join(fetches.where(~is_landed), "file_name", "left_semi")
+    compared = materialize(fetches.join(fetches.where(~is_landed), "file_name", "left_semi"), "refetched-files")
 
     # Copies are counted first, so a record's window has one row per fetch of its file.
     in_landed = F.sum(F.when(is_landed, copies).otherwise(0))
     counts = (
-        records.join(compared.drop("file_name"), "delivery_id")
+        records.join(broadcast_if_small(compared), "delivery_id")
         .groupBy("landed_delivery_id", "delivery_id", *TRIP_COLUMNS)
         .agg(row_count().alias("copies"))
         .withColumn("shared", F.least(copies, in_landed.over(Window.partitionBy("landed_delivery_id", *TRIP_COLUMNS))))

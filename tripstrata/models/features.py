@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions import ColumnOrName, as_column
 from tripstrata.functions.money import is_finite
+from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.operators.keyed import row_count
 from tripstrata.operators.roles import unpivot_roles
 from tripstrata.workspace import materialize
@@ -56,7 +57,8 @@ class GroupEffects:
             ((F.col(f"sum_{name}") - F.col(f"count_{name}") * mean) / (F.col(f"count_{name}") + prior_rows)).alias(name)
             for name, mean in means.items()
         ]
-        return cls(groupings, table.select("grouping", "level", *effects), means, overall["rows"] or 0)
+        table = broadcast_if_small(table.select("grouping", "level", *effects))
+        return cls(groupings, table, means, overall["rows"] or 0)
 
     @property
     def columns(self) -> list[str]:

@@ -10,25 +10,31 @@ are multiplied out independently, and the products are multiplied in turn.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.operators.ranks import floor_div
-from tripstrata.operators.timeline import sweep
+from tripstrata.operators.timeline import sum_nearby
 
 _STATES = ("out", "in")
 
 
-def unserved_requests(rows: DataFrame, keys: Sequence[str], piece: int = 4096) -> DataFrame:
+def unserved_requests(rows: DataFrame, keys: Sequence[str], patience: timedelta, piece: int = 4096) -> DataFrame:
     """For each key, its `requests` and how many stay `unserved` under the best assignment.
 
-    A row is an offer, open from `start` to just before `end`, or a request at time `probe`. An
-    offer serves one request. No list that is collected here is longer than `piece` instants, the
+    A row has a time `at`, and `is_offer` or else is a request. An offer serves one request that comes
+    at most `patience` later. No list that is collected here is longer than `piece` instants, the
     pieces of one slice, or the slices of one key.
     """
-    entering = F.col("probes") - F.col("covering")
-    staying = F.col("probes") - F.col("opened")
+    is_offer = F.col("is_offer")
+    counts = F.count_if(is_offer).alias("offers"), F.count_if(~is_offer).alias("requests")
+    instants = sum_nearby(rows.groupBy(*keys, "at").agg(*counts), keys, "offers", patience, timedelta(0))
+
+    # A stretch is charged with all offers that are open when it starts, and then with each new one.
+    entering = F.col("requests") - F.col("nearby")
+    staying = F.col("requests") - F.col("offers")
     gains = F.struct(
         F.greatest(entering, F.lit(0)).alias("out_out"),
         entering.alias("out_in"),
@@ -36,11 +42,7 @@ def unserved_requests(rows: DataFrame, keys: Sequence[str], piece: int = 4096) -
         staying.alias("in_in"),
     )
     position = F.row_number().over(Window.partitionBy(*keys, "slice").orderBy("at"))
-    steps = (
-        sweep(rows, keys)
-        .where((F.col("probes") > 0) | (F.col("opened") > 0))
-        .withColumns({"piece": floor_div(position, piece), "gains": gains, "requests": F.col("probes")})
-    )
+    steps = instants.withColumns({"piece": floor_div(position, piece), "gains": gains})
     pieces = _multiply_out(steps, [*keys, "slice", "piece"], order="at")
     slices = _multiply_out(pieces, [*keys, "slice"], order="piece")
     whole = _multiply_out(slices, keys, order="slice")

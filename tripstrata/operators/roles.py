@@ -11,12 +11,7 @@ from tripstrata.functions import ColumnOrName, as_column
 def join_roles(
     facts: DataFrame, dimension: DataFrame, key: str, roles: Mapping[str, str], how: str = "inner"
 ) -> DataFrame:
-    """Join a dimension once per role. `roles` maps a column prefix to the facts' foreign key.
-
-    There is deliberately no broadcast hint. Spark compares the dimension's size with
-    `spark.sql.autoBroadcastJoinThreshold`: below it the facts are never shuffled, and beyond it
-    the join shuffles, with adaptive execution splitting the partitions of hot keys.
-    """
+    """Join a dimension once per role. `roles` maps a column prefix to the facts' foreign key."""
     for prefix, foreign_key in roles.items():
         in_role = dimension.toDF(*(f"{prefix}_{name}" for name in dimension.columns))
         facts = facts.join(in_role, F.col(foreign_key) == F.col(f"{prefix}_{key}"), how)

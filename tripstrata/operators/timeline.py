@@ -11,59 +11,52 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import SECOND, micros, slot_start
+from tripstrata.functions.clock import micros, slot_start
 from tripstrata.operators.keyed import row_count
 
-# The positions in a row's list of instants. Later positions carry its interval into further slices.
-_PROBE, _END, _START = 0, 1, 2
-# With slices this wide, one instant in twelve is near enough to an edge to be copied across it.
-_REACHES_PER_SLICE = 24
+SLICE = timedelta(hours=1)
 
 
-def sweep(rows: DataFrame, keys: Sequence[str], width: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Count the intervals that cover each instant of interest.
+def sweep(rows: DataFrame, keys: Sequence[str], width: timedelta = SLICE) -> DataFrame:
+    """Count overlapping intervals, each from its `start`, included, to its later `end`, excluded.
 
-    A row has an interval from `start`, included, to `end`, excluded, or a `probe` time, or both.
-    The result has a row per key and instant `at` where something happens, with its `slice`, the
-    `probes` there, the intervals `opened` there and the intervals `covering` it.
+    The result has a row per key and instant `at` where intervals start, with the number `opened`
+    there and the number `covering` it.
     """
-    slices = F.sequence(slot_start("start", width), F.col("end"), F.lit(micros(width)))
-    instants = F.concat(F.array("probe", "end"), F.coalesce(slices, F.array()))
-    kind = F.col("kind")
+    # An interval is counted in at its start and at the start of each later slice, and out at its end.
+    end, start = 0, 1
+    instants = F.array_prepend(F.sequence(slot_start("start", width), "end", F.lit(micros(width))), F.col("end"))
+    position = F.col("position")
+    in_order = Window.partitionBy(*keys, slot_start("at", width)).orderBy("at")
     return (
-        rows.select(*keys, "start", F.posexplode(instants).alias("kind", "at"))
-        .where(F.isnotnull("at"))
-        .groupBy(*keys, F.when(kind == _START, F.col("start")).otherwise(F.col("at")).alias("at"))
+        rows.select(*keys, "start", F.posexplode(instants).alias("position", "at"))
+        .groupBy(*keys, F.greatest("start", "at").alias("at"))
         .agg(
-            F.count_if(kind == _PROBE).alias("probes"),
-            F.count_if(kind == _START).alias("opened"),
-            F.sum(F.when(kind >= _START, 1).when(kind == _END, -1).otherwise(0)).alias("change"),
+            F.count_if(position == start).alias("opened"),
+            F.sum(F.when(position == end, -1).otherwise(1)).alias("change"),
         )
-        .withColumn("slice", slot_start("at", width))
-        .withColumn("covering", F.sum("change").over(_up_to(0, Window.partitionBy(*keys, "slice").orderBy("at"))))
-        .drop("change")
+        .select(*keys, "at", "opened", F.sum("change").over(_up_to(0, in_order)).alias("covering"))
+        .where(F.col("opened") > 0)
     )
 
 
-def count_nearby(rows: DataFrame, keys: Sequence[str], reach: timedelta) -> DataFrame:
-    """A row per key and instant `at`, with its `rows` and all rows `nearby`: at most `reach` away from it.
+def sum_nearby(instants: DataFrame, keys: Sequence[str], value: str, before: timedelta, after: timedelta) -> DataFrame:
+    """Add each instant's `slice` and `nearby`: the sum of `value` from `before` it to `after` it, inclusive.
 
-    The count is the difference of two running sums. A sliding frame would add up its rows anew each time.
+    `instants` has a row per key and time `at`. The sum is the difference of two running sums, because
+    a sliding frame would add up its rows anew for every instant.
     """
-    width, at = max(reach, SECOND) * _REACHES_PER_SLICE, F.col("at")
-    reached = F.sequence(*(slot_start(at + micros(side), width) for side in (-reach, reach)), F.lit(micros(width)))
+    width, at = max(SLICE, 2 * (before + after)), F.col("at")
+    first, last = slot_start(at - micros(after), width), slot_start(at + micros(before), width)
     in_order = Window.partitionBy(*keys, "slice").orderBy("at")
 
-    def rows_up_to(offset: int) -> Column:
-        return F.coalesce(F.sum("rows").over(in_order.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+    def sum_up_to(offset: int) -> Column:
+        return F.coalesce(F.sum(value).over(in_order.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
     return (
-        rows.groupBy(*keys, "at")
-        .agg(row_count().alias("rows"))
-        .withColumn("slice", F.explode(reached))
-        .withColumn("nearby", rows_up_to(micros(reach)) - rows_up_to(-micros(reach) - 1))
+        instants.withColumn("slice", F.explode(F.sequence(first, last, F.lit(micros(width)))))
+        .withColumn("nearby", sum_up_to(micros(after)) - sum_up_to(-micros(before) - 1))
         .where(F.col("slice") == slot_start(at, width))
-        .drop("slice")
     )
 
 

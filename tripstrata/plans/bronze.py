@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.filesystem import require_location
 from tripstrata.functions.money import rounded_sum
+from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.operators.keyed import aggregate_by_month, first_per_key, row_count
 from tripstrata.schema import DELIVERED_TRIP_SCHEMA, LONG, MONTH, PICKUP_TIME, TEXT, schema_of
 from tripstrata.sinks.parquet import replace_partitions
@@ -51,7 +52,7 @@ def land_files(deliveries: DataFrame, records: DataFrame, bronze: str) -> int:
         # Unlike the join, this filter reaches the scan, which then skips the records of earlier days.
         records = records.where(F.col("delivery_id").between(first_id, last_id))
         folders = due.select("delivery_id", _folder_name(F.col("file_name")).alias("source_file"))
-        replace_partitions(records.join(folders, "delivery_id"), bronze, "source_file")
+        replace_partitions(records.join(broadcast_if_small(folders), "delivery_id"), bronze, "source_file")
         due.select(*LEDGER_SCHEMA.names).write.mode("append").parquet(f"{bronze}/{LEDGER}")
     log.info("bronze: %d files landed", count)
     return count

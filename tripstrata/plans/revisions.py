@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripstrata.functions.clock import month_of, month_start
-from tripstrata.operators.keyed import (
-    count_distinct_ids,
-    count_in_both,
-    distinct_values,
-    is_among,
-    null_safe_join,
-    row_count,
-)
-from tripstrata.plans.silver import picked_up_in, with_month
+from tripstrata.operators.broadcasts import broadcast_if_small
+from tripstrata.operators.keyed import count_distinct_ids, count_in_both, is_among, null_safe_join, row_count
+from tripstrata.plans.silver import picked_up_in, pickup_months, with_month
 from tripstrata.schema import DROPOFF_TIME, MONTH, PICKUP_TIME, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
 from tripstrata.sinks.parquet import finish_rewrite, swap_in
 from tripstrata.sources.parquet import read_declared
@@ -48,13 +41,13 @@ def merge_rides(revised: DataFrame, table: str) -> DataFrame:
     """
     spark = revised.sparkSession
     finish_rewrite(spark, table)
-    months = distinct_values(revised.select(month_start(PICKUP_TIME).alias(MONTH)).distinct(), month_of(MONTH))
+    months = pickup_months(revised)
     stored = read_declared(spark, table, _MERGED_SCHEMA).where(is_among(MONTH, months)).drop("merge_action")
 
     # With one stored row per ride on their other side, both joins can be split on a hot ride.
     action = F.when(F.col("old_copies") == 0, "inserted").otherwise("replaced").alias("merge_action")
     rides = count_in_both(stored, revised, MERGE_KEY).where("new_copies > 0").select(*MERGE_KEY, action)
-    rides = materialize(rides, "revised-rides")
+    rides = broadcast_if_small(materialize(rides, "revised-rides"))
     kept = null_safe_join(stored, rides, MERGE_KEY, "left_anti")
     incoming = null_safe_join(with_month(revised.select(*TRIP_COLUMNS)), rides, MERGE_KEY, "left")
     swap_in(kept.unionByName(incoming, allowMissingColumns=True), table, MONTH)

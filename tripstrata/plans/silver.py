@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import month_of, wall_clock
 from tripstrata.functions.labels import TRIP_LABELS
-from tripstrata.operators.keyed import row_count
+from tripstrata.operators.broadcasts import broadcast_if_small
+from tripstrata.operators.keyed import aggregate_by_month, fetch_partitions, row_count
 from tripstrata.operators.roles import join_roles
 from tripstrata.schema import (
     MONTH,
@@ -50,7 +51,7 @@ def with_zones(
     trips: DataFrame, zones: DataFrame, roles: Mapping[str, str] = ZONE_ROLES, how: str = "inner"
 ) -> DataFrame:
     """Add the zone attributes of each role. The inner join drops trips with a null or unknown zone."""
-    joined = join_roles(trips, zones.select(*ZONE_SCHEMA.names), ZONE_KEY, roles, how)
+    joined = _join_zones(trips, zones, roles, how)
     return joined.drop(*(f"{role}_{ZONE_KEY}" for role in roles))
 
 
@@ -68,6 +69,11 @@ def with_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn(MONTH, month_of(PICKUP_TIME))
 
 
+def pickup_months(trips: DataFrame) -> list[str | None]:
+    """The months (yyyy-MM) that some trips fall in. None stands for those without a pickup time."""
+    return [month for month, _ in fetch_partitions(aggregate_by_month(trips, [], row_count()))]
+
+
 def picked_up_in(trips: DataFrame, month: str) -> DataFrame:
     """The trips of one month, given as yyyy-MM. Of a table stored by month, only that partition is read."""
     start = datetime.fromisoformat(f"{month}-01")
@@ -124,8 +130,7 @@ def with_rejection_reason(bronze: DataFrame, zones: DataFrame) -> DataFrame:
         .when(F.isnull("dolocationid"), "null_dropoff_zone")
         .when(F.isnull("do_locationid"), "unknown_dropoff_zone")
     )
-    joined = join_roles(bronze, zones.select(*ZONE_SCHEMA.names), ZONE_KEY, ZONE_ROLES, "left")
-    return joined.withColumn("reason", reason)
+    return _join_zones(bronze, zones, ZONE_ROLES, "left").withColumn("reason", reason)
 
 
 def split_bronze(bronze: DataFrame, zones: DataFrame, silver: str, quarantine: str) -> DataFrame:
@@ -151,3 +156,7 @@ def labelled_trips(silver: DataFrame) -> DataFrame:
     amounts = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
     labels = [label().alias(name) for name, label in TRIP_LABELS.items()]
     return with_month(silver).select("vendorid", PICKUP_TIME, *ROUTE, *amounts, MONTH, *labels)
+
+
+def _join_zones(trips: DataFrame, zones: DataFrame, roles: Mapping[str, str], how: str) -> DataFrame:
+    return join_roles(trips, broadcast_if_small(zones.select(*ZONE_SCHEMA.names)), ZONE_KEY, roles, how)

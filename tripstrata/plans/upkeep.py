@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripstrata import filesystem
 from tripstrata.functions.clock import month_of, month_start
 from tripstrata.functions.money import rounded_sum
+from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.operators.keyed import (
     aggregate_by_month,
     count_in_both,
@@ -21,7 +22,7 @@ from tripstrata.operators.keyed import (
     row_count,
 )
 from tripstrata.operators.roles import join_roles
-from tripstrata.plans.silver import to_silver, with_month
+from tripstrata.plans.silver import pickup_months, to_silver, with_month
 from tripstrata.schema import (
     MONTH,
     MONTHLY_SILVER_SCHEMA,
@@ -57,12 +58,12 @@ def compact_silver(spark: SparkSession, source: str, target: str, max_rows_per_f
     files = F.ceil(row_count() / math.ceil(max_rows_per_file * _FILE_FILL))
     quotas = dict(fetch_partitions(rows.groupBy(month).agg(files)))
     *first_tasks, tasks = accumulate(quotas.values(), initial=0)
-    layout = pa.table({MONTH: list(quotas), "files": list(quotas.values()), "first_task": first_tasks}, _LAYOUT_SCHEMA)
+    layout = spark.createDataFrame(pa.table([list(quotas), list(quotas.values()), first_tasks], schema=_LAYOUT_SCHEMA))
 
     # A row's place in its source file spreads copies of one record, and is the same on a retry.
     lot = F.xxhash64("_metadata.row_index", "_metadata.file_size", PICKUP_TIME)
     compacted = (
-        null_safe_join(rows.withColumns({MONTH: month, "lot": lot}), spark.createDataFrame(layout), [MONTH])
+        null_safe_join(rows.withColumns({MONTH: month, "lot": lot}), broadcast_if_small(layout), [MONTH])
         .repartitionById(max(tasks, 1), (F.col("first_task") + F.pmod("lot", "files")).cast("int"))
         .select(*SILVER_COLUMNS, month_of(MONTH).alias(MONTH))
     )
@@ -84,12 +85,12 @@ def recover_orphans(bronze: DataFrame, zones: DataFrame, silver: str) -> DataFra
     stored, partition = _open_silver(bronze.sparkSession, silver)
     stored, admitted = stored.select(*SILVER_COLUMNS), to_silver(bronze, zones).select(*SILVER_COLUMNS)
     short = materialize(count_in_both(stored, admitted, ROUTE).where("old_copies < new_copies"), "short-routes")
-    missing = admitted.join(short, list(ROUTE), "left_semi")
+    missing = admitted.join(broadcast_if_small(short), list(ROUTE), "left_semi")
     if not short.where("old_copies > 0").isEmpty():
-        missing = missing.exceptAll(stored.join(short, list(ROUTE), "left_semi"))
+        missing = missing.exceptAll(stored.join(broadcast_if_small(short), list(ROUTE), "left_semi"))
     missing = materialize(missing.select(*SILVER_COLUMNS), "recovered")
 
-    stale = distinct_values(missing, month_of(PICKUP_TIME))
+    stale = pickup_months(missing)
     if stale:
         (with_month(missing) if partition else missing).write.parquet(silver, mode="append", partitionBy=partition)
         log.warning("%s: recovered trips make the marts of these months stale: %s", silver, sorted(stale, key=str))
@@ -103,7 +104,7 @@ def restate_silver(zones: DataFrame, silver: str) -> DataFrame:
     stored by month, months without a restated row are not rewritten.
     """
     stored, partition = _open_silver(zones.sparkSession, silver)
-    states = zones.select(ZONE_KEY, F.struct(*ZONE_ATTRIBUTES).alias("state"))
+    states = broadcast_if_small(zones.select(ZONE_KEY, F.struct(*ZONE_ATTRIBUTES).alias("state")))
     changed, values = F.lit(False), {}
     for role in ZONE_ROLES:
         before = F.struct(*(F.col(f"{role}_{name}").alias(name) for name in ZONE_ATTRIBUTES))

@@ -5,22 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import MICROS_PER_SECOND, date_of, epoch_micros, from_epoch_micros, micros
+from tripstrata.functions.clock import MICROS_PER_SECOND, date_of, epoch_micros, from_epoch_micros
 from tripstrata.functions.trips import has_plausible_duration
+from tripstrata.operators.keyed import row_count
 from tripstrata.operators.matching import unserved_requests
 from tripstrata.operators.roles import unpivot_roles
-from tripstrata.operators.timeline import count_nearby, sweep, wait_for_next
-from tripstrata.schema import DATE, DROPOFF_TIME, LONG, PICKUP_TIME, RIDE, ROUTE
+from tripstrata.operators.timeline import sum_nearby, sweep, wait_for_next
+from tripstrata.schema import DATE, DROPOFF_TIME, PICKUP_TIME, RIDE, ROUTE
 
 
 def peak_concurrency(silver: DataFrame) -> DataFrame:
     """For each day, the most trips under way at one of its pickups, and when that was first reached."""
     trips = _on_time_line(silver.where(has_plausible_duration()))
-    spans = trips.selectExpr("pickup AS start", "dropoff AS end", "bigint(NULL) AS probe")
     peak = F.min(F.struct((-F.col("covering")).alias("rank"), "at"))
     return (
-        sweep(spans, [])
-        .where("opened > 0")
+        sweep(trips.selectExpr("pickup AS start", "dropoff AS end"), [])
         .groupBy(date_of(from_epoch_micros("at")).alias(DATE))
         .agg(
             F.sum("opened").alias("trip_count"),
@@ -33,9 +32,10 @@ def peak_concurrency(silver: DataFrame) -> DataFrame:
 def shareable_rides(silver: DataFrame, within: timedelta = timedelta(minutes=5)) -> DataFrame:
     """By pickup zone and day, the rides for which others left on the same route `within` that time."""
     rides = silver.where(F.isnotnull(PICKUP_TIME)).select(*RIDE).distinct()
+    departures = rides.groupBy(*ROUTE, epoch_micros(PICKUP_TIME).alias("at")).agg(row_count().alias("rows"))
     partners = F.col("nearby") - 1
     return (
-        count_nearby(rides.withColumn("at", epoch_micros(PICKUP_TIME)), ROUTE, within)
+        sum_nearby(departures, ROUTE, "rows", within, within)
         .groupBy("pulocationid", date_of(from_epoch_micros("at")).alias(DATE))
         .agg(
             F.sum("rows").alias("ride_count"),
@@ -72,13 +72,10 @@ def fewest_shifts(silver: DataFrame, patience: timedelta = timedelta(minutes=15)
     waiting cab is left for it, and that is decided for each zone and day on its own.
     """
     rides = _on_time_line(silver.where(has_plausible_duration()).select(*RIDE).distinct())
-    never, gives_up = F.lit(None).cast(LONG), F.col("dropoff") + micros(patience) + 1
-    roles = {
-        "waiting cab": {"zone": "dolocationid", "start": "dropoff", "end": gives_up, "probe": never},
-        "fare": {"zone": "pulocationid", "start": never, "end": never, "probe": "pickup"},
-    }
+    roles = {True: {"zone": "dolocationid", "at": "dropoff"}, False: {"zone": "pulocationid", "at": "pickup"}}
+    ends = unpivot_roles(rides, roles, date_of(PICKUP_TIME).alias(DATE), name="is_offer")
     return (
-        unserved_requests(unpivot_roles(rides, roles, date_of(PICKUP_TIME).alias(DATE)), [DATE, "zone"])
+        unserved_requests(ends, [DATE, "zone"], patience)
         .groupBy(DATE)
         .agg(F.sum("requests").alias("ride_count"), F.sum("unserved").alias("min_shifts"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.money import is_positive, positive_sum, rounded_sum
+from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.operators.keyed import aggregate_by_month, rollup_levels, row_count
 from tripstrata.operators.roles import unpivot_roles
 from tripstrata.plans.gold import LOCATION_FREQUENCY
@@ -88,6 +89,7 @@ def zone_frequency_as_of(bronze: DataFrame, zones: DataFrame, updates: DataFrame
     trip is compared with just the few names that its zone has had.
     """
     names = zone_versions(zones, updates, tracked=["zone"]).select(ZONE_KEY, "zone", "valid_from", "valid_to")
+    names = broadcast_if_small(names)
     trips = bronze.where(has_passenger_count() & F.isnotnull(PICKUP_TIME))
     began, since, until = F.col(PICKUP_TIME), F.col("valid_from"), F.col("valid_to")
     in_force = (since.isNull() | (began >= since)) & (until.isNull() | (began < until))

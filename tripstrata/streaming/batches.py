@@ -47,9 +47,7 @@ class BatchTable:
         return f"{require_location(self.path)}/batch_id={batch_id}"
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch in well-sized files, and return it as read back."""
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
+        """Store a batch, and return it as read back."""
         return stored_as(rows.select(*self.schema.names), self.folder(batch_id), self.partition_by)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:

@@ -1,21 +1,22 @@
 """Streams that judge single records: copies, reversals and late arrivals.
 
 A copy or a reversal may come any time after its original, so every record has to be remembered.
-That memory grows with the data, which is why it is kept in tables by pickup date and not in the
-executors' state stores. A batch reads only the dates that it has records for.
+That memory grows with the data, which is why it is kept in tables by pickup month and not in the
+executors' state stores. A batch reads only the months that it has records for.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tripstrata.filesystem import require_location
 from tripstrata.functions.clock import date_of, in_whole_seconds, interval
 from tripstrata.functions.money import is_positive
-from tripstrata.operators.keyed import distinct_values, is_among, row_count
-from tripstrata.plans.silver import with_month
+from tripstrata.operators.broadcasts import broadcast_if_small, prefilter
+from tripstrata.operators.keyed import is_among, row_count
+from tripstrata.plans.silver import pickup_months, with_month
 from tripstrata.schema import (
     DATE,
     DELIVERED_TRIP_SCHEMA,
@@ -33,7 +34,6 @@ from tripstrata.sinks.parquet import upsert
 from tripstrata.sources.parquet import read_if_present
 from tripstrata.streaming.batches import BatchTable, for_each_batch, run_available
 
-_BY_DATE = schema_of(pickup_date=DateType())
 _PAIR_KEY = (*RIDE, "amount")
 _PAIR_SCHEMA = StructType(
     [
@@ -46,21 +46,22 @@ _ROUTED_SCHEMA = StructType([*DELIVERED_TRIP_SCHEMA, *schema_of(age_seconds=LONG
 
 def drop_copies(trips: DataFrame, target: str, checkpoint: str) -> None:
     """Append each distinct trip record to `target` the first time that it arrives."""
-    table = _distinct_table(target)
+    table = _monthly_table(target, TRIP_SCHEMA)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*TRIP_COLUMNS, date_of(PICKUP_TIME).alias(DATE))
-        known = table.read(batch.sparkSession, before=batch_id).where(is_among(DATE, distinct_values(arrived, DATE)))
+        records = batch.select(*TRIP_COLUMNS, F.lit(False).alias("known"))
+        if batch_id > 0:
+            known = prefilter(_earlier_rows(table, batch, batch_id), batch, RIDE)
+            records = records.union(known.select(*TRIP_COLUMNS, F.lit(True)))
         # One aggregation drops the copies within the batch and those of earlier records.
-        records = arrived.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
-        unseen = records.groupBy(*arrived.columns).agg(F.bool_or("known").alias("known")).where("NOT known")
-        table.write(unseen, batch_id)
+        unseen = records.groupBy(*TRIP_COLUMNS).agg(F.bool_or("known").alias("known")).where("NOT known")
+        table.write(with_month(unseen), batch_id)
 
     for_each_batch(trips, append_unseen, checkpoint)
 
 
 def read_distinct_trips(spark: SparkSession, target: str) -> DataFrame:
-    return _distinct_table(target).read(spark).drop(DATE)
+    return _monthly_table(target, TRIP_SCHEMA).read(spark).drop(MONTH)
 
 
 def match_reversals(trips: DataFrame, target: str, checkpoint: str) -> None:
@@ -69,30 +70,25 @@ def match_reversals(trips: DataFrame, target: str, checkpoint: str) -> None:
     A pair is a ride and an amount that was both charged and reversed, with the lowest delivery of
     each. `target` gets the `pairs` and a `ledger` of all amounts seen.
     """
-    ledger = BatchTable(f"{require_location(target)}/ledger", StructType([*_PAIR_SCHEMA, *_BY_DATE]), DATE)
+    ledger = _monthly_table(f"{require_location(target)}/ledger", _PAIR_SCHEMA)
     total, delivery = F.col("total_amount"), F.col("delivery_id")
     sides = {"charge_delivery_id": F.when(total > 0, delivery), "reversal_delivery_id": F.when(total < 0, delivery)}
-    entries = (
-        trips.dropna(subset=RIDE)
-        .withColumns({"amount": F.abs(total), DATE: date_of(PICKUP_TIME), **sides})
-        .where(is_positive("amount"))
-        .select(*ledger.schema.names)
-    )
+    entries = trips.dropna(subset=RIDE).withColumns({"amount": F.abs(total), **sides}).where(is_positive("amount"))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        arrived = ledger.write(batch, batch_id)
-        known = ledger.read(batch.sparkSession, before=batch_id).where(is_among(DATE, distinct_values(arrived, DATE)))
+        arrived = ledger.write(with_month(batch), batch_id)
+        known = _earlier_rows(ledger, arrived, batch_id)
+        seen = arrived.withColumn("arrived", F.lit(True)).unionByName(known.withColumn("arrived", F.lit(False)))
         pairs = (
-            arrived.withColumn("arrived", F.lit(True))
-            .unionByName(known.withColumn("arrived", F.lit(False)))
-            .groupBy(*_PAIR_KEY)
+            prefilter(seen, seen.where(F.isnotnull("reversal_delivery_id")), _PAIR_KEY)
+            .groupBy(*_PAIR_KEY, MONTH)
             .agg(*(F.min(side).alias(side) for side in sides), F.bool_or("arrived").alias("arrived"))
             .where("arrived")
             .dropna(subset=list(sides))
         )
-        upsert(with_month(pairs.drop("arrived")), f"{target}/pairs", _PAIR_KEY, MONTH)
+        upsert(pairs.drop("arrived"), f"{target}/pairs", _PAIR_KEY, MONTH)
 
-    for_each_batch(entries, match, checkpoint)
+    for_each_batch(entries.select(*_PAIR_SCHEMA.names), match, checkpoint)
 
 
 def read_reversal_pairs(spark: SparkSession, target: str) -> DataFrame:
@@ -113,7 +109,8 @@ def route_by_age(
         .when(age > interval(late_after), "late")
         .otherwise("on_time")
     )
-    routed = trips.join(deliveries.select("delivery_id", "fetched_at"), "delivery_id", "left").select(
+    fetches = broadcast_if_small(deliveries.select("delivery_id", "fetched_at"))
+    routed = trips.join(fetches, "delivery_id", "left").select(
         *trips.columns, in_whole_seconds(age).alias("age_seconds"), lane.alias("lane")
     )
     writer = routed.writeStream.format("parquet").partitionBy("lane").option("path", require_location(target))
@@ -129,5 +126,10 @@ def lane_summary(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def _distinct_table(target: str) -> BatchTable:
-    return BatchTable(target, StructType([*TRIP_SCHEMA, *_BY_DATE]), DATE)
+def _monthly_table(path: str, schema: StructType) -> BatchTable:
+    return BatchTable(path, StructType([*schema, StructField(MONTH, TEXT)]), MONTH)
+
+
+def _earlier_rows(table: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """What earlier batches have stored for the months of this one."""
+    return table.read(batch.sparkSession, before=batch_id).where(is_among(MONTH, pickup_months(batch)))
