@@ -1,7 +1,6 @@
 """The models: accuracy on held-out trips, no use of what they must not know, and odd input."""
 
 import math
-import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 

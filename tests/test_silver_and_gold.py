@@ -263,3 +263,5 @@ class TestDailyRun:
         run(files="aab")
         assert run("3\n", "aab") == [("2024-01", "Credit card", 1, 12.0), ("2024-02", "Credit card", 3, 36.0)]
         assert stored_silver(spark, lake.silver).count() == 4
+        [previous] = Path(f"{lake.silver}.previous").iterdir()
+        assert stored_silver(spark, str(previous)).count() == 3

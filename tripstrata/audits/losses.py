@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.labels import payment_name, rate_code_name
 from tripstrata.functions.money import rounded_sum
+from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.operators.keyed import aggregate_by_month, row_count
 from tripstrata.operators.roles import unpivot_roles
 from tripstrata.plans.silver import has_passenger_count, with_rejection_reason
@@ -31,7 +32,7 @@ def orphan_zones(bronze: DataFrame, zones: DataFrame) -> DataFrame:
     roles = {"pickup": {"location_id": "pulocationid"}, "dropoff": {"location_id": "dolocationid"}}
     ends = unpivot_roles(bronze, roles, PICKUP_TIME, "total_amount", has_passenger_count().alias("lost"))
     return (
-        ends.join(zones, F.col("location_id") == F.col(ZONE_KEY), "left_anti")
+        ends.join(broadcast_if_small(zones), F.col("location_id") == F.col(ZONE_KEY), "left_anti")
         .groupBy("type", "location_id")
         .agg(
             row_count().alias("trip_count"),

@@ -11,10 +11,11 @@ from tripstrata import filesystem
 from tripstrata.plans.bronze import land_files, stream_bronze
 from tripstrata.plans.gold import write_marts
 from tripstrata.plans.lookup import load_lookup
-from tripstrata.schema import DELIVERED_TRIP_SCHEMA, DELIVERY_SCHEMA, SILVER_SCHEMA, ZONE_ATTRIBUTES, ZONE_SCHEMA
+from tripstrata.schema import DELIVERED_TRIP_SCHEMA, DELIVERY_SCHEMA, ZONE_ATTRIBUTES, ZONE_SCHEMA
+from tripstrata.sinks.parquet import set_aside
 from tripstrata.sources.parquet import read_declared
 from tripstrata.sources.stores import DimensionStore, ParquetStore
-from tripstrata.streaming.batches import BatchTable, for_each_batch
+from tripstrata.streaming.batches import for_each_batch
 from tripstrata.streaming.layers import add_to_silver, read_totals
 
 log = logging.getLogger(__name__)
@@ -57,8 +58,8 @@ def update_silver(spark: SparkSession, zones: DataFrame, lake: Lake) -> None:
     # The checkpoint lies inside the silver folder, so whatever replaces silver also resets it.
     checkpoint = f"{lake.silver}/_checkpoint/zones-{_digest(zones.select(*ZONE_SCHEMA.names))}"
     if filesystem.exists(spark, lake.silver) and not filesystem.exists(spark, checkpoint):
-        log.warning("%s was not built with today's zones, and is built again", lake.silver)
-        BatchTable(lake.silver, SILVER_SCHEMA).start_over(spark)
+        previous = set_aside(spark, lake.silver)
+        log.warning("silver is built again with today's zones; the old table is kept in %s", previous)
     add_batch = partial(add_to_silver, zones=zones, silver=lake.silver)
     for_each_batch(stream_bronze(spark, lake.bronze), add_batch, checkpoint)
 

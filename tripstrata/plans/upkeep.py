@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import filesystem
-from tripstrata.functions.clock import month_of, month_start
+from tripstrata.functions.clock import month_start
 from tripstrata.functions.money import rounded_sum
 from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.operators.keyed import (
@@ -42,7 +42,7 @@ log = logging.getLogger(__name__)
 
 # Rows are dealt to files by hash. Aiming below the limit keeps the fuller ones from spilling over.
 _FILE_FILL = 0.9
-_LAYOUT_SCHEMA = pa.schema({MONTH: pa.date32(), "files": pa.int64(), "first_task": pa.int64()})
+_LAYOUT_SCHEMA = pa.schema({"month": pa.int32(), "files": pa.int64(), "first_task": pa.int64()})
 
 
 def compact_silver(spark: SparkSession, source: str, target: str, max_rows_per_file: int = 1_000_000) -> DataFrame:
@@ -54,7 +54,7 @@ def compact_silver(spark: SparkSession, source: str, target: str, max_rows_per_f
     if filesystem.overlap(spark, source, target):
         raise ValueError("the compacted table must lie apart from its source")
 
-    rows, month = read_declared(spark, source, SILVER_SCHEMA), month_start(PICKUP_TIME)
+    rows, month = read_declared(spark, source, SILVER_SCHEMA), F.unix_date(month_start(PICKUP_TIME))
     files = F.ceil(row_count() / math.ceil(max_rows_per_file * _FILE_FILL))
     quotas = dict(fetch_partitions(rows.groupBy(month).agg(files)))
     *first_tasks, tasks = accumulate(quotas.values(), initial=0)
@@ -63,11 +63,11 @@ def compact_silver(spark: SparkSession, source: str, target: str, max_rows_per_f
     # A row's place in its source file spreads copies of one record, and is the same on a retry.
     lot = F.xxhash64("_metadata.row_index", "_metadata.file_size", PICKUP_TIME)
     compacted = (
-        null_safe_join(rows.withColumns({MONTH: month, "lot": lot}), broadcast_if_small(layout), [MONTH])
+        null_safe_join(rows.withColumns({"month": month, "lot": lot}), broadcast_if_small(layout), ["month"])
         .repartitionById(max(tasks, 1), (F.col("first_task") + F.pmod("lot", "files")).cast("int"))
-        .select(*SILVER_COLUMNS, month_of(MONTH).alias(MONTH))
+        .select(*SILVER_COLUMNS)
     )
-    stored = stored_as(compacted, target, MONTH, maxRecordsPerFile=max_rows_per_file)
+    stored = stored_as(with_month(compacted), target, MONTH, maxRecordsPerFile=max_rows_per_file)
     return stored.groupBy(MONTH).agg(
         row_count().alias("trip_count"),
         rounded_sum("total_amount").alias("total_amount"),

@@ -69,6 +69,14 @@ def swap_in(rows: DataFrame, path: str, partition_by: str | None = None) -> None
         _swap(spark, staged, path)
 
 
+def set_aside(spark: SparkSession, path: str) -> str:
+    """Make way for a table to be built anew, and return the folder under `PATH.previous` that keeps the old one."""
+    path = filesystem.require_location(path)
+    previous = f"{path}.previous/{_version_name()}"
+    filesystem.move_folder(spark, path, previous)
+    return previous
+
+
 def finish_rewrite(spark: SparkSession, path: str) -> None:
     """Complete a `rewrite` or `swap_in` that stopped half way, if any. Its staging folder is left in place."""
     path = filesystem.require_location(path)
@@ -127,13 +135,17 @@ def _swap(spark: SparkSession, staged: str, path: str) -> None:
 @contextmanager
 def _staging_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """A new folder beside a table. It is removed if the block succeeds, and kept for recovery if not."""
-    staged = f"{path}.staged-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    staged = f"{path}.staged-{_version_name()}"
     storage, own_folder = filesystem.resolve(spark, staged)
     storage.mkdirs(own_folder)
     yield staged
     storage.delete(own_folder, True)
 
 
+def _version_name() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+
+
 def _pending_markers(spark: SparkSession, path: str) -> list[str]:
     return filesystem.matching(spark, f"{path}.staged-*/_TO-*")
 
