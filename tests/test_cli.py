@@ -31,6 +31,14 @@ def test_no_job_runs_without_its_locations(name, capsys):
     assert "required" in capsys.readouterr().err
 
 
+def test_a_setting_needs_a_key_and_a_value(capsys):
+    job = ["gold", "--silver", "in", "--gold", "out"]
+    assert build_parser().parse_args(["--conf", "key=a=b", *job]).conf == [("key", "a=b")]
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["--conf", "key", *job])
+    assert "expected KEY=VALUE" in capsys.readouterr().err
+
+
 def test_the_documents_name_every_job_and_query():
     root = Path(__file__).parents[1]
     readme, query_list = ((root / name).read_text(encoding="utf-8") for name in ("README.md", "docs/queries.md"))

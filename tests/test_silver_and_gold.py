@@ -1,6 +1,7 @@
 """The stored silver and gold tables: their layout, their upkeep, and the daily run."""
 
 import logging
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -229,7 +230,7 @@ class TestDailyRun:
         rows = [trip(), trip(dolocationid=3), trip(delivery_id=2), trip(delivery_id=3), trip(JANUARY, delivery_id=3)]
         records = write_file(tmp_path / "records.parquet", rows)
 
-        def run(zone_lines: str = "1\n2\n", files: str = "aa") -> list:
+        def run(zone_lines: str = "1\n2\n", files: str = "aa", lake: Lake = lake) -> list:
             """Run with a fetch log that has one delivery for each letter of `files`."""
             log = [delivery(number, name) for number, name in enumerate(files, 1)]
             fetches = write_file(tmp_path / "fetches.parquet", log, DELIVERY_SCHEMA)
@@ -241,7 +242,7 @@ class TestDailyRun:
 
     def test_a_failed_stage_stops_the_later_ones_and_each_restart_gets_further(self, run, lake, stop_in):
         stages = [f"plans.daily.{name}" for name in ("land_files", "load_lookup", "update_silver")]
-        for stage in (*stages, "streaming.layers.monthly_totals", "plans.daily.write_marts"):
+        for stage in (*stages, "plans.increments.monthly_totals", "plans.daily.write_marts"):
             with stop_in(f"tripstrata.{stage}"):
                 run()
             assert not Path(lake.gold).exists()
@@ -258,6 +259,11 @@ class TestDailyRun:
         assert "batch_id=1: 2 rows read" in caplog.text
         assert before.items() < data_files(lake.silver).items()
 
+    def test_a_lake_that_was_copied_elsewhere_takes_no_file_twice(self, run, tmp_path):
+        mart = run()
+        shutil.copytree(tmp_path / "lake", tmp_path / "copy")
+        assert run(lake=Lake.under(f"{tmp_path}/copy")) == mart
+
     def test_silver_is_built_again_once_a_zone_is_added(self, spark, run, lake):
         run()
         run(files="aab")

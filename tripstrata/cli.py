@@ -18,7 +18,7 @@ _SHOWN_ROWS = 100
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripstrata", description="Build and analyse a lake of taxi trips.")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
     jobs = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         _add_function(jobs, name, function)
@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     function, output = options.pop("function"), options.pop("output", None)
-    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    settings = dict(options.pop("conf") or [])
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripstrata").setLevel(logging.INFO)
 
@@ -69,6 +69,13 @@ def _add_function(subcommands, name: str, function: Callable) -> argparse.Argume
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _unwrapped(annotation, wrapper):
     """X for `X | None` or `list[X]`, if `wrapper` is that kind of annotation."""
     return get_args(annotation)[0] if get_origin(annotation) is wrapper else annotation

@@ -9,28 +9,32 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tripstrata.filesystem import require_location
 from tripstrata.functions.money import rounded_sum
 from tripstrata.operators.broadcasts import broadcast_if_small
-from tripstrata.operators.keyed import aggregate_by_month, first_per_key, row_count
+from tripstrata.operators.keyed import aggregate_by_month, distinct_values, first_per_key, is_among, row_count
 from tripstrata.schema import DELIVERED_TRIP_SCHEMA, LONG, MONTH, PICKUP_TIME, TEXT, schema_of
 from tripstrata.sinks.parquet import replace_partitions
-from tripstrata.sources.parquet import read_if_present, stream_declared
+from tripstrata.sources.parquet import read_if_present
 
 log = logging.getLogger(__name__)
 
 LEDGER = "_ledger/files"
 LEDGER_SCHEMA = schema_of(file_name=TEXT, delivery_id=LONG)
+_FOLDER = "source_file"
+_STORED_SCHEMA = StructType([*DELIVERED_TRIP_SCHEMA, StructField(_FOLDER, TEXT)])
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     return read_if_present(spark, bronze, DELIVERED_TRIP_SCHEMA)
 
 
-def stream_bronze(spark: SparkSession, bronze: str) -> DataFrame:
-    """The landed records as a stream, which is empty while no file has landed."""
-    return stream_declared(spark, f"{bronze}/source_file=*", DELIVERED_TRIP_SCHEMA)
+def read_landed_files(files: DataFrame, bronze: str) -> DataFrame:
+    """The bronze records of some files, given by `file_name`. No other file is opened."""
+    records = read_if_present(files.sparkSession, bronze, _STORED_SCHEMA)
+    return records.where(is_among(_FOLDER, distinct_values(files, _folder_name()))).drop(_FOLDER)
 
 
 def read_ledger(spark: SparkSession, bronze: str) -> DataFrame:
@@ -51,8 +55,8 @@ def land_files(deliveries: DataFrame, records: DataFrame, bronze: str) -> int:
     if count:
         # Unlike the join, this filter reaches the scan, which then skips the records of earlier days.
         records = records.where(F.col("delivery_id").between(first_id, last_id))
-        folders = due.select("delivery_id", _folder_name(F.col("file_name")).alias("source_file"))
-        replace_partitions(records.join(broadcast_if_small(folders), "delivery_id"), bronze, "source_file")
+        folders = due.select("delivery_id", _folder_name().alias(_FOLDER))
+        replace_partitions(records.join(broadcast_if_small(folders), "delivery_id"), bronze, _FOLDER)
         due.select(*LEDGER_SCHEMA.names).write.mode("append").parquet(f"{bronze}/{LEDGER}")
     log.info("bronze: %d files landed", count)
     return count
@@ -97,7 +101,7 @@ def fetch_succeeded() -> Column:
     return F.col("status").eqNullSafe("ok")
 
 
-def _folder_name(file_name: Column) -> Column:
-    """A readable name that is legal on any file system. The hash keeps different files apart."""
-    readable = F.right(F.regexp_replace(file_name, "[^A-Za-z0-9._-]", "_"), F.lit(80))
-    return F.concat(readable, F.lit("-"), F.left(F.sha2(file_name, 256), F.lit(24)))
+def _folder_name() -> Column:
+    """`file_name` in a form that is legal on any file system. The hash keeps different files apart."""
+    readable = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "_"), F.lit(80))
+    return F.concat(readable, F.lit("-"), F.left(F.sha2("file_name", 256), F.lit(24)))

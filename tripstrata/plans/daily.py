@@ -2,24 +2,25 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import filesystem
-from tripstrata.plans.bronze import land_files, stream_bronze
+from tripstrata.plans.bronze import land_files, read_landed_files, read_ledger
 from tripstrata.plans.gold import write_marts
+from tripstrata.plans.increments import add_to_silver, read_totals
 from tripstrata.plans.lookup import load_lookup
-from tripstrata.schema import DELIVERED_TRIP_SCHEMA, DELIVERY_SCHEMA, ZONE_ATTRIBUTES, ZONE_SCHEMA
+from tripstrata.schema import DELIVERED_TRIP_SCHEMA, DELIVERY_SCHEMA, LONG, TEXT, ZONE_ATTRIBUTES, ZONE_KEY, schema_of
 from tripstrata.sinks.parquet import set_aside
-from tripstrata.sources.parquet import read_declared
+from tripstrata.sources.parquet import read_declared, read_if_present
 from tripstrata.sources.stores import DimensionStore, ParquetStore
-from tripstrata.streaming.batches import for_each_batch
-from tripstrata.streaming.layers import add_to_silver, read_totals
 
 log = logging.getLogger(__name__)
 
+# The files that silver holds, each with the batch that it came in.
+_LOADED_SCHEMA = schema_of(file_name=TEXT, batch_id=LONG)
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -55,15 +56,26 @@ def update_silver(spark: SparkSession, zones: DataFrame, lake: Lake) -> None:
 
     A new or changed zone can affect trips of any age, so with other zones silver starts over.
     """
-    # The checkpoint lies inside the silver folder, so whatever replaces silver also resets it.
-    checkpoint = f"{lake.silver}/_checkpoint/zones-{_digest(zones.select(*ZONE_SCHEMA.names))}"
-    if filesystem.exists(spark, lake.silver) and not filesystem.exists(spark, checkpoint):
+    # The marker and the list of files lie inside the silver folder, so whatever replaces silver resets them.
+    marker, file_list = f"{lake.silver}/_ZONES-{_digest(zones)}", f"{lake.silver}/_loaded/files"
+    if filesystem.exists(spark, lake.silver) and not filesystem.exists(spark, marker):
         previous = set_aside(spark, lake.silver)
         log.warning("silver is built again with today's zones; the old table is kept in %s", previous)
-    add_batch = partial(add_to_silver, zones=zones, silver=lake.silver)
-    for_each_batch(stream_bronze(spark, lake.bronze), add_batch, checkpoint)
-
-
-def _digest(rows: DataFrame) -> str:
-    """A digest of distinct rows that does not depend on their order."""
-    return rows.agg(F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct(*rows.columns)))))).first()[0] or "0"
+    filesystem.touch(spark, marker)
+
+    loaded = read_if_present(spark, file_list, _LOADED_SCHEMA)
+    due = read_ledger(spark, lake.bronze).join(loaded, "file_name", "left_anti")
+    if due.isEmpty():
+        log.info("%s: no new files", lake.silver)
+        return
+    batch_id = loaded.agg(F.count_distinct("batch_id")).first()[0]
+    add_to_silver(read_landed_files(due, lake.bronze), batch_id, zones, lake.silver)
+    # As one file, the entry is there whole or not at all. Without it the next run overwrites the batch.
+    entry = due.select("file_name", F.lit(batch_id).cast(LONG).alias("batch_id"))
+    entry.coalesce(1).write.parquet(file_list, mode="append")
+
+
+def _digest(zones: DataFrame) -> str:
+    """A digest of the zones that does not depend on their order."""
+    row = F.xxhash64(F.to_json(F.struct(ZONE_KEY, *ZONE_ATTRIBUTES)))
+    return zones.agg(F.hex(F.bit_xor(row))).first()[0] or "0"

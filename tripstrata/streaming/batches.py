@@ -1,18 +1,12 @@
-"""Running a stream to its present end, and tables that a replayed micro-batch cannot corrupt."""
+"""Running a stream to its present end."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructField, StructType
 
 from tripstrata.filesystem import require_location
-from tripstrata.schema import LONG
 from tripstrata.session import balanced_scans
-from tripstrata.sinks.parquet import stored_as
-from tripstrata.sources.parquet import read_if_present
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -30,27 +24,3 @@ def for_each_batch(
     """`run_available` with a function as the sink. After a stop it may get the last batch again."""
     with balanced_scans(stream.sparkSession):
         run_available(stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
-
-
-@dataclass(frozen=True)
-class BatchTable:
-    """A table with a partition per micro-batch. A replayed batch overwrites its own rows.
-
-    Batch ids are counted by the checkpoint, so a table and its checkpoint belong together.
-    """
-
-    path: str
-    schema: StructType
-    partition_by: str | None = None
-
-    def folder(self, batch_id: int) -> str:
-        return f"{require_location(self.path)}/batch_id={batch_id}"
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch, and return it as read back."""
-        return stored_as(rows.select(*self.schema.names), self.folder(batch_id), self.partition_by)
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those `before` a given one."""
-        rows = read_if_present(spark, self.path, StructType([*self.schema, StructField("batch_id", LONG)]))
-        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")

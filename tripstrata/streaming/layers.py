@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.filesystem import require_location
 from tripstrata.operators.keyed import distinct_values, is_among
-from tripstrata.plans.gold import TOTALS_SCHEMA, monthly_totals, write_marts
+from tripstrata.plans.gold import write_marts
+from tripstrata.plans.increments import add_to_silver, read_totals
 from tripstrata.plans.silver import write_silver
 from tripstrata.plans.zones import apply_updates
 from tripstrata.schema import MONTH, SILVER_SCHEMA
+from tripstrata.sinks.batches import BatchTable
 from tripstrata.sinks.parquet import replace_partitions
-from tripstrata.sources.parquet import read_declared
-from tripstrata.streaming.batches import BatchTable, for_each_batch, run_available
+from tripstrata.streaming.batches import for_each_batch, run_available
 
 
 def ingest_bronze(landed: DataFrame, bronze: str, checkpoint: str) -> None:
@@ -37,22 +38,6 @@ def read_streamed_silver(spark: SparkSession, silver: str) -> DataFrame:
     return BatchTable(silver, SILVER_SCHEMA).read(spark)
 
 
-def add_to_silver(batch: DataFrame, batch_id: int, zones: DataFrame, silver: str) -> DataFrame:
-    """Store a batch of trips in silver together with its monthly totals, and return these.
-
-    Marts are rebuilt from the totals of all batches, so one late trip never causes a scan of its month.
-    """
-    folder = BatchTable(silver, SILVER_SCHEMA).folder(batch_id)
-    write_silver(batch, zones, folder)
-    totals = monthly_totals(read_declared(batch.sparkSession, folder, SILVER_SCHEMA))
-    return _totals_table(silver).write(totals, batch_id)
-
-
-def read_totals(spark: SparkSession, silver: str) -> DataFrame:
-    """The monthly totals of every batch that `add_to_silver` has stored."""
-    return _totals_table(silver).read(spark)
-
-
 def refresh_gold(trips: DataFrame, zones: DataFrame, silver: str, gold: str, checkpoint: str) -> None:
     """Add newly landed trips to silver, and rewrite the months that they touch in all five marts."""
 
@@ -62,8 +47,3 @@ def refresh_gold(trips: DataFrame, zones: DataFrame, silver: str, gold: str, che
         write_marts(totals, gold, write=replace_partitions)
 
     for_each_batch(trips, refresh, checkpoint)
-
-
-def _totals_table(silver: str) -> BatchTable:
-    # Readers of silver skip this folder, and whatever replaces silver takes its totals along.
-    return BatchTable(f"{require_location(silver)}/_totals/monthly", TOTALS_SCHEMA)

@@ -30,9 +30,10 @@ from tripstrata.schema import (
     TRIP_SCHEMA,
     schema_of,
 )
+from tripstrata.sinks.batches import BatchTable
 from tripstrata.sinks.parquet import upsert
 from tripstrata.sources.parquet import read_if_present
-from tripstrata.streaming.batches import BatchTable, for_each_batch, run_available
+from tripstrata.streaming.batches import for_each_batch, run_available
 
 _PAIR_KEY = (*RIDE, "amount")
 _PAIR_SCHEMA = StructType(
