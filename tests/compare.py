@@ -34,7 +34,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     """Same column names, types and rows, in any row order."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected)
-    assert_same_rows(as_tuples(actual), as_tuples(expected))
+    assert len(actual) == len(expected)
+    assert_same_rows(_surplus(actual, expected), _surplus(expected, actual))
 
 
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
@@ -45,6 +46,14 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(actual) == len(expected)
 
 
+def _surplus(one: pa.Table, other: pa.Table) -> list[tuple]:
+    """The rows of `one` that remain when exactly equal rows cancel out, which spares comparing those in Python."""
+    with duckdb.connect() as connection:
+        connection.register("one", one)
+        connection.register("other", other)
+        return as_tuples(pa.table(connection.sql("FROM one EXCEPT ALL FROM other")))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_").removesuffix("_view")) for field in table.schema]
 

@@ -197,3 +197,12 @@ def test_a_zone_returns_to_the_leaderboard_with_its_full_count(spark, landing, z
         boards += spark.read.parquet(landing.target).select("pulocationid", "pu_zone", "trip_count").collect()
         landing.forget_last_commit()
     assert boards == [(2, "quay ", 2), (1, "Quay", 2), (3, None, 3)]
+
+
+def test_state_stores_do_not_follow_a_large_number_of_shuffle_partitions(spark, landing, zones, setting):
+    setting("spark.sql.shuffle.partitions", "5000")
+    landing.drop([trip()])
+    landing.run(on_silver(demand.track_busy_spells, zones))
+    stores = list((landing.checkpoint / "state" / "0").glob("[0-9]*"))
+    assert len(stores) == max(16, spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"

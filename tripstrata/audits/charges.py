@@ -1,12 +1,14 @@
-"""Checks of what was charged: totals that do not add up, reversed charges, and fares out of line."""
+"""Checks of what was charged: totals that do not add up, repeated and reversed charges, and fares out of line."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.money import LARGEST_AMOUNT, cents, is_positive
+from tripstrata.functions.money import LARGEST_AMOUNT, cents, is_finite, is_positive, rounded_sum
 from tripstrata.operators.broadcasts import broadcast_if_small, prefilter
 from tripstrata.operators.keyed import aggregate_by_month, null_safe_join, row_count
 from tripstrata.operators.ranks import ceil_div, log_band, ranked_values, value_at
+from tripstrata.plans.revisions import distinct_records
+from tripstrata.plans.silver import to_silver
 from tripstrata.schema import CHARGES, MONTH, PICKUP_TIME, RIDE, ROUTE
 from tripstrata.workspace import materialize
 
@@ -29,6 +31,25 @@ def total_gaps(silver: DataFrame) -> DataFrame:
     )
 
 
+def overcounts(bronze: DataFrame, zones: DataFrame) -> DataFrame:
+    """By month and vendor, how far copies of records inflate the marts, which count every copy.
+
+    A record's surplus copies are `repeated_in_file`, or `repeated_across_files` once for each further
+    delivery that has it. The first points to the vendor's meters, the second to the publisher or the fetches.
+    """
+    copies, deliveries = F.col("copies"), F.col("delivery_count")
+    surplus = F.when(is_finite("total_amount"), (copies - 1) * F.col("total_amount")).otherwise(0.0)
+    return aggregate_by_month(
+        to_silver(distinct_records(bronze), zones),
+        ["vendorid"],
+        F.sum(copies).alias("trip_count"),
+        row_count().alias("distinct_count"),
+        F.sum(copies - deliveries).alias("repeated_in_file"),
+        F.sum(deliveries - 1).alias("repeated_across_files"),
+        rounded_sum(surplus).alias("surplus_amount"),
+    )
+
+
 def net_of_reversals(silver: DataFrame) -> DataFrame:
     """By month and vendor, the trips that remain when each reversal cancels one charge of its ride.
 

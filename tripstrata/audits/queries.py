@@ -73,6 +73,11 @@ def fare_total_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return charges.total_gaps(silver_view(spark, sf_dir))
 
 
+def duplicate_overcount_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The trips and revenue by which repeated records inflate the marts."""
+    return charges.overcounts(read_table(spark, sf_dir, "trips"), read_table(spark, sf_dir, "zones"))
+
+
 def net_reversed_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each month's and vendor's trips after reversals have cancelled their charges."""
     return charges.net_of_reversals(silver_view(spark, sf_dir))

@@ -51,7 +51,7 @@ def land(spark: SparkSession, deliveries: str, records: str, bronze: str) -> Dat
 
 @command("conform")
 def conform(spark: SparkSession, layouts: list[str], target: str) -> None:
-    """Store trip files of different layouts, one path for each, as one table by month."""
+    """Store the trip files under one or more paths, whatever their layouts, as one table by month."""
     replace_table(with_month(read_layouts(spark, {path: path for path in layouts})), target, MONTH)
 
 

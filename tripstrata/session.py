@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 _FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A stream keeps its number of state stores for good, also if it first ran on a cluster that was still starting.
+_FEWEST_STATE_STORES = 16
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -40,3 +43,21 @@ def balanced_scans(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(_FILE_OPEN_COST)
+
+
+@contextmanager
+def state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that first starts within the block about one state store per core, at most.
+
+    Spark makes one for each shuffle partition. That number is chosen for shuffling trips, and each store
+    costs a commit in every batch, however little it holds.
+    """
+    own_setting, stores = spark.conf.get(_SHUFFLE_PARTITIONS, None), int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(stores, max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_STORES)))
+    try:
+        yield
+    finally:
+        if own_setting is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, own_setting)

@@ -8,7 +8,9 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType, TimestampType
@@ -78,10 +80,32 @@ def _convert(value: Column, found: DataType, declared: DataType) -> Column:
 
 
 def read_layouts(spark: SparkSession, layouts: Mapping[str, str], declared: StructType = TRIP_SCHEMA) -> DataFrame:
-    """All rows of several layouts, given as name and path, conformed and tagged with `source_layout`."""
+    """All rows of several sources, given as name and path, conformed and tagged with `source_layout`.
+
+    The files under one path may differ from each other too.
+    """
     parts = []
     for name, path in layouts.items():
-        rows = spark.read.options(**STRICT, mergeSchema="true").parquet(path)
-        log.info("layout %s: %s", name, layout_drift(rows.schema, declared))
-        parts.append(conform(rows, declared).select(F.lit(name).alias("source_layout"), "*"))
+        for rows in _scans_by_layout(spark, path, declared):
+            log.info("layout %s: %s", name, layout_drift(rows.schema, declared))
+            parts.append(conform(rows, declared).select(F.lit(name).alias("source_layout"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def _scans_by_layout(spark: SparkSession, path: str, declared: StructType) -> list[DataFrame]:
+    """Scans that together cover the files under `path`, each over files whose column types agree.
+
+    Spark compares the files' footers in parallel. Files that disagree are halved in the order of their
+    names, which ends soon, since a layout holds for a run of months.
+    """
+
+    def scans(*paths: str) -> list[DataFrame]:
+        try:
+            return [spark.read.options(**STRICT, mergeSchema="true").parquet(*paths)]
+        except Py4JJavaError as error:
+            files = sorted(map(unquote, spark.read.schema(declared).parquet(*paths).inputFiles()))
+            if "CANNOT_MERGE" not in str(error) or len(files) < 2:
+                raise
+        return scans(*files[: len(files) // 2]) + scans(*files[len(files) // 2 :])
+
+    return scans(path)

@@ -33,15 +33,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def stream_declared(
-    spark: SparkSession, path: str, schema: StructType, max_bytes_per_batch: int | None = None
-) -> DataFrame:
+def stream_declared(spark: SparkSession, path: str, schema: StructType, max_bytes_per_batch: int = 2**40) -> DataFrame:
     """The files that land in a folder, or match a pattern, as a stream.
 
     `max_bytes_per_batch` spreads a backlog over several batches, so a stop loses less work.
     """
     # By default Spark skips files that are a week older than the newest one it has seen.
-    reader = spark.readStream.options(**STRICT, maxFileAge="36500d").schema(schema)
-    if max_bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(path).select(*schema.names)
+    reader = spark.readStream.options(**STRICT, maxFileAge="36500d", maxBytesPerTrigger=max_bytes_per_batch)
+    return reader.schema(schema).parquet(path).select(*schema.names)

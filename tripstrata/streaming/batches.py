@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripstrata.filesystem import require_location
-from tripstrata.session import balanced_scans
+from tripstrata.session import balanced_scans, state_store_per_core
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -18,9 +18,13 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, mode: str = "append"
-) -> None:
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str) -> None:
     """`run_available` with a function as the sink. After a stop it may get the last batch again."""
     with balanced_scans(stream.sparkSession):
-        run_available(stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
+        run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+
+
+def publish_aggregates(groups: DataFrame, publish: Callable[[DataFrame], object], checkpoint: str, mode: str) -> None:
+    """Run a streaming aggregation. After each batch, `publish` gets the groups that the output `mode` selects."""
+    with state_store_per_core(groups.sparkSession):
+        run_available(groups.writeStream.outputMode(mode).foreachBatch(lambda rows, _: publish(rows)), checkpoint)

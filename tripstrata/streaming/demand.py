@@ -17,7 +17,7 @@ from tripstrata.operators.timeline import activity_slots, sessions
 from tripstrata.plans.silver import with_zones
 from tripstrata.schema import DATE, DOUBLE, INT, LONG, PICKUP_ROLE, PICKUP_TIME, TEXT, WALL_CLOCK, schema_of
 from tripstrata.sinks.parquet import replace_table, upsert
-from tripstrata.streaming.batches import for_each_batch
+from tripstrata.streaming.batches import publish_aggregates
 
 SLIDING_DEMAND_SCHEMA = schema_of(
     window_start=WALL_CLOCK, window_end=WALL_CLOCK, pu_borough=TEXT, trip_count=LONG, gross_amount=DOUBLE
@@ -38,10 +38,10 @@ def track_sliding_demand(
         .select(*SLIDING_DEMAND_SCHEMA.names, month_of("window_start").alias("window_month"))
     )
 
-    def publish(changed: DataFrame, _: int) -> None:
+    def publish(changed: DataFrame) -> None:
         upsert(changed, target, ["window_start", "pu_borough"], "window_month")
 
-    for_each_batch(windows, publish, checkpoint, mode="update")
+    publish_aggregates(windows, publish, checkpoint, mode="update")
 
 
 def track_top_zones(silver: DataFrame, zones: DataFrame, target: str, checkpoint: str, top: int = 5) -> None:
@@ -53,11 +53,11 @@ def track_top_zones(silver: DataFrame, zones: DataFrame, target: str, checkpoint
     counts = _dated(silver).groupBy(day, "pulocationid").agg(row_count().alias("trip_count"))
     rank = F.row_number().over(Window.partitionBy(DATE).orderBy(F.desc("trip_count"), "pulocationid"))
 
-    def publish(so_far: DataFrame, _: int) -> None:
+    def publish(so_far: DataFrame) -> None:
         leaders = so_far.withColumn("zone_rank", rank).where(F.col("zone_rank") <= top)
         replace_table(with_zones(leaders, zones, PICKUP_ROLE, "left").select(*TOP_ZONES_SCHEMA.names), target)
 
-    for_each_batch(counts, publish, checkpoint, mode="complete")
+    publish_aggregates(counts, publish, checkpoint, mode="complete")
 
 
 def track_busy_spells(
@@ -70,12 +70,12 @@ def track_busy_spells(
     """
     pickups = _dated(silver).select("pulocationid", epoch_micros(PICKUP_TIME).alias("at"))
 
-    def publish(slots: DataFrame, _: int) -> None:
+    def publish(slots: DataFrame) -> None:
         spells = sessions(slots, ["pulocationid"], pause)
         spells = spells.select("pulocationid", from_epoch_micros("first"), from_epoch_micros("last"), "rows")
         replace_table(spells.toDF(*BUSY_SPELLS_SCHEMA.names), target)
 
-    for_each_batch(activity_slots(pickups, ["pulocationid"], pause), publish, checkpoint, mode="complete")
+    publish_aggregates(activity_slots(pickups, ["pulocationid"], pause), publish, checkpoint, mode="complete")
 
 
 def _dated(silver: DataFrame) -> DataFrame:
