@@ -96,8 +96,8 @@ def test_conformed_files_take_a_merge(spark, run, awkward, tmp_path):
         ("stream-reversals --target OUT/a", "a/pairs", 1),
         ("stream-lanes --deliveries IN/deliveries.parquet --target OUT/a", "a", 3),
         ("stream-demand --zones IN/zones.parquet --target OUT/a", "a", 4),
-        ("stream-top-zones --zones IN/zones.parquet --target OUT/a", "a", 1),
-        ("stream-spells --zones IN/zones.parquet --target OUT/a", "a", 1),
+        ("stream-top-zones --zones IN/zones.parquet --target OUT/a", "a/leaders", 1),
+        ("stream-spells --zones IN/zones.parquet --target OUT/a", "a/spells", 1),
     ],
 )
 def test_stream_jobs_watch_a_landing_folder(spark, run, tmp_path, line, table, rows):

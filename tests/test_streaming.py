@@ -4,6 +4,7 @@ import logging
 import os
 import random
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from tripstrata.plans.silver import to_silver
 from tripstrata.schema import DELIVERED_TRIP_SCHEMA, ZONE_UPDATE_SCHEMA
 from tripstrata.sinks.parquet import replace_table
 from tripstrata.sources.parquet import read_declared, stream_declared
-from tripstrata.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from tripstrata.sources.tables import TABLE_SCHEMAS, read_table, stream_table, table_path
 from tripstrata.streaming import demand, layers, records
 
 STATEMENTS = all_statements()
@@ -66,6 +67,10 @@ def on_silver(job, zones):
     return lambda trips, *locations: job(to_silver(trips, zones), *locations)
 
 
+def top_zones_job(zones, **options):
+    return lambda trips, *locations: demand.track_top_zones(to_silver(trips, zones), zones, *locations, **options)
+
+
 def gold_job(zones):
     def job(trips, lake: str, checkpoint: str) -> None:
         layers.refresh_gold(trips, zones, f"{lake}/silver", f"{lake}/gold", checkpoint)
@@ -78,6 +83,13 @@ def test_bronze_gets_every_row_once(spark, landing, awkward):
     assert_same_rows(read_declared(spark, landing.target, DELIVERED_TRIP_SCHEMA), read_table(spark, awkward, "trips"))
 
 
+def test_a_table_that_is_a_folder_of_files_is_streamed_whole(spark, landing, tmp_path):
+    for name in ("trips.parquet/a.parquet", "trips.parquet/b.parquet", "trips_revised.parquet"):
+        write_file(tmp_path / "data" / name, [trip()])
+    layers.ingest_bronze(stream_table(spark, f"{tmp_path}/data", "trips"), landing.target, str(landing.checkpoint))
+    assert spark.read.parquet(landing.target).count() == 2
+
+
 def test_a_file_with_an_old_time_stamp_is_still_taken(spark, landing):
     for changed in (None, (0, 0), (10, 10)):
         os.utime(landing.drop([trip()]), changed)
@@ -167,13 +179,13 @@ def test_every_row_is_routed_whole_to_one_lane(spark, landing, awkward):
 
 def test_sliding_windows_take_late_rows(spark, landing, awkward, zones):
     landing.run_roughly(on_silver(demand.track_sliding_demand, zones), awkward)
-    windows = read_declared(spark, landing.target, demand.SLIDING_DEMAND_SCHEMA)
+    windows = demand.read_sliding_demand(spark, landing.target)
     assert_matches_sql(windows, STATEMENTS["stream_borough_sliding_demand"], awkward)
 
 
 def test_busy_spells_equal_the_batch_result(spark, landing, awkward, zones):
     landing.run_roughly(on_silver(demand.track_busy_spells, zones), awkward)
-    spells = read_declared(spark, landing.target, demand.BUSY_SPELLS_SCHEMA)
+    spells = demand.read_busy_spells(spark, landing.target)
     assert_matches_sql(spells, STATEMENTS["stream_zone_busy_spells"], awkward)
 
 
@@ -182,19 +194,35 @@ def test_a_late_trip_joins_two_spells(spark, landing, zones):
     for minutes in ([0, 30], [15]):
         landing.drop([trip(NOON + timedelta(minutes=minute)) for minute in minutes])
         landing.run(on_silver(demand.track_busy_spells, zones))
-        counts.append([row.trip_count for row in spark.read.parquet(landing.target).collect()])
+        counts.append([row.trip_count for row in demand.read_busy_spells(spark, landing.target).collect()])
     assert counts == [[1, 1], [3]]
 
 
-def test_a_zone_returns_to_the_leaderboard_with_its_full_count(spark, landing, zones):
-    def job(trips, *locations):
-        demand.track_top_zones(to_silver(trips, zones), zones, *locations, top=1)
+def test_the_leaderboard_equals_the_batch_result(spark, landing, awkward, zones):
+    landing.run_roughly(top_zones_job(zones), awkward)
+    assert_matches_sql(demand.read_top_zones(spark, landing.target), STATEMENTS["stream_daily_top_zones"], awkward)
 
+
+@pytest.mark.parametrize(
+    "make_job",
+    [top_zones_job, partial(on_silver, demand.track_sliding_demand), partial(on_silver, demand.track_busy_spells)],
+)
+def test_views_of_demand_leave_the_months_without_new_trips_alone(landing, zones, make_job):
+    landing.drop([trip()])
+    landing.run(make_job(zones))
+    february = data_files(landing.target)
+    for later in ([trip(datetime(2024, 3, 9))], [trip(None)]):
+        landing.drop(later)
+        landing.run(make_job(zones))
+    assert february and february.items() < data_files(landing.target).items()
+
+
+def test_a_zone_returns_to_the_leaderboard_with_its_full_count(spark, landing, zones):
     boards = []
     for pickups in ([1, 2, 2], [1], [3, 3, 3]):
         landing.drop([trip(pulocationid=zone) for zone in pickups])
-        landing.run(job)
-        boards += spark.read.parquet(landing.target).select("pulocationid", "pu_zone", "trip_count").collect()
+        landing.run(top_zones_job(zones, top=1))
+        boards += demand.read_top_zones(spark, landing.target).select("pulocationid", "pu_zone", "trip_count").collect()
         landing.forget_last_commit()
     assert boards == [(2, "quay ", 2), (1, "Quay", 2), (3, None, 3)]
 
@@ -202,7 +230,7 @@ def test_a_zone_returns_to_the_leaderboard_with_its_full_count(spark, landing, z
 def test_state_stores_do_not_follow_a_large_number_of_shuffle_partitions(spark, landing, zones, setting):
     setting("spark.sql.shuffle.partitions", "5000")
     landing.drop([trip()])
-    landing.run(on_silver(demand.track_busy_spells, zones))
+    landing.run(on_silver(demand.track_sliding_demand, zones))
     stores = list((landing.checkpoint / "state" / "0").glob("[0-9]*"))
     assert len(stores) == max(16, spark.sparkContext.defaultParallelism)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"

@@ -90,7 +90,7 @@ def activity_slots(rows: DataFrame, keys: Sequence[str], pause: timedelta) -> Da
     """Summarise times `at` by key and slot of length `pause`: their `first`, `last` and `rows`.
 
     No longer pause fits inside a slot, so the summary keeps every one of them. It has at most one
-    row per key and slot of the calendar, however many rows there are, and works on a stream too.
+    row per key and slot of the calendar, however many rows there are.
     """
     if pause <= timedelta(0):
         raise ValueError("the pause must be positive")
@@ -99,17 +99,20 @@ def activity_slots(rows: DataFrame, keys: Sequence[str], pause: timedelta) -> Da
     )
 
 
-def with_pause_start(slots: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFrame:
-    """Add to `activity_slots` the last time before each slot, if that is more than `pause` earlier."""
-    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("slot"))
-    return slots.withColumn("pause_start", F.when(F.col("first") - before > micros(pause), before))
+def with_pause_start(spans: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFrame:
+    """Add to spans from `first` to `last` the last time before each, if that is more than `pause` earlier."""
+    before = F.max("last").over(_up_to(-1, Window.partitionBy(*keys).orderBy("first")))
+    return spans.withColumn("pause_start", F.when(F.col("first") - before > micros(pause), before))
 
 
-def sessions(slots: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFrame:
-    """Join `activity_slots` into runs without a longer `pause`: their `first`, `last` and `rows`."""
-    pauses_so_far = F.count("pause_start").over(_up_to(0, Window.partitionBy(*keys).orderBy("slot")))
+def sessions(spans: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFrame:
+    """Join spans into runs without a longer `pause`: their `first`, `last` and `rows`.
+
+    The spans are `activity_slots`, or the sessions of several parts of the rows, which may overlap.
+    """
+    pauses_so_far = F.count("pause_start").over(Window.partitionBy(*keys).orderBy("first"))
     return (
-        with_pause_start(slots, keys, pause)
+        with_pause_start(spans, keys, pause)
         .withColumn("session", pauses_so_far)
         .groupBy(*keys, "session")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows"))

@@ -89,22 +89,27 @@ def finish_rewrite(spark: SparkSession, path: str) -> None:
             _swap(spark, staged, path)
 
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> None:
-    """Put `changes` in place of the stored rows with the same keys, and add the others.
+def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition_by: str) -> DataFrame:
+    """Put `changes` in place of the stored rows with the same keys, add the others, and return their partitions.
 
     The keys must determine the partition. Only partitions with changes are read and rewritten,
     and applying the same changes twice does no harm.
     """
-    spark = changes.sparkSession
+    spark, schema = changes.sparkSession, changes.schema
     finish_rewrite(spark, path)
     if not filesystem.exists(spark, path):
-        replace_partitions(changes.hint("rebalance", partition_by), path, partition_by)
-        return
+        return stored_as(_gathered(changes, partition_by), path, partition_by)
     changes = materialize(changes, "changes")
     touched = is_among(partition_by, distinct_values(changes, partition_by))
-    stored = read_declared(spark, path, changes.schema).where(touched)
+    stored = read_declared(spark, path, schema).where(touched)
     unchanged = null_safe_join(stored, changes.select(*keys), keys, "left_anti")
-    rewrite(unchanged.unionByName(changes).hint("rebalance", partition_by), path, partition_by)
+    rewrite(_gathered(unchanged.unionByName(changes), partition_by), path, partition_by)
+    return read_declared(spark, path, schema).where(touched)
+
+
+def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """`rows` laid out for few files per partition. Adaptive execution splits the large ones."""
+    return rows.hint("rebalance", partition_by)
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: str | None, **options: str | int) -> None:

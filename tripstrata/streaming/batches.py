@@ -24,7 +24,7 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]
         run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
-def publish_aggregates(groups: DataFrame, publish: Callable[[DataFrame], object], checkpoint: str, mode: str) -> None:
-    """Run a streaming aggregation. After each batch, `publish` gets the groups that the output `mode` selects."""
+def for_each_update(groups: DataFrame, publish: Callable[[DataFrame], object], checkpoint: str) -> None:
+    """Run a streaming aggregation. After each batch, `publish` gets the new values of the groups that changed."""
     with state_store_per_core(groups.sparkSession):
-        run_available(groups.writeStream.outputMode(mode).foreachBatch(lambda rows, _: publish(rows)), checkpoint)
+        run_available(groups.writeStream.outputMode("update").foreachBatch(lambda rows, _: publish(rows)), checkpoint)

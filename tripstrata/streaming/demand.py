@@ -1,29 +1,35 @@
 """Running views of demand over a stream of silver trips.
 
-These keep their aggregates in Spark's state store. The state has one entry per zone or borough and
-stretch of the calendar, so it does not grow with the number of trips, and needs no watermark.
+What these remember is one summary per zone or borough and stretch of the calendar. It does not grow with
+the number of trips, and so needs no watermark. A batch rewrites only the months that it has trips for.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tripstrata.functions.clock import date_of, epoch_micros, from_epoch_micros, month_of
+from tripstrata.filesystem import require_location
+from tripstrata.functions.clock import date_of, epoch_micros, from_epoch_micros, month_of, month_start
 from tripstrata.functions.money import positive_sum
-from tripstrata.operators.keyed import row_count
+from tripstrata.operators.keyed import distinct_values, is_among, row_count
 from tripstrata.operators.timeline import activity_slots, sessions
 from tripstrata.plans.silver import with_zones
-from tripstrata.schema import DATE, DOUBLE, INT, LONG, PICKUP_ROLE, PICKUP_TIME, TEXT, WALL_CLOCK, schema_of
-from tripstrata.sinks.parquet import replace_table, upsert
-from tripstrata.streaming.batches import publish_aggregates
+from tripstrata.schema import DATE, DOUBLE, INT, LONG, MONTH, PICKUP_ROLE, PICKUP_TIME, TEXT, WALL_CLOCK, schema_of
+from tripstrata.sinks.batches import BatchTable
+from tripstrata.sinks.parquet import replace_partitions, upsert
+from tripstrata.sources.parquet import read_if_present
+from tripstrata.streaming.batches import for_each_batch, for_each_update
+
+# The longest pause between two pickups of one spell.
+SPELL_PAUSE = timedelta(minutes=15)
 
 SLIDING_DEMAND_SCHEMA = schema_of(
     window_start=WALL_CLOCK, window_end=WALL_CLOCK, pu_borough=TEXT, trip_count=LONG, gross_amount=DOUBLE
 )
 TOP_ZONES_SCHEMA = schema_of(pickup_date=DateType(), zone_rank=INT, pulocationid=INT, pu_zone=TEXT, trip_count=LONG)
-BUSY_SPELLS_SCHEMA = schema_of(pulocationid=INT, first_pickup=WALL_CLOCK, last_pickup=WALL_CLOCK, trip_count=LONG)
+_SPELL_SCHEMA = schema_of(pulocationid=INT, first=LONG, last=LONG, rows=LONG, pickup_month=TEXT)
 
 
 def track_sliding_demand(
@@ -41,41 +47,64 @@ def track_sliding_demand(
     def publish(changed: DataFrame) -> None:
         upsert(changed, target, ["window_start", "pu_borough"], "window_month")
 
-    publish_aggregates(windows, publish, checkpoint, mode="update")
+    for_each_update(windows, publish, checkpoint)
+
+
+def read_sliding_demand(spark: SparkSession, target: str) -> DataFrame:
+    return read_if_present(spark, target, SLIDING_DEMAND_SCHEMA)
 
 
 def track_top_zones(silver: DataFrame, zones: DataFrame, target: str, checkpoint: str, top: int = 5) -> None:
     """Keep a leaderboard of each day's busiest pickup zones.
 
-    The counts of all zones are held, so a zone that late trips bring back returns with all its trips.
+    `target` gets the `leaders` and the `counts` of all zones, so a zone that late trips bring back
+    returns with all its trips.
     """
-    day = date_of(PICKUP_TIME).alias(DATE)
+    target, day = require_location(target), date_of(PICKUP_TIME).alias(DATE)
     counts = _dated(silver).groupBy(day, "pulocationid").agg(row_count().alias("trip_count"))
-    rank = F.row_number().over(Window.partitionBy(DATE).orderBy(F.desc("trip_count"), "pulocationid"))
+    rank = F.row_number().over(Window.partitionBy(MONTH, DATE).orderBy(F.desc("trip_count"), "pulocationid"))
 
-    def publish(so_far: DataFrame) -> None:
-        leaders = so_far.withColumn("zone_rank", rank).where(F.col("zone_rank") <= top)
-        replace_table(with_zones(leaders, zones, PICKUP_ROLE, "left").select(*TOP_ZONES_SCHEMA.names), target)
+    def publish(changed: DataFrame) -> None:
+        months = upsert(changed.withColumn(MONTH, month_of(DATE)), f"{target}/counts", [DATE, "pulocationid"], MONTH)
+        leaders = months.repartition(MONTH).withColumn("zone_rank", rank).where(F.col("zone_rank") <= top)
+        named = with_zones(leaders, zones, PICKUP_ROLE, "left").select(*TOP_ZONES_SCHEMA.names, MONTH)
+        replace_partitions(named, f"{target}/leaders", MONTH)
 
-    publish_aggregates(counts, publish, checkpoint, mode="complete")
+    for_each_update(counts, publish, checkpoint)
 
 
-def track_busy_spells(
-    silver: DataFrame, target: str, checkpoint: str, pause: timedelta = timedelta(minutes=15)
-) -> None:
-    """Keep each zone's spells of pickups that are never more than `pause` apart.
+def read_top_zones(spark: SparkSession, target: str) -> DataFrame:
+    return read_if_present(spark, f"{target}/leaders", TOP_ZONES_SCHEMA)
 
-    A session window would sort all of a zone's trips in one task. The state holds a summary per zone
-    and slot instead, and the spells are joined from these, so a late trip can bridge two of them.
-    """
-    pickups = _dated(silver).select("pulocationid", epoch_micros(PICKUP_TIME).alias("at"))
 
-    def publish(slots: DataFrame) -> None:
-        spells = sessions(slots, ["pulocationid"], pause)
-        spells = spells.select("pulocationid", from_epoch_micros("first"), from_epoch_micros("last"), "rows")
-        replace_table(spells.toDF(*BUSY_SPELLS_SCHEMA.names), target)
+def track_busy_spells(silver: DataFrame, target: str, checkpoint: str, pause: timedelta = SPELL_PAUSE) -> None:
+    """Keep each zone's spells of pickups that are never more than `pause` apart.
 
-    publish_aggregates(activity_slots(pickups, ["pulocationid"], pause), publish, checkpoint, mode="complete")
+    A session window would sort all of a zone's trips in one task. Here each batch is reduced to its own
+    spells, which go into a `ledger`, and a month's `spells` are joined from those of all batches. That is
+    how a late trip bridges two of them.
+    """
+    ledger = BatchTable(f"{require_location(target)}/ledger", _SPELL_SCHEMA)
+    keys = ["pulocationid", MONTH]
+    pickups = _dated(silver).withColumns({MONTH: month_start(PICKUP_TIME), "at": epoch_micros(PICKUP_TIME)})
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        arrived = sessions(activity_slots(batch, keys, pause), keys, pause).withColumn(MONTH, month_of(MONTH))
+        touched = is_among(MONTH, distinct_values(ledger.write(arrived, batch_id), MONTH))
+        spells = sessions(ledger.read(batch.sparkSession).where(touched), keys, pause)
+        replace_partitions(spells, f"{target}/spells", MONTH)
+
+    for_each_batch(pickups.select(*keys, "at"), extend, checkpoint)
+
+
+def read_busy_spells(spark: SparkSession, target: str, pause: timedelta = SPELL_PAUSE) -> DataFrame:
+    """The stored spells, with those that run over the end of a month joined. `pause` must be the stream's."""
+    return sessions(read_if_present(spark, f"{target}/spells", _SPELL_SCHEMA), ["pulocationid"], pause).select(
+        "pulocationid",
+        from_epoch_micros("first").alias("first_pickup"),
+        from_epoch_micros("last").alias("last_pickup"),
+        F.col("rows").alias("trip_count"),
+    )
 
 
 def _dated(silver: DataFrame) -> DataFrame:

@@ -47,21 +47,22 @@ def stream_borough_sliding_demand(spark: SparkSession, sf_dir: str) -> DataFrame
     """Trips and revenue per pickup borough over one-hour windows that advance every 15 minutes."""
     target, checkpoint = _locations(spark)
     demand.track_sliding_demand(_silver_stream(spark, sf_dir), target, checkpoint)
-    return read_if_present(spark, target, demand.SLIDING_DEMAND_SCHEMA)
+    return demand.read_sliding_demand(spark, target)
 
 
 def stream_daily_top_zones(spark: SparkSession, sf_dir: str, top: int = 5) -> DataFrame:
     """Each day's busiest pickup zones."""
     target, checkpoint = _locations(spark)
     demand.track_top_zones(_silver_stream(spark, sf_dir), read_table(spark, sf_dir, "zones"), target, checkpoint, top)
-    return read_if_present(spark, target, demand.TOP_ZONES_SCHEMA)
+    return demand.read_top_zones(spark, target)
 
 
 def stream_zone_busy_spells(spark: SparkSession, sf_dir: str, minutes: int = 15) -> DataFrame:
     """Each zone's unbroken spells of pickups."""
     target, checkpoint = _locations(spark)
-    demand.track_busy_spells(_silver_stream(spark, sf_dir), target, checkpoint, timedelta(minutes=minutes))
-    return read_if_present(spark, target, demand.BUSY_SPELLS_SCHEMA)
+    pause = timedelta(minutes=minutes)
+    demand.track_busy_spells(_silver_stream(spark, sf_dir), target, checkpoint, pause)
+    return demand.read_busy_spells(spark, target, pause)
 
 
 def _silver_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
