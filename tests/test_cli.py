@@ -78,12 +78,13 @@ def test_the_single_jobs_work_on_each_others_tables(spark, run, awkward, tmp_pat
     assert_same_rows(*(read_declared(spark, f"{tmp_path}/{name}", SILVER_SCHEMA) for name in ("silver", "fresh")))
 
 
-def test_conformed_files_take_a_merge(spark, run, awkward, tmp_path):
+def test_conformed_files_take_a_merge_and_keep_their_further_columns(spark, run, awkward, tmp_path):
     run("conform --layouts IN/trips_revised.parquet IN/trips_legacy.parquet --target OUT/trips")
     before = spark.read.parquet(f"{tmp_path}/trips").count()
     write_file(tmp_path / "reissue.parquet", [trip(vendorid=77)])
     run("merge --revised OUT/reissue.parquet --table OUT/trips")
-    assert spark.read.parquet(f"{tmp_path}/trips").count() == before + 1
+    merged = spark.read.parquet(f"{tmp_path}/trips")
+    assert (merged.count(), merged.where("source_layout IS NOT NULL").count()) == (before + 1, before)
 
 
 @pytest.mark.parametrize(

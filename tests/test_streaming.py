@@ -117,6 +117,19 @@ def test_a_backlog_is_split_into_batches_that_each_report_their_rows(spark, land
     assert layers.read_streamed_silver(spark, landing.target).count() == 2
 
 
+def test_a_table_is_not_filled_again_under_a_new_checkpoint(spark, landing, zones, tmp_path):
+    def job(trips, *locations):
+        layers.extend_silver(trips, zones, *locations)
+
+    for _ in range(2):
+        landing.drop([trip()])
+        landing.run(job)
+    landing.checkpoint = tmp_path / "new checkpoint"
+    with pytest.raises(Exception, match="a second time"):
+        landing.run(job)
+    assert layers.read_streamed_silver(spark, landing.target).count() == 2
+
+
 def test_silver_and_all_marts_equal_their_batch_versions(spark, landing, awkward, zones):
     landing.run_roughly(gold_job(zones), awkward)
     silver = layers.read_streamed_silver(spark, f"{landing.target}/silver")

@@ -16,7 +16,7 @@ from tripstrata.sources.parquet import read_declared
 
 def add_to_silver(batch: DataFrame, batch_id: int, zones: DataFrame, silver: str) -> DataFrame:
     """Store a batch of trips in silver together with its monthly totals, and return these."""
-    folder = BatchTable(silver, SILVER_SCHEMA).folder(batch_id)
+    folder = BatchTable(silver, SILVER_SCHEMA).folder_for(batch.sparkSession, batch_id)
     write_silver(batch, zones, folder)
     totals = monthly_totals(read_declared(batch.sparkSession, folder, SILVER_SCHEMA))
     return _totals_table(silver).write(totals, batch_id)

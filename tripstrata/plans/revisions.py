@@ -9,7 +9,7 @@ from tripstrata.operators.keyed import count_distinct_ids, count_in_both, is_amo
 from tripstrata.plans.silver import picked_up_in, pickup_months, with_month
 from tripstrata.schema import DROPOFF_TIME, MONTH, PICKUP_TIME, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
 from tripstrata.sinks.parquet import finish_rewrite, swap_in
-from tripstrata.sources.parquet import read_declared
+from tripstrata.sources.parquet import read_declared, read_for_rewrite
 from tripstrata.workspace import materialize
 
 # What identifies a ride across a reissue. The dropoff zone is among the things that get corrected.
@@ -42,7 +42,7 @@ def merge_rides(revised: DataFrame, table: str) -> DataFrame:
     spark = revised.sparkSession
     finish_rewrite(spark, table)
     months = pickup_months(revised)
-    stored = read_declared(spark, table, _MERGED_SCHEMA).where(is_among(MONTH, months)).drop("merge_action")
+    stored = read_for_rewrite(spark, table, _MERGED_SCHEMA).where(is_among(MONTH, months)).drop("merge_action")
 
     # With one stored row per ride on their other side, both joins can be split on a hot ride.
     action = F.when(F.col("old_copies") == 0, "inserted").otherwise("replaced").alias("merge_action")

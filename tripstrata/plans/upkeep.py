@@ -35,7 +35,7 @@ from tripstrata.schema import (
     ZONE_ROLES,
 )
 from tripstrata.sinks.parquet import finish_rewrite, stored_as, swap_in
-from tripstrata.sources.parquet import read_declared
+from tripstrata.sources.parquet import read_declared, read_for_rewrite
 from tripstrata.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -132,7 +132,7 @@ def _open_silver(spark: SparkSession, silver: str) -> tuple[DataFrame, str | Non
     """The stored table, after completing any stopped rewrite, and its partition column."""
     finish_rewrite(spark, silver)
     if filesystem.matching(spark, f"{silver}/*.parquet"):
-        return read_declared(spark, silver, SILVER_SCHEMA), None
+        return read_for_rewrite(spark, silver, SILVER_SCHEMA), None
     if filesystem.matching(spark, f"{silver}/*=*") != filesystem.matching(spark, f"{silver}/{MONTH}=*"):
         raise ValueError(f"{silver} is partitioned by something other than {MONTH}: compact it first")
-    return read_declared(spark, silver, MONTHLY_SILVER_SCHEMA), MONTH
+    return read_for_rewrite(spark, silver, MONTHLY_SILVER_SCHEMA), MONTH

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripstrata.filesystem import require_location
+from tripstrata.filesystem import exists, require_location
 from tripstrata.schema import LONG
 from tripstrata.sinks.parquet import stored_as
 from tripstrata.sources.parquet import read_if_present
@@ -23,12 +23,17 @@ class BatchTable:
     schema: StructType
     partition_by: str | None = None
 
-    def folder(self, batch_id: int) -> str:
-        return f"{require_location(self.path)}/batch_id={batch_id}"
+    def folder_for(self, spark: SparkSession, batch_id: int) -> str:
+        """Where to write a batch. Raises if the table is ahead of it, as it is once a checkpoint has been lost."""
+        path = require_location(self.path)
+        if exists(spark, f"{path}/batch_id={batch_id + 1}"):
+            raise RuntimeError(f"{path} has batches after {batch_id}, whose rows would be added a second time")
+        return f"{path}/batch_id={batch_id}"
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, and return it as read back."""
-        return stored_as(rows.select(*self.schema.names), self.folder(batch_id), self.partition_by)
+        folder = self.folder_for(rows.sparkSession, batch_id)
+        return stored_as(rows.select(*self.schema.names), folder, self.partition_by)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those `before` a given one."""

@@ -27,8 +27,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None, *
     """Replace a whole table, all partitions included. `options` go to Spark's Parquet writer."""
     path = filesystem.require_location(path)
     _overwrite(rows, path, partition_by, partitionOverwriteMode="static", **options)
-    for superseded in _pending_markers(rows.sparkSession, path):
-        _settle(rows.sparkSession, superseded)
+    _cancel_pending(rows.sparkSession, path)
 
 
 def stored_as(rows: DataFrame, path: str, partition_by: str | None = None, **options: str | int) -> DataFrame:
@@ -73,6 +72,7 @@ def set_aside(spark: SparkSession, path: str) -> str:
     """Make way for a table to be built anew, and return the folder under `PATH.previous` that keeps the old one."""
     path = filesystem.require_location(path)
     previous = f"{path}.previous/{_version_name()}"
+    finish_rewrite(spark, path)
     filesystem.move_folder(spark, path, previous)
     return previous
 
@@ -155,5 +155,11 @@ def _pending_markers(spark: SparkSession, path: str) -> list[str]:
     return filesystem.matching(spark, f"{path}.staged-*/_TO-*")
 
 
+def _cancel_pending(spark: SparkSession, path: str) -> None:
+    """Keep a rewrite that stopped earlier from ever undoing the replacement of its table."""
+    for marker in _pending_markers(spark, path):
+        _settle(spark, marker)
+
+
 def _settle(spark: SparkSession, marker: str) -> None:
     filesystem.rename(spark, marker, f"{marker.rpartition('/')[0]}/_SETTLED")

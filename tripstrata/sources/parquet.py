@@ -1,5 +1,6 @@
 """Parquet scans, in batch and as a stream of files."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,18 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return read_declared(spark, path, schema) if filesystem.exists(spark, path) else no_rows(spark, schema)
 
 
+def read_for_rewrite(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like `read_if_present`, but with any further columns that the table has, so that they are not lost."""
+    try:
+        found = read_inferred(spark, path).schema if filesystem.exists(spark, path) else []
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        found = []
+    further = (field for field in found if field.name.lower() not in schema.names)
+    return read_if_present(spark, path, StructType([*schema, *further]))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     # The limit tells the planner that there are no rows, so it drops joins and unions with them.
     return spark.createDataFrame([], schema).limit(0)

@@ -30,8 +30,11 @@ def upsert_zones(updates: DataFrame, dimension: str, checkpoint: str) -> None:
 
 def extend_silver(trips: DataFrame, zones: DataFrame, silver: str, checkpoint: str) -> None:
     """Add newly landed trips to silver. The rows read and kept are logged for each batch."""
-    table = BatchTable(silver, SILVER_SCHEMA)
-    for_each_batch(trips, lambda batch, batch_id: write_silver(batch, zones, table.folder(batch_id)), checkpoint)
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        write_silver(batch, zones, BatchTable(silver, SILVER_SCHEMA).folder_for(batch.sparkSession, batch_id))
+
+    for_each_batch(trips, extend, checkpoint)
 
 
 def read_streamed_silver(spark: SparkSession, silver: str) -> DataFrame:
