@@ -6,7 +6,7 @@ application creates and that are removed again when it exits.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -38,8 +38,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once, into a scratch table, and return that table.
+def materialize(rows: DataFrame, purpose: str, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Compute `rows` once, into a scratch table, and return that table. `options` are the Parquet writer's.
 
     This cuts the lineage, and it replaces the planner's guess of the size with the size on disk.
     A later join therefore broadcasts the table if it is really below
@@ -48,7 +48,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
     with balanced_scans(spark):
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
