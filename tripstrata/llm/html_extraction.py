@@ -10,7 +10,7 @@ furniture counts towards the densities of the page, but is never selected.
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +27,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_TAGS = ("article", "main")
+_LONGEST_BYLINE = 60
 _LIST_TAGS = CONTAINERS - {"td"} | {"ul", "ol", "dl", "table"}
 
 
@@ -49,7 +50,7 @@ def main_text(html: str) -> str:
     body = nodes[0]
     densities = {node: composite_density(node, body) for node in _without_furniture(nodes)}
     sums = {node: _density_sum(node, densities) for node in densities if node.tag}
-    article = _article_around(max(sums, key=sums.get), densities)
+    article = _article_around(max(_candidates(sums), key=sums.get), densities)
     threshold = min(densities[node] for node in _path(article))
     parts = [article]
     if article.parent:
@@ -101,6 +102,30 @@ def _density_sum(node: Node, densities: dict[Node, float]) -> float:
     return densities[node]
 
 
+def _candidates(elements: Collection[Node]) -> list[Node]:
+    """Where the article may lie: in the article element with the headline, or else anywhere but in a thread."""
+    marked, threads, has_prose = set(), set(), False
+    for node in elements:
+        if node.parent in marked or node.tag == "article" and node.has_headline:
+            marked.add(node)
+        if node.parent in threads or has_prose and _is_thread(node):
+            threads.add(node)
+        has_prose |= node.tag in ("p", "h1")
+    return [node for node in elements if node not in threads and (node in marked or not marked)]
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether a node is a series of posts, each a byline and a block of text, as unmarked comments are."""
+
+    def is_post(child: Node) -> bool:
+        byline, *rest = [part for part in child.children if part.chars] or [child]
+        is_byline = byline.chars <= _LONGEST_BYLINE and byline.tag not in ("h1", "h2", "h3")
+        return is_byline and any(part.tag in BLOCKS for part in rest)
+
+    posts = [child for child in node.children if child.chars and child.tag not in HEADINGS]
+    return len(posts) > 1 and not node.has_headline and all(map(is_post, posts))
+
+
 def _article_around(densest: Node, densities: dict[Node, float]) -> Node:
     """Move from the densest subtree to the edge of its article.
 
@@ -110,9 +135,16 @@ def _article_around(densest: Node, densities: dict[Node, float]) -> Node:
     if around := [node for node in _path(densest) if node.tag == "article"]:
         return around[-1]
     container = next(node for node in _path(densest) if node.tag in CONTAINERS)
-    inner = (node for node in densities if node.tag in _ARTICLE_TAGS and container in _path(node.parent))
-    marked = [node for node in inner if node.has_headline or 2 * _plain_chars(node) > _plain_chars(container)]
-    return max(marked, key=lambda node: (node.tag == "article", _plain_chars(node)), default=container)
+    has_paragraphs = any(child.tag == "p" for child in container.children)
+
+    def is_article(node: Node) -> bool:
+        holds_most = 2 * _plain_chars(node) > _plain_chars(container)
+        if node.tag in _ARTICLE_TAGS:
+            return holds_most or node.has_headline
+        return holds_most and node.has_headline and not has_paragraphs
+
+    inner = [node for node in densities if node.tag in CONTAINERS and is_article(node) and container in _path(node)]
+    return next((node for node in inner if node.tag == "article"), inner[-1] if inner else container)
 
 
 def _continues(article: Node, sibling: Node, sums: dict[Node, float]) -> bool:
