@@ -151,6 +151,13 @@ def test_forecast_covers_every_zone_and_day_and_ignores_its_own_week(spark, data
     assert_same_rows(forecast_week(altered, zones, days[0]).drop("actual_trips"), week.drop("actual_trips"))
 
 
+def test_pickups_of_any_age_count_for_the_forecast(spark, zones):
+    old = [trip(datetime(2023, 9, 24, 12)), trip(datetime(2019, 3, 3), pulocationid=2)] * 50
+    week = forecast_week(to_silver(frame(spark, old), zones), zones, date(2024, 3, 25))
+    sunday = date(2024, 3, 31)
+    assert_same_rows(week.where("forecast_trips > 0").select("locationid", "pickup_date"), [(1, sunday), (2, sunday)])
+
+
 def test_every_zone_is_nearest_to_its_own_cluster_centre(spark, data_dir):
     hours = defaultdict(lambda: np.zeros(24))
     for zone, hour in sql_rows("SELECT pulocationid, hour(pickup) FROM silver WHERE pickup IS NOT NULL", data_dir):
@@ -185,6 +192,8 @@ def test_planted_faults_are_flagged_for_the_right_reason(spark, city):
         "duration": {DROPOFF_TIME: f"{DROPOFF_TIME} + INTERVAL 20 HOUR"},
         "tip": {"tip_amount": "fare_amount * 8", "total_amount": "total_amount - tip_amount + fare_amount * 8"},
         "total": {"total_amount": "total_amount + 40"},
+        "distance unreadable": {"trip_distance": "double('NaN')"},
+        "distance zero": {"trip_distance": "0D"},
     }
     for number, changes in enumerate(faults.values(), 100):
         faulty = sound.withColumns({name: F.expr(sql) for name, sql in changes.items()})
@@ -192,9 +201,9 @@ def test_planted_faults_are_flagged_for_the_right_reason(spark, city):
     scored = score_trips(silver).toPandas()
 
     assert scored[scored.vendorid < 100].unusual.mean() < 0.04
-    for number, reason in enumerate(faults, 100):
+    for number, fault in enumerate(faults, 100):
         planted = scored[scored.vendorid == number]
-        assert (planted.unusual & (planted.reason == reason)).mean() > 0.9
+        assert (planted.unusual & (planted.reason == fault.split()[0])).mean() > 0.9
 
 
 def test_a_reversal_is_not_flagged_just_for_being_negative(spark, city):

@@ -48,11 +48,11 @@ def mix_drift(silver: DataFrame) -> DataFrame:
     )
 
 
-def daily_pickups(silver: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The `trip_count` of each `locationid` and `pickup_date` in a period that has pickups."""
+def daily_pickups(silver: DataFrame, first_day: date | None, last_day: date) -> DataFrame:
+    """The `trip_count` of each `locationid` and `pickup_date` with pickups, in a period that may have no start."""
     day = date_of(PICKUP_TIME)
     return (
-        silver.where(day.between(first_day, last_day))
+        silver.where(day.between(first_day, last_day) if first_day else day <= last_day)
         .groupBy(F.col("pulocationid").cast(LONG).alias(ZONE_KEY), day.alias(DATE))
         .agg(row_count().alias("trip_count"))
     )

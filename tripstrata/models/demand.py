@@ -20,14 +20,15 @@ _RECENT_WEEKS = 4
 _CLUSTERING_SEEDS = range(10)
 
 
-def forecast_week(silver: DataFrame, zones: DataFrame, first_day: date, history_weeks: int = 26) -> DataFrame:
+def forecast_week(silver: DataFrame, zones: DataFrame, first_day: date) -> DataFrame:
     """Daily pickups of every zone in the week from `first_day`: forecast, actual, and a week earlier.
 
     The forecast is the city's median on that weekday over its latest weeks, which a storm does not
     move, times the zone's share of the city on that weekday, in which recent days weigh more.
+    All earlier days count, however old.
     """
     last_day = first_day + timedelta(days=6)
-    daily = materialize(daily_pickups(silver, first_day - timedelta(weeks=history_weeks), last_day), "daily-pickups")
+    daily = materialize(daily_pickups(silver, None, last_day), "daily-pickups")
     age = F.date_diff(F.lit(first_day), DATE)
     history = daily.where(age > 0).withColumn("weekday", day_of_week(DATE))
 

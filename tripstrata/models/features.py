@@ -16,9 +16,6 @@ from tripstrata.operators.keyed import row_count
 from tripstrata.operators.roles import unpivot_roles
 from tripstrata.workspace import materialize
 
-# Fixed, so that the layout of the training cells does not depend on the cluster.
-_CELL_PARTITIONS = 8
-
 
 @dataclass(frozen=True)
 class GroupEffects:
@@ -98,14 +95,16 @@ def assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def weighted_cells(rows: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
+def weighted_cells(rows: DataFrame, features: Sequence[str], label: Column, tasks: int | None = None) -> DataFrame:
     """Collapse rows with equal, coarsely binned features into one row with a `weight`.
 
     An iterative learner then passes over the cells, whose number the bins bound, instead of over
     the trips. The cells are laid out by value, so the model does not depend on the input's files.
+    They are dealt to `tasks` tasks, by default as many as the session has shuffle partitions.
     """
     cells = rows.groupBy(*features, label.cast("double").alias("label")).agg(row_count().cast("double").alias("weight"))
-    return assembled(cells.repartition(_CELL_PARTITIONS, *features).sortWithinPartitions(*features, "label"), features)
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return assembled(cells.repartition(tasks, *features).sortWithinPartitions(*features, "label"), features)
 
 
 def linear_score(features: Sequence[str], weights: np.ndarray, intercept: float = 0.0) -> Column:

@@ -21,14 +21,18 @@ def predict_trip_duration(spark: SparkSession, sf_dir: str, train_before: dateti
     return duration.predict_durations(silver_view(spark, sf_dir), train_before)
 
 
-def predict_generous_tip(spark: SparkSession, sf_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def predict_generous_tip(
+    spark: SparkSession, sf_dir: str, train_before: datetime = TRAIN_BEFORE, tasks: int | None = None
+) -> DataFrame:
     """The probability of a generous tip for the card trips after the training period."""
-    return tips.score_generous_tips(silver_view(spark, sf_dir), train_before)
+    return tips.score_generous_tips(silver_view(spark, sf_dir), train_before, tasks)
 
 
-def infer_rate_code(spark: SparkSession, sf_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def infer_rate_code(
+    spark: SparkSession, sf_dir: str, train_before: datetime = TRAIN_BEFORE, tasks: int | None = None
+) -> DataFrame:
     """A proposed rate code for trips without a usable one, and for later trips as a check."""
-    return rate_codes.infer_rate_codes(silver_view(spark, sf_dir), train_before)
+    return rate_codes.infer_rate_codes(silver_view(spark, sf_dir), train_before, tasks)
 
 
 def forecast_zone_demand(spark: SparkSession, sf_dir: str, first_day: date = date(2024, 3, 25)) -> DataFrame:

@@ -19,12 +19,12 @@ TARIFF_CODES = (1, 2, 3, 4, 5, 6)
 _MISSING = -1000.0
 
 
-def infer_rate_codes(silver: DataFrame, train_before: datetime) -> DataFrame:
+def infer_rate_codes(silver: DataFrame, train_before: datetime, tasks: int | None = None) -> DataFrame:
     """A `predicted_code` for every trip but those learned from: coded trips before `train_before`.
 
     `row_role` is 'test' where the true code is known and 'fill' where it is not. A decision tree
     combines the readings with the code that is commonest for the trip's zones and its exact fare,
-    which gives flat fares away.
+    which gives flat fares away. The fit runs in `tasks` tasks, by default one per shuffle partition.
     """
     code = F.col("ratecodeid")
     is_coded = code.isin(*TARIFF_CODES).eqNullSafe(True)
@@ -51,7 +51,7 @@ def infer_rate_codes(silver: DataFrame, train_before: datetime) -> DataFrame:
 
     scored = silver.where(~is_training).withColumn("prediction", F.lit(STANDARD_RATE))
     if shares.rows:
-        with cached(weighted_cells(featured.where(is_training), list(features), code)) as cells:
+        with cached(weighted_cells(featured.where(is_training), list(features), code, tasks)) as cells:
             tree = DecisionTreeClassifier(weightCol="weight", maxDepth=7, seed=0).fit(cells)
         scored = tree.transform(assembled(featured.where(~is_training), list(features)))
     return scored.select(

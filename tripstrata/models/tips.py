@@ -15,11 +15,12 @@ from tripstrata.schema import PICKUP_TIME, ROUTE
 from tripstrata.workspace import cached
 
 
-def score_generous_tips(silver: DataFrame, train_before: datetime) -> DataFrame:
+def score_generous_tips(silver: DataFrame, train_before: datetime, tasks: int | None = None) -> DataFrame:
     """The card trips from `train_before` on, with whether they were `generous` and its `probability`.
 
     A logistic regression weighs the log odds of a generous tip for the trip's vendor, pickup zone,
-    hour, fare and surcharges. Surcharges matter because riders tip on the whole bill.
+    hour, fare and surcharges. Surcharges matter because riders tip on the whole bill. The fit runs
+    in `tasks` tasks, by default one per shuffle partition.
     """
     fare, tip = F.col("fare_amount"), F.col("tip_amount")
     trips = silver.where((F.col("payment_type") == CARD_PAYMENT) & is_positive(fare) & is_finite(tip) & (tip >= 0))
@@ -39,7 +40,7 @@ def score_generous_tips(silver: DataFrame, train_before: datetime) -> DataFrame:
     if 0 < share < 1:
         log_odds = {name: binned(F.log((share + F.col(name)) / (1 - share - F.col(name))), 8) for name in rates.columns}
         featured = rates.attach(trips).withColumns(log_odds)
-        with cached(weighted_cells(featured.where(is_training), rates.columns, F.col("generous"))) as cells:
+        with cached(weighted_cells(featured.where(is_training), rates.columns, F.col("generous"), tasks)) as cells:
             model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(cells)
         probability = 1 / (1 + F.exp(-linear_score(rates.columns, model.coefficients.toArray(), model.intercept)))
 

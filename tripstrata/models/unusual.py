@@ -6,16 +6,17 @@ long, slow and dear at once and scores low, while a high fare for a short ride s
 """
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions import ColumnOrName
 from tripstrata.functions.clock import day_of_week
 from tripstrata.functions.trips import surcharges, trip_duration
-from tripstrata.models.features import GroupEffects, Moments, linear_score, signed_log
+from tripstrata.models.features import GroupEffects, Moments, linear_score
 from tripstrata.schema import PICKUP_TIME, RIDE, ROUTE
 
 READINGS = ("distance", "duration", "fare", "surcharges", "tip", "total")
@@ -24,22 +25,27 @@ READINGS = ("distance", "duration", "fare", "surcharges", "tip", "total")
 _ORDINARY = math.log(4)
 # The least variance of a reading, so that one that hardly ever deviates does not flag every cent.
 _VARIANCE_FLOOR = 0.1**2
+# A reading that no working meter gives is infinite on the logarithmic scale. Nothing is learned from
+# it, and it is scored as being off by this much (a factor of a million).
+_LARGEST_DEVIATION = math.log(1e6)
 
 
 def score_trips(silver: DataFrame, flag_above: float = 8.0) -> DataFrame:
     """Every trip with its `score` in standard deviations, the main `reason`, and whether it is `unusual`.
 
-    A null or NaN reading is counted in `missing_readings` and otherwise taken as usual. A reversal is
-    bookkeeping and no fault, so it scores as the trip that it undoes.
+    A null reading is counted in `missing_readings` and otherwise taken as usual. A NaN or infinite one is
+    a fault, and so is a ride that was charged for and lasted a minute or more but covered no distance.
+    A reversal is bookkeeping and no fault, so it scores as the trip that it undoes.
     """
     # The array filter also cuts the generated code in two. In one piece it is too long for the JVM to compile.
     deviations = _with_readings(silver).withColumn("missing_readings", F.size(F.filter(F.array(*READINGS), F.isnull)))
     # Coarse groups come first, so a route with few trips falls back on its pair of boroughs.
     coarse = {"places": ["pu_borough", "pu_service_zone", "do_borough", "do_service_zone", "ratecodeid"]}
     fine = {"route": ROUTE, "hour": [day_of_week(PICKUP_TIME) > 5, F.hour(PICKUP_TIME)], "payment": ["payment_type"]}
-    deviations = _less_usual(deviations, coarse, learn_within=math.inf)
+    deviations = _less_usual(deviations, coarse, learn_within=sys.float_info.max)
     deviations = _less_usual(deviations, fine, learn_within=_ORDINARY)
-    deviations = deviations.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in READINGS})
+    capped = {name: F.least(F.coalesce(name, F.lit(0.0)), F.lit(_LARGEST_DEVIATION)) for name in READINGS}
+    deviations = deviations.withColumns(capped)
 
     is_ordinary = " AND ".join(f"abs({name}) <= {_ORDINARY}D" for name in READINGS)
     scored = _with_score(deviations, Moments.of(deviations, READINGS, weight=f"double({is_ordinary})"))
@@ -77,9 +83,10 @@ def _with_readings(trips: DataFrame) -> DataFrame:
     """Add the `READINGS` on their logarithmic scale. Those of a reversal are those of the charge that it undoes."""
     fare, tip, total, sign = F.col("fare_amount"), F.col("tip_amount"), F.col("total_amount"), F.col("sign")
     charged = F.coalesce(fare, F.lit(0.0)) + F.coalesce(tip, F.lit(0.0)) + F.col("surcharges")
+    miles, minutes = F.col("trip_distance"), trip_duration().cast("long") / 60
     readings = {
-        "distance": F.col("trip_distance"),
-        "duration": trip_duration().cast("long") / 60,
+        "distance": F.when((miles <= 0) & (fare != 0) & (minutes >= 1), math.inf).otherwise(miles),
+        "duration": minutes,
         "fare": sign * fare,
         "surcharges": sign * F.col("surcharges"),
         "tip": sign * tip / (F.abs(fare) + 1),
@@ -88,5 +95,10 @@ def _with_readings(trips: DataFrame) -> DataFrame:
     return (
         trips.withColumns({"sign": F.when((fare < 0) & (total < 0), -1.0).otherwise(1.0), "surcharges": surcharges()})
         .withColumns(readings)
-        .withColumns({name: signed_log(name) for name in READINGS})
+        .withColumns({name: _log_or_infinite(name) for name in READINGS})
     )
+
+
+def _log_or_infinite(reading: str) -> Column:
+    """Null stays null. Spark orders NaN above infinity."""
+    return F.when(F.abs(reading) >= math.inf, math.inf).otherwise(F.signum(reading) * F.log1p(F.abs(reading)))
