@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import SECOND
 from tripstrata.functions.trips import LONGEST_TRIP, trip_duration
-from tripstrata.operators.closure import ALL_WALKS, CHEAPEST_PATH, path_closure
+from tripstrata.operators.closure import cheapest_paths
 from tripstrata.operators.communities import modularity_communities
 from tripstrata.operators.keyed import row_count
 from tripstrata.operators.ranks import ceil_div, floor_div, ranked_values, value_at
+from tripstrata.operators.walks import expected_visits
 from tripstrata.schema import ZONE_KEY
 from tripstrata.workspace import materialize
 
@@ -20,22 +21,18 @@ def flow_rank(silver: DataFrame, zones: DataFrame, damping: float = 0.85) -> Dat
 
     With probability `damping` the cab takes one of its zone's trips. Otherwise, and in a zone without
     trips, it starts afresh anywhere. A zone's score is thus proportional to its expected visits
-    between two fresh starts, which is a sum over all walks and is solved exactly.
+    between two fresh starts, which are iterated on the table of routes until they settle.
     """
     routes = _routes(silver).groupBy(*_EDGE).agg(row_count().alias("trips"))
     routes = materialize(routes.withColumn("out_trips", F.sum("trips").over(Window.partitionBy("source"))), "routes")
     steps = routes.withColumn("weight", damping * F.col("trips") / F.col("out_trips"))
-    walks = path_closure(steps, ALL_WALKS, zones.count())
-
-    visits = materialize(
-        zones.selectExpr(ZONE_KEY, "0L AS out_trips", "1D AS visits")
-        .union(walks.selectExpr("target", "0L", "weight"))
-        .union(routes.selectExpr("source", "trips", "0D"))
-        .groupBy(ZONE_KEY)
-        .agg(F.sum("out_trips").alias("out_trips"), F.sum("visits").alias("visits")),
-        "visits",
+    visits = expected_visits(zones.select(F.col(ZONE_KEY).alias("node")), steps)
+    pickups = routes.groupBy(F.col("source").alias("node")).agg(F.sum("trips").alias("trips"))
+    return visits.join(pickups, "node", "left").select(
+        F.col("node").alias(ZONE_KEY),
+        F.coalesce("trips", F.lit(0)).alias("out_trips"),
+        (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"),
     )
-    return visits.select(ZONE_KEY, "out_trips", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
 
 
 def travel_time_paths(silver: DataFrame, zones: DataFrame) -> DataFrame:
@@ -55,7 +52,7 @@ def travel_time_paths(silver: DataFrame, zones: DataFrame) -> DataFrame:
     # A best path has fewer hops than there are zones, so one number orders by seconds, then hops.
     zone_count = max(zones.count(), 1)
     weighted = links.withColumn("weight", F.col("direct_seconds") * zone_count + 1)
-    paths = path_closure(weighted, CHEAPEST_PATH, zone_count)
+    paths = cheapest_paths(weighted, zone_count)
     cost = F.col("weight").cast("long")
     return (
         paths.where(F.col("source") != F.col("target"))

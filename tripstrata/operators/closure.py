@@ -1,7 +1,6 @@
-"""Combine all paths between all nodes of a dense graph, by blocked Floyd-Warshall elimination.
+"""The cheapest paths between all nodes of a dense graph, by blocked Floyd-Warshall elimination.
 
-Shortest paths and random walks are the same computation in two algebras (Lehmann, 1977). The
-nodes are hashed into blocks, which cuts the matrix into tiles. Each pass admits one more block
+The nodes are hashed into blocks, which cuts the matrix into tiles. Each pass admits one more block
 as intermediate nodes, with a task per tile that sees four tiles at most. The number of passes is
 the number of blocks: it depends neither on the length of paths nor on a speed of convergence.
 """
@@ -9,7 +8,6 @@ the number of blocks: it depends neither on the length of paths nor on a speed o
 import math
 import sys
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +23,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PASSES_PER_LINEAGE = 8
 
 
-@dataclass(frozen=True)
-class PathAlgebra:
-    """The weight of no path, and how paths through a node are added: via(direct, into, loop, onward)."""
+def cheapest_paths(edges: DataFrame, node_count: int, block_size: int = 160) -> DataFrame:
+    """The least `weight` of a path of one or more edges, for each `source` and `target` with any.
 
-    absent: float
-    via: Callable[[np.ndarray, np.ndarray, float, np.ndarray], np.ndarray]
-
-
-# The least sum of weights, which must not be negative.
-CHEAPEST_PATH = PathAlgebra(math.inf, lambda direct, into, loop, onward: np.minimum(direct, into + onward))
-# The sum over all walks of the product of their weights. A node's weights must add up to less than 1.
-ALL_WALKS = PathAlgebra(0.0, lambda direct, into, loop, onward: direct + into * onward / (1 - loop))
-
-
-def path_closure(edges: DataFrame, algebra: PathAlgebra, node_count: int, block_size: int = 160) -> DataFrame:
-    """The combined `weight` of the paths of one or more edges, for each `source` and `target` with any.
-
-    `edges` has the same columns, with integer nodes and each pair at most once. `node_count` is an
-    upper bound that sets the number of blocks.
+    `edges` has the same columns, with integer nodes, no negative weight and each pair at most once.
+    `node_count` is an upper bound that sets the number of blocks.
     """
     blocks = max(1, math.ceil(node_count / block_size))
     paths = edges.select(F.col("source").cast("long"), F.col("target").cast("long"), F.col("weight").cast("double"))
@@ -54,7 +38,7 @@ def path_closure(edges: DataFrame, algebra: PathAlgebra, node_count: int, block_
             .withColumn("tile_column", _needed_in("target_block", pivot, blocks))
         )
         paths = tiled.groupBy("tile_row", "tile_column").applyInArrow(
-            _tile_update(algebra, pivot), "source long, target long, weight double"
+            _tile_update(pivot), "source long, target long, weight double"
         )
         if (pivot + 1) % _PASSES_PER_LINEAGE == 0:
             paths = materialize(paths, "paths")
@@ -70,19 +54,19 @@ def _needed_in(block: str, pivot: int, blocks: int) -> Column:
     return F.explode(F.when(F.col(block) == pivot, F.sequence(F.lit(0), F.lit(blocks - 1))).otherwise(F.array(block)))
 
 
-def _tile_update(algebra: PathAlgebra, pivot: int) -> Callable[[pa.Table], pa.Table]:
+def _tile_update(pivot: int) -> Callable[[pa.Table], pa.Table]:
     def update(cells: pa.Table) -> pa.Table:
         ends = np.concatenate([cells["source"], cells["target"]])
         nodes, first, index = np.unique(ends, return_index=True, return_inverse=True)
         block = np.concatenate([cells["source_block"], cells["target_block"]])[first]
-        matrix = np.full((len(nodes), len(nodes)), algebra.absent)
+        matrix = np.full((len(nodes), len(nodes)), math.inf)
         matrix[index[: len(cells)], index[len(cells) :]] = cells["weight"]
 
         for node in np.flatnonzero(block == pivot):
-            matrix = algebra.via(matrix, matrix[:, [node]], matrix[node, node], matrix[[node], :])
+            matrix = np.minimum(matrix, matrix[:, [node]] + matrix[[node], :])
 
         own = np.outer(block == cells["tile_row"][0].as_py(), block == cells["tile_column"][0].as_py())
-        rows, columns = np.nonzero(own & (matrix != algebra.absent))
+        rows, columns = np.nonzero(own & (matrix != math.inf))
         return pa.table({"source": nodes[rows], "target": nodes[columns], "weight": matrix[rows, columns]})
 
     return update
