@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from tests.compare import assert_same_rows
 from tests.rows import NAN, delivery, frame, trip
 from tripstrata.audits.drift import mart_changes
@@ -23,6 +25,19 @@ def test_days_of_a_file_that_never_landed_are_missing_or_thin(spark):
     )
 
 
+@pytest.mark.parametrize("january_landed, verdict", [("ok", "thin"), ("failed", "unknown")])
+def test_no_day_of_a_month_of_stragglers_is_ok(spark, january_landed, verdict):
+    fetches = [
+        delivery(1, "january", status=january_landed, file_month="2024-01"),
+        delivery(2, "february", status="failed", file_month="2024-02"),
+        delivery(3, "stragglers", file_month="2024-02"),
+    ]
+    rows = [trip(datetime(2024, 1, day)) for day in range(1, 32)] * 8
+    rows += [trip(datetime(2024, 2, day), delivery_id=3) for day in range(1, 30)]
+    days = day_coverage(frame(spark, rows), frame(spark, fetches, DELIVERY_SCHEMA)).collect()
+    assert [day.coverage for day in days if day.pickup_date.month == 2] == [verdict] * 29
+
+
 def test_a_month_is_complete_once_its_stragglers_have_landed(spark):
     fetches = [delivery(1, "a", day=1), delivery(2, "a", day=2), delivery(3, "stragglers", day=9)]
     rows = [trip(delivery_id=number) for number in (1, 1, 1, 2, 3)] + [trip(None)]

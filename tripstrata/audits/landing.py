@@ -18,25 +18,32 @@ from tripstrata.workspace import materialize
 def day_coverage(records: DataFrame, deliveries: DataFrame, thin_below: float = 0.25) -> DataFrame:
     """The landed rows of every day in the months that fetched files claim, beside what is usual.
 
-    `usual_rows` is the median of that weekday in that month. A day's `coverage` is 'missing' without
-    rows, 'thin' below `thin_below` of the usual, as when only its stragglers have come, and else 'ok'.
+    `usual_rows` is the upper quartile of that weekday over all months, so that a hole does not become the norm.
+    Months of which half the files or more never landed are left out of it. A day's `coverage` is 'missing'
+    without rows, 'unknown' if no month is left to compare with, 'thin' below `thin_below` of the usual, as when
+    only its stragglers have come, and else 'ok'.
     """
     claimed = F.when(F.col("file_month").rlike(r"\A[0-9]{4}-[0-9]{2}\z"), F.col("file_month").try_cast("date"))
+    fetches = first_complete_fetches(deliveries)
     days = (
-        deliveries.select(claimed.alias("month"))
+        deliveries.select(claimed.alias("month"), "file_name")
         .distinct()
-        .select("month", F.explode(F.sequence("month", F.last_day("month"))).alias(DATE))
+        .join(fetches, "file_name", "left")
+        .groupBy("month")
+        .agg((2 * F.count("delivery_id") > row_count()).alias("mostly_landed"))
+        .select("mostly_landed", F.explode(F.sequence("month", F.last_day("month"))).alias(DATE))
     )
-    landed = records.join(broadcast_if_small(first_complete_fetches(deliveries)), "delivery_id", "left_semi")
+    landed = records.join(broadcast_if_small(fetches), "delivery_id", "left_semi")
     counts = landed.groupBy(date_of(PICKUP_TIME).alias(DATE)).agg(row_count().alias("row_count"))
 
     rows, usual = F.col("row_count"), F.col("usual_rows")
-    coverage = F.when(rows == 0, "missing").when(rows < thin_below * usual, "thin").otherwise("ok")
+    quartile = F.percentile(F.when(F.col("mostly_landed"), rows), 0.75)
+    coverage = F.when(rows == 0, "missing").when(usual.isNull(), "unknown").when(rows < thin_below * usual, "thin")
     return (
         days.join(counts, DATE, "left")
         .fillna(0, ["row_count"])
-        .withColumn("usual_rows", F.median(rows).over(Window.partitionBy("month", day_of_week(DATE))))
-        .select(DATE, rows, usual, coverage.alias("coverage"))
+        .withColumn("usual_rows", quartile.over(Window.partitionBy(day_of_week(DATE))))
+        .select(DATE, rows, usual, coverage.otherwise("ok").alias("coverage"))
     )
 
 
