@@ -2,7 +2,7 @@ import os
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.rows import ZONES, awkward_tables, write_file, write_tables
 from tripstrata.schema import ZONE_SCHEMA
@@ -75,6 +75,19 @@ def setting(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The plans of all rows that are written as Parquet during a test, to scratch tables too."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.fixture
 def stop_in(monkeypatch):
     """A block in which the job must come to a stop where it calls `target`, after doing `damage` there."""

@@ -60,6 +60,12 @@ def test_the_daily_run_can_keep_its_zones_in_a_database(spark, run, awkward, tmp
     assert_matches_sql(PAYMENT_TYPE.read(spark, f"{tmp_path}/gold"), STATEMENTS["bronze_to_gold_run"], awkward)
 
 
+def test_the_daily_run_takes_plain_files_and_a_reissue(spark, run, awkward, tmp_path):
+    sources = "--records IN/trips.parquet --reissues 2024-02=IN/trips_revised.parquet"
+    run(f"daily {sources} --zones IN/zones.parquet --lake OUT")
+    assert_matches_sql(PAYMENT_TYPE.read(spark, f"{tmp_path}/gold"), STATEMENTS["gold_overwrite_month"], awkward)
+
+
 def test_the_single_jobs_work_on_each_others_tables(spark, run, awkward, tmp_path):
     run("land --deliveries IN/deliveries.parquet --records IN/trips.parquet --bronze OUT/bronze")
     run("load-zones --lookup IN/zone_lines.parquet --zones OUT/zones --attributes borough zone service_zone")

@@ -7,30 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tripstrata.operators.keyed import (
-    count_distinct_ids,
-    count_in_both,
-    distinct_values,
-    first_per_key,
-    is_among,
-    last_per_key,
-)
+from tests.rows import frame, trip
+from tripstrata.operators.keyed import count_in_both, distinct_values, first_per_key, is_among, last_per_key
 from tripstrata.operators.ranks import ranked_values
+from tripstrata.plans.revisions import distinct_records
 
 
-@pytest.mark.parametrize(
-    "ids, with_bit_sets",
-    [([None, -(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 127, 2**63 - 1], True), (range(0, 9000, 64), False)],
-)
-def test_distinct_ids_are_exact_with_and_without_bit_sets(spark, ids, with_bit_sets):
+@pytest.mark.parametrize("ids", [[None, -(2**63), -65, -1, 0, 1, 63, 64, 2**63 - 1], range(0, 9000, 64)])
+def test_the_deliveries_of_a_record_are_counted_exactly(spark, ids):
     rng = random.Random(1)
     pairs = [(rng.randint(1, 30), rng.choice(ids)) for _ in range(300)] + [(99, None)]
     expected = {key: len({number for other, number in pairs if other == key} - {None}) for key, _ in pairs}
-    rows = spark.createDataFrame(pairs, "key int, id long")
-    count = count_distinct_ids(rows, "id")
-
-    assert ("bit_or" in str(count)) == with_bit_sets
-    assert dict(rows.groupBy("key").agg(count).collect()) == expected
+    records = distinct_records(frame(spark, [trip(vendorid=key, delivery_id=number) for key, number in pairs]))
+    assert dict(records.select("vendorid", "delivery_count").collect()) == expected
 
 
 def test_one_row_per_key_is_taken_whole_with_its_nulls(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.plans import assert_plan_scales, explained
+from tripstrata.audits.charges import net_of_reversals
 from tripstrata.operators import broadcasts
 from tripstrata.plans.gold import PAYMENT_TYPE, monthly_totals
 from tripstrata.plans.revisions import distinct_records
@@ -55,13 +56,10 @@ def test_rows_of_unknown_size_are_not_taken_to_be_small(spark):
     assert not broadcasts.is_small(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id int"))
 
 
-@pytest.mark.parametrize("limit, kept", [(2**20, [1, 1, None]), (1, [1, 1, 2, None])])
-def test_a_prefilter_keeps_every_match_and_gives_way_to_too_many_keys(spark, monkeypatch, limit, kept):
-    monkeypatch.setattr(broadcasts, "BROADCAST_LIMIT_BYTES", limit)
-    rows = spark.createDataFrame([(1,), (1,), (2,), (None,)], "key int")
-    filtered = broadcasts.prefilter(rows, rows.where("key IS DISTINCT FROM 2"), ["key"])
-    assert_same_rows(filtered, [(key,) for key in kept])
-    assert not shuffles(explained(filtered))
+def test_reversals_are_netted_in_one_scan_that_counts_before_it_shuffles(spark, city, written):
+    plan = explained(net_of_reversals(silver_view(spark, city)))
+    assert len(trip_scans(plan)) == 1 and not written
+    assert "partial_count" in plan.rpartition(" Exchange ")[2]
 
 
 def test_all_marts_come_from_one_scan_that_sums_before_it_shuffles(spark, city):

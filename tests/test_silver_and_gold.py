@@ -1,7 +1,5 @@
-"""The stored silver and gold tables: their layout, their upkeep, and the daily run."""
+"""The stored silver and gold tables: their layout and their upkeep."""
 
-import logging
-import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -10,15 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import ZONES, data_files, delivery, frame, trip, write_file, zone
+from tests.rows import ZONES, data_files, frame, trip, zone
 from tripstrata.filesystem import move_folder
 from tripstrata.plans import gold
-from tripstrata.plans.daily import Lake, run_daily
 from tripstrata.plans.revisions import merge_rides
 from tripstrata.plans.silver import SilverCounts, silver_view, split_bronze, to_silver, with_month, write_silver
 from tripstrata.plans.steps import sort_asc, sort_mixed
 from tripstrata.plans.upkeep import compact_silver, recover_orphans, restate_silver
-from tripstrata.schema import DELIVERY_SCHEMA, MONTH, SILVER_COLUMNS, SILVER_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
+from tripstrata.schema import MONTH, SILVER_COLUMNS, SILVER_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 from tripstrata.sinks.parquet import replace_table
 from tripstrata.sources.parquet import read_declared
 
@@ -96,14 +93,23 @@ def test_each_mart_has_one_sorted_file_per_month_and_accounts_for_every_trip(spa
     silver = silver_view(spark, city)
     gold.publish_marts(silver, str(tmp_path))
     trips, months = silver.count(), with_month(silver).select(MONTH).distinct().count()
+    orders = {
+        "payment_type": ("count", True),
+        "rate_code_type": ("count", True),
+        "location_frequency": ("count", True),
+        "fare_by_distance": ("distance_bucket", False),
+        "tip_by_payment": ("avg_tip", True),
+    }
+    assert {path.name for path in tmp_path.iterdir()} == orders.keys()
     for mart in gold.MARTS:
+        column, descending = orders[mart.name]
         files = [pq.ParquetFile(file).read() for file in (tmp_path / mart.name).glob("pickup_month=*/*.parquet")]
         assert len(files) == months
         assert sum(sum(file[mart.measures[0]].to_pylist()) for file in files) == trips * (2 if mart.by_zone else 1)
         for file in files:
-            values = file[mart.order_by].drop_null().to_pylist()
+            values = file[column].drop_null().to_pylist()
             assert file.column_names == [*mart.keys, *mart.measures]
-            assert file[mart.order_by].to_pylist()[: len(values)] == sorted(values, reverse=mart.descending)
+            assert file[column].to_pylist()[: len(values)] == sorted(values, reverse=descending)
 
 
 def test_marts_in_reading_order(spark, city):
@@ -181,6 +187,14 @@ def test_recovery_completes_an_append_that_stored_one_of_two_copies(spark, bronz
     assert_same_rows(stored_silver(spark, silver), fresh_silver(bronze, enlarged))
 
 
+def test_recovery_repeats_no_trip_of_a_renamed_zone(spark, zones, silver):
+    trips = [trip(vendorid=vendor) for vendor in range(4)]
+    write_silver(frame(spark, trips[:3]), zones, silver)
+    recover_orphans(frame(spark, trips), zones.withColumn("zone", F.lit("Renamed")), silver)
+    expected = [(0, "Quay"), (1, "Quay"), (2, "Quay"), (3, "Renamed")]
+    assert_same_rows(stored_silver(spark, silver).select("vendorid", "pu_zone"), expected)
+
+
 @pytest.mark.parametrize("by_month", [False, True])
 def test_restating_equals_a_fresh_build_and_a_rerun_changes_nothing(spark, bronze, zones, silver, by_month):
     write_silver(bronze, zones, silver, by_month=by_month)
@@ -220,54 +234,20 @@ def test_a_merge_reports_its_own_actions_and_not_those_of_an_earlier_one(spark,
     assert_same_rows(merged.select("vendorid", "merge_action"), [(1, "kept"), (2, "replaced"), (3, "inserted")])
 
 
-class TestDailyRun:
-    @pytest.fixture
-    def lake(self, tmp_path) -> Lake:
-        return Lake.under(f"{tmp_path}/lake")
-
-    @pytest.fixture
-    def run(self, spark, tmp_path, lake):
-        rows = [trip(), trip(dolocationid=3), trip(delivery_id=2), trip(delivery_id=3), trip(JANUARY, delivery_id=3)]
-        records = write_file(tmp_path / "records.parquet", rows)
-
-        def run(zone_lines: str = "1\n2\n", files: str = "aa", lake: Lake = lake) -> list:
-            """Run with a fetch log that has one delivery for each letter of `files`."""
-            log = [delivery(number, name) for number, name in enumerate(files, 1)]
-            fetches = write_file(tmp_path / "fetches.parquet", log, DELIVERY_SCHEMA)
-            (tmp_path / "zones.csv").write_text(f"LocationID,Borough,Zone,service_zone\n{zone_lines}")
-            run_daily(spark, fetches, records, f"{tmp_path}/zones.csv", lake)
-            return sorted(gold.PAYMENT_TYPE.read(spark, lake.gold).collect())
-
-        return run
-
-    def test_a_failed_stage_stops_the_later_ones_and_each_restart_gets_further(self, run, lake, stop_in):
-        stages = [f"plans.daily.{name}" for name in ("land_files", "load_lookup", "update_silver")]
-        for stage in (*stages, "plans.increments.monthly_totals", "plans.daily.write_marts"):
-            with stop_in(f"tripstrata.{stage}"):
-                run()
-            assert not Path(lake.gold).exists()
-        finished_silver = data_files(lake.silver)
-        assert run() == [("2024-02", "Credit card", 1, 12.0)]
-        assert data_files(lake.silver) == finished_silver
-        assert {path.name for path in Path(lake.gold).iterdir()} == {mart.name for mart in gold.MARTS}
-
-    def test_a_later_run_reads_only_the_new_file(self, run, lake, caplog):
-        run()
-        before = data_files(lake.silver)
-        caplog.set_level(logging.INFO, "tripstrata")
-        assert run(files="aab") == [("2024-01", "Credit card", 1, 12.0), ("2024-02", "Credit card", 2, 24.0)]
-        assert "batch_id=1: 2 rows read" in caplog.text
-        assert before.items() < data_files(lake.silver).items()
-
-    def test_a_lake_that_was_copied_elsewhere_takes_no_file_twice(self, run, tmp_path):
-        mart = run()
-        shutil.copytree(tmp_path / "lake", tmp_path / "copy")
-        assert run(lake=Lake.under(f"{tmp_path}/copy")) == mart
-
-    def test_silver_is_built_again_once_a_zone_is_added(self, spark, run, lake):
-        run()
-        run(files="aab")
-        assert run("3\n", "aab") == [("2024-01", "Credit card", 1, 12.0), ("2024-02", "Credit card", 3, 36.0)]
-        assert stored_silver(spark, lake.silver).count() == 4
-        [previous] = Path(f"{lake.silver}.previous").iterdir()
-        assert stored_silver(spark, str(previous)).count() == 3
+@pytest.mark.parametrize(
+    "store",
+    [
+        lambda trips, zones, path: write_silver(trips, zones, path, by_month=True),
+        lambda trips, zones, path: write_silver(trips, zones, f"{path}/batch_id=0", by_month=True),
+        lambda trips, zones, path: replace_table(trips, path),
+        lambda trips, zones, path: replace_table(trips, path, "vendorid"),
+        lambda trips, zones, path: replace_table(with_month(trips).drop("tip_amount"), path, MONTH),
+    ],
+    ids=["silver", "silver by batch", "flat", "by vendor", "other columns"],
+)
+def test_a_merge_refuses_other_tables_before_it_changes_a_file(bronze, zones, silver, tmp_path, store):
+    store(bronze, zones, silver)
+    before = data_files(tmp_path)
+    with pytest.raises(ValueError, match="partitioned by|plain trips"):
+        merge_rides(bronze, silver)
+    assert data_files(tmp_path) == before

@@ -3,6 +3,7 @@
 import logging
 import os
 import random
+import re
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -117,17 +118,19 @@ def test_a_backlog_is_split_into_batches_that_each_report_their_rows(spark, land
     assert layers.read_streamed_silver(spark, landing.target).count() == 2
 
 
-def test_a_table_is_not_filled_again_under_a_new_checkpoint(spark, landing, zones, tmp_path):
+@pytest.mark.parametrize("batches", [1, 2])
+def test_a_table_is_not_filled_again_under_a_new_checkpoint(spark, landing, zones, tmp_path, batches):
     def job(trips, *locations):
         layers.extend_silver(trips, zones, *locations)
 
-    for _ in range(2):
+    for _ in range(batches):
         landing.drop([trip()])
         landing.run(job)
-    landing.checkpoint = tmp_path / "new checkpoint"
+    landing.checkpoint, before = tmp_path / "new checkpoint", data_files(landing.target)
     with pytest.raises(Exception, match="a second time"):
         landing.run(job)
-    assert layers.read_streamed_silver(spark, landing.target).count() == 2
+    assert data_files(landing.target) == before
+    assert layers.read_streamed_silver(spark, landing.target).count() == batches
 
 
 def test_silver_and_all_marts_equal_their_batch_versions(spark, landing, awkward, zones):
@@ -173,6 +176,24 @@ def test_reversals_find_their_charges_across_restarts(spark, landing, awkward):
     assert_matches_sql(records.read_reversal_pairs(spark, landing.target), STATEMENTS["stream_reversal_pairs"], awkward)
 
 
+@pytest.mark.parametrize("job, memory", [(records.drop_copies, "fingerprints"), (records.match_reversals, "ledger")])
+def test_a_later_batch_reads_only_the_fingerprints_of_its_own_days(landing, written, setting, job, memory):
+    setting("spark.sql.maxMetadataStringLength", "10000")
+    landing.drop([trip(NOON + timedelta(days), total_amount=total) for days in range(3) for total in (12.0, -12.0)])
+    landing.run(job)
+    # Made-up damage: the next batch fails if it opens a stored record, or the fingerprints of another day.
+    for name in data_files(landing.target):
+        if "pickup_date=2024-02-10" not in name:
+            Path(landing.target, name).write_text("not to be read")
+    written.clear()
+    landing.drop([trip(), trip(total_amount=-12.0), trip(vendorid=2)])
+    landing.run(job)
+
+    scans = [line for plan in written for line in plan.splitlines() if "FileScan" in line and f"{memory}]" in line]
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*pickup_date", scan) for scan in scans)
+    assert all("vendorid" not in scan.partition("ReadSchema")[2] for scan in scans if "NOT (side" not in scan)
+
+
 def test_a_pair_is_corrected_when_an_earlier_delivery_turns_up(spark, landing):
     found = []
     for delivery_id, total in [(5, -12.0), (6, 12.0), (2, 12.0)]:
@@ -240,10 +261,10 @@ def test_a_zone_returns_to_the_leaderboard_with_its_full_count(spark, landing, z
     assert boards == [(2, "quay ", 2), (1, "Quay", 2), (3, None, 3)]
 
 
-def test_state_stores_do_not_follow_a_large_number_of_shuffle_partitions(spark, landing, zones, setting):
-    setting("spark.sql.shuffle.partitions", "5000")
+@pytest.mark.parametrize("asked, stores", [(None, 21), (3, 3)])
+def test_state_stores_follow_the_parameter_or_else_the_session(spark, landing, zones, setting, asked, stores):
+    setting("spark.sql.shuffle.partitions", "21")
     landing.drop([trip()])
-    landing.run(on_silver(demand.track_sliding_demand, zones))
-    stores = list((landing.checkpoint / "state" / "0").glob("[0-9]*"))
-    assert len(stores) == max(16, spark.sparkContext.defaultParallelism)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    landing.run(on_silver(partial(demand.track_sliding_demand, state_stores=asked), zones))
+    assert len(list((landing.checkpoint / "state" / "0").glob("[0-9]*"))) == stores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "21"

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.money import LARGEST_AMOUNT, cents, is_finite, is_positive, rounded_sum
-from tripstrata.operators.broadcasts import broadcast_if_small, prefilter
-from tripstrata.operators.keyed import aggregate_by_month, null_safe_join, row_count
+from tripstrata.operators.broadcasts import broadcast_if_small
+from tripstrata.operators.keyed import aggregate_by_month, all_of, row_count
 from tripstrata.operators.ranks import ceil_div, log_band, ranked_values, value_at
 from tripstrata.plans.revisions import distinct_records
 from tripstrata.plans.silver import to_silver
-from tripstrata.schema import CHARGES, MONTH, PICKUP_TIME, RIDE, ROUTE
+from tripstrata.schema import CHARGES, PICKUP_TIME, RIDE, ROUTE
 from tripstrata.workspace import materialize
 
 
@@ -53,35 +53,23 @@ def overcounts(bronze: DataFrame, zones: DataFrame) -> DataFrame:
 def net_of_reversals(silver: DataFrame) -> DataFrame:
     """By month and vendor, the trips that remain when each reversal cancels one charge of its ride.
 
-    Reversals are rare, so the rides that have none are dropped before the shuffle where that is possible.
+    The trips are scanned once and counted by ride and absolute amount. All else follows from those counts.
     """
     total = F.col("total_amount")
-    is_reversal = is_positive(-total)
-    identified = silver.dropna(subset=RIDE)
-    pairs = (
-        prefilter(identified, identified.where(is_reversal), RIDE)
-        .groupBy(*RIDE, F.abs(total).alias("amount"))
-        .agg(F.least(F.count_if(is_positive(total)), F.count_if(is_reversal)).alias("pairs"))
-        .where("pairs > 0")
+    identified = all_of(F.col(name).isNotNull() for name in RIDE)
+    rides = silver.groupBy(*RIDE, F.abs(total).alias("amount")).agg(
+        row_count().alias("rows"),
+        F.count_if(is_positive(total)).alias("charges"),
+        F.count_if(is_positive(-total)).alias("reversals"),
     )
-    cancelled = aggregate_by_month(
-        pairs, ["vendorid"], F.sum("pairs").alias("pairs"), F.expr("sum(pairs * amount)").alias("amount")
-    )
-    trips = aggregate_by_month(
-        silver, ["vendorid"], row_count().alias("trip_count"), F.count_if(is_reversal).alias("reversals")
-    )
-    return (
-        null_safe_join(trips, cancelled, [MONTH, "vendorid"], "left")
-        .fillna(0, ["pairs", "amount"])
-        .selectExpr(
-            MONTH,
-            "vendorid",
-            "trip_count",
-            "pairs AS cancelled_pairs",
-            "amount AS cancelled_amount",
-            "reversals - pairs AS open_reversals",
-            "trip_count - pairs - reversals AS net_trips",
-        )
+    return aggregate_by_month(
+        rides.withColumn("pairs", F.when(identified, F.least("charges", "reversals")).otherwise(0)),
+        ["vendorid"],
+        F.expr("sum(rows) AS trip_count"),
+        F.expr("sum(pairs) AS cancelled_pairs"),
+        F.expr("sum(if(pairs > 0, pairs * amount, 0)) AS cancelled_amount"),
+        F.expr("sum(reversals - pairs) AS open_reversals"),
+        F.expr("sum(rows - pairs - reversals) AS net_trips"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.plans import upkeep
 from tripstrata.plans.bronze import land_files, landing_report
-from tripstrata.plans.daily import Lake, run_daily
+from tripstrata.plans.daily import Lake, Sources, run_daily
 from tripstrata.plans.gold import build_gold, replace_month
 from tripstrata.plans.lookup import load_lookup
 from tripstrata.plans.revisions import merge_rides
@@ -34,10 +34,26 @@ def command(name: str) -> Callable:
 
 @command("daily")
 def run_daily_job(
-    spark: SparkSession, deliveries: str, records: str, lookup: str, lake: str, zones: str | None = None
+    spark: SparkSession,
+    records: str,
+    lake: str,
+    deliveries: str | None = None,
+    take_refetches: bool = False,
+    reissues: list[str] | None = None,
+    lookup: str | None = None,
+    zone_updates: str | None = None,
+    zones: str | None = None,
 ) -> None:
-    """Land files, load the zones, and build silver and the five marts below one folder."""
-    run_daily(spark, deliveries, records, lookup, Lake.under(lake, _store(zones) if zones else None))
+    """Land files, load the zones, and keep silver and the five marts up to date below one folder.
+
+    The records are a folder of published trip files or, with deliveries, the table of fetched records.
+    A reissue is given as MONTH=PATH, and replaces the trips of that month (yyyy-MM).
+    """
+    corrected = {month: files for month, _, files in (reissue.partition("=") for reissue in reissues or [])}
+    if not all(corrected.values()):
+        raise ValueError(f"expected reissues as MONTH=PATH, got {reissues}")
+    sources = Sources(records, deliveries, take_refetches, corrected, lookup, zone_updates)
+    run_daily(spark, sources, Lake.under(lake, _store(zones) if zones else None))
 
 
 @command("land")
@@ -57,13 +73,18 @@ def conform(spark: SparkSession, layouts: list[str], target: str) -> None:
 
 @command("load-zones")
 def load_zones(
-    spark: SparkSession, lookup: str, zones: str, attributes: list[str] | None = None, quarantine: str | None = None
+    spark: SparkSession,
+    lookup: str,
+    zones: str,
+    attributes: list[str] | None = None,
+    quarantine: str | None = None,
+    separator: str | None = None,
 ) -> None:
     """Insert the zones of lookup CSV files that the dimension lacks.
 
-    The columns after the id are named by the header, unless attributes are given.
+    Each file is read by its own header. A new table gets the attributes and the columns of the first header.
     """
-    load_lookup(spark, lookup, _store(zones), attributes, quarantine)
+    load_lookup(spark, lookup, _store(zones), attributes, quarantine, separator)
 
 
 @command("add-zones")
@@ -109,7 +130,7 @@ def compact(spark: SparkSession, silver: str, target: str, max_rows_per_file: in
 
 @command("merge")
 def merge(spark: SparkSession, revised: str, table: str) -> None:
-    """Upsert a reissue into a trip table stored by month."""
+    """Upsert a reissue, ride by ride, into a table of plain trips stored by month."""
     merge_rides(read_declared(spark, revised, TRIP_SCHEMA), table)
 
 
@@ -171,16 +192,28 @@ def stream_lanes(
 
 
 @command("stream-demand")
-def stream_demand(spark: SparkSession, landing: str, zones: str, target: str, checkpoint: str) -> None:
+def stream_demand(
+    spark: SparkSession, landing: str, zones: str, target: str, checkpoint: str, state_stores: int | None = None
+) -> None:
     """Keep trips and revenue per borough over sliding one-hour windows."""
-    demand.track_sliding_demand(to_silver(_landed(spark, landing), _store(zones).read(spark)), target, checkpoint)
+    silver = to_silver(_landed(spark, landing), _store(zones).read(spark))
+    demand.track_sliding_demand(silver, target, checkpoint, state_stores=state_stores)
 
 
 @command("stream-top-zones")
-def stream_top_zones(spark: SparkSession, landing: str, zones: str, target: str, checkpoint: str, top: int = 5) -> None:
+def stream_top_zones(
+    spark: SparkSession,
+    landing: str,
+    zones: str,
+    target: str,
+    checkpoint: str,
+    top: int = 5,
+    state_stores: int | None = None,
+) -> None:
     """Keep a leaderboard of each day's busiest pickup zones."""
     dimension = _store(zones).read(spark)
-    demand.track_top_zones(to_silver(_landed(spark, landing), dimension), dimension, target, checkpoint, top)
+    silver = to_silver(_landed(spark, landing), dimension)
+    demand.track_top_zones(silver, dimension, target, checkpoint, top, state_stores)
 
 
 @command("stream-spells")

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system Spark can reach (local, HDFS, S3A)."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -16,10 +18,15 @@ def require_location(path: str) -> str:
     return path.rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme, as listings spell it."""
+    filesystem, location = resolve(spark, require_location(path))
+    return filesystem.makeQualified(location).toString()
+
+
 def overlap(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two paths are the same or one lies inside the other, however they are spelled."""
-    resolved = (resolve(spark, require_location(path)) for path in (one, other))
-    shorter, longer = sorted((f"{storage.makeQualified(path).toString()}/" for storage, path in resolved), key=len)
+    shorter, longer = sorted((f"{qualified(spark, path)}/" for path in (one, other)), key=len)
     return longer.startswith(shorter)
 
 
@@ -28,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, location = resolve(spark, path)
+    return filesystem.isFile(location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     filesystem, location = resolve(spark, pattern)
@@ -40,6 +52,26 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location, True).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A file's size and time of change, which tell its versions apart."""
+    filesystem, location = resolve(spark, path)
+    status = filesystem.getFileStatus(location)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = resolve(spark, source)
     if not filesystem.rename(location, resolve(spark, target)[1]):

@@ -34,13 +34,20 @@ NULL_TOKENS = (
 
 # Possessive quantifiers keep the match linear and off the stack, however long the line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+
+
+def csv_records(content: ColumnOrName) -> Column:
+    """The records of a whole file as an array. Where no valid record starts, the rest of the line stands for one."""
+    record = rf"(?:\A\x{{FEFF}})?+(?!\z)({_RECORD}|[^\r\n]*+)(?:\r\n?|\n|\z)"
+    return F.regexp_extract_all(as_column(content), F.lit(record), 1)
 
 
 def csv_fields(line: ColumnOrName) -> Column:
     """The unquoted fields of a line as an array, untrimmed; null unless it is one RFC 4180 record."""
     line = as_column(line)
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(fields, _unquote))
+    return F.when(line.rlike(rf"\A{_RECORD}\z"), F.transform(fields, _unquote))
 
 
 def _unquote(field: Column) -> Column:

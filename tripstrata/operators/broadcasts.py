@@ -1,12 +1,8 @@
 """Broadcasts behind a check of size. Nothing else in the library asks for one."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.workspace import materialize
-
 # Spark's own default. A hint under this limit also works where automatic broadcasts are switched off.
 BROADCAST_LIMIT_BYTES = 10 * 2**20
 
@@ -19,13 +15,3 @@ def is_small(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The small side of a join. Beyond the limit the join shuffles, and adaptive execution splits hot keys."""
     return F.broadcast(rows) if is_small(rows) else rows
-
-
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare a later shuffle the rows whose `keys` do not occur in `wanted`. Null equals null.
-
-    Every row with a match stays, and others may: all of them do if `wanted` has too many keys to broadcast.
-    """
-    hashed = F.xxhash64(*keys)
-    hashes = materialize(wanted.select(hashed.alias("wanted_hash")).distinct(), "key-hashes")
-    return rows.join(F.broadcast(hashes), hashed == F.col("wanted_hash"), "left_semi") if is_small(hashes) else rows

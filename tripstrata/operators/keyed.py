@@ -12,8 +12,6 @@ from tripstrata.schema import MONTH, PICKUP_TIME
 
 # More partitions than a table of months or days can sensibly have.
 MAX_PARTITIONS = 100_000
-# The longest bit set, in 64-bit words, that is still cheaper to carry than a second shuffle.
-_MAX_BIT_SET_WORDS = 16
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -24,20 +22,6 @@ def row_count() -> Column:
     return F.count(F.lit(1))
 
 
-def count_distinct_ids(rows: DataFrame, column: str) -> Column:
-    """Aggregate over `rows`: the exact number of distinct values of an integer column.
-
-    `count_distinct` shuffles the groups twice. If a look at the column finds its values in few blocks
-    of 64, as serial numbers are, each group keeps a bit set instead and is shuffled once.
-    """
-    block, bit = F.shiftright(column, 6), F.expr(f"shiftleft(1L, int({column} & 63))")
-    blocks = rows.select(block).distinct().head(_MAX_BIT_SET_WORDS + 1)
-    if len(blocks) > _MAX_BIT_SET_WORDS:
-        return F.count_distinct(column)
-    words = (F.bit_or(F.when(block == found, bit).otherwise(0)) for (found,) in blocks)
-    return sum(map(F.bit_count, words), F.lit(0).cast("long"))
-
-
 def aggregate_by_month(trips: DataFrame, keys: Sequence[ColumnOrName], *measures: Column) -> DataFrame:
     """Aggregate by `pickup_month` and `keys`. The month is formatted once per group, not per trip."""
     grouped = trips.groupBy(month_start(PICKUP_TIME).alias(MONTH), *keys).agg(*measures)

@@ -1,65 +1,150 @@
-"""Landing: take every delivered trip file into bronze once.
+"""Landing: take every trip file into bronze once, from a log of fetches or from a plain folder.
 
-Bronze has one folder per file name and a hidden ledger of the files it holds. A file enters the
-ledger only after its records are committed. A run that stops in between leaves the file due, and
-the next run overwrites its folder, so no record is repeated.
+Each landing writes a new folder `batch_id=N`, with a folder `source_file=...` for each of its files, and then
+enters the ledger. A run that stops in between leaves the files due, and the next run writes that same batch
+anew, so no record is repeated.
 """
 
+import hashlib
 import logging
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripstrata.filesystem import require_location
+from tripstrata import filesystem
 from tripstrata.functions.money import rounded_sum
 from tripstrata.operators.broadcasts import broadcast_if_small
-from tripstrata.operators.keyed import aggregate_by_month, distinct_values, first_per_key, is_among, row_count
-from tripstrata.schema import DELIVERED_TRIP_SCHEMA, LONG, MONTH, PICKUP_TIME, TEXT, schema_of
-from tripstrata.sinks.parquet import replace_partitions
-from tripstrata.sources.parquet import read_if_present
+from tripstrata.operators.keyed import (
+    aggregate_by_month,
+    fetch_partitions,
+    first_per_key,
+    is_among,
+    last_per_key,
+    row_count,
+)
+from tripstrata.plans.silver import picked_up_in, with_month
+from tripstrata.schema import DELIVERED_TRIP_SCHEMA, LONG, MONTH, PICKUP_TIME, TEXT, TRIP_SCHEMA, schema_of
+from tripstrata.sinks.journal import Journal
+from tripstrata.sinks.parquet import replace_table, set_aside
+from tripstrata.sources.layouts import list_files, read_files
+from tripstrata.sources.parquet import listed_rows, no_rows, read_declared, read_if_present, require_layout
 
 log = logging.getLogger(__name__)
 
-LEDGER = "_ledger/files"
-LEDGER_SCHEMA = schema_of(file_name=TEXT, delivery_id=LONG)
-_FOLDER = "source_file"
-_STORED_SCHEMA = StructType([*DELIVERED_TRIP_SCHEMA, StructField(_FOLDER, TEXT)])
+# Names one landed version of a file. It starts with the batch in which the file first landed, and so sorts by age.
+SOURCE_FILE = "source_file"
+LEDGER_SCHEMA = schema_of(file_name=TEXT, delivery_id=LONG, source_file=TEXT)
+SOURCED_TRIP_SCHEMA = StructType([*TRIP_SCHEMA, StructField(SOURCE_FILE, TEXT)])
+
+
+@dataclass(frozen=True)
+class Landing:
+    """An entry of the ledger: its `files`, as in `LEDGER_SCHEMA`, and the folders or the month that they replace."""
+
+    batch_id: int
+    files: list[dict]
+    replaced: list[str] = field(default_factory=list)
+    reissued_month: str | None = None
+
+    @property
+    def folder(self) -> str:
+        # Whoever reads bronze as a plain table must not see a month twice.
+        return f"{'_reissues/' if self.reissued_month else ''}batch_id={self.batch_id}"
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
+    """The records of the landed files, without reissues."""
     return read_if_present(spark, bronze, DELIVERED_TRIP_SCHEMA)
 
 
-def read_landed_files(files: DataFrame, bronze: str) -> DataFrame:
-    """The bronze records of some files, given by `file_name`. No other file is opened."""
-    records = read_if_present(files.sparkSession, bronze, _STORED_SCHEMA)
-    return records.where(is_among(_FOLDER, distinct_values(files, _folder_name()))).drop(_FOLDER)
+def read_landings(spark: SparkSession, bronze: str) -> list[Landing]:
+    return Journal(bronze, Landing).read(spark)
 
 
 def read_ledger(spark: SparkSession, bronze: str) -> DataFrame:
-    """The files that bronze holds, each with the delivery that brought it."""
-    return read_if_present(spark, f"{bronze}/{LEDGER}", LEDGER_SCHEMA)
+    """The files that bronze holds, each with the delivery that brought it, if any."""
+    return _held_files(spark, read_landings(spark, bronze))
+
 
+def read_trips_in_force(spark: SparkSession, bronze: str, ledger: Sequence[Landing], since: int = 0) -> DataFrame:
+    """The trips that no refetch or reissue has replaced, with source file and month. Older batches are not opened."""
+    batches = (read_declared(spark, f"{bronze}/{landing.folder}", SOURCED_TRIP_SCHEMA) for landing in ledger[since:])
+    trips = reduce(lambda some, more: some.union(more), batches, no_rows(spark, SOURCED_TRIP_SCHEMA))
+    return with_month(trips).where(~is_superseded(ledger))
 
-def land_files(deliveries: DataFrame, records: DataFrame, bronze: str) -> int:
+
+def is_superseded(ledger: Sequence[Landing]) -> Column:
+    """Whether rows of a `source_file` and `pickup_month` have been replaced, by a later fetch or by a reissue."""
+    superseded = is_among(SOURCE_FILE, [old.rpartition("=")[2] for landing in ledger for old in landing.replaced])
+    reissues = {landing.reissued_month: _age(landing.batch_id) for landing in ledger if landing.reissued_month}
+    if reissues:
+        reissued_at = F.map_from_arrays(F.lit(list(reissues)), F.lit(list(reissues.values())))[F.col(MONTH)]
+        superseded |= F.col(SOURCE_FILE) < F.coalesce(reissued_at, F.lit(""))
+    return superseded
+
+
+def land_files(deliveries: DataFrame, records: DataFrame, bronze: str, take_refetches: bool = False) -> int:
     """Land the earliest complete fetch of each file that bronze lacks, and return how many landed.
 
-    All due files land in one scan of `records`. Failed and truncated fetches are passed over, and
-    their file stays due until a later fetch succeeds.
+    With `take_refetches` it is the latest, which also replaces the fetch that bronze holds. The old records are
+    kept under `BRONZE.previous`. All due files land in one scan of `records`. Failed and truncated fetches are
+    passed over, and their file stays due until a later fetch succeeds.
     """
-    bronze = require_location(bronze)
-    held = read_ledger(deliveries.sparkSession, bronze).select("file_name")
-    due = first_complete_fetches(deliveries).join(held, "file_name", "left_anti")
-    count, first_id, last_id = due.agg(row_count(), F.min("delivery_id"), F.max("delivery_id")).first()
-    if count:
+    spark = deliveries.sparkSession
+    ledger = _open_ledger(spark, bronze)
+    wanted = _complete_fetches(deliveries, last_per_key if take_refetches else first_per_key)
+    identity = ["file_name", "delivery_id"] if take_refetches else ["file_name"]
+    lacking = wanted.join(_held_files(spark, ledger), identity, "left_anti")
+    due = dict(sorted(fetch_partitions(lacking.select("file_name", "delivery_id"))))
+    if due:
+        first_batches, folders = {}, {}
+        for landing, file in _landed_versions(ledger):
+            first_batches.setdefault(file["file_name"], landing.batch_id)
+            folders[file["file_name"]] = f"{landing.folder}/{SOURCE_FILE}={file[SOURCE_FILE]}"
+        files = [_describe(name, first_batches.get(name, len(ledger)), fetch) for name, fetch in due.items()]
+        replaced = [folders[name] for name in due if name in folders]
         # Unlike the join, this filter reaches the scan, which then skips the records of earlier days.
-        records = records.where(F.col("delivery_id").between(first_id, last_id))
-        folders = due.select("delivery_id", _folder_name().alias(_FOLDER))
-        replace_partitions(records.join(broadcast_if_small(folders), "delivery_id"), bronze, _FOLDER)
-        due.select(*LEDGER_SCHEMA.names).write.mode("append").parquet(f"{bronze}/{LEDGER}")
-    log.info("bronze: %d files landed", count)
-    return count
+        records = records.where(F.col("delivery_id").between(min(due.values()), max(due.values())))
+        sources = broadcast_if_small(listed_rows(spark, files, LEDGER_SCHEMA).drop("file_name"))
+        _commit(records.join(sources, "delivery_id"), bronze, Landing(len(ledger), files, replaced))
+    log.info("bronze: %d files landed", len(due))
+    return len(due)
+
+
+def land_published(spark: SparkSession, source: str, bronze: str) -> int:
+    """Land the Parquet files of a folder or pattern whose names bronze lacks, and return how many landed.
+
+    They need no fetch log, and may have any of the layouts of past years. An unreadable file fails the landing.
+    """
+    ledger = _open_ledger(spark, bronze)
+    held = {file["file_name"] for _, file in _landed_versions(ledger)}
+    due = {path: _describe(name, len(ledger)) for name, path in list_files(spark, source).items() if name not in held}
+    if due:
+        _commit(_read_published(spark, due), bronze, Landing(len(ledger), list(due.values())))
+    log.info("bronze: %d files landed", len(due))
+    return len(due)
+
+
+def land_reissue(spark: SparkSession, source: str, month: str, bronze: str) -> None:
+    """Land the corrected issue of a month (yyyy-MM), unless these very files have landed as that before.
+
+    Its trips of that month replace those of all files that landed earlier. Its other rows are ignored.
+    """
+    ledger = _open_ledger(spark, bronze)
+    stamped = {path: f"{name}@{filesystem.stamp(spark, path)}" for name, path in list_files(spark, source).items()}
+    if not stamped:
+        raise FileNotFoundError(f"the reissue {source} has no files")
+    earlier = ([file["file_name"] for file in landing.files] for landing in ledger if landing.reissued_month == month)
+    if list(stamped.values()) not in earlier:
+        due = {path: _describe(name, len(ledger)) for path, name in stamped.items()}
+        landing = Landing(len(ledger), list(due.values()), reissued_month=month)
+        _commit(picked_up_in(_read_published(spark, due), month), bronze, landing)
+        log.info("bronze: a reissue of %s landed", month)
 
 
 def landing_report(deliveries: DataFrame, records: DataFrame, bronze: str) -> DataFrame:
@@ -93,15 +178,54 @@ def delivery_months(records: DataFrame) -> DataFrame:
 
 def first_complete_fetches(deliveries: DataFrame) -> DataFrame:
     """The fetch that lands for each file: its `file_name`, `fetched_at` and `delivery_id`."""
-    complete = deliveries.where(fetch_succeeded()).select("file_name", "fetched_at", "delivery_id")
-    return first_per_key(complete, ["file_name"], ["fetched_at", "delivery_id"])
+    return _complete_fetches(deliveries, first_per_key)
 
 
 def fetch_succeeded() -> Column:
     return F.col("status").eqNullSafe("ok")
 
 
-def _folder_name() -> Column:
-    """`file_name` in a form that is legal on any file system. The hash keeps different files apart."""
-    readable = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "_"), F.lit(80))
-    return F.concat(readable, F.lit("-"), F.left(F.sha2("file_name", 256), F.lit(24)))
+def _complete_fetches(deliveries: DataFrame, one_per_key) -> DataFrame:
+    complete = deliveries.where(fetch_succeeded()).select("file_name", "fetched_at", "delivery_id")
+    return one_per_key(complete, ["file_name"], ["fetched_at", "delivery_id"])
+
+
+def _open_ledger(spark: SparkSession, bronze: str) -> list[Landing]:
+    """The ledger, after completing the replacements of a run that stopped."""
+    ledger = read_landings(spark, bronze)
+    require_layout(spark, bronze, "batch_id")
+    for landing in ledger[-1:]:
+        set_aside(spark, bronze, landing.replaced)
+    return ledger
+
+
+def _commit(records: DataFrame, bronze: str, landing: Landing) -> None:
+    replace_table(records, f"{bronze}/{landing.folder}", SOURCE_FILE)
+    Journal(bronze, Landing).commit(records.sparkSession, landing)
+    set_aside(records.sparkSession, bronze, landing.replaced)
+
+
+def _landed_versions(ledger: Sequence[Landing]) -> list[tuple[Landing, dict]]:
+    """Every version of every file but the reissues, oldest first."""
+    return [(landing, file) for landing in ledger if not landing.reissued_month for file in landing.files]
+
+
+def _held_files(spark: SparkSession, ledger: Sequence[Landing]) -> DataFrame:
+    latest = {file["file_name"]: file for _, file in _landed_versions(ledger)}
+    return listed_rows(spark, list(latest.values()), LEDGER_SCHEMA)
+
+
+def _read_published(spark: SparkSession, files: dict[str, dict]) -> DataFrame:
+    names = {path: file[SOURCE_FILE] for path, file in files.items()}
+    return read_files(spark, names, SOURCE_FILE).select(F.lit(None).cast(LONG).alias("delivery_id"), "*")
+
+
+def _describe(file_name: str, first_batch: int, delivery_id: int | None = None) -> dict:
+    """A file's line in the ledger. Its folder's name is legal on any file system, and the hash keeps it apart."""
+    readable = re.sub("[^A-Za-z0-9._-]", "_", file_name)[-80:]
+    version = hashlib.sha256(f"{delivery_id} {file_name}".encode()).hexdigest()[:24]
+    return dict(zip(LEDGER_SCHEMA.names, (file_name, delivery_id, f"{_age(first_batch)}-{readable}-{version}")))
+
+
+def _age(batch_id: int) -> str:
+    return f"{batch_id:08d}"

@@ -1,26 +1,19 @@
-"""The daily run: land files, load the zones, build silver, publish gold."""
+"""The daily run: land files, load the zones, update silver, publish gold."""
 
-import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripstrata import filesystem
-from tripstrata.plans.bronze import land_files, read_landed_files, read_ledger
-from tripstrata.plans.gold import write_marts
-from tripstrata.plans.increments import add_to_silver, read_totals
+from tripstrata.plans.bronze import land_files, land_published, land_reissue
 from tripstrata.plans.lookup import load_lookup
-from tripstrata.schema import DELIVERED_TRIP_SCHEMA, DELIVERY_SCHEMA, LONG, TEXT, ZONE_ATTRIBUTES, ZONE_KEY, schema_of
-from tripstrata.sinks.parquet import set_aside
-from tripstrata.sources.parquet import read_declared, read_if_present
+from tripstrata.plans.refresh import update_gold, update_silver
+from tripstrata.plans.zones import insert_if_absent
+from tripstrata.schema import DELIVERED_TRIP_SCHEMA, DELIVERY_SCHEMA, ZONE_ATTRIBUTES, ZONE_UPDATE_SCHEMA
+from tripstrata.sources.parquet import read_declared
 from tripstrata.sources.stores import DimensionStore, ParquetStore
 
-log = logging.getLogger(__name__)
-
-# The files that silver holds, each with the batch that it came in.
-_LOADED_SCHEMA = schema_of(file_name=TEXT, batch_id=LONG)
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -38,44 +31,50 @@ class Lake:
         return cls(f"{root}/bronze", zones or ParquetStore(f"{root}/zones"), f"{root}/silver", f"{root}/gold")
 
 
-def run_daily(spark: SparkSession, deliveries: str, records: str, lookup: str, lake: Lake) -> None:
-    """Bring the lake up to date from the fetch log, the fetched records and the zone lookup.
+@dataclass(frozen=True)
+class Sources:
+    """Where the daily run looks for news.
 
-    Each stage takes only what is new, so a day's run costs as much as that day's files. A stage that
-    fails raises, and the later ones do not run. To resume, run again.
+    `records` is a folder or pattern of published trip files. With a log of `deliveries` it is the table of the
+    fetched records instead, and `take_refetches` lets a file's latest complete fetch replace the one that landed.
+    `reissues` maps a month (yyyy-MM) to the files of its corrected issue. New zones come from the `lookup` files
+    and from a table of `zone_updates`. Without either, the dimension is used as it is stored.
     """
-    fetches = read_declared(spark, deliveries, DELIVERY_SCHEMA)
-    land_files(fetches, read_declared(spark, records, DELIVERED_TRIP_SCHEMA), lake.bronze)
-    zones = load_lookup(spark, lookup, lake.zones, ZONE_ATTRIBUTES)
-    update_silver(spark, zones, lake)
-    write_marts(read_totals(spark, lake.silver), lake.gold)
+
+    records: str
+    deliveries: str | None = None
+    take_refetches: bool = False
+    reissues: Mapping[str, str] | None = None
+    lookup: str | None = None
+    zone_updates: str | None = None
 
 
-def update_silver(spark: SparkSession, zones: DataFrame, lake: Lake) -> None:
-    """Add the bronze files that silver lacks, and log their row counts.
+def run_daily(spark: SparkSession, sources: Sources, lake: Lake) -> None:
+    """Bring the lake up to date. Silver and the marts then equal a fresh build from the trips and zones in force.
 
-    A new or changed zone can affect trips of any age, so with other zones silver starts over.
+    Each stage takes only what is new, so a day's run costs as much as that day's files. A stage that
+    fails raises, and the later ones do not run. To resume, run again.
     """
-    # The marker and the list of files lie inside the silver folder, so whatever replaces silver resets them.
-    marker, file_list = f"{lake.silver}/_ZONES-{_digest(zones)}", f"{lake.silver}/_loaded/files"
-    if filesystem.exists(spark, lake.silver) and not filesystem.exists(spark, marker):
-        previous = set_aside(spark, lake.silver)
-        log.warning("silver is built again with today's zones; the old table is kept in %s", previous)
-    filesystem.touch(spark, marker)
-
-    loaded = read_if_present(spark, file_list, _LOADED_SCHEMA)
-    due = read_ledger(spark, lake.bronze).join(loaded, "file_name", "left_anti")
-    if due.isEmpty():
-        log.info("%s: no new files", lake.silver)
-        return
-    batch_id = loaded.agg(F.count_distinct("batch_id")).first()[0]
-    add_to_silver(read_landed_files(due, lake.bronze), batch_id, zones, lake.silver)
-    # As one file, the entry is there whole or not at all. Without it the next run overwrites the batch.
-    entry = due.select("file_name", F.lit(batch_id).cast(LONG).alias("batch_id"))
-    entry.coalesce(1).write.parquet(file_list, mode="append")
-
-
-def _digest(zones: DataFrame) -> str:
-    """A digest of the zones that does not depend on their order."""
-    row = F.xxhash64(F.to_json(F.struct(ZONE_KEY, *ZONE_ATTRIBUTES)))
-    return zones.agg(F.hex(F.bit_xor(row))).first()[0] or "0"
+    land_trips(spark, sources, lake.bronze)
+    zones = load_zones(spark, sources, lake.zones)
+    update_silver(spark, lake.bronze, zones, lake.silver)
+    update_gold(spark, lake.silver, lake.gold)
+
+
+def land_trips(spark: SparkSession, sources: Sources, bronze: str) -> None:
+    if sources.deliveries is None:
+        land_published(spark, sources.records, bronze)
+    else:
+        fetches = read_declared(spark, sources.deliveries, DELIVERY_SCHEMA)
+        fetched = read_declared(spark, sources.records, DELIVERED_TRIP_SCHEMA)
+        land_files(fetches, fetched, bronze, sources.take_refetches)
+    for month, files in (sources.reissues or {}).items():
+        land_reissue(spark, files, month, bronze)
+
+
+def load_zones(spark: SparkSession, sources: Sources, store: DimensionStore) -> DataFrame:
+    """Insert the zones that the dimension lacks, and return it."""
+    zones = None if sources.lookup is None else load_lookup(spark, sources.lookup, store, ZONE_ATTRIBUTES)
+    if sources.zone_updates is not None:
+        zones = insert_if_absent(read_declared(spark, sources.zone_updates, ZONE_UPDATE_SCHEMA), store, "update_id")
+    return store.read(spark) if zones is None else zones

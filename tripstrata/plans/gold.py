@@ -103,8 +103,8 @@ def measure(name: str) -> Column:
     return F.expr(MEASURES[name][1]).alias(name)
 
 
-def monthly_totals(silver: DataFrame, marts: Sequence[Mart] = MARTS) -> DataFrame:
-    """Sums and counts that are just fine enough for `marts`.
+def monthly_totals(silver: DataFrame, marts: Sequence[Mart] = MARTS, also_by: Sequence[str] = ()) -> DataFrame:
+    """Sums and counts that are just fine enough for `marts`, and kept apart by the columns `also_by`.
 
     Rows with a null `type` count each trip once, by its labels. The others count it under its
     pickup or its dropoff `zone_name`. That makes at most a few hundred rows per month for the
@@ -112,9 +112,9 @@ def monthly_totals(silver: DataFrame, marts: Sequence[Mart] = MARTS) -> DataFram
     """
     labels = {name: label() for name, label in TRIP_LABELS.items() if any(name in mart.keys for mart in marts)}
     roles = _ZONE_NAMES if any(mart.by_zone for mart in marts) else {}
-    groupings = [[MONTH, zone] for zone in roles.values()]
+    groupings = [[MONTH, *also_by, zone] for zone in roles.values()]
     if not all(mart.by_zone for mart in marts):
-        groupings.append([MONTH, *labels])
+        groupings.append([MONTH, *also_by, *labels])
 
     nothing = F.lit(None).cast(TEXT)
     role = F.coalesce(*(F.when(F.grouping(zone) == 0, name) for name, zone in roles.items()), nothing)
@@ -122,7 +122,7 @@ def monthly_totals(silver: DataFrame, marts: Sequence[Mart] = MARTS) -> DataFram
     counts = [F.count(amount).alias(f"{name}_count") for name, amount in _AMOUNTS.items()]
     return (
         silver.withColumns({MONTH: month_start(PICKUP_TIME), **labels})
-        .groupingSets(groupings, MONTH, *labels, *roles.values())
+        .groupingSets(groupings, MONTH, *also_by, *labels, *roles.values())
         .agg(role.alias("type"), row_count().alias("trips"), *sums, *counts)
         .withColumns({MONTH: month_of(MONTH), "zone_name": F.coalesce(*roles.values(), nothing)})
         .drop(*roles.values())

@@ -1,4 +1,4 @@
-"""Silver that grows batch by batch, for the daily run and for streams.
+"""Silver that a stream extends batch by batch.
 
 Each batch's monthly totals are stored with it, and the marts are rebuilt from the totals of all
 batches. One late trip therefore never causes a scan of its month.

@@ -6,47 +6,47 @@ The functions take the lines as `tripstrata.sources.lines` reads them.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.text import csv_fields
+from tripstrata.functions.text import csv_fields, null_if_token
+from tripstrata.operators.broadcasts import broadcast_if_small
+from tripstrata.operators.keyed import distinct_values
 from tripstrata.plans.zones import insert_if_absent
-from tripstrata.schema import INT, TEXT, ZONE_ATTRIBUTES, ZONE_KEY, schema_of
+from tripstrata.schema import INT, LOOKUP_LINE_SCHEMA, TEXT, ZONE_ATTRIBUTES, ZONE_KEY, schema_of
 from tripstrata.sinks.parquet import replace_table
-from tripstrata.sources.layouts import without_null_tokens
-from tripstrata.sources.lines import read_lookup_lines
+from tripstrata.sources.lines import read_csv_records, read_text_lines
+from tripstrata.sources.parquet import read_declared
 from tripstrata.sources.stores import DimensionStore
+from tripstrata.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-REJECTED = ("malformed", "bad_id")
+REJECTED = ("refused_file", "malformed", "bad_id")
 # Nine digits always fit the integer key.
 _ZONE_ID = r"\A[0-9]{1,9}\z"
+# No header can give a column this name, since a name may hold no control character.
+_ARRIVAL = "\tarrival"
 
 
-def header_attributes(lines: DataFrame) -> list[str]:
-    """The lower-cased names that follow the key in the first header."""
-    headers = lines.where(F.col("line_no") == 1).orderBy("line_id")
-    first = headers.select(csv_fields("line_text").alias("names")).first()
-    if first is None or first.names is None or first.names[0].lower() != ZONE_KEY:
-        raise ValueError("a zone lookup must start with a header whose first column is LocationID")
-    return [name.lower() for name in first.names[1:]]
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's `fields`, its `outcome` judged on its own, and `locationid` if it is 'valid'.
 
-
-def classify_lines(lines: DataFrame, attributes: Sequence[str] = ZONE_ATTRIBUTES) -> DataFrame:
-    """Add each line's `fields`, its `outcome` judged on its own, and `locationid` if it is 'valid'."""
-    first_field = F.get("fields", 0)
+    `names` says what the fields of a line are. It is null in a file that is refused.
+    """
+    zone_id = _field(ZONE_KEY)
     outcome = (
-        F.when(F.col("line_no") == 1, "header")
+        F.when(F.col("names").isNull(), "refused_file")
+        .when(F.col("line_no") == 1, "header")
         .when(F.coalesce(F.length("line_text"), F.lit(0)) == 0, "blank")
-        .when(F.col("fields").isNull() | (F.array_size("fields") > 1 + len(attributes)), "malformed")
-        .when(~first_field.rlike(_ZONE_ID), "bad_id")
-        .otherwise("valid")
+        .when(F.col("fields").isNull() | (F.array_size("fields") > F.array_size("names")), "malformed")
+        .when(zone_id.rlike(_ZONE_ID), "valid")
+        .otherwise("bad_id")
     )
     return (
         lines.withColumn("fields", csv_fields("line_text"))
         .withColumn("outcome", outcome)
-        .withColumn(ZONE_KEY, F.when(F.col("outcome") == "valid", first_field.try_cast("int")))
+        .withColumn(ZONE_KEY, F.when(F.col("outcome") == "valid", zone_id.try_cast("int")))
     )
 
 
@@ -57,8 +57,11 @@ def quarantine_lines(classified: DataFrame, quarantine: str) -> None:
 
 
 def audit_lines(lines: DataFrame, quarantine: str) -> DataFrame:
-    """The outcome of every line in a load into an empty dimension. Rejected lines go to `quarantine`."""
-    classified = classify_lines(lines)
+    """The outcome of every line of the standard layout in a load into an empty dimension.
+
+    Rejected lines go to `quarantine`.
+    """
+    classified = classify_lines(lines.withColumn("names", F.lit([ZONE_KEY, *ZONE_ATTRIBUTES])))
     quarantine_lines(classified, quarantine)
     winners = classified.where(F.col("outcome") == "valid").groupBy(ZONE_KEY).agg(F.min("line_id").alias("line_id"))
     outcome = (
@@ -75,21 +78,66 @@ def load_lookup(
     target: DimensionStore,
     attributes: Sequence[str] | None = None,
     quarantine: str | None = None,
+    separator: str | None = None,
 ) -> DataFrame:
     """Insert the zones of the lookup files that `target` lacks, and return the stored dimension.
 
-    The table is created if absent, with text columns named by `attributes` or else by the header.
-    Of several lines for one id the first wins. Null tokens and missing trailing fields become null.
+    Files are taken in the order of their paths, and each is read by its own header, in any order and letter case.
+    An absent table is created with the integer key, the text columns `attributes`, and the others of the first
+    header. A file is refused whole, and reported, unless its header names the key and only columns of the table,
+    each once. Of several records for one id the first wins. Null tokens and missing fields become null.
+
+    Records end at line breaks outside quotes, or else at every `separator`, which lets a large file be read in
+    splits. A `source` that ends in `.parquet` is a table of numbered lines, whose fields are the key and then
+    `attributes` or the standard three.
     """
-    lines = read_lookup_lines(spark, source)
-    attributes = header_attributes(lines) if attributes is None else attributes
-    classified = classify_lines(lines, attributes)
-    for outcome, count in classified.where(F.col("outcome").isin(*REJECTED)).groupBy("outcome").count().collect():
-        log.warning("zone lookup: %d lines rejected as %s", count, outcome)
+    if source.rstrip("/").endswith(".parquet"):
+        columns = _text_columns(spark, target, attributes or ZONE_ATTRIBUTES)
+        lines = read_declared(spark, source, LOOKUP_LINE_SCHEMA)
+        lines = lines.withColumn("names", F.lit([ZONE_KEY, *(attributes or ZONE_ATTRIBUTES)]))
+    else:
+        lines = read_csv_records(spark, source) if separator is None else read_text_lines(spark, source, separator)
+        lines, columns = _named_by_headers(materialize(lines, "lookup-lines"), target, attributes or ())
+
+    classified = classify_lines(lines)
+    for outcome, count in classified.groupBy("outcome").count().collect():
+        if outcome in REJECTED:
+            log.warning("zone lookup: %d lines rejected as %s", count, outcome)
     if quarantine is not None:
         quarantine_lines(classified, quarantine)
-
-    values = [F.get("fields", position).alias(name) for position, name in enumerate(attributes, 1)]
-    valid = classified.where(F.col("outcome") == "valid").select(ZONE_KEY, *values, "line_id")
-    target.create_if_absent(spark, schema_of(**{ZONE_KEY: INT}, **dict.fromkeys(attributes, TEXT)), ZONE_KEY)
-    return insert_if_absent(without_null_tokens(valid), target, arrival="line_id")
+    values = [null_if_token(_field(name.lower())).alias(name) for name in columns]
+    valid = classified.where(F.col("outcome") == "valid").select(ZONE_KEY, *values, F.col("line_id").alias(_ARRIVAL))
+    return insert_if_absent(valid, target, _ARRIVAL)
+
+
+def _named_by_headers(
+    lines: DataFrame, target: DimensionStore, attributes: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """`lines` with the `names` in the header of their file, unless that is refused, and the table's text columns."""
+    names = F.col("names")
+    headers = lines.where("line_no = 1").withColumn("names", F.transform(csv_fields("line_text"), F.lower))
+    legal = F.forall(names, lambda name: name.rlike(r"\A[^\p{Cntrl}`]+\z"))
+    headers = headers.where(F.array_contains(names, ZONE_KEY) & (names == F.array_distinct(names)) & legal)
+    first = headers.orderBy("line_id").first()
+    if first is None:
+        raise ValueError("no file of the zone lookup starts with a header that names LocationID")
+    columns = _text_columns(lines.sparkSession, target, [*attributes, *first.names])
+
+    known = F.lit([ZONE_KEY, *map(str.lower, columns)])
+    accepted = headers.where(F.array_size(F.array_except(names, known)) == 0).select("edition", names)
+    lines = lines.join(broadcast_if_small(accepted), "edition", "left")
+    for file in sorted(distinct_values(lines.where(names.isNull()), "edition")):
+        log.warning("zone lookup: %s is refused: its header must name %s, and else only %s", file, ZONE_KEY, columns)
+    return lines, columns
+
+
+def _text_columns(spark: SparkSession, target: DimensionStore, if_absent: Sequence[str]) -> list[str]:
+    """The text columns of the table, which is first created with those given if there is none."""
+    texts = {name: TEXT for name in if_absent if name != ZONE_KEY}
+    target.create_if_absent(spark, schema_of(**{ZONE_KEY: INT}, **texts), ZONE_KEY)
+    return [field.name for field in target.read(spark).schema if field.dataType == TEXT]
+
+
+def _field(name: str) -> Column:
+    """A line's field of that name. Null if its file has no such column, or the line ends before it."""
+    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))

@@ -1,11 +1,15 @@
 """The lake's jobs, run on a data folder. Each writes to a new scratch folder and returns what it stored."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tripstrata.plans import bronze, daily, gold, lookup, revisions, silver, upkeep, zones
 from tripstrata.plans.silver import silver_view
-from tripstrata.schema import LONG, MONTH, SILVER_SCHEMA, TRIP_COLUMNS, ZONE_KEY, ZONE_SCHEMA
+from tripstrata.schema import INT, LONG, MONTH, SILVER_SCHEMA, TRIP_COLUMNS, ZONE_KEY, ZONE_SCHEMA
 from tripstrata.sinks.parquet import replace_table, stored_as
 from tripstrata.sources.layouts import read_layouts
 from tripstrata.sources.parquet import read_declared
@@ -166,10 +170,41 @@ def bronze_to_gold_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole daily run, from the fetch log and the zone lookup. Returns the payment mart."""
     lake = daily.Lake.under(scratch_folder(spark, "lake"))
     deliveries, records, lines = (table_path(sf_dir, name) for name in ("deliveries", "trips", "zone_lines"))
-    daily.run_daily(spark, deliveries, records, lines, lake)
+    daily.run_daily(spark, daily.Sources(records, deliveries, lookup=lines), lake)
     return gold.PAYMENT_TYPE.read(spark, lake.gold)
 
 
+def published_folder_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rate mart after each of three daily runs on plain files: the trips, then old layouts too, then no news."""
+    current, both = (daily.Sources(table_path(sf_dir, names)) for names in ("{trips}", "{trips,trips_legacy}"))
+    return _after_each_run(spark, sf_dir, [current, both, both], gold.RATE_CODE_TYPE)
+
+
+def daily_run_with_corrections(spark: SparkSession, sf_dir: str, month: str = REISSUED_MONTH) -> DataFrame:
+    """The zone frequency mart after each of four daily runs: the trips, a reissued month, new zones, no news."""
+    first = daily.Sources(table_path(sf_dir, "trips"))
+    reissued = replace(first, reissues={month: table_path(sf_dir, "trips_revised")})
+    enlarged = replace(reissued, zone_updates=table_path(sf_dir, "zone_updates"))
+    return _after_each_run(spark, sf_dir, [first, reissued, enlarged, enlarged], gold.LOCATION_FREQUENCY)
+
+
+def replace_refetched_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tip mart after a daily run on each file's first complete fetch, and after one that takes its latest."""
+    first = daily.Sources(table_path(sf_dir, "trips"), table_path(sf_dir, "deliveries"))
+    return _after_each_run(spark, sf_dir, [first, replace(first, take_refetches=True)], gold.TIP_BY_PAYMENT)
+
+
+def _after_each_run(spark: SparkSession, sf_dir: str, runs: Sequence[daily.Sources], mart: gold.Mart) -> DataFrame:
+    """Keep one lake, which starts with the stored zones, through several runs, and copy a mart after each."""
+    root = scratch_folder(spark, "lake")
+    lake = daily.Lake.under(root)
+    lake.zones.append(read_table(spark, sf_dir, "zones"))
+    for run_no, sources in enumerate(runs, 1):
+        daily.run_daily(spark, sources, lake)
+        replace_table(mart.read(spark, lake.gold), f"{root}/history/run_no={run_no}")
+    return read_declared(spark, f"{root}/history", StructType([StructField("run_no", INT), *mart.schema]))
+
+
 def _published(trips: DataFrame, mart: gold.Mart) -> DataFrame:
     target = scratch_folder(trips.sparkSession, "gold")
     gold.publish_marts(trips, target, [mart])

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.operators.broadcasts import broadcast_if_small
-from tripstrata.operators.keyed import count_distinct_ids, count_in_both, is_among, null_safe_join, row_count
+from tripstrata.operators.keyed import count_in_both, is_among, null_safe_join, row_count
 from tripstrata.plans.silver import picked_up_in, pickup_months, with_month
-from tripstrata.schema import DROPOFF_TIME, MONTH, PICKUP_TIME, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
+from tripstrata.schema import DROPOFF_TIME, MONTH, PICKUP_TIME, ROLE_COLUMNS, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, schema_of
 from tripstrata.sinks.parquet import finish_rewrite, swap_in
-from tripstrata.sources.parquet import read_declared, read_for_rewrite
+from tripstrata.sources.parquet import read_declared, read_for_rewrite, require_layout, stored_schema
 from tripstrata.workspace import materialize
 
 # What identifies a ride across a reissue. The dropoff zone is among the things that get corrected.
@@ -18,11 +18,14 @@ _MERGED_SCHEMA = StructType([*TRIP_SCHEMA, *schema_of(merge_action=TEXT, pickup_
 
 
 def distinct_records(bronze: DataFrame) -> DataFrame:
-    """Each distinct record once, with its first delivery, its copies and the deliveries that had it."""
+    """Each distinct record once, with its first delivery, its copies and the deliveries that had it.
+
+    A record's set of deliveries is bounded by the fetch log. Counting them as distinct would shuffle twice.
+    """
     return bronze.groupBy(*TRIP_COLUMNS).agg(
         F.min("delivery_id").alias("first_delivery_id"),
         row_count().alias("copies"),
-        count_distinct_ids(bronze, "delivery_id").alias("delivery_count"),
+        F.size(F.collect_set("delivery_id")).cast("long").alias("delivery_count"),
     )
 
 
@@ -38,9 +41,14 @@ def merge_rides(revised: DataFrame, table: str) -> DataFrame:
 
     All stored rows of a revised ride give way to all of its revised rows. Only months with revised
     rows are read and rewritten. A stop loses no rows, and running the merge again completes it.
+    A table of another layout is refused, and so is silver, whose rules the revised rows have not passed.
     """
     spark = revised.sparkSession
     finish_rewrite(spark, table)
+    require_layout(spark, table, MONTH)
+    columns = {name.lower() for name in stored_schema(spark, table).names}
+    if columns and (not columns >= set(TRIP_COLUMNS) or columns & set(ROLE_COLUMNS)):
+        raise ValueError(f"{table} is not a table of plain trips. For silver, give the reissue to the daily run")
     months = pickup_months(revised)
     stored = read_for_rewrite(spark, table, _MERGED_SCHEMA).where(is_among(MONTH, months)).drop("merge_action")
 

@@ -1,7 +1,7 @@
 """Silver: the trips that have a passenger count and two known zones, with both zones' attributes."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
@@ -91,18 +91,24 @@ def write_silver(
     By default nothing is shuffled and each input split gives a file. `files` sets their number,
     for each month if `by_month`. Partitioning by month lets later corrections skip untouched months.
     """
+
+    def store(judged: DataFrame) -> None:
+        rows = judged.where(F.col("reason").isNull()).select(*SILVER_COLUMNS)
+        if files is not None:
+            rows = rows.repartition(files)
+        replace_table(with_month(rows) if by_month else rows, silver, MONTH if by_month else None)
+
+    return store_judged(bronze.select(*TRIP_COLUMNS), zones, store, silver)
+
+
+def store_judged(bronze: DataFrame, zones: DataFrame, store: Callable[[DataFrame], None], table: str) -> SilverCounts:
+    """Have `store` write from `with_rejection_reason`, and log the counts observed meanwhile as those of `table`."""
     entering, leaving = Observation(), Observation()
-    counted = bronze.select(*TRIP_COLUMNS).observe(
-        entering, row_count().alias("read"), F.count("passenger_count").alias("clean")
-    )
+    counted = bronze.observe(entering, row_count().alias("read"), F.count("passenger_count").alias("clean"))
     # With outer joins the scan, and so the count, also happens when the dimension is empty.
-    rows = with_rejection_reason(counted, zones).observe(leaving, F.count_if(F.isnull("reason")).alias("kept"))
-    rows = rows.where(F.col("reason").isNull()).select(*SILVER_COLUMNS)
-    if files is not None:
-        rows = rows.repartition(files)
-    replace_table(with_month(rows) if by_month else rows, silver, MONTH if by_month else None)
+    store(with_rejection_reason(counted, zones).observe(leaving, F.count_if(F.isnull("reason")).alias("kept")))
     counts = SilverCounts(**entering.get, **leaving.get)
-    log.info("%s: %d rows read, %d with a passenger count, %d kept", silver, counts.read, counts.clean, counts.kept)
+    log.info("%s: %d rows read, %d with a passenger count, %d kept", table, counts.read, counts.clean, counts.kept)
     return counts
 
 

@@ -1,4 +1,7 @@
-"""Maintain a stored silver table without building it afresh. It may be flat or stored by month."""
+"""Maintain a stored silver table without building it afresh. It may be flat or stored by month.
+
+The daily run does its own recovering and restating, so these jobs refuse its silver.
+"""
 
 import logging
 import math
@@ -30,12 +33,13 @@ from tripstrata.schema import (
     ROUTE,
     SILVER_COLUMNS,
     SILVER_SCHEMA,
+    TRIP_COLUMNS,
     ZONE_ATTRIBUTES,
     ZONE_KEY,
     ZONE_ROLES,
 )
 from tripstrata.sinks.parquet import finish_rewrite, stored_as, swap_in
-from tripstrata.sources.parquet import read_declared, read_for_rewrite
+from tripstrata.sources.parquet import read_declared, read_for_rewrite, require_layout
 from tripstrata.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -83,12 +87,13 @@ def recover_orphans(bronze: DataFrame, zones: DataFrame, silver: str) -> DataFra
     date are logged.
     """
     stored, partition = _open_silver(bronze.sparkSession, silver)
-    stored, admitted = stored.select(*SILVER_COLUMNS), to_silver(bronze, zones).select(*SILVER_COLUMNS)
+    stored, admitted = stored.select(*TRIP_COLUMNS), to_silver(bronze, zones).select(*TRIP_COLUMNS)
     short = materialize(count_in_both(stored, admitted, ROUTE).where("old_copies < new_copies"), "short-routes")
     missing = admitted.join(broadcast_if_small(short), list(ROUTE), "left_semi")
     if not short.where("old_copies > 0").isEmpty():
+        # Zone attributes are left out of the comparison: those of a stored row may be out of date.
         missing = missing.exceptAll(stored.join(broadcast_if_small(short), list(ROUTE), "left_semi"))
-    missing = materialize(missing.select(*SILVER_COLUMNS), "recovered")
+    missing = materialize(to_silver(missing, zones).select(*SILVER_COLUMNS), "recovered")
 
     stale = pickup_months(missing)
     if stale:
@@ -131,8 +136,5 @@ def restate_silver(zones: DataFrame, silver: str) -> DataFrame:
 def _open_silver(spark: SparkSession, silver: str) -> tuple[DataFrame, str | None]:
     """The stored table, after completing any stopped rewrite, and its partition column."""
     finish_rewrite(spark, silver)
-    if filesystem.matching(spark, f"{silver}/*.parquet"):
-        return read_for_rewrite(spark, silver, SILVER_SCHEMA), None
-    if filesystem.matching(spark, f"{silver}/*=*") != filesystem.matching(spark, f"{silver}/{MONTH}=*"):
-        raise ValueError(f"{silver} is partitioned by something other than {MONTH}: compact it first")
-    return read_for_rewrite(spark, silver, MONTHLY_SILVER_SCHEMA), MONTH
+    partition = require_layout(spark, silver, MONTH, None)
+    return read_for_rewrite(spark, silver, MONTHLY_SILVER_SCHEMA if partition else SILVER_SCHEMA), partition

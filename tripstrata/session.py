@@ -19,8 +19,6 @@ SETTINGS = {
 }
 _FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# A stream keeps its number of state stores for good, also if it first ran on a cluster that was still starting.
-_FEWEST_STATE_STORES = 16
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,14 +44,15 @@ def balanced_scans(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that first starts within the block about one state store per core, at most.
+def state_store_count(spark: SparkSession, stores: int | None) -> Iterator[None]:
+    """Give a stream that first starts within the block this many state stores. It keeps that number for good.
 
-    Spark makes one for each shuffle partition. That number is chosen for shuffling trips, and each store
-    costs a commit in every batch, however little it holds.
+    With None, Spark makes one for each shuffle partition. That number is chosen for shuffling trips, and
+    each store costs a commit in every batch, however little it holds.
     """
-    own_setting, stores = spark.conf.get(_SHUFFLE_PARTITIONS, None), int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(stores, max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_STORES)))
+    own_setting = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+    if stores is not None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, stores)
     try:
         yield
     finally:

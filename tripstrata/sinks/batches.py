@@ -6,12 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripstrata.filesystem import exists, require_location
+from tripstrata.filesystem import exists, matching, require_location, touch
 from tripstrata.schema import LONG
-from tripstrata.sinks.parquet import stored_as
+from tripstrata.sinks.parquet import Partitioning, stored_as
 from tripstrata.sources.parquet import read_if_present
 
 
+def claim_table(spark: SparkSession, path: str, writer: str, may_adopt: bool = False) -> None:
+    """Mark a table as written by `writer`. Raises if it is another's, whose batches have the same numbers.
+
+    A table that has content but no mark is another's too, unless `may_adopt`.
+    """
+    marker = f"{require_location(path)}/_WRITER-"
+    if exists(spark, f"{marker}{writer}"):
+        return
+    if matching(spark, f"{marker}*") or not may_adopt and matching(spark, f"{path}/*"):
+        raise RuntimeError(f"{path} has another writer, whose rows would be lost or added a second time")
+    touch(spark, f"{marker}{writer}")
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table with a partition per batch. A replayed batch overwrites its own rows.
@@ -21,10 +34,10 @@ class BatchTable:
 
     path: str
     schema: StructType
-    partition_by: str | None = None
+    partition_by: Partitioning = None
 
     def folder_for(self, spark: SparkSession, batch_id: int) -> str:
-        """Where to write a batch. Raises if the table is ahead of it, as it is once a checkpoint has been lost."""
+        """Where to write a batch. Raises if the table is ahead of it, as it is of a checkpoint from a backup."""
         path = require_location(self.path)
         if exists(spark, f"{path}/batch_id={batch_id + 1}"):
             raise RuntimeError(f"{path} has batches after {batch_id}, whose rows would be added a second time")

@@ -6,7 +6,7 @@ an overwrite deletes the old files before the new ones are in place.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -18,19 +18,21 @@ from tripstrata.session import balanced_scans
 from tripstrata.sources.parquet import read_declared, read_inferred
 from tripstrata.workspace import materialize
 
+Partitioning = str | tuple[str, ...] | None
+
 # A complete staged copy holds one of these markers, which says what remains to be done with it.
 # The first is followed by the name of the table's partition column.
 _TO_COPY, _TO_MOVE_OUT, _TO_MOVE_IN = "_TO-COPY-", "_TO-MOVE-OUT", "_TO-MOVE-IN"
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: str | None = None, **options: str | int) -> None:
+def replace_table(rows: DataFrame, path: str, partition_by: Partitioning = None, **options: str | int) -> None:
     """Replace a whole table, all partitions included. `options` go to Spark's Parquet writer."""
     path = filesystem.require_location(path)
     _overwrite(rows, path, partition_by, partitionOverwriteMode="static", **options)
     _cancel_pending(rows.sparkSession, path)
 
 
-def stored_as(rows: DataFrame, path: str, partition_by: str | None = None, **options: str | int) -> DataFrame:
+def stored_as(rows: DataFrame, path: str, partition_by: Partitioning = None, **options: str | int) -> DataFrame:
     """`replace_table`, then the table as read back."""
     replace_table(rows, path, partition_by, **options)
     return read_declared(rows.sparkSession, path, rows.schema)
@@ -68,13 +70,11 @@ def swap_in(rows: DataFrame, path: str, partition_by: str | None = None) -> None
         _swap(spark, staged, path)
 
 
-def set_aside(spark: SparkSession, path: str) -> str:
-    """Make way for a table to be built anew, and return the folder under `PATH.previous` that keeps the old one."""
+def set_aside(spark: SparkSession, path: str, folders: Iterable[str], version: str = "retired") -> None:
+    """Take some folders out of a table, and keep them under `PATH.previous/VERSION`. A second call does no harm."""
     path = filesystem.require_location(path)
-    previous = f"{path}.previous/{_version_name()}"
-    finish_rewrite(spark, path)
-    filesystem.move_folder(spark, path, previous)
-    return previous
+    for folder in folders:
+        filesystem.move_folder(spark, f"{path}/{folder}", f"{path}.previous/{version}/{folder}")
 
 
 def finish_rewrite(spark: SparkSession, path: str) -> None:
@@ -97,8 +97,9 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition_by: str
     """
     spark, schema = changes.sparkSession, changes.schema
     finish_rewrite(spark, path)
-    if not filesystem.exists(spark, path):
-        return stored_as(_gathered(changes, partition_by), path, partition_by)
+    if not filesystem.matching(spark, f"{path}/{partition_by}=*"):
+        _gathered(changes, partition_by).write.parquet(path, mode="append", partitionBy=partition_by)
+        return read_declared(spark, path, schema)
     changes = materialize(changes, "changes")
     touched = is_among(partition_by, distinct_values(changes, partition_by))
     stored = read_declared(spark, path, schema).where(touched)
@@ -112,7 +113,7 @@ def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.hint("rebalance", partition_by)
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: str | None, **options: str | int) -> None:
+def _overwrite(rows: DataFrame, path: str, partition_by: Partitioning, **options: str | int) -> None:
     with balanced_scans(rows.sparkSession):
         rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=partition_by)
 

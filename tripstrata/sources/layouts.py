@@ -5,7 +5,8 @@ layout is therefore scanned as it is and converted afterwards, without a shuffle
 """
 
 import logging
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -15,13 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType, TimestampType
 
+from tripstrata import filesystem
 from tripstrata.functions.clock import from_epoch_micros
 from tripstrata.functions.text import null_if_token
-from tripstrata.schema import TEXT, TRIP_SCHEMA, WALL_CLOCK
-from tripstrata.sources.parquet import STRICT
+from tripstrata.operators.broadcasts import broadcast_if_small
+from tripstrata.schema import TEXT, TRIP_SCHEMA, WALL_CLOCK, schema_of
+from tripstrata.sources.parquet import STRICT, listed_rows
 
 log = logging.getLogger(__name__)
 
+_PATTERN_CHARACTER = r"[*?\[\]{}\\]"
+_TAG_SCHEMA = schema_of(file_uri=TEXT, tag=TEXT)
+
 
 @dataclass(frozen=True)
 class LayoutDrift:
@@ -86,26 +92,56 @@ def read_layouts(spark: SparkSession, layouts: Mapping[str, str], declared: Stru
     """
     parts = []
     for name, path in layouts.items():
-        for rows in _scans_by_layout(spark, path, declared):
+        for rows in _scans_by_layout(spark, [path], declared):
             log.info("layout %s: %s", name, layout_drift(rows.schema, declared))
             parts.append(conform(rows, declared).select(F.lit(name).alias("source_layout"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _scans_by_layout(spark: SparkSession, path: str, declared: StructType) -> list[DataFrame]:
-    """Scans that together cover the files under `path`, each over files whose column types agree.
+def list_files(spark: SparkSession, source: str) -> dict[str, str]:
+    """The paths of the data files in a folder, or matching a pattern, by their names below that folder."""
+    files = _input_files(spark, [source], TRIP_SCHEMA)
+    folder = re.split(_PATTERN_CHARACTER, f"{filesystem.qualified(spark, source)}/")[0].rpartition("/")[0]
+    return {path[len(folder) + 1 :] or path.rpartition("/")[2]: path for path in files}
+
+
+def read_files(
+    spark: SparkSession, tags: Mapping[str, str], tag_column: str, declared: StructType = TRIP_SCHEMA
+) -> DataFrame:
+    """The rows of some files from `list_files`, whatever their layouts, conformed and each with its file's tag."""
+    with_file = StructType([*declared, *schema_of(file_uri=TEXT)])
+    parts = []
+    for rows in _scans_by_layout(spark, list(map(_literally, tags)), declared):
+        log.info("layout: %s", layout_drift(rows.schema, declared))
+        parts.append(conform(rows.withColumn("file_uri", F.col("_metadata.file_path")), with_file))
+    uris = {filesystem.resolve(spark, path)[1].toUri().toString(): tag for path, tag in tags.items()}
+    files = listed_rows(spark, [dict(file_uri=uri, tag=tag) for uri, tag in uris.items()], _TAG_SCHEMA)
+    tagged = reduce(DataFrame.unionByName, parts).join(broadcast_if_small(files), "file_uri", "left")
+    tag = F.coalesce("tag", F.raise_error(F.concat(F.lit("read a file that was not asked for: "), "file_uri")))
+    return tagged.select(*declared.names, tag.alias(tag_column))
+
+
+def _scans_by_layout(spark: SparkSession, paths: Sequence[str], declared: StructType) -> list[DataFrame]:
+    """Scans that together cover the files under `paths`, each over files whose column types agree.
 
     Spark compares the files' footers in parallel. Files that disagree are halved in the order of their
     names, which ends soon, since a layout holds for a run of months.
     """
+    try:
+        return [spark.read.options(**STRICT, mergeSchema="true").parquet(*paths)]
+    except Py4JJavaError as error:
+        files = list(map(_literally, _input_files(spark, paths, declared)))
+        if "CANNOT_MERGE" not in str(error) or len(files) < 2:
+            raise
+    halves = files[: len(files) // 2], files[len(files) // 2 :]
+    return [scan for half in halves for scan in _scans_by_layout(spark, half, declared)]
+
+
+def _input_files(spark: SparkSession, paths: Sequence[str], declared: StructType) -> list[str]:
+    uris = spark.read.schema(declared).parquet(*paths, recursiveFileLookup=True).inputFiles()
+    return sorted(unquote(uri).replace(":///", ":/", 1) for uri in uris)
 
-    def scans(*paths: str) -> list[DataFrame]:
-        try:
-            return [spark.read.options(**STRICT, mergeSchema="true").parquet(*paths)]
-        except Py4JJavaError as error:
-            files = sorted(map(unquote, spark.read.schema(declared).parquet(*paths).inputFiles()))
-            if "CANNOT_MERGE" not in str(error) or len(files) < 2:
-                raise
-        return scans(*files[: len(files) // 2]) + scans(*files[len(files) // 2 :])
 
-    return scans(path)
+def _literally(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(_PATTERN_CHARACTER, r"\\\g<0>", path)

@@ -1,20 +1,20 @@
-"""Text files as numbered lines, for loads in which the first line for a key wins."""
+"""Text files as numbered lines, for loads in which the first line for a key wins.
 
-from pyspark.sql import DataFrame, SparkSession
+Both readers take UTF-8 files, and return `line_id`, `edition` (the file), `line_no` from 1, and `line_text`.
+`line_id` sorts in reading order, which is by file name and then by line.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.functions.text import csv_records
 from tripstrata.operators.ranks import rank_ranges
-from tripstrata.schema import LOOKUP_LINE_SCHEMA
-from tripstrata.sources.parquet import STRICT, read_declared
-
+from tripstrata.sources.parquet import STRICT
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of UTF-8 files: `line_id`, `edition` (the file), `line_no` from 1, and `line_text`.
 
-    `line_id` sorts in reading order, which is by file name and then by line. A large file is read
-    and numbered in splits.
-    """
-    lines = spark.read.options(**STRICT).text(path)
+def read_text_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """Lines that end at any line break, or only at `separator`. A large file is read and numbered in splits."""
+    lines = spark.read.options(**STRICT).text(path, lineSep=separator)
     positioned = lines.select(
         F.col("_metadata.file_path").alias("edition"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -22,13 +22,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
         F.lit(1).alias("rows"),
     )
-    numbered = rank_ranges(positioned, ["edition"], "position", band=F.col("split"))
-    line_no = F.col("last_rank").cast("int").alias("line_no")
-    return numbered.select(F.struct("edition", line_no).alias("line_id"), "edition", line_no, "line_text")
+    return _numbered(rank_ranges(positioned, ["edition"], "position", band=F.col("split")), F.col("last_rank"))
+
+
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """CSV records, whose quoted fields may hold line breaks. Where one ends shows only from the start of its file."""
+    files = spark.read.options(**STRICT).text(path, wholetext=True)
+    records = F.posexplode(csv_records("value")).alias("position", "line_text")
+    return _numbered(files.select(F.col("_metadata.file_path").alias("edition"), records), F.col("position") + 1)
 
 
-def read_lookup_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Lookup lines from CSV files, or from a `.parquet` table that holds them numbered already."""
-    if source.rstrip("/").endswith(".parquet"):
-        return read_declared(spark, source, LOOKUP_LINE_SCHEMA)
-    return read_text_lines(spark, source)
+def _numbered(lines: DataFrame, number: Column) -> DataFrame:
+    line_no = number.cast("int").alias("line_no")
+    return lines.select(F.struct("edition", line_no).alias("line_id"), "edition", line_no, "line_text")

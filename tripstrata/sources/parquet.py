@@ -1,7 +1,9 @@
 """Parquet scans, in batch and as a stream of files."""
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripstrata import filesystem
@@ -31,19 +33,45 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def read_for_rewrite(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like `read_if_present`, but with any further columns that the table has, so that they are not lost."""
+    further = (field for field in stored_schema(spark, path) if field.name.lower() not in schema.names)
+    return read_if_present(spark, path, StructType([*schema, *further]))
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns that a table has. One without files has none."""
     try:
-        found = read_inferred(spark, path).schema if filesystem.exists(spark, path) else []
+        return read_inferred(spark, path).schema if filesystem.exists(spark, path) else StructType()
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        found = []
-    further = (field for field in found if field.name.lower() not in schema.names)
-    return read_if_present(spark, path, StructType([*schema, *further]))
+        return StructType()
+
+
+def require_layout(spark: SparkSession, path: str, *allowed: str | None) -> str | None:
+    """The column by which a table is first partitioned, or None if it is flat. Raises unless that is `allowed`.
+
+    A table without files has the first of the allowed layouts.
+    """
+    folders = filesystem.matching(spark, f"{path}/*=*")
+    found = {folder.rpartition("/")[2].partition("=")[0] for folder in folders}
+    if filesystem.matching(spark, f"{path}/*.parquet") != [name for name in folders if name.endswith(".parquet")]:
+        found.add(None)
+    if filesystem.is_file(spark, path) or filesystem.exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} is a single file or belongs to a stream, so this job cannot change it")
+    if len(found) > 1 or not found <= set(allowed):
+        names = [" or ".join(sorted(column or "nothing" for column in layouts)) for layouts in (found, allowed)]
+        raise ValueError(f"{path} is partitioned by {names[0]}, but this job needs it partitioned by {names[1]}")
+    return found.pop() if found else allowed[0]
+
+
+def listed_rows(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    """A few rows as a table whose size the planner knows."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    # The limit tells the planner that there are no rows, so it drops joins and unions with them.
-    return spark.createDataFrame([], schema).limit(0)
+    """An empty table. The planner drops joins and unions with it."""
+    return listed_rows(spark, [], schema)
 
 
 def stream_declared(spark: SparkSession, path: str, schema: StructType, max_bytes_per_batch: int = 2**40) -> DataFrame:

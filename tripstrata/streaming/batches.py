@@ -1,12 +1,16 @@
 """Running a stream to its present end."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripstrata.filesystem import require_location
-from tripstrata.session import balanced_scans, state_store_per_core
+from tripstrata.filesystem import read_text, require_location
+from tripstrata.session import balanced_scans, state_store_count
+from tripstrata.sinks.batches import claim_table
+
+BatchHandler = Callable[[DataFrame, int], object]
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -18,13 +22,30 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str) -> None:
-    """`run_available` with a function as the sink. After a stop it may get the last batch again."""
+def for_each_batch(stream: DataFrame, handle: BatchHandler, checkpoint: str, owned: str | None = None) -> None:
+    """`run_available` with a function as the sink. After a stop it may get the last batch again.
+
+    `owned` is a folder whose content is only right together with this checkpoint. It is marked with the
+    stream's id, and a run under another checkpoint raises before it changes a file.
+    """
     with balanced_scans(stream.sparkSession):
-        run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+        sink = handle if owned is None else _as_owner(handle, owned, checkpoint)
+        run_available(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
-def for_each_update(groups: DataFrame, publish: Callable[[DataFrame], object], checkpoint: str) -> None:
+def for_each_update(
+    groups: DataFrame, publish: Callable[[DataFrame], object], checkpoint: str, owned: str, state_stores: int | None
+) -> None:
     """Run a streaming aggregation. After each batch, `publish` gets the new values of the groups that changed."""
-    with state_store_per_core(groups.sparkSession):
-        run_available(groups.writeStream.outputMode("update").foreachBatch(lambda rows, _: publish(rows)), checkpoint)
+    sink = _as_owner(lambda rows, _: publish(rows), owned, checkpoint)
+    with state_store_count(groups.sparkSession, state_stores):
+        run_available(groups.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+
+
+def _as_owner(handle: BatchHandler, owned: str, checkpoint: str) -> BatchHandler:
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
+        claim_table(batch.sparkSession, owned, stream_id, may_adopt=batch_id > 0)
+        handle(batch, batch_id)
+
+    return checked

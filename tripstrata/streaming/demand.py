@@ -2,6 +2,7 @@
 
 What these remember is one summary per zone or borough and stretch of the calendar. It does not grow with
 the number of trips, and so needs no watermark. A batch rewrites only the months that it has trips for.
+`state_stores` sets how many stores hold the summaries, at a stream's first start: by default one per shuffle partition.
 """
 
 from datetime import timedelta
@@ -33,7 +34,12 @@ _SPELL_SCHEMA = schema_of(pulocationid=INT, first=LONG, last=LONG, rows=LONG, pi
 
 
 def track_sliding_demand(
-    silver: DataFrame, target: str, checkpoint: str, length: str = "60 minutes", step: str = "15 minutes"
+    silver: DataFrame,
+    target: str,
+    checkpoint: str,
+    length: str = "60 minutes",
+    step: str = "15 minutes",
+    state_stores: int | None = None,
 ) -> None:
     """Keep trips and gross revenue per pickup borough and sliding window. Only changed windows are upserted."""
     windows = (
@@ -47,14 +53,16 @@ def track_sliding_demand(
     def publish(changed: DataFrame) -> None:
         upsert(changed, target, ["window_start", "pu_borough"], "window_month")
 
-    for_each_update(windows, publish, checkpoint)
+    for_each_update(windows, publish, checkpoint, target, state_stores)
 
 
 def read_sliding_demand(spark: SparkSession, target: str) -> DataFrame:
     return read_if_present(spark, target, SLIDING_DEMAND_SCHEMA)
 
 
-def track_top_zones(silver: DataFrame, zones: DataFrame, target: str, checkpoint: str, top: int = 5) -> None:
+def track_top_zones(
+    silver: DataFrame, zones: DataFrame, target: str, checkpoint: str, top: int = 5, state_stores: int | None = None
+) -> None:
     """Keep a leaderboard of each day's busiest pickup zones.
 
     `target` gets the `leaders` and the `counts` of all zones, so a zone that late trips bring back
@@ -70,7 +78,7 @@ def track_top_zones(silver: DataFrame, zones: DataFrame, target: str, checkpoint
         named = with_zones(leaders, zones, PICKUP_ROLE, "left").select(*TOP_ZONES_SCHEMA.names, MONTH)
         replace_partitions(named, f"{target}/leaders", MONTH)
 
-    for_each_update(counts, publish, checkpoint)
+    for_each_update(counts, publish, checkpoint, target, state_stores)
 
 
 def read_top_zones(spark: SparkSession, target: str) -> DataFrame:
@@ -94,7 +102,7 @@ def track_busy_spells(silver: DataFrame, target: str, checkpoint: str, pause: ti
         spells = sessions(ledger.read(batch.sparkSession).where(touched), keys, pause)
         replace_partitions(spells, f"{target}/spells", MONTH)
 
-    for_each_batch(pickups.select(*keys, "at"), extend, checkpoint)
+    for_each_batch(pickups.select(*keys, "at"), extend, checkpoint, owned=target)
 
 
 def read_busy_spells(spark: SparkSession, target: str, pause: timedelta = SPELL_PAUSE) -> DataFrame:

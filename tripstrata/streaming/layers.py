@@ -34,7 +34,7 @@ def extend_silver(trips: DataFrame, zones: DataFrame, silver: str, checkpoint: s
     def extend(batch: DataFrame, batch_id: int) -> None:
         write_silver(batch, zones, BatchTable(silver, SILVER_SCHEMA).folder_for(batch.sparkSession, batch_id))
 
-    for_each_batch(trips, extend, checkpoint)
+    for_each_batch(trips, extend, checkpoint, owned=silver)
 
 
 def read_streamed_silver(spark: SparkSession, silver: str) -> DataFrame:
@@ -49,4 +49,4 @@ def refresh_gold(trips: DataFrame, zones: DataFrame, silver: str, gold: str, che
         totals = read_totals(batch.sparkSession, silver).where(is_among(MONTH, months))
         write_marts(totals, gold, write=replace_partitions)
 
-    for_each_batch(trips, refresh, checkpoint)
+    for_each_batch(trips, refresh, checkpoint, owned=silver)

@@ -1,22 +1,24 @@
 """Streams that judge single records: copies, reversals and late arrivals.
 
 A copy or a reversal may come any time after its original, so every record has to be remembered.
-That memory grows with the data, which is why it is kept in tables by pickup month and not in the
-executors' state stores. A batch reads only the months that it has records for.
+That memory grows with the data, which is why it is kept in tables and not in the executors' state
+stores. The tables hold fingerprints by pickup day, and a batch reads only the days that it has records for.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tripstrata.filesystem import require_location
+from tripstrata.functions import ColumnOrName
 from tripstrata.functions.clock import date_of, in_whole_seconds, interval
 from tripstrata.functions.money import is_positive
-from tripstrata.operators.broadcasts import broadcast_if_small, prefilter
-from tripstrata.operators.keyed import is_among, row_count
-from tripstrata.plans.silver import pickup_months, with_month
+from tripstrata.operators.broadcasts import broadcast_if_small
+from tripstrata.operators.keyed import distinct_values, is_among, row_count
+from tripstrata.plans.silver import with_month
 from tripstrata.schema import (
     DATE,
     DELIVERED_TRIP_SCHEMA,
@@ -31,34 +33,35 @@ from tripstrata.schema import (
     schema_of,
 )
 from tripstrata.sinks.batches import BatchTable
-from tripstrata.sinks.parquet import upsert
 from tripstrata.sources.parquet import read_if_present
 from tripstrata.streaming.batches import for_each_batch, run_available
+from tripstrata.workspace import materialize
 
 _PAIR_KEY = (*RIDE, "amount")
-_PAIR_SCHEMA = StructType(
-    [
-        *(TRIP_SCHEMA[name] for name in RIDE),
-        *schema_of(amount=DOUBLE, charge_delivery_id=LONG, reversal_delivery_id=LONG),
-    ]
-)
+_SIDES = ("charge_delivery_id", "reversal_delivery_id")
+_RIDE_AMOUNT_SCHEMA = StructType([*(TRIP_SCHEMA[name] for name in RIDE), StructField("amount", DOUBLE)])
+_PAIR_SCHEMA = StructType([*_RIDE_AMOUNT_SCHEMA, *(StructField(side, LONG) for side in _SIDES)])
+# Values count as equal if they share 128 bits of hash.
+_FINGERPRINT_SCHEMA = schema_of(pickup_date=DateType(), first_hash=LONG, second_hash=LONG)
+_HASHES = ["first_hash", "second_hash"]
+_LEDGER_SCHEMA = StructType([*_FINGERPRINT_SCHEMA, *schema_of(side=TEXT, delivery_id=LONG, ride=_RIDE_AMOUNT_SCHEMA)])
 _ROUTED_SCHEMA = StructType([*DELIVERED_TRIP_SCHEMA, *schema_of(age_seconds=LONG, lane=TEXT)])
 
 
 def drop_copies(trips: DataFrame, target: str, checkpoint: str) -> None:
-    """Append each distinct trip record to `target` the first time that it arrives."""
+    """Append each distinct trip record to `target` the first time that it arrives. Earlier records are not read."""
     table = _monthly_table(target, TRIP_SCHEMA)
+    seen = BatchTable(f"{require_location(target)}/_seen/fingerprints", _FINGERPRINT_SCHEMA, DATE)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        records = batch.select(*TRIP_COLUMNS, F.lit(False).alias("known"))
+        unseen = _fingerprinted(batch, TRIP_COLUMNS).dropDuplicates(_HASHES)
         if batch_id > 0:
-            known = prefilter(_earlier_rows(table, batch, batch_id), batch, RIDE)
-            records = records.union(known.select(*TRIP_COLUMNS, F.lit(True)))
-        # One aggregation drops the copies within the batch and those of earlier records.
-        unseen = records.groupBy(*TRIP_COLUMNS).agg(F.bool_or("known").alias("known")).where("NOT known")
-        table.write(with_month(unseen), batch_id)
+            known = seen.read(batch.sparkSession, before=batch_id).where(_on_days_of(batch, date_of(PICKUP_TIME)))
+            unseen = unseen.join(known, _HASHES, "left_anti")
+        added = _fingerprinted(table.write(with_month(unseen), batch_id), TRIP_COLUMNS)
+        seen.write(added.select(DATE, *_HASHES).hint("rebalance", DATE), batch_id)
 
-    for_each_batch(trips, append_unseen, checkpoint)
+    for_each_batch(trips.select(*TRIP_COLUMNS), append_unseen, checkpoint, owned=target)
 
 
 def read_distinct_trips(spark: SparkSession, target: str) -> DataFrame:
@@ -66,34 +69,39 @@ def read_distinct_trips(spark: SparkSession, target: str) -> DataFrame:
 
 
 def match_reversals(trips: DataFrame, target: str, checkpoint: str) -> None:
-    """Keep a table of the charges that have been reversed, whichever of the two came first.
+    """Find the charges that have been reversed, whichever of the two came first.
 
-    A pair is a ride and an amount that was both charged and reversed, with the lowest delivery of
-    each. `target` gets the `pairs` and a `ledger` of all amounts seen.
+    `target` gets a `ledger` with the two sides apart, and the `pairs` that each batch has found. A batch joins
+    its charges to the reversals of their days, and its reversals to the earlier charges of theirs.
     """
-    ledger = _monthly_table(f"{require_location(target)}/ledger", _PAIR_SCHEMA)
-    total, delivery = F.col("total_amount"), F.col("delivery_id")
-    sides = {"charge_delivery_id": F.when(total > 0, delivery), "reversal_delivery_id": F.when(total < 0, delivery)}
-    entries = trips.dropna(subset=RIDE).withColumns({"amount": F.abs(total), **sides}).where(is_positive("amount"))
+    ledger = BatchTable(f"{require_location(target)}/ledger", _LEDGER_SCHEMA, ("side", DATE))
+    total = F.col("total_amount")
+    entries = trips.dropna(subset=RIDE).withColumn("amount", F.abs(total)).where(is_positive("amount"))
+    # Of a charge the fingerprint is enough, since the reversal tells which ride it was.
+    entries = _fingerprinted(entries, _PAIR_KEY).withColumns(
+        {"side": F.when(total > 0, "charge").otherwise("reversal"), "ride": F.when(total < 0, F.struct(*_PAIR_KEY))}
+    )
+    is_charge = F.col("side") == "charge"
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        arrived = ledger.write(with_month(batch), batch_id)
-        known = _earlier_rows(ledger, arrived, batch_id)
-        seen = arrived.withColumn("arrived", F.lit(True)).unionByName(known.withColumn("arrived", F.lit(False)))
-        pairs = (
-            prefilter(seen, seen.where(F.isnotnull("reversal_delivery_id")), _PAIR_KEY)
-            .groupBy(*_PAIR_KEY, MONTH)
-            .agg(*(F.min(side).alias(side) for side in sides), F.bool_or("arrived").alias("arrived"))
-            .where("arrived")
-            .dropna(subset=list(sides))
-        )
-        upsert(pairs.drop("arrived"), f"{target}/pairs", _PAIR_KEY, MONTH)
+        lowest = batch.groupBy(DATE, *_HASHES, "side", "ride").agg(F.min("delivery_id").alias("delivery_id"))
+        arrived = ledger.write(lowest.hint("rebalance", "side", DATE), batch_id)
+        charges, reversals = arrived.where(is_charge), materialize(arrived.where(~is_charge), "reversals")
+        pairs = _pairs(charges, reversals)
+        if batch_id > 0:
+            earlier = ledger.read(batch.sparkSession, before=batch_id)
+            earlier_reversals = materialize(earlier.where(~is_charge & _on_days_of(charges, DATE)), "reversals")
+            earlier_charges = earlier.where(is_charge & _on_days_of(reversals, DATE))
+            pairs = pairs.union(_pairs(charges, earlier_reversals)).union(_pairs(earlier_charges, reversals))
+        _monthly_table(f"{target}/pairs", _PAIR_SCHEMA).write(with_month(pairs), batch_id)
 
-    for_each_batch(entries.select(*_PAIR_SCHEMA.names), match, checkpoint)
+    for_each_batch(entries.select(*_LEDGER_SCHEMA.names), match, checkpoint, owned=target)
 
 
 def read_reversal_pairs(spark: SparkSession, target: str) -> DataFrame:
-    return read_if_present(spark, f"{target}/pairs", _PAIR_SCHEMA)
+    """Each ride and amount that was both charged and reversed, with the lowest delivery of each over all batches."""
+    found = _monthly_table(f"{target}/pairs", _PAIR_SCHEMA).read(spark)
+    return found.groupBy(*_PAIR_KEY).agg(*(F.min(side).alias(side) for side in _SIDES))
 
 
 def route_by_age(
@@ -131,6 +139,19 @@ def _monthly_table(path: str, schema: StructType) -> BatchTable:
     return BatchTable(path, StructType([*schema, StructField(MONTH, TEXT)]), MONTH)
 
 
-def _earlier_rows(table: BatchTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """What earlier batches have stored for the months of this one."""
-    return table.read(batch.sparkSession, before=batch_id).where(is_among(MONTH, pickup_months(batch)))
+def _fingerprinted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the pickup date and two hashes. Spark's hash passes over nulls, so their places are hashed too."""
+    values = [*columns, *map(F.isnull, columns)]
+    hashes = {name: F.xxhash64(F.lit(seed), *values) for seed, name in enumerate(_HASHES)}
+    return rows.withColumns({DATE: date_of(PICKUP_TIME), **hashes})
+
+
+def _on_days_of(rows: DataFrame, day: ColumnOrName) -> Column:
+    return is_among(F.unix_date(DATE), distinct_values(rows, F.unix_date(day)))
+
+
+def _pairs(charges: DataFrame, reversals: DataFrame) -> DataFrame:
+    """Join ledger entries of both sides. A side has at most one entry for each fingerprint and batch."""
+    charge, reversal = (F.col("delivery_id").alias(side) for side in _SIDES)
+    reversals = broadcast_if_small(reversals.select(*_HASHES, "ride", reversal))
+    return charges.select(*_HASHES, charge).join(reversals, _HASHES).select("ride.*", *_SIDES)
