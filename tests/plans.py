@@ -2,12 +2,14 @@
 
 import io
 import re
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
 # The JVM interprets longer methods instead of compiling them, which is about ten times slower.
 LONGEST_COMPILED_METHOD = 8000
+_WINDOW_OVER_ALL_ROWS = r"Window .*\n.*Sort .*\n(.*(AQEShuffleRead|QueryStage).*\n)*.*Exchange SinglePartition"
 
 
 def explained(rows: DataFrame, mode: str = "simple") -> str:
@@ -17,10 +19,10 @@ def explained(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
-def assert_plan_scales(rows: DataFrame) -> None:
-    """The plan of computed rows has nothing that works only while the tables are small."""
-    plan = explained(rows)
-    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n(.*(AQEShuffleRead|QueryStage).*\n)*.*Exchange SinglePartition", plan)
+def assert_plan_scales(rows: DataFrame, written: Iterable[str] = ()) -> None:
+    """The plan of computed rows, and those `written` on the way, have nothing that works only on small tables."""
+    for plan in (explained(rows), *written):
+        assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+        assert not re.search(_WINDOW_OVER_ALL_ROWS, plan)
     method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen"))
     assert max(map(int, method_sizes), default=0) <= LONGEST_COMPILED_METHOD

@@ -10,10 +10,10 @@ QUERIES, STATEMENTS = all_queries(), all_statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
+def test_query_matches_its_statement(spark, data_dir, written, name):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, STATEMENTS[name], data_dir)
-    assert_plan_scales(result)
+    assert_plan_scales(result, written)
 
 
 @pytest.mark.parametrize("name", QUERIES)
