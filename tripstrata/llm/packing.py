@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import as_binary, bounded, spans, whole_text, with_id_schema
 from tripstrata.llm.packing_plan import Run, plan_packing
-from tripstrata.llm.tokenizing import Encoder, read_tokenizer
+from tripstrata.llm.tokenizing import ENCODER_BATCH_BYTES, Encoder, read_tokenizer
 from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.workspace import materialize
 
@@ -28,7 +28,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capa
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition, end_id)
-        for batch in bounded(batches):
+        for batch in bounded(batches, ENCODER_BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             n_pieces = -(-np.diff(offsets) // capacity)
             document, piece = np.repeat(np.arange(len(batch)), n_pieces), spans(0, n_pieces)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tripstrata import filesystem
 from tripstrata.llm.batches import as_binary, bounded, even_parts, offsets_of, whole_text
 from tripstrata.llm.sampling import bounded_sample
-from tripstrata.llm.tokenizing import ID_TYPE, Encoder, read_tokenizer
+from tripstrata.llm.tokenizing import ENCODER_BATCH_BYTES, ID_TYPE, Encoder, read_tokenizer
 
 _MAGIC = b"TOKZSTD1"
 _FRAMES = "shard int, doc_id long, n_tokens long, frame binary"
@@ -93,7 +93,7 @@ def write_token_store(
         encoder = Encoder(definition, end_id)
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)
-        for batch in bounded(batches):
+        for batch in bounded(batches, ENCODER_BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             frames = [compressor.compress(document) for document in np.split(ids.astype(id_type), offsets[1:-1])]
             shards = np.searchsorted(bounds, batch["doc_id"].fill_null(-(2**63)).to_numpy()).astype(np.int32)

@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a tokenizer file of the `tokenizers` library."""
 
 import os
+import re
 from collections.abc import Sequence
 from itertools import chain
 from pathlib import Path
@@ -10,10 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tripstrata.llm.batches import offsets_of, spans, split_words
+from tripstrata.llm.batches import as_binary, offsets_of, spans, split_words, utf8_bytes
 
 # How ids lie in every binary `ids` column: `numpy.frombuffer(ids, ID_TYPE)` reads one.
 ID_TYPE = np.dtype("<u4")
+# The remembered words are gone through once per batch, so batches should not be small.
+ENCODER_BATCH_BYTES = 8 * 2**20
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 64
 # Stands between words that are encoded in one call.
@@ -30,7 +33,8 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, and then `end_id`. Make one per task.
 
     Where a tokenizer drops white space, a text's ids are those of its words. Each distinct word is then
-    encoded once and remembered, which is several times faster. Other tokenizers get the whole texts.
+    encoded once and remembered, which is several times faster. If it also ignores capitals and splits off
+    punctuation, "Word," is encoded as the two words "word" and ",". Other tokenizers get the whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -43,6 +47,10 @@ class Encoder:
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self._separator, whole, *parts = self._lists([_SEPARATOR, _SPACING_PROBE, *_SPACING_PROBE.split()])
         self._drops_spacing = len(self._separator) == 1 and whole == list(chain.from_iterable(parts))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._ignores_sentence_style = all(re.fullmatch(r"[<\[]\S*[>\]]", token) for token in added) and (
+            self._lists(_without_sentence_style(pa.array([_SPACING_PROBE])).to_pylist()) == [whole]
+        )
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +59,7 @@ class Encoder:
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
+        words = split_words(_without_sentence_style(texts) if self._ignores_sentence_style else texts)
         slots = self._remember(words.vocabulary.cast(pa.string()))
         starts = self._offsets[slots]
         lengths = (self._offsets[slots + 1] - starts)[words.codes]
@@ -92,3 +100,17 @@ class Encoder:
 
     def _lists(self, texts: Sequence[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _without_sentence_style(texts: pa.Array) -> pa.Array:
+    """Lower-case A to Z after white space, and detach a comma or full stop between a to z and white space."""
+    data, offsets = utf8_bytes(texts)
+    data = data.copy()
+    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    # What lies across the edge of a text is no neighbour.
+    spaces = spaces[~np.isin(spaces, offsets[:, None] + np.arange(-1, 2))]
+    after, before = data[spaces + 1], data[spaces - 1]
+    data[spaces[(after >= ord("A")) & (after <= ord("Z"))] + 1] += ord("a") - ord("A")
+    marks = spaces[(before == ord(",")) | (before == ord("."))] - 1
+    marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    return as_binary(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets)).view(pa.string())
