@@ -19,15 +19,16 @@ from tripstrata.llm.batches import map_texts, whole_text
 from tripstrata.llm.page_tree import BLOCKS, CONTAINERS, HEADINGS, Node, parse_page
 
 # Elements, and words in a class, id or role, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+_HEADER_WORDS = frozenset("banner header masthead".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation newsletter notice "
+    "ad ads advert advertisement adverts alert breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright dialog footer menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 _LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_TAGS = ("article", "main")
-_LONGEST_BYLINE = 60
+_LONGEST_BYLINE, _FEWEST_MENU_LINKS = 60, 5
 _LIST_TAGS = CONTAINERS - {"td"} | {"ul", "ol", "dl", "table"}
 
 
@@ -50,11 +51,12 @@ def main_text(html: str) -> str:
     body = nodes[0]
     densities = {node: composite_density(node, body) for node in _without_furniture(nodes)}
     sums = {node: _density_sum(node, densities) for node in densities if node.tag}
-    article = _article_around(max(_candidates(sums), key=sums.get), densities)
+    candidates = {node: sums[node] for node in _candidates(sums)}
+    article = _article_around(max(candidates, key=candidates.get), densities)
     threshold = min(densities[node] for node in _path(article))
     parts = [article]
     if article.parent:
-        dense = (node for node in article.parent.children if node in sums and densities[node] >= threshold)
+        dense = (node for node in article.parent.children if node in candidates and densities[node] >= threshold)
         joined = {article, *(node for node in dense if _continues(article, node, sums)), *_headline(article, sums)}
         parts = [node for node in article.parent.children if node in joined]
     blocks = (" ".join(block.split()) for part in parts for block in _blocks(part, densities, threshold))
@@ -84,15 +86,16 @@ def _without_furniture(nodes: list[Node]) -> Iterator[Node]:
 
 
 def _is_furniture(node: Node, body: Node, in_article: bool) -> bool:
+    # The id of a heading is made from its words, and a class within running text is mere style.
+    if node.tag in HEADINGS or node.tag not in BLOCKS and node.parent.tag not in CONTAINERS:
+        return False
     words = {word.lower() for word in _LABEL_WORD.findall(node.labels)}
-    if node.tag == "header" or "header" in words:
-        heads_text = node.parent is not body and any(other.tag == "p" for other in node.parent.children)
-        marked = not (in_article or node.has_headline and heads_text)
-    else:
-        marked = node.tag in _FURNITURE_TAGS
+    if node.tag == "header" or not words.isdisjoint(_HEADER_WORDS):
+        return not (in_article and "banner" not in words or node.has_headline and node.parent is not body)
+    if node.tag in _FURNITURE_TAGS:
+        return True
     # A form around the whole page, or a layout with a class such as "has-sidebar", is no furniture itself.
-    wraps_page = node.has_headline and 2 * _plain_chars(node) > _plain_chars(body) and node.tag != "header"
-    return (marked or not words.isdisjoint(_FURNITURE_WORDS)) and not wraps_page
+    return not node.has_headline and (node.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS))
 
 
 def _density_sum(node: Node, densities: dict[Node, float]) -> float:
@@ -141,7 +144,9 @@ def _article_around(densest: Node, densities: dict[Node, float]) -> Node:
         holds_most = 2 * _plain_chars(node) > _plain_chars(container)
         if node.tag in _ARTICLE_TAGS:
             return holds_most or node.has_headline
-        return holds_most and node.has_headline and not has_paragraphs
+        beside_menus = container.links - node.links >= _FEWEST_MENU_LINKS
+        has_text = any(child.chars and not child.has_headline for child in node.children)
+        return node.has_headline and has_text and not has_paragraphs and (holds_most or beside_menus)
 
     inner = [node for node in densities if node.tag in CONTAINERS and is_article(node) and container in _path(node)]
     return next((node for node in inner if node.tag == "article"), inner[-1] if inner else container)
@@ -176,7 +181,7 @@ def _blocks(root: Node, densities: dict[Node, float], threshold: float) -> Itera
             run = []
         if node not in densities:
             continue
-        if node.tag in _LIST_TAGS and densities[node] < threshold and node.link_chars > _plain_chars(node):
+        if densities[node] < threshold and _is_link_list(node):
             continue
         run.append(" " if node.tag == "br" else node.text)
         after_break = node.tag == "br" or after_break and not (node.text and node.chars)
@@ -185,6 +190,10 @@ def _blocks(root: Node, densities: dict[Node, float], threshold: float) -> Itera
         pending.extend(reversed(node.children))
 
 
+def _is_link_list(node: Node) -> bool:
+    return node.tag in _LIST_TAGS and node.links > 1 and node.link_chars > _plain_chars(node)
+
+
 def _path(node: Node | None) -> Iterator[Node]:
     """A node and its ancestors, up to the body."""
     while node:
