@@ -1,3 +1,3 @@
 """Bronze, silver and gold tables of taxi trips, and the analyses on top of them, in PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
