@@ -98,11 +98,11 @@ def test_a_common_length_is_ranked_in_groups_and_further_columns_are_carried(spa
     length = F.when(F.col("id") % 3 == 0, 5).otherwise(F.col("id") % 16 + 1).alias("length")
     clashing = [F.lit(1).alias(name) for name in ("rank", "row", "offset", "a.b")]
     pieces = spark.range(3000).select("id", length, *clashing)
-    packed = pack_pieces(pieces, 16, pieces_per_group=50)
+    packed = pack_pieces(pieces, 16)
     assert packed.columns == ["id", "length", "rank", "row", "a.b", "sequence_id", "offset", "fixed"]
     placed = sorted(packed.collect())
     assert_gapless(placed, 16)
-    assert placed == sorted(pack_pieces(pieces.repartition(3), 16, pieces_per_group=50).collect())
+    assert placed == sorted(pack_pieces(pieces.repartition(3), 16).collect())
     assert [piece.id for piece in placed] == list(range(3000))
 
 

@@ -15,6 +15,7 @@ from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.workspace import materialize
 
 _RUN_SCHEMA = pa.schema([(name, pa.bool_() if name == "fixed" else pa.int64()) for name in Run._fields])
+_GROUPS_PER_TASK = 8
 _PLACEMENT = ("sequence_id", "offset", "fixed")
 
 
@@ -47,27 +48,29 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capa
     return texts.mapInArrow(cut, with_id_schema(texts, "piece int, start long, length long, ids binary"))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_group: int = 2_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every row of `pieces` a `sequence_id`, and an `offset` there, by its `length`.
 
     The whole corpus is packed as one instance. Only the histogram of lengths leaves the executors, and
     `plan_packing` turns it into places for the first, second, ... piece of each length. The pieces are then
-    ranked in salted groups of about `pieces_per_group`, so that a common length is spread over many tasks.
+    ranked in salted groups, each a small part of a task's share, so a common length is spread over all tasks.
     `fixed` tells the sequences that the dominance reduction proved optimal from those that best fit filled.
 
     Other columns are carried along, and any that are named like the three new ones are replaced. Pieces of equal
     length are ranked by a hash of their values, and repeated rows each get a place. No rows give no sequences.
     A length that is null, or not between 1 and `capacity`, is an error.
     """
-    pieces = materialize(pieces.drop(*_PLACEMENT), "pieces")
+    spark, pieces = pieces.sparkSession, materialize(pieces.drop(*_PLACEMENT), "pieces")
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(valid_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     plan = pa.Table.from_pylist([run._asdict() for run in plan_packing(histogram, capacity)], _RUN_SCHEMA)
-    runs = pieces.sparkSession.createDataFrame(plan).withColumnRenamed("length", "run_length")
+    runs = spark.createDataFrame(plan).withColumnRenamed("length", "run_length")
 
-    n_salts = np.array([math.ceil(histogram.get(length, 1) / pieces_per_group) for length in range(capacity + 1)])
+    n_groups = _GROUPS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group_size = max(1.0, sum(histogram.values()) / n_groups)
+    n_salts = [math.ceil(histogram.get(length, 1) / group_size) for length in range(capacity + 1)]
     ranked = _ranked_within_length(pieces, n_salts)
     place = F.col("rank") - F.col("first_rank")
     in_run = (F.col("length") == F.col("run_length")) & (place >= 0) & (place < F.col("n_pieces"))
@@ -88,9 +91,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return assembled.toDF("sequence_id", "ids", "doc_ids", "offsets")
 
 
-def _ranked_within_length(pieces: DataFrame, n_salts: np.ndarray) -> DataFrame:
+def _ranked_within_length(pieces: DataFrame, n_salts: list[int]) -> DataFrame:
     """Each `row` with its `length` and its `rank`, from 0, among the rows of that length."""
-    salts = F.get(F.from_json(F.lit(str(n_salts.tolist())), "array<long>"), F.col("length").cast("int"))
+    salts = F.get(F.from_json(F.lit(str(n_salts)), "array<long>"), F.col("length").cast("int"))
     salted = pieces.select(F.struct("*").alias("row"), "length").withColumn("lot", F.xxhash64("row"))
     salted = salted.withColumn("salt", F.pmod("lot", salts))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
