@@ -200,3 +200,16 @@ def test_a_silver_table_of_another_job_is_left_alone(spark, site, zones):
     with pytest.raises(RuntimeError, match="another writer"):
         site.run()
     assert site.files("silver") == before
+
+
+def test_sources_and_lake_may_lie_on_a_file_system_that_only_spark_reaches(spark, site, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./site", tmp_path.as_uri())
+    remote = "viewfs://store/site"
+    site.publish("a.parquet", [trip(JANUARY, dolocationid=3), trip()])
+    site.reissue_february([trip(vendorid=2)])
+    site.lake = Lake.under(f"{remote}/lake")
+    site.sources = Sources(f"{remote}/published files", lookup=f"{remote}/zones.csv")
+    site.run()
+    site.list_zones(3)
+    site.sources = replace(site.sources, reissues={"2024-02": f"{remote}/reissue.parquet"})
+    site.run_and_expect([trip(JANUARY, dolocationid=3), trip(vendorid=2)])

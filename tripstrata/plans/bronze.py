@@ -10,7 +10,6 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from tripstrata.schema import DELIVERED_TRIP_SCHEMA, LONG, MONTH, PICKUP_TIME, T
 from tripstrata.sinks.journal import Journal
 from tripstrata.sinks.parquet import replace_table, set_aside
 from tripstrata.sources.layouts import list_files, read_files
-from tripstrata.sources.parquet import listed_rows, no_rows, read_declared, read_if_present, require_layout
+from tripstrata.sources.parquet import listed_rows, no_rows, read_if_present, read_partitions, require_layout
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +52,11 @@ class Landing:
 
     @property
     def folder(self) -> str:
-        # Whoever reads bronze as a plain table must not see a month twice.
-        return f"{'_reissues/' if self.reissued_month else ''}batch_id={self.batch_id}"
+        return f"batch_id={self.batch_id}"
+
+    def table(self, bronze: str) -> str:
+        """Reissues lie in a hidden table, since whoever reads bronze as it is must not see a month twice."""
+        return f"{bronze}/_reissues" if self.reissued_month else bronze
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
@@ -73,8 +75,10 @@ def read_ledger(spark: SparkSession, bronze: str) -> DataFrame:
 
 def read_trips_in_force(spark: SparkSession, bronze: str, ledger: Sequence[Landing], since: int = 0) -> DataFrame:
     """The trips that no refetch or reissue has replaced, with source file and month. Older batches are not opened."""
-    batches = (read_declared(spark, f"{bronze}/{landing.folder}", SOURCED_TRIP_SCHEMA) for landing in ledger[since:])
-    trips = reduce(lambda some, more: some.union(more), batches, no_rows(spark, SOURCED_TRIP_SCHEMA))
+    trips = no_rows(spark, SOURCED_TRIP_SCHEMA)
+    for table in {landing.table(bronze) for landing in ledger[since:]}:
+        batches = [landing.folder for landing in ledger[since:] if landing.table(bronze) == table]
+        trips = trips.union(read_partitions(spark, table, batches, SOURCED_TRIP_SCHEMA))
     return with_month(trips).where(~is_superseded(ledger))
 
 
@@ -200,7 +204,7 @@ def _open_ledger(spark: SparkSession, bronze: str) -> list[Landing]:
 
 
 def _commit(records: DataFrame, bronze: str, landing: Landing) -> None:
-    replace_table(records, f"{bronze}/{landing.folder}", SOURCE_FILE)
+    replace_table(records, f"{landing.table(bronze)}/{landing.folder}", SOURCE_FILE)
     Journal(bronze, Landing).commit(records.sparkSession, landing)
     set_aside(records.sparkSession, bronze, landing.replaced)
 

@@ -9,7 +9,7 @@ is retired: its valid rows pass into the new batch, and its files go to `SILVER.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
@@ -28,7 +28,7 @@ from tripstrata.schema import LONG, MONTH, MONTHLY_SILVER_SCHEMA, ROUTE, TEXT, Z
 from tripstrata.sinks.batches import claim_table
 from tripstrata.sinks.journal import Journal
 from tripstrata.sinks.parquet import replace_partitions, replace_table, set_aside
-from tripstrata.sources.parquet import no_rows, read_declared
+from tripstrata.sources.parquet import no_rows, read_declared, read_partitions
 from tripstrata.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -95,13 +95,13 @@ def update_gold(spark: SparkSession, silver: str, gold: str) -> None:
     due = list(takewhile(lambda batch: not all(map(partial(filesystem.exists, spark), markers(batch))), batches[::-1]))
     if not due:
         return
-    totals = _read_live(spark, f"{silver}/{_TOTALS}", _TOTALS_SCHEMA, batches)
+    live = _live_partitions(batches)
     if len(due) == len(batches):
-        write_marts(totals, gold)
+        write_marts(_read_totals(spark, silver, live), gold)
     else:
         months = {_month_folder(partition) for batch in due for partition in (*batch.written, *batch.retired)}
-        feeding = [partition for partition in _live_partitions(batches) if _month_folder(partition) in months]
-        write_marts(totals.where(is_among(_partition(), feeding)), gold, write=replace_partitions)
+        feeding = [partition for partition in live if _month_folder(partition) in months]
+        write_marts(_read_totals(spark, silver, feeding), gold, write=replace_partitions)
         emptied = [f"{mart.name}/{month}" for mart in MARTS for month in months - set(map(_month_folder, feeding))]
         set_aside(spark, gold, emptied, batches[-1].version)
     for marker in markers(batches[-1]):
@@ -119,23 +119,23 @@ def _rows_to_judge_again(
     spark: SparkSession, silver: str, batches: list[SilverBatch], ledger: list[Landing], changes: DataFrame | None
 ) -> tuple[list[str], DataFrame]:
     """The partitions to retire, and their trips that are still in force. If zones have changed, the orphans too."""
-    stored, last = _read_live(spark, silver, _ROW_SCHEMA, batches), batches[-1]
+    live, superseded, schema = _live_partitions(batches), is_superseded(ledger), _with_batch(_ROW_SCHEMA)
     # For each outdated partition, whether all of it is, so that it need not be read.
     outdated = {}
     if changes is not None and not (altered := changes.where("old_copies > 0")).isEmpty():
-        ends = stored.withColumn(ZONE_KEY, F.explode(F.array(*ROUTE)))
+        ends = read_partitions(spark, silver, live, schema).withColumn(ZONE_KEY, F.explode(F.array(*ROUTE)))
         affected = ends.join(broadcast_if_small(altered), ZONE_KEY, "left_semi")
         outdated |= dict.fromkeys(distinct_values(affected, _partition()), False)
-    if any(landing.replaced or landing.reissued_month for landing in ledger[last.landings :]):
-        totals, gone = _read_live(spark, f"{silver}/{_TOTALS}", _TOTALS_SCHEMA, batches), is_superseded(ledger)
-        shares = totals.groupBy(_partition()).agg(F.bool_and(gone), F.bool_or(gone).alias("some"))
+    if any(landing.replaced or landing.reissued_month for landing in ledger[batches[-1].landings :]):
+        totals = _read_totals(spark, silver, live).groupBy(_partition())
+        shares = totals.agg(F.bool_and(superseded), F.bool_or(superseded).alias("some"))
         outdated |= dict(fetch_partitions(shares.where("some").drop("some")))
 
-    rows = stored.where(is_among(_partition(), [partition for partition, wholly in outdated.items() if not wholly]))
+    rows = read_partitions(spark, silver, [partition for partition, wholly in outdated.items() if not wholly], schema)
     if changes is not None:
-        orphans = read_declared(spark, f"{silver}/{_ORPHANS}", stored.schema)
-        rows = rows.union(with_month(orphans.where(F.col("batch_id").between(last.zones_since, last.batch_id))))
-    return sorted(outdated), rows.where(~is_superseded(ledger))
+        waiting = [f"batch_id={batch.batch_id}" for batch in batches[batches[-1].zones_since :]]
+        rows = rows.union(with_month(read_partitions(spark, f"{silver}/{_ORPHANS}", waiting, schema)))
+    return sorted(outdated), rows.where(~superseded)
 
 
 def _write_batch(trips: DataFrame, zones: DataFrame, silver: str, batch_id: int, with_zones: bool) -> list[str]:
@@ -159,11 +159,15 @@ def _write_batch(trips: DataFrame, zones: DataFrame, silver: str, batch_id: int,
     return [f"{batch}/{_month_folder(found)}" for found in filesystem.matching(spark, f"{silver}/{batch}/{MONTH}=*")]
 
 
-def _read_live(spark: SparkSession, path: str, schema: StructType, batches: Sequence[SilverBatch]) -> DataFrame:
-    """Silver's rows or totals, with `batch_id`, in the partitions that are committed and not retired."""
-    rows = read_declared(spark, path, StructType([*schema, *schema_of(batch_id=LONG)]))
-    retired = [partition for batch in batches for partition in batch.retired]
-    return rows.where((F.col("batch_id") < len(batches)) & ~is_among(_partition(), retired))
+def _read_totals(spark: SparkSession, silver: str, partitions: Collection[str]) -> DataFrame:
+    """The stored totals of some partitions of silver."""
+    batches = {partition.partition("/")[0] for partition in partitions}
+    totals = read_partitions(spark, f"{silver}/{_TOTALS}", batches, _with_batch(_TOTALS_SCHEMA))
+    return totals.where(is_among(_partition(), partitions))
+
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema, *schema_of(batch_id=LONG)])
 
 
 def _live_partitions(batches: Sequence[SilverBatch]) -> set[str]:

@@ -1,5 +1,7 @@
 """Parquet scans, in batch and as a stream of files."""
 
+from collections.abc import Collection
+
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,14 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.options(**STRICT).schema(schema).parquet(path).select(*schema.names)
 
 
+def read_partitions(spark: SparkSession, path: str, folders: Collection[str], schema: StructType) -> DataFrame:
+    """Like `read_declared`, for some folders of a partitioned table. The others are not even listed."""
+    if not folders:
+        return no_rows(spark, schema)
+    reader = spark.read.options(**STRICT, basePath=path).schema(schema)
+    return reader.parquet(*(f"{path}/{folder}" for folder in sorted(folders))).select(*schema.names)
+
+
 def read_inferred(spark: SparkSession, pattern: str) -> DataFrame:
     """The files that match a path or glob pattern, with their own schema."""
     return spark.read.options(**STRICT).parquet(pattern)
@@ -52,9 +62,8 @@ def require_layout(spark: SparkSession, path: str, *allowed: str | None) -> str
 
     A table without files has the first of the allowed layouts.
     """
-    folders = filesystem.matching(spark, f"{path}/*=*")
-    found = {folder.rpartition("/")[2].partition("=")[0] for folder in folders}
-    if filesystem.matching(spark, f"{path}/*.parquet") != [name for name in folders if name.endswith(".parquet")]:
+    found = {folder.rpartition("/")[2].partition("=")[0] for folder in filesystem.matching(spark, f"{path}/*=*")}
+    if filesystem.matching(spark, f"{path}/*.parquet"):
         found.add(None)
     if filesystem.is_file(spark, path) or filesystem.exists(spark, f"{path}/_spark_metadata"):
         raise ValueError(f"{path} is a single file or belongs to a stream, so this job cannot change it")
