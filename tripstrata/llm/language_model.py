@@ -66,7 +66,7 @@ def encode_corpus(documents: DataFrame, training: Column) -> DataFrame:
     return materialize(blocks, "token-blocks", _ROW_GROUP_PER_BLOCK)
 
 
-def train_language_model(corpus: DataFrame, n_states: int = 8, passes: int = 6, seed: int = 0) -> LanguageModel:
+def train_language_model(corpus: DataFrame, n_states: int = 16, passes: int = 6, seed: int = 0) -> LanguageModel:
     """Count the words of all training rows of an encoded corpus, and fit the chain to them by Baum-Welch.
 
     In each pass, every task adds up the expected counts of its blocks, and Spark adds up the tasks.
