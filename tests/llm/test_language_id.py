@@ -61,9 +61,10 @@ def test_odd_rows_all_get_a_verdict(identify):
     assert {verdicts[doc_id] for doc_id in (20, 22, 23, None)} == {("en", True)} and verdicts[32] == ("fr", False)
 
 
-def test_without_labels_every_text_is_undetermined(spark):
-    documents = table(spark, "documents", [(1, prose(1))])
-    assert identify_languages(documents, learn_profiles(documents)).collect() == [(1, "und", 1.0, "und", False)]
+def test_without_labels_every_text_is_undetermined_and_kept_if_it_has_letters(spark):
+    documents = table(spark, "documents", [(1, prose(1)), (2, None)])
+    found = identify_languages(documents, learn_profiles(documents)).collect()
+    assert sorted(found) == [(1, "und", 1.0, "und", True), (2, "und", 0.0, "und", False)]
 
 
 def test_the_declared_language_is_read_from_markup(spark):

@@ -69,9 +69,10 @@ def identify_languages(
     least `min_confidence`. A host's prior is its votes plus `smoothing` votes in the proportions of its domain's
     prior, which rests on its suffix's and that on the corpus. No row's own vote counts for its groups.
 
-    A text without letters, null included, or unlike all known languages, is 'und' and not kept. A null or
-    unknown tag is no evidence, and rows without an address form one host. Ties go to the first language in the
-    alphabet. Repeated rows all vote and are all returned, whatever their ids. No rows give no rows.
+    A text without letters, null included, or unlike all known languages, is 'und' and not kept. If no
+    language is known, no text can be called foreign, and all with letters are kept. A null or unknown tag is no
+    evidence, and rows without an address form one host. Ties go to the first language in the alphabet.
+    Repeated rows all vote and are all returned, whatever their ids. No rows give no rows.
     """
     languages, nothing = profiles.languages, F.lit(None).cast("string")
     tag = primary_language(nothing if declared is None else declared)
@@ -94,7 +95,9 @@ def identify_languages(
         partial(_fuse, languages, by_tag, smoothing),
         with_id_schema(evidence, "language string, confidence double, text_language string"),
     )
-    wanted = F.col("language").isin(sorted(set(languages if accepted is None else accepted) - {UNDETERMINED}))
+    if accepted is None:
+        accepted = set(languages) - {UNDETERMINED} or languages
+    wanted = F.col("language").isin(sorted(accepted))
     return fused.withColumn("kept", wanted & (F.col("confidence") >= min_confidence))
 
 
