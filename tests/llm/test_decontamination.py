@@ -7,7 +7,7 @@ import regex
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import odd_documents, prose, table
-from tripstrata.llm.decontamination import find_leaks, flag_leaks
+from tripstrata.llm.decontamination import LeakSearch, drop_leaking, find_leaks, flag_leaks
 from tripstrata.llm.queries import contaminated_documents
 from tripstrata.llm.tables import read_table
 
@@ -47,7 +47,10 @@ def test_the_search_equals_brute_force(spark, threshold, block_bytes):
     tables = table(spark, "documents", documents), table(spark, "benchmark", items)
     expected = all_leaks(documents, items, threshold)
     assert len(expected) > 30
-    assert_same_rows(find_leaks(*tables, min_containment=threshold, block_bytes=block_bytes), expected)
+    search = LeakSearch(min_containment=threshold, block_bytes=block_bytes)
+    assert_same_rows(find_leaks(*tables, search), expected)
+    clean = [row for row in documents if not all_leaks([row], items, threshold)]
+    assert_same_rows(drop_leaking(*tables, search), table(spark, "documents", clean))
 
 
 def test_every_row_is_flagged_or_cleared_and_ties_go_to_the_smallest_item(spark):

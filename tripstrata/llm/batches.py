@@ -29,7 +29,7 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("text")
 
 
-def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
+def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Iterable], columns: str) -> DataFrame:
     """Replace the non-null `text` of `rows` by `columns`, which `compute` returns for each batch of texts."""
     computed = StructType.fromDDL(columns)
     fields = to_arrow_schema(computed)
@@ -44,6 +44,16 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
     return rows.mapInArrow(task, StructType([*rows.drop("text").schema, *computed]))
 
 
+def filter_texts(rows: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose `text`, null as empty, `keeps` accepts. No row is shuffled, and no other column leaves the JVM."""
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array(keeps(part["text"])) for part in bounded([pa.record_batch({"text": texts})])])
+
+    return rows.where(is_kept(whole_text()))
+
+
 def with_id_schema(rows: DataFrame, columns: str) -> StructType:
     """The `doc_id` of `rows`, whatever its type, followed by `columns`."""
     return StructType([rows.schema["doc_id"], *StructType.fromDDL(columns)])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from tripstrata.llm.batches import Words, bounded, offsets_of, owners, spans, split_words, whole_text
+from tripstrata.llm.batches import Words, bounded, filter_texts, offsets_of, owners, spans, split_words, whole_text
 from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.operators.keyed import null_safe_join
 from tripstrata.workspace import materialize
@@ -49,50 +49,60 @@ class _Partition:
     sieve: np.ndarray
 
 
+@dataclass(frozen=True)
+class LeakSearch:
+    """A document leaks an item if it has at least the share `min_containment` of its distinct word shingles.
+
+    Case, and all but letters and digits, are ignored. A pair on the threshold is missed with at most
+    `miss_probability`. The benchmark is indexed in blocks of about `block_bytes`, each run against all documents.
+    """
+
+    shingle_words: int = 5
+    min_containment: float = 0.8
+    miss_probability: float = 1e-9
+    block_bytes: int = 32 * 2**20
+
+    def __post_init__(self) -> None:
+        if not 0 < self.min_containment <= 1:
+            raise ValueError(f"min_containment must be above 0 and at most 1, not {self.min_containment}")
+
+    def multipliers(self) -> np.ndarray:
+        """One odd number for each hash function."""
+        n_hashes = math.ceil(math.log(self.miss_probability) / math.log(1 - self.min_containment / 2))
+        return np.random.default_rng(0).integers(2**32, size=n_hashes, dtype=np.uint32) | np.uint32(1)
+
+
 @dataclass(frozen=True)
 class _Index:
+    search: LeakSearch
+    multipliers: np.ndarray
     item_ids: pa.Array
     words: Words
-    shingle_words: int
-    multipliers: np.ndarray
     partitions: list[_Partition]
 
 
-def find_leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    shingle_words: int = 5,
-    min_containment: float = 0.8,
-    miss_probability: float = 1e-9,
-    block_bytes: int = 32 * 2**20,
-) -> DataFrame:
-    """The pairs `doc_id`, `item_id` whose `containment` is at least `min_containment`.
-
-    That is the exact share of the item's distinct word shingles that the document's whole `text` has, ignoring
-    case and all but letters and digits. A pair on the threshold is missed with at most `miss_probability`.
-    The benchmark is indexed in blocks of about `block_bytes`, and each block is run against all documents.
+def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """The pairs `doc_id`, `item_id` in which the whole `text` of one leaks the other, with the exact `containment`.
 
     A text shorter than a shingle is one shingle, so such an item is found only in a document that is just that.
     Texts without words, null included, match nothing. Repeated items count once. Each row of `documents` is
     searched, and null ids are reported like any other. If either table is empty, so is the result.
     """
-    if not 0 < min_containment <= 1:
-        raise ValueError(f"min_containment must be above 0 and at most 1, not {min_containment}")
-    n_hashes = math.ceil(math.log(miss_probability) / math.log(1 - min_containment / 2))
-    multipliers = np.random.default_rng(0).integers(2**32, size=n_hashes, dtype=np.uint32) | np.uint32(1)
     texts = documents.select("doc_id", whole_text())
-    items = materialize(benchmark.select("item_id", whole_text()).distinct(), "items")
-    size = items.agg(F.sum(F.octet_length("text") + _SIGNATURE_BYTES)).first()[0] or 1
-    n_blocks = math.ceil(size / block_bytes)
-    schema = StructType([texts.schema["doc_id"], items.schema["item_id"], StructField("containment", DoubleType())])
-    found = []
-    for block in range(n_blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        search = partial(_search, _build_index(chosen, shingle_words, multipliers), min_containment)
-        found.append(materialize(texts.mapInArrow(search, schema), "leaks"))
+    schema = StructType([texts.schema["doc_id"], benchmark.schema["item_id"], StructField("containment", DoubleType())])
+    indexes = _index_in_blocks(benchmark, search)
+    found = (materialize(texts.mapInArrow(partial(_report, index), schema), "leaks") for index in indexes)
     return reduce(lambda some, more: some.union(more), found)
 
 
+def drop_leaking(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """The rows in which `find_leaks` finds nothing, with all their columns."""
+    for block, index in enumerate(_index_in_blocks(benchmark, search)):
+        # Storing what a block has left keeps a task from needing two indexes at once.
+        documents = filter_texts(materialize(documents, "unleaked") if block else documents, partial(_is_clean, index))
+    return documents
+
+
 def flag_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """Each row's `doc_id`, whether it is `contaminated`, by how many items, and its best `containment`.
 
@@ -109,9 +119,17 @@ def flag_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment", "best_item")
 
 
-def _build_index(items: pa.Table, shingle_words: int, multipliers: np.ndarray) -> _Index:
-    words = _plain_words(items["text"].combine_chunks())
-    hashes, offsets = _shingle_hashes(words, shingle_words)
+def _index_in_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[_Index]:
+    items = materialize(benchmark.select("item_id", whole_text()).distinct(), "items")
+    size = items.agg(F.sum(F.octet_length("text") + _SIGNATURE_BYTES)).first()[0] or 1
+    n_blocks = math.ceil(size / search.block_bytes)
+    lot = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    return (_build_index(items.where(lot == block).toArrow(), search) for block in range(n_blocks))
+
+
+def _build_index(items: pa.Table, search: LeakSearch) -> _Index:
+    words, multipliers = _plain_words(items["text"].combine_chunks()), search.multipliers()
+    hashes, offsets = _shingle_hashes(words, search.shingle_words)
     distinct = np.unique(owners(offsets) << 32 | hashes)
     worded, sizes = np.unique(distinct >> 32, return_counts=True)
     minima = np.stack([np.minimum.reduceat(hashes * multiplier, offsets[worded]) for multiplier in multipliers])
@@ -122,42 +140,47 @@ def _build_index(items: pa.Table, shingle_words: int, multipliers: np.ndarray) -
         order, sieve = np.argsort(keys), np.zeros(_SIEVE_SIZE, bool)
         sieve[keys % _SIEVE_SIZE] = True
         partitions.append(_Partition(tile, keys[order], np.tile(worded[tiles == tile], len(multipliers))[order], sieve))
-    return _Index(items["item_id"].combine_chunks(), words, shingle_words, multipliers, partitions)
+    return _Index(search, multipliers, items["item_id"].combine_chunks(), words, partitions)
 
 
-def _search(index: _Index, min_containment: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _report(index: _Index, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
-        words = _plain_words(batch["text"])
-        hashes, offsets = _shingle_hashes(words, index.shingle_words)
-        candidates = set()
-        for partition in index.partitions:
-            candidates.update(_candidates(partition, index.multipliers, min_containment, hashes, offsets))
-        leaks = []
-        for document, pairs in groupby(sorted(candidates), itemgetter(0)):
-            present = _shingles(words, document, index.shingle_words)
-            for _, item in pairs:
-                wanted = _shingles(index.words, item, index.shingle_words)
-                if (containment := len(wanted & present) / len(wanted)) >= min_containment:
-                    leaks.append((document, item, containment))
-        if leaks:
+        if leaks := list(_leaks(index, batch["text"])):
             rows, items, shares = map(list, zip(*leaks))
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"].take(rows), "item_id": index.item_ids.take(items), "containment": shares}
             )
 
 
+def _is_clean(index: _Index, texts: pa.Array) -> np.ndarray:
+    return ~np.isin(np.arange(len(texts)), [document for document, _, _ in _leaks(index, texts)])
+
+
+def _leaks(index: _Index, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
+    """The number of a text, that of an item, and their containment, for the candidates that the words confirm."""
+    words, width = _plain_words(texts), index.search.shingle_words
+    hashes, offsets = _shingle_hashes(words, width)
+    candidates = {pair for partition in index.partitions for pair in _candidates(index, partition, hashes, offsets)}
+    for document, pairs in groupby(sorted(candidates), itemgetter(0)):
+        present = _shingles(words, document, width)
+        for _, item in pairs:
+            wanted = _shingles(index.words, item, width)
+            if (containment := len(wanted & present) / len(wanted)) >= index.search.min_containment:
+                yield document, item, containment
+
+
 def _candidates(
-    partition: _Partition, multipliers: np.ndarray, min_containment: float, hashes: np.ndarray, offsets: np.ndarray
+    index: _Index, partition: _Partition, hashes: np.ndarray, offsets: np.ndarray
 ) -> Iterator[tuple[int, int]]:
     """The documents and items such that a tile of one and the other have the same minimum under a hash function."""
     sizes = np.diff(offsets)
     # A document with too few shingles cannot contain any item of this partition.
-    n_tiles = np.where(sizes / partition.tile >= min_containment, -(-sizes // partition.tile), 0)
+    n_tiles = np.where(sizes / partition.tile >= index.search.min_containment, -(-sizes // partition.tile), 0)
     document = owners(offsets_of(n_tiles))
     starts = offsets[document] + partition.tile * spans(0, n_tiles)
     # One column per tile. A document's last tile is filled up with its last shingle.
     tiles = hashes[np.minimum(starts + np.arange(partition.tile)[:, None], offsets[document + 1] - 1)]
-    for number, multiplier in enumerate(multipliers):
+    for number, multiplier in enumerate(index.multipliers):
         minima = (tiles * multiplier).min(axis=0)
         hits = np.flatnonzero(partition.sieve[minima & np.uint32(_SIEVE_SIZE - 1)])
         keys = number << 32 | minima[hits].astype(np.int64)

@@ -1,13 +1,13 @@
 """Quality rules: two fixed ones, and then those that boosted trees learn from document statistics."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import map_texts, whole_text
+from tripstrata.llm.batches import filter_texts, map_texts, whole_text
 from tripstrata.llm.boosted_trees import Forest, fit_forest
 from tripstrata.llm.text_statistics import FEATURES, count_texts, features_of, labelled_features
 
@@ -25,9 +25,26 @@ DIRECTIONS = {
 _REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+@dataclass(frozen=True)
+class QualityRules:
+    """A text is kept if it has `min_words`, at most `max_repeat_percent` of them repeated, and `min_score`."""
+
+    trees: Forest
+    min_words: int = 50
+    max_repeat_percent: int = 50
+    min_score: float = 0.5
+
+    def judge(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        counts = count_texts(texts)
+        words, score = counts["n_words"], self.trees.predict(features_of(counts))
+        failed = (words < self.min_words) | (100 * counts["n_repeat_words"] > self.max_repeat_percent * words)
+        verdict = {"base_failed": failed, "kept": ~failed & (score >= self.min_score), "score": score}
+        return {name: counts[name] for name in _REPORTED} | verdict
+
+
 def learn_rules(
     documents: DataFrame, labels: DataFrame, directions: Mapping[str, int] = DIRECTIONS, max_training_rows: int = 20_000
-) -> Forest:
+) -> QualityRules:
     """Fit monotonic trees to the `quality` of at most `max_training_rows` labelled documents.
 
     Without any usable label every score is one half, so that only the fixed rules reject.
@@ -35,28 +52,24 @@ def learn_rules(
     if unknown := directions.keys() - FEATURES.keys():
         raise ValueError(f"no such features: {sorted(unknown)}")
     features, quality = labelled_features(documents, labels, max_training_rows)
-    return fit_forest(features, quality, [directions.get(name, 0) for name in FEATURES])
+    return QualityRules(fit_forest(features, quality, [directions.get(name, 0) for name in FEATURES]))
 
 
-def apply_rules(
-    documents: DataFrame, rules: Forest, min_words: int = 50, max_repeat_percent: int = 50, min_score: float = 0.5
-) -> DataFrame:
+def apply_rules(documents: DataFrame, rules: QualityRules) -> DataFrame:
     """Measure and judge the whole `text` of every row, in one pass without a shuffle.
 
     Beside `doc_id` and `n_words` come the code points in words (`word_chars`), the characters of `#*$%&|<>`
     (`n_symbols`), the lines with a word that equal an earlier line (`n_dup_lines`), and the words in three-word
     windows that the text has more than once (`n_repeat_words`). `base_failed` marks too few words or too many
-    repeated ones. A row is `kept` if it has not failed so and the trees' `score` is at least `min_score`.
+    repeated ones. A row is `kept` if it has not failed so and the trees' `score` is high enough.
 
-    A null or empty text has no words and fails. Each row is judged alone, whatever its id. No rows give no rows.
+    A null or empty text has no words and fails. A value on a limit passes. Each row is judged alone, whatever
+    its id and however often it is repeated. No rows give no rows.
     """
+    columns = ", ".join([*(f"{name} long" for name in _REPORTED), "base_failed boolean, kept boolean, score double"])
+    return map_texts(documents.select("doc_id", whole_text()), lambda texts: rules.judge(texts).values(), columns)
 
-    def judge(texts: pa.Array) -> list[np.ndarray]:
-        counts = count_texts(texts)
-        return [*(counts[name] for name in _REPORTED), rules.predict(features_of(counts))]
 
-    columns = ", ".join([*(f"{name} long" for name in _REPORTED), "score double"])
-    judged = map_texts(documents.select("doc_id", whole_text()), judge, columns)
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    kept = ~failed & (F.col("score") >= min_score)
-    return judged.select("doc_id", *_REPORTED, failed.alias("base_failed"), kept.alias("kept"), "score")
+def drop_rejected(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """The rows that `apply_rules` keeps, with all their columns."""
+    return filter_texts(documents, lambda texts: rules.judge(texts)["kept"])

@@ -73,7 +73,7 @@ def write_token_store(
     first. Rows with the same id are all stored, in the order of their frames. No rows give an empty store.
     """
     spark = documents.sparkSession
-    folder = _qualified(spark, folder)
+    folder = filesystem.qualified(spark, folder)
     if filesystem.matching(spark, f"{folder}/*"):
         raise FileExistsError(f"{folder} is not empty")
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
@@ -119,7 +119,7 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
     `where` selects by `doc_id` or `n_tokens` in the index, and only the chosen frames are read. `ids` are
     little-endian 32-bit integers. A damaged frame, or a shard made with another dictionary, raises an error.
     """
-    folder = _qualified(spark, folder)
+    folder = filesystem.qualified(spark, folder)
     manifest = Manifest(**json.loads(_read_file(f"{folder}/manifest.json")))
     dictionary = _read_file(f"{folder}/dictionary.zdict")
     if hashlib.sha256(dictionary).hexdigest() != manifest.dictionary_sha256:
@@ -218,12 +218,6 @@ def _header(dictionary: bytes) -> bytes:
     return _MAGIC + hashlib.sha256(dictionary).digest()
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with its scheme, so that Spark and pyarrow mean the same place."""
-    storage, location = filesystem.resolve(spark, filesystem.require_location(folder))
-    return storage.makeQualified(location).toString()
-
-
 def _locate(location: str) -> tuple[FileSystem, str]:
     if location.startswith("file:"):
         return FileSystem.from_uri(re.sub("^file:/+", "/", location))
