@@ -9,11 +9,11 @@ Texts are read whole, a null text is the empty one, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.llm.decontamination import find_leaks
+from tripstrata.llm.decontamination import drop_leaking
 from tripstrata.llm.language_id import identify_languages
 from tripstrata.llm.language_profiles import learn_profiles
 from tripstrata.llm.packing import cut_into_pieces, pack_pieces
-from tripstrata.llm.quality_rules import apply_rules, learn_rules
+from tripstrata.llm.quality_rules import drop_rejected, learn_rules
 from tripstrata.llm.queries import default_tokenizer
 from tripstrata.llm.simhash import simhash_groups
 from tripstrata.llm.tables import read_table
@@ -23,8 +23,7 @@ from tripstrata.workspace import materialize
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are short or repetitive, empty ones included, or that the rules learned from `labels` reject."""
-    verdicts = apply_rules(keyed(docs), learn_rules(docs, read_table(spark, sf_dir, "labels")))
-    return without(docs, verdicts.where(~F.col("kept")))
+    return drop_rejected(docs, learn_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that contain an item of `benchmark`. Empty texts contain none."""
-    return without(docs, find_leaks(keyed(docs), read_table(spark, sf_dir, "benchmark")))
+    return drop_leaking(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
