@@ -39,6 +39,7 @@ _INDEX = "doc_id long, shard int, file string, offset long, n_bytes long, n_toke
 # A longer document is its own best dictionary.
 _SHORT_DOCUMENT_BYTES = 8192
 _FEWEST_TRAINING_SAMPLES = 16
+_SAMPLED_IDS_PER_SHARD = 32
 _TOKENS_PER_BATCH = 2**21
 
 
@@ -58,7 +59,7 @@ def write_token_store(
     folder: str,
     tokenizer_path: str,
     end_id: int,
-    documents_per_shard: int = 20_000,
+    documents_per_shard: int = 50_000,
     dictionary_bytes: int = 2**16,
     dictionary_sample: int = 2_000,
     level: int = 3,
@@ -143,9 +144,9 @@ def _train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:
 
 def _shard_bounds(texts: DataFrame, n_shards: int) -> np.ndarray:
     """The last id of every shard but the last. A range partitioning would encode all texts just to sample them."""
-    shares = (np.arange(1, n_shards + 1) / n_shards).tolist()
-    quantiles = texts.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * n_shards))).first()[0]
-    return np.unique(np.array(quantiles or [], np.int64)[:-1])
+    ids = bounded_sample(texts.select("doc_id").dropna(), _SAMPLED_IDS_PER_SHARD * n_shards).toArrow()["doc_id"]
+    ids = np.sort(ids.to_numpy())
+    return np.unique(ids[np.arange(1, n_shards) * len(ids) // n_shards]) if len(ids) else ids
 
 
 def _write_shard(folder: str, header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
