@@ -96,7 +96,7 @@ def test_sequences_hold_every_token_of_odd_rows(spark, encode):
 
 def test_a_common_length_is_ranked_in_groups_and_further_columns_are_carried(spark):
     length = F.when(F.col("id") % 3 == 0, 5).otherwise(F.col("id") % 16 + 1).alias("length")
-    clashing = [F.lit(1).alias(name) for name in ("rank", "row", "offset", "a.b")]
+    clashing = [F.create_map("id", "id").alias(name) for name in ("rank", "row", "offset", "a.b")]
     pieces = spark.range(3000).select("id", length, *clashing)
     packed = pack_pieces(pieces, 16)
     assert packed.columns == ["id", "length", "rank", "row", "a.b", "sequence_id", "offset", "fixed"]

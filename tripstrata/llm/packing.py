@@ -94,7 +94,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _ranked_within_length(pieces: DataFrame, n_salts: list[int]) -> DataFrame:
     """Each `row` with its `length` and its `rank`, from 0, among the rows of that length."""
     salts = F.get(F.from_json(F.lit(str(n_salts)), "array<long>"), F.col("length").cast("int"))
-    salted = pieces.select(F.struct("*").alias("row"), "length").withColumn("lot", F.xxhash64("row"))
+    hashable = [F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind]
+    salted = pieces.select(F.struct("*").alias("row"), "length").withColumn("lot", F.xxhash64(*hashable))
     salted = salted.withColumn("salt", F.pmod("lot", salts))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     groups = materialize(salted.groupBy("length", "salt").count().withColumn("count", before), "piece-groups")
