@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 # The working arrays of a task are some tens of times as large as its text.
 BATCH_BYTES = 2 * 2**20
+_SENT_BYTES_SETTING, _SENT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
 
 
 class Words(NamedTuple):
@@ -29,6 +30,17 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("text")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send rows to Python a few megabytes at a time from now on, unless it has its own setting.
+
+    By default a batch takes 64 MB, and the JVM and Python each keep several buffers of that size outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_SENT_BYTES_SETTING, None) is None:
+        settings.set(_SENT_BYTES_SETTING, _SENT_BYTES)
+    return rows
+
+
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Iterable], columns: str) -> DataFrame:
     """Replace the non-null `text` of `rows` by `columns`, which `compute` returns for each batch of texts."""
     computed = StructType.fromDDL(columns)
@@ -41,7 +53,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Iterable], columns:
                 result = result.append_column(field, pa.array(values, field.type))
             yield result.remove_column(batch.schema.get_field_index("text"))
 
-    return rows.mapInArrow(task, StructType([*rows.drop("text").schema, *computed]))
+    return in_small_batches(rows).mapInArrow(task, StructType([*rows.drop("text").schema, *computed]))
 
 
 def filter_texts(rows: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -51,7 +63,7 @@ def filter_texts(rows: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> Da
     def is_kept(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array(keeps(part["text"])) for part in bounded([pa.record_batch({"text": texts})])])
 
-    return rows.where(is_kept(whole_text()))
+    return in_small_batches(rows).where(is_kept(whole_text()))
 
 
 def with_id_schema(rows: DataFrame, columns: str) -> StructType:
@@ -64,6 +76,20 @@ def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) ->
     for batch in batches:
         for first, end in even_parts(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch.slice(first, end - first)
+    # The worker lives on after its task, and would keep what Arrow has allocated.
+    pa.default_memory_pool().release_unused()
+
+
+def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches into parts that hold just over `min_bytes`, and a last one with the rest."""
+    parts = []
+    for part in bounded(batches):
+        parts.append(part)
+        if sum(part.nbytes for part in parts) >= min_bytes:
+            parts = [pa.concat_batches(parts)]
+            yield parts.pop()
+    if parts:
+        yield pa.concat_batches(parts)
 
 
 def even_parts(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:

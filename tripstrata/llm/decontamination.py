@@ -24,7 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from tripstrata.llm.batches import Words, bounded, filter_texts, offsets_of, owners, spans, split_words, whole_text
+from tripstrata.llm.batches import (
+    Words,
+    bounded,
+    filter_texts,
+    in_small_batches,
+    offsets_of,
+    owners,
+    spans,
+    split_words,
+    whole_text,
+)
 from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.operators.keyed import null_safe_join
 from tripstrata.workspace import materialize
@@ -88,7 +98,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     Texts without words, null included, match nothing. Repeated items count once. Each row of `documents` is
     searched, and null ids are reported like any other. If either table is empty, so is the result.
     """
-    texts = documents.select("doc_id", whole_text())
+    texts = in_small_batches(documents.select("doc_id", whole_text()))
     schema = StructType([texts.schema["doc_id"], benchmark.schema["item_id"], StructField("containment", DoubleType())])
     indexes = _index_in_blocks(benchmark, search)
     found = (materialize(texts.mapInArrow(partial(_report, index), schema), "leaks") for index in indexes)

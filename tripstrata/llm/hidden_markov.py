@@ -8,7 +8,7 @@ import numpy as np
 
 from tripstrata.llm.batches import even_parts, offsets_of, owners, spans
 
-_SYMBOLS_AT_ONCE = 2**19
+_SYMBOLS_AT_ONCE = 2**17
 
 
 class Chain(NamedTuple):

@@ -25,14 +25,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tripstrata.llm.batches import bounded, offsets_of, range_sums, split_words, utf8_bytes, whole_text
+from tripstrata.llm.batches import (
+    gathered,
+    in_small_batches,
+    offsets_of,
+    range_sums,
+    split_words,
+    utf8_bytes,
+    whole_text,
+)
 from tripstrata.llm.hidden_markov import Chain, expected_counts, log10_likelihoods
 from tripstrata.workspace import materialize
 
 N_CLASSES = 2**14
 # No word is empty, so the empty string can stand for the end of a text. It has class 0 to itself.
 END = ""
-_BLOCK_BYTES = 16 * 2**20
+_BLOCK_BYTES = 13 * 2**20
 _BLOCK_COLUMNS = (
     "block long, training array<boolean>, lengths array<long>, codes binary, "
     "words array<string>, classes array<short>, counts array<long>"
@@ -62,7 +70,7 @@ def encode_corpus(documents: DataFrame, training: Column) -> DataFrame:
     """
     texts = documents.select("doc_id", whole_text(), F.coalesce(training, F.lit(False)).alias("training"))
     ids = StructField("doc_ids", ArrayType(texts.schema["doc_id"].dataType))
-    blocks = texts.mapInArrow(_encode_blocks, StructType([ids, *StructType.fromDDL(_BLOCK_COLUMNS)]))
+    blocks = in_small_batches(texts).mapInArrow(_encode_blocks, StructType([ids, *StructType.fromDDL(_BLOCK_COLUMNS)]))
     return materialize(blocks, "token-blocks", _ROW_GROUP_PER_BLOCK)
 
 
@@ -122,7 +130,7 @@ def spelling_classes(words: pa.Array) -> np.ndarray:
 
 
 def _encode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, _BLOCK_BYTES):
+    for batch in gathered(batches, _BLOCK_BYTES):
         words = split_words(pc.ascii_lower(batch["text"]))
         codes, lengths = np.insert(words.codes + 1, words.offsets[1:], 0), np.diff(words.offsets) + 1
         trains = np.repeat(batch["training"].to_numpy(zero_copy_only=False), lengths)

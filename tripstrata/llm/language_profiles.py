@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import bounded, range_sums, split_words, utf8_bytes, whole_text
+from tripstrata.llm.batches import bounded, in_small_batches, range_sums, split_words, utf8_bytes, whole_text
 from tripstrata.llm.sampling import bounded_sample
 from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.workspace import materialize
@@ -52,7 +52,7 @@ def learn_profiles(documents: DataFrame, max_training_rows: int = 20_000) -> Lan
     labelled = documents.select("doc_id", primary_language(F.col("lang")).alias("language"), whole_text()).dropna()
     chosen = materialize(bounded_sample(labelled.select("doc_id"), max_training_rows), "sample")
     sample = labelled.join(broadcast_if_small(chosen), "doc_id", "left_semi").drop("doc_id")
-    by_task = sample.mapInArrow(_count_trigrams, "language string, trigram long, count double")
+    by_task = in_small_batches(sample).mapInArrow(_count_trigrams, "language string, trigram long, count double")
     most = MAX_LANGUAGES * 2**_BUCKET_BITS + 1
     counted = by_task.groupBy("language", "trigram").agg(F.sum("count").alias("count")).limit(most).toArrow()
     languages, rows = np.unique(counted["language"].to_numpy(), return_inverse=True)

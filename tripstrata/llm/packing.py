@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import as_binary, bounded, spans, whole_text, with_id_schema
+from tripstrata.llm.batches import as_binary, bounded, in_small_batches, spans, whole_text, with_id_schema
 from tripstrata.llm.packing_plan import Run, plan_packing
 from tripstrata.llm.tokenizing import ENCODER_BATCH_BYTES, Encoder, read_tokenizer
 from tripstrata.operators.broadcasts import broadcast_if_small
@@ -44,7 +44,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capa
                 }
             )
 
-    texts = documents.select("doc_id", whole_text())
+    texts = in_small_batches(documents.select("doc_id", whole_text()))
     return texts.mapInArrow(cut, with_id_schema(texts, "piece int, start long, length long, ids binary"))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata import filesystem
-from tripstrata.llm.batches import as_binary, bounded, even_parts, offsets_of, whole_text
+from tripstrata.llm.batches import as_binary, bounded, even_parts, in_small_batches, offsets_of, whole_text
 from tripstrata.llm.sampling import bounded_sample
 from tripstrata.llm.tokenizing import ENCODER_BATCH_BYTES, ID_TYPE, Encoder, read_tokenizer
 
@@ -77,7 +77,7 @@ def write_token_store(
     folder = filesystem.qualified(spark, folder)
     if filesystem.matching(spark, f"{folder}/*"):
         raise FileExistsError(f"{folder} is not empty")
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text())
+    texts = in_small_batches(documents.select(F.col("doc_id").cast("long"), whole_text()))
     definition = read_tokenizer(tokenizer_path)
     encoder = Encoder(definition, end_id)
     id_type = "<u2" if encoder.largest_id < 2**16 else "<u4"

@@ -16,7 +16,7 @@ from tripstrata.llm.batches import as_binary, offsets_of, spans, split_words, ut
 # How ids lie in every binary `ids` column: `numpy.frombuffer(ids, ID_TYPE)` reads one.
 ID_TYPE = np.dtype("<u4")
 # The remembered words are gone through once per batch, so batches should not be small.
-ENCODER_BATCH_BYTES = 8 * 2**20
+ENCODER_BATCH_BYTES = 4 * 2**20
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 64
 # Stands between words that are encoded in one call.
