@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.roles import join_roles
-from tripstrata.workspace import materialize
+from tripstrata.workspace import materialize, materialize_summary
 
 ENDS = {"source": "source", "target": "target"}
+_PASSES_PER_HASH = 4
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -21,17 +22,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the undirected edges `source`, `target`, with one member as its `component`.
 
     In every pass each node joins the neighbour, or itself, that hashes lowest, and the edges are
-    renamed accordingly. A constant share of the nodes goes each time, so even a long chain takes
-    logarithmically many passes, and finished components drop out. The hashes make reruns agree.
+    renamed accordingly. A constant share of the nodes goes with each new hash function, so even a long
+    chain takes logarithmically many passes, and finished components drop out. A function is kept for a few
+    passes, in which a crowd around a hub collapses into its lowest node. The hashes make reruns agree.
     """
     edges = materialize(edges, "edges")
     passes = []
-    for seed in count():
-        leaders = both_ways(edges).groupBy("source").agg(F.min(_ranked("target", seed)).alias("neighbour"))
-        leader = F.least("neighbour", _ranked("source", seed))["node"]
-        passes.append(materialize(leaders.select(F.col("source").alias("node"), leader.alias("component")), "leaders"))
+    for number in count():
+        seed = number // _PASSES_PER_HASH
+        lowest = both_ways(edges).groupBy("source").agg(F.min(_ranked("target", seed)).alias("neighbour"))
+        leaders = lowest.select("source", F.least("neighbour", _ranked("source", seed))["node"])
+        passes.append(materialize_summary(leaders.toDF("node", "component"), "leaders", edges))
         renamed = join_roles(edges, passes[-1], "node", ENDS).select("source_component", "target_component").toDF(*ENDS)
-        edges = materialize(renamed.where(F.col("source") != F.col("target")).distinct(), "edges")
+        edges = materialize_summary(renamed.where(F.col("source") != F.col("target")).distinct(), "edges", edges)
         if edges.isEmpty():
             break
 

@@ -52,6 +52,15 @@ def materialize(rows: DataFrame, purpose: str, options: Mapping[str, object] | N
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_summary(rows: DataFrame, purpose: str, source: DataFrame) -> DataFrame:
+    """`materialize` for rows that are at most about as large as the stored table `source`.
+
+    They are written by no more tasks than read that table. A session whose shuffle partitions are set for
+    far larger tables would otherwise scatter them over as many tiny files.
+    """
+    return materialize(rows.coalesce(max(1, source.rdd.getNumPartitions())), purpose)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. The lineage stays, so lost blocks are recomputed."""
