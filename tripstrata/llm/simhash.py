@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from tripstrata.llm.batches import map_texts, spans, whole_text
 from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.operators.components import connected_components
-from tripstrata.workspace import materialize
+from tripstrata.workspace import materialize, materialize_summary
 
 _FEWEST_CELL_BITS = 10
 _VARIANTS_PER_CELL = 2**21
@@ -49,15 +49,13 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: i
     component, unless that has no other. No rows give no rows.
     """
     prints = materialize(fingerprints(documents, shingle_words, seed), "fingerprints")
-    classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes")
+    stored = partial(materialize_summary, source=prints)
+    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes")
     components = connected_components(spanning_links(classes.select("fingerprint"), max_distance))
-    members = classes.join(components, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
-    members = materialize(members, "members")
-    names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = members.join(broadcast_if_small(materialize(names, "component-names")), "component")
-    named = materialize(named.select("fingerprint", "component_id"), "named-classes")
+    linked = stored(classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"), "linked-classes")
+    names = stored(linked.groupBy("component").agg(F.min("first_id").alias("lowest_id")), "component-names")
+    named = classes.join(linked.drop("first_id").join(broadcast_if_small(names), "component"), "fingerprint", "left")
+    named = stored(named.select("fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id")), "named")
     return prints.join(broadcast_if_small(named), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
