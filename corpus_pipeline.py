@@ -18,7 +18,7 @@ from tripstrata.llm.queries import default_tokenizer
 from tripstrata.llm.simhash import simhash_groups
 from tripstrata.llm.tables import read_table
 from tripstrata.llm.verdicts import keyed, one_of_each, without
-from tripstrata.workspace import materialize
+from tripstrata.workspace import materialize, materialize_summary
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = simhash_groups(keyed(docs), shingle_words=4, max_distance=4)
     rows = groups.groupBy("doc_id", "component_id").count()
     stays, repeated = F.col("doc_id") == F.col("component_id"), F.col("count") > 1
-    affected = materialize(rows.where(~stays | repeated), "duplicates")
+    affected = materialize_summary(rows.where(~stays | repeated), "duplicates", docs)
     return without(docs, affected).union(one_of_each(docs, affected.where(stays)))
 
 
