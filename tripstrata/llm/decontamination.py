@@ -130,7 +130,7 @@ def flag_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def _index_in_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[_Index]:
-    items = materialize(benchmark.select("item_id", whole_text()).distinct(), "items")
+    items = benchmark.select("item_id", whole_text()).distinct()
     size = items.agg(F.sum(F.octet_length("text") + _SIGNATURE_BYTES)).first()[0] or 1
     n_blocks = math.ceil(size / search.block_bytes)
     lot = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
