@@ -21,7 +21,8 @@ _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 64
 # Stands between words that are encoded in one call.
 _SEPARATOR = "\x01"
-_SPACING_PROBE = f" It's  one,\ttwo\r\n\n3 4\x0b{_SEPARATOR}\x0cend of the line. "
+# Shows what a tokenizer makes of white space, capitals and punctuation.
+_PROBE = f" It's  One, two. Three\t4\r\n\n5 6\x0b{_SEPARATOR}\x0cend of the line. "
 
 
 def read_tokenizer(path: str) -> str:
@@ -45,11 +46,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._end_id = end_id
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
-        self._separator, whole, *parts = self._lists([_SEPARATOR, _SPACING_PROBE, *_SPACING_PROBE.split()])
+        self._separator, whole, *parts = self._lists([_SEPARATOR, _PROBE, *_PROBE.split()])
         self._drops_spacing = len(self._separator) == 1 and whole == list(chain.from_iterable(parts))
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         self._ignores_sentence_style = all(re.fullmatch(r"[<\[]\S*[>\]]", token) for token in added) and (
-            self._lists(_without_sentence_style(pa.array([_SPACING_PROBE])).to_pylist()) == [whole]
+            self._lists(_without_sentence_style(pa.array([_PROBE])).to_pylist()) == [whole]
         )
         self._forget()
 
