@@ -31,6 +31,8 @@ LAYOUTS = {
     "hidden": f"<title>T</title><style>p {{}}</style><script>a = '</p>'</script><div>{TITLE}<!-- c -->{PARAGRAPHS}"
     f"<p hidden>{OTHER}</p><div style='display: none'>{OTHER}</div><form><p>{OTHER}</p></form></div>",
     "teasers": f"<div>{TITLE}{PARAGRAPHS}</div><div><article><a href='/'>Read on</a><p>Short teaser</article></div>",
+    "comments within": f"<article>{TITLE}{PARAGRAPHS}<div><h3>Replies</h3>{COMMENTS}</div></article>",
+    "rows": f"<div class='row'>{LINKS}</div><div class='row'>{TITLE}{PARAGRAPHS}</div><div class='row'>Imprint</div>",
     "long comments": f"<article>{TITLE}{PARAGRAPHS}</article><div>{f'<p>{OTHER}</p>' * 20}</div>",
 }
 

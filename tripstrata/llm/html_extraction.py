@@ -153,11 +153,11 @@ def _article_around(densest: Node, densities: dict[Node, float]) -> Node:
 
 
 def _continues(article: Node, sibling: Node, sums: dict[Node, float]) -> bool:
-    """Whether a sibling is more of the article: it looks the same, and unless that says little, weighs as much."""
+    """Whether a sibling is more of the article: it looks the same, and shares a class or weighs about as much."""
     alike = (sibling.tag, sibling.style_class) == (article.tag, article.style_class) and article.tag != "article"
-    if article.has_headline and article.tag != "section":
-        return alike and bool(article.style_class)
-    return alike and (bool(article.style_class) or article.tag == "section" or 2 * sums[sibling] >= sums[article])
+    signs = bool(article.style_class), 2 * sums[sibling] >= sums[article]
+    # What has a headline of its own is usually complete.
+    return alike and (article.tag == "section" or (all if article.has_headline else any)(signs))
 
 
 def _headline(article: Node, sums: dict[Node, float]) -> list[Node]:
@@ -173,7 +173,7 @@ def _headline(article: Node, sums: dict[Node, float]) -> list[Node]:
 
 def _blocks(root: Node, densities: dict[Node, float], threshold: float) -> Iterator[str]:
     """The runs of text between block boundaries, without furniture and without link lists below the threshold."""
-    pending, run, after_break = [None, *reversed(root.children)], [], False
+    pending, run, after_break = [None, *reversed(_without_closing_thread(root.children))], [], False
     while pending:
         node = pending.pop()
         if node is None or node.tag in BLOCKS or node.tag == "br" and after_break:
@@ -190,6 +190,12 @@ def _blocks(root: Node, densities: dict[Node, float], threshold: float) -> Itera
         pending.extend(reversed(node.children))
 
 
+def _without_closing_thread(nodes: list[Node]) -> list[Node]:
+    """Leave out comments that follow the last paragraph within the article's own element."""
+    end = max((place for place, node in enumerate(nodes) if node.tag == "p"), default=len(nodes))
+    return nodes[:end] + [node for node in nodes[end:] if not (node.tag in CONTAINERS and _is_thread(node))]
+
+
 def _is_link_list(node: Node) -> bool:
     return node.tag in _LIST_TAGS and node.links > 1 and node.link_chars > _plain_chars(node)
 
