@@ -36,7 +36,8 @@ def format_windows(
     of a window that is marked `over_budget`.
 
     A conversation is windowed in sections of `section_turns` turn numbers, so a huge one is spread over many
-    tasks. A section starts a new window, which gets its history like any other.
+    tasks. A section starts a new window, whose history comes from the `history_turns` numbers before it.
+    Gaps in the numbering lose no turn, but large ones make windows shorter.
 
     Null roles and texts are empty. Null turn numbers come last, and equal ones are ordered by role and text.
     Repeated rows are all turns. Rows with a null `conv_id` are one conversation. No rows give no windows.
