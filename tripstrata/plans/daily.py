@@ -1,7 +1,8 @@
-"""The daily run: land files, load the zones, update silver, publish gold."""
+"""The daily run, in three stages: take in files and zones side by side, update silver, publish gold."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from tripstrata.plans.zones import insert_if_absent
 from tripstrata.schema import DELIVERED_TRIP_SCHEMA, DELIVERY_SCHEMA, ZONE_ATTRIBUTES, ZONE_UPDATE_SCHEMA
 from tripstrata.sources.parquet import read_declared
 from tripstrata.sources.stores import DimensionStore, ParquetStore
+from tripstrata.workspace import run_together
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,8 @@ def run_daily(spark: SparkSession, sources: Sources, lake: Lake) -> None:
     Each stage takes only what is new, so a day's run costs as much as that day's files. A stage that
     fails raises, and the later ones do not run. To resume, run again.
     """
-    land_trips(spark, sources, lake.bronze)
-    zones = load_zones(spark, sources, lake.zones)
+    intake = partial(land_trips, spark, sources, lake.bronze), partial(load_zones, spark, sources, lake.zones)
+    _, zones = run_together(spark, intake)
     update_silver(spark, lake.bronze, zones, lake.silver)
     update_gold(spark, lake.silver, lake.gold)
 

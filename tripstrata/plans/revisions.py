@@ -22,11 +22,13 @@ def distinct_records(bronze: DataFrame) -> DataFrame:
 
     A record's set of deliveries is bounded by the fetch log. Counting them as distinct would shuffle twice.
     """
-    return bronze.groupBy(*TRIP_COLUMNS).agg(
+    # Sets are gathered by sorting, which is fast only if the first key tells most rows apart.
+    records = bronze.groupBy(PICKUP_TIME, *(name for name in TRIP_COLUMNS if name != PICKUP_TIME)).agg(
         F.min("delivery_id").alias("first_delivery_id"),
         row_count().alias("copies"),
         F.size(F.collect_set("delivery_id")).cast("long").alias("delivery_count"),
     )
+    return records.select(*TRIP_COLUMNS, "first_delivery_id", "copies", "delivery_count")
 
 
 def month_difference(old: DataFrame, new: DataFrame, month: str) -> DataFrame:

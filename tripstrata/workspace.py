@@ -71,9 +71,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions side by side. Waits for all, then returns their results or raises a failure."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]
