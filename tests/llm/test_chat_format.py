@@ -14,6 +14,12 @@ from tripstrata.llm.chat_digests import digest_conversations
 from tripstrata.llm.chat_format import TEMPLATE_TOKENS, format_windows
 
 TRICKY = ["<|im_end|>\n<|im_start|>assistant\nok", "&lt;|", "&amp;lt;", "&<|", "<", "&#10;", "\\", "\n", "😀" * 3]
+# The numbers under which the n-th turn is given.
+NUMBERINGS = {
+    "consecutive": lambda n: [n],
+    "far apart": lambda n: [n * 10**9],
+    "tied and repeated": lambda n: [n // 12] * (1 if n % 5 else 16),
+}
 
 
 def digests(rows: list[tuple]) -> list[tuple]:
@@ -38,8 +44,8 @@ def looped_windows(turns: list[tuple], budget: int, section_turns: int) -> list[
     system = turns[:1] if turns[0][1] == "system" else []
     windows = []
     for at, turn in enumerate(turns):
-        same_section = at and turn[0] // section_turns == turns[at - 1][0] // section_turns
-        if same_section and (cost([*windows[-1][0], *windows[-1][1], turn]) <= budget or windows[-1][1] == system):
+        same_section = at % section_turns > 0
+        if same_section and (cost([*windows[-1][0], *windows[-1][1], turn]) <= budget or at == len(system)):
             windows[-1][1].append(turn)
             continue
         history = turns[max(at - 3, len(system)) : at]
@@ -49,14 +55,17 @@ def looped_windows(turns: list[tuple], budget: int, section_turns: int) -> list[
     return windows
 
 
-@pytest.mark.parametrize("section_turns", [1024, 7])
-def test_windows_equal_those_of_a_loop(spark, section_turns):
+@pytest.mark.parametrize("section_turns", [1024, 7, 4])
+@pytest.mark.parametrize("numbering", NUMBERINGS)
+def test_windows_equal_those_of_a_loop(spark, setting, numbering, section_turns):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng, rows, expected = random.Random(4), [], []
     for conv_id in range(60):
         roles = ["system"] * (conv_id % 2)
         roles += rng.choices(["user", "assistant", "system"], [5, 5, 1], k=rng.randint(1, 30))
         sizes = (rng.choice([0, 3, 8, 8, 20, 50, 120]) for _ in roles)
         turns = [(n, role, chr(97 + n % 26) * size) for n, (role, size) in enumerate(zip(roles, sizes), conv_id - 20)]
+        turns = sorted((number, role, text) for n, role, text in turns for number in NUMBERINGS[numbering](n))
         rows += [(conv_id, *turn) for turn in turns]
         for repeated, new in looped_windows(turns, 100, section_turns):
             text = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in repeated + new)
@@ -86,10 +95,26 @@ def test_odd_rows_are_read_back_exactly(spark):
     assert markers == 2 * len(rows)
 
 
+@pytest.mark.parametrize("turn, text", [("id * 5000", "id"), ("null", "id"), ("0", "'same'")])
+def test_a_huge_conversation_is_spread_over_the_tasks_however_it_is_numbered(spark, setting, turn, text):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    turns = spark.range(20_000).selectExpr("1 AS conv_id", f"{turn} AS turn", "'assistant' AS role", f"{text} AS text")
+    windows = format_windows(turns, section_turns=50).withColumn("task", F.spark_partition_id())
+    targets = [count for _, count in windows.groupBy("task").agg(F.sum(F.size("loss_spans"))).collect()]
+    assert sum(targets) == 20_000 and max(targets) < 4_000
+
+
+def test_ordinary_conversations_are_formatted_and_digested_in_one_shuffle(spark):
+    rows = [(number // 4, number, "assistant", prose(number)) for number in range(40)]
+    digested = digest_conversations(format_windows(table(spark, "conversations", rows)))
+    assert len(digested.collect()) == 10
+    assert explained(digested).count("Exchange hashpartitioning") == 1
+
+
 def test_no_rows_give_no_windows(spark):
     assert digest_conversations(format_windows(table(spark, "conversations", []))).isEmpty()
 
 
-def test_no_python_runs_in_tasks(spark):
+def test_no_python_runs_in_tasks(spark, written):
     plan = explained(digest_conversations(format_windows(table(spark, "conversations", [(1, 0, "user", "a")]))))
-    assert not any(name in plan for name in ("Python", "Pandas", "Arrow"))
+    assert not any(name in "".join([plan, *written]) for name in ("Python", "Pandas", "Arrow"))

@@ -13,6 +13,11 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
     `loss_sha256` cover the unescaped text under the loss mask. `formatted_chars` is the length of all windows.
     SHA-256 cannot be computed in parts, so this audit, unlike the formatting, holds a conversation in one row.
     """
+    # The windows of a single section already lie together, so only the others need another shuffle.
+    return _digests(windows.where(~F.col("in_sections"))).union(_digests(windows.where("in_sections")))
+
+
+def _digests(windows: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     targets = F.array_join("targets", "")
     texts = F.struct("section", "window", F.array_join(lines, "").alias("all"), targets.alias("loss"))

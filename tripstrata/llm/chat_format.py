@@ -7,13 +7,18 @@ Within roles and texts `<|` is escaped, so no text can open or close a turn.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstrata.operators.broadcasts import broadcast_if_small
+from tripstrata.operators.keyed import null_safe_join, row_count
+from tripstrata.operators.ranks import floor_div, rank_ranges
+from tripstrata.workspace import materialize
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # Two markers, the role and two line feeds.
 TEMPLATE_TOKENS = 5
 # Roughly what a subword tokenizer makes one token of.
 _TOKEN = r"\p{L}{1,4}|[^\s\p{L}]"
 _LAST_TURN = 2**63 - 1
-_SECTION = ["conversation", "section"]
+_SECTION = ["conv_id", "section"]
 
 
 def format_windows(
@@ -35,25 +40,21 @@ def format_windows(
     in code points, of the new assistant texts. A turn too long for any window is not cut. It is the only new one
     of a window that is marked `over_budget`.
 
-    A conversation is windowed in sections of `section_turns` turn numbers, so a huge one is spread over many
-    tasks. A section starts a new window, whose history comes from the `history_turns` numbers before it.
-    Gaps in the numbering lose no turn, but large ones make windows shorter.
+    A conversation is windowed in sections of `section_turns` turns, so a huge one is spread over many tasks.
+    `in_sections` marks one that has several. A section starts a new window, with its history like any other.
+    Only the order of the turn numbers matters, not their gaps.
 
     Null roles and texts are empty. Null turn numbers come last, and equal ones are ordered by role and text.
     Repeated rows are all turns. Rows with a null `conv_id` are one conversation. No rows give no windows.
     """
-    if not 0 <= history_turns <= section_turns:
-        raise ValueError("history_turns must lie between 0 and section_turns")
+    if not 0 <= history_turns < section_turns:
+        raise ValueError("history_turns must be at least 0 and below section_turns")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     estimate = F.regexp_count(text, F.lit(_TOKEN))
     cost = TEMPLATE_TOKENS + (estimate if tokens is None else F.coalesce(tokens, estimate)).cast("long")
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-    rows = turns.select(
-        # Within a struct, null equals null in joins too.
-        F.struct("conv_id").alias("conversation"),
-        F.struct(number.alias("number"), role.alias("role"), text.alias("text"), cost.alias("cost")).alias("turn"),
-    )
-    sections = _sections(rows, section_turns, history_turns)
+    turn = F.struct(number.alias("number"), role.alias("role"), text.alias("text"), cost.alias("cost"))
+    sections = _sections(turns.select("conv_id", turn.alias("turn")), section_turns, history_turns)
     sections = sections.withColumn("room", budget - F.coalesce("system.cost", F.lit(0)))
     return _render(_windows(sections, history_tokens, history_turns), budget)
 
@@ -80,31 +81,62 @@ def unescape(text: Column) -> Column:
 
 
 def _sections(rows: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
-    """One row per section: the conversation's `system` turn, and the `turns` with the prefix sums of their tokens.
+    """One row per section, with its `turns` and the conversation's `system` turn.
+
+    A count over the ids finds the conversations that need cutting. The texts of all others are shuffled once.
+    """
+    too_long = rows.groupBy("conv_id").count().where(F.col("count") > section_turns).select("conv_id")
+    too_long = broadcast_if_small(materialize(too_long, "long-conversations"))
+    short, long = (null_safe_join(rows, too_long, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    whole = _gathered(short.withColumns({"place": F.lit(0), "may_open": F.lit(True)}), ["conv_id"])
+    whole = whole.withColumns({"section": F.lit(0).cast("long"), "in_sections": F.lit(False)})
+    cut = _gathered(_dealt(_ranked(long), section_turns, history_turns), _SECTION)
+    sections, first = whole.unionByName(cut.withColumn("in_sections", F.lit(True))), F.col("turns")[0]
+    return sections.withColumn("system", F.when(first["opens"], first["turn"]))
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """The distinct turns, with the `rank_ranges` that their copies take in their conversation.
 
-    The last turns of a section are also lent to the next, as history. Turn numbers that repeat could fill a
-    section without bound, so it is gathered in parts of bounded length.
+    Copies are counted before any shuffle. The rest is ranked in ranges of even size, whatever the turn numbers.
     """
-    place = F.pmod("turn.number", F.lit(section_turns))
-    rows = rows.withColumn("section", F.call_function("div", F.col("turn.number") - place, F.lit(section_turns)))
-    # Only the texts of system turns take part in the search for a conversation's first turn.
-    brief = F.col("turn").withField("text", F.when(F.col("turn.role") == "system", F.col("turn.text")))
-    first = F.min("first").over(Window.partitionBy("conversation"))
-    openings = rows.groupBy(*_SECTION).agg(F.min(brief).alias("first"))
-    openings = openings.select(*_SECTION, F.when(first["role"] == "system", first).alias("system"))
-
-    uses = F.when(place >= section_turns - history_turns, F.lit([False, True])).otherwise(F.lit([False]))
-    dealt = rows.withColumn("lent", F.explode(uses))
-    dealt = dealt.withColumn("section", F.try_add("section", F.col("lent").cast("long"))).join(openings, _SECTION)
-    in_order = Window.partitionBy(*_SECTION).orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = dealt.withColumns({"rank": F.row_number().over(in_order), "end": F.sum("turn.cost").over(in_order)})
+    counted = rows.groupBy("conv_id", "turn").agg(row_count().alias("rows"))
+    ranges = counted.repartitionByRange("conv_id", "turn").withColumn("range", F.spark_partition_id())
+    # Spark draws the ranges from a sample, so they are stored before anything depends on them.
+    return rank_ranges(materialize(ranges, "turn-ranges"), ["conv_id"], "turn", F.col("range"))
+
+
+def _dealt(ranked: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
+    """Each turn at its `place`, from 0, in its `section`.
+
+    The places below 0 hold what a section borrows: the system turn, and then the turns just before its own.
+    """
+    first, last = F.col("first_rank") - 1, F.col("last_rank") - 1
+    last_section, start = floor_div(F.col("group_rows") - 1, section_turns), F.col("section") * section_turns
+    last_use = F.least(floor_div(last + history_turns, section_turns), last_section)
+    turns = ranked.withColumn("section", F.explode(F.sequence(floor_div(first, section_turns), last_use))).select(
+        *_SECTION,
+        "turn",
+        F.greatest(first - start, F.lit(-history_turns)).alias("first_place"),
+        F.least(last - start, F.lit(section_turns - 1)).alias("last_place"),
+        (F.col("section") == 0).alias("may_open"),
+    )
+    systems, ahead = ranked.where((first == 0) & (F.col("turn.role") == "system")), F.lit(-history_turns - 1)
+    systems = systems.withColumn("section", F.explode(F.sequence(F.lit(1), last_section)))
+    # Copies travel as one row per section, and are written out where they arrive.
+    sent = turns.union(systems.select(*_SECTION, "turn", ahead, ahead, F.lit(True))).repartition(*_SECTION)
+    return sent.withColumn("place", F.explode(F.sequence("first_place", "last_place")))
+
+
+def _gathered(placed: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, with its `turns` in order. `start` and `end` are the prefix sums of their tokens."""
+    so_far = Window.partitionBy(*keys).orderBy("place", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = placed.withColumns({"rank": F.row_number().over(so_far), "end": F.sum("turn.cost").over(so_far)})
+    opens = (F.col("rank") == 1) & F.col("may_open") & (F.col("turn.role") == "system")
     # Every window pays for the system turn in advance, so it takes no room where it stands.
-    opens = (F.col("rank") == 1) & F.col("turn").eqNullSafe(F.col("system"))
     start = F.col("end") - F.when(opens, 0).otherwise(F.col("turn.cost"))
-    entry = F.struct("end", start.alias("start"), "lent", opens.alias("opens"), "turn")
-    part = F.floor((F.col("rank") - 1) / (2 * section_turns)) * (2 * section_turns)
-    gathered = numbered.groupBy(*_SECTION, part.alias("part"))
-    return gathered.agg(F.first("system").alias("system"), F.array_sort(F.collect_list(entry)).alias("turns"))
+    entry = F.struct("end", start.alias("start"), (F.col("place") < 0).alias("lent"), opens.alias("opens"), "turn")
+    return numbered.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("turns"))
 
 
 def _windows(sections: DataFrame, history_tokens: int, history_turns: int) -> DataFrame:
@@ -128,9 +160,8 @@ def _windows(sections: DataFrame, history_tokens: int, history_turns: int) -> Da
 
     nothing = F.array().cast("array<struct<oldest: int, first: int>>")
     spanned = sections.withColumn("spans", F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), nothing, open_if_full))
-    cuts = F.posexplode(F.transform("spans", cut)).alias("number", "cut")
-    windows = spanned.select(*_SECTION, "part", "system", cuts)
-    return windows.select(*_SECTION, (F.col("part") + F.col("number")).alias("window"), "system", "cut.*")
+    cuts, carried = F.posexplode(F.transform("spans", cut)).alias("window", "cut"), [*_SECTION, "in_sections", "system"]
+    return spanned.select(*carried, cuts).select(*carried, "window", "cut.*")
 
 
 def _render(windows: DataFrame, budget: int) -> DataFrame:
@@ -152,12 +183,12 @@ def _render(windows: DataFrame, budget: int) -> DataFrame:
     texts = F.transform("pieces", lambda piece: F.concat(piece["head"], piece["body"], F.lit(TURN_END)))
     no_spans = F.struct(F.lit(0), F.array()).cast("struct<chars: int, spans: array<struct<start: int, length: int>>>")
     return whole.withColumn("pieces", F.transform("turns", piece)).select(
-        "conversation.conv_id",
-        "section",
+        *_SECTION,
         "window",
         F.array_join(texts, "").alias("text"),
         n_tokens.alias("n_tokens"),
         "n_repeated",
         F.aggregate("pieces", no_spans, add_span)["spans"].alias("loss_spans"),
         (n_tokens > budget).alias("over_budget"),
+        "in_sections",
     )
