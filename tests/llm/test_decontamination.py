@@ -1,6 +1,7 @@
 """The search finds exactly the pairs that comparing every item with every document finds."""
 
 import random
+from functools import cache
 
 import pytest
 import regex
@@ -14,16 +15,22 @@ from tripstrata.llm.tables import read_table
 ITEMS = [(number, prose(700 + number, size)) for number, size in enumerate([5, 6, 9, 14, 14, 20, 35, 36, 70, 300])]
 
 
-def shingles(text: str | None) -> set[tuple]:
+@cache
+def shingles(text: str | None, width: int = 5) -> set[tuple]:
     words = (regex.sub(r"[^\p{L}\p{M}\p{N}]", "", word.decode().lower()) for word in (text or "").encode().split())
     words = [word for word in words if word]
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
+def containment(item: str, text: str | None) -> float:
+    wanted = shingles(item)
+    width = len(min(wanted))
+    return len(wanted & shingles(text, width if width >= 3 else 5)) / len(wanted)
 
 
 def all_leaks(documents, items, threshold: float = 0.8) -> list[tuple]:
-    texts = [(doc_id, shingles(text)) for doc_id, text in documents]
-    wanted = [(item_id, own) for item_id, text in set(items) if (own := shingles(text))]
-    pairs = ((doc_id, item_id, len(own & has) / len(own)) for doc_id, has in texts for item_id, own in wanted)
+    worded = [(item_id, item) for item_id, item in set(items) if shingles(item)]
+    pairs = ((doc_id, item_id, containment(item, text)) for doc_id, text in documents for item_id, item in worded)
     return [pair for pair in pairs if pair[2] >= threshold]
 
 
@@ -53,6 +60,26 @@ def test_the_search_equals_brute_force(spark, threshold, block_bytes):
     assert_same_rows(drop_leaking(*tables, search), table(spark, "documents", clean))
 
 
+@pytest.mark.parametrize("min_item_words, inside", [(3, [3, 4]), (1, [1, 2, 3, 4]), (5, [])])
+def test_items_shorter_than_a_shingle_are_sought_as_phrases(spark, min_item_words, inside):
+    items = [(1, "Quokka"), (2, "purple quokka"), (3, "Why purple, quokka?"), (4, "why purple quokka jumps")]
+    documents = [(1, f"{prose(1, 3000)} Why purple quokka jumps"), (2, "quokka!"), (3, "why purple"), (4, "jumps why")]
+    tables = table(spark, "documents", documents), table(spark, "benchmark", items)
+    found = find_leaks(*tables, LeakSearch(min_item_words=min_item_words))
+    assert_same_rows(found, [(2, 1, 1.0), *((1, item_id, 1.0) for item_id in inside)])
+
+
+def test_a_template_that_all_items_and_documents_share_is_no_leak(spark):
+    # The question is made up for the test.
+    template = "which of the following statements about the passage above is most likely to be true"
+    items = [(number, f"{template} {prose(number, 3 + number % 30)}") for number in range(600)]
+    documents = [(n, " ".join(f"{prose(1000 + 9 * n + part, 30)} {template}" for part in range(9))) for n in range(40)]
+    documents += [(100 + number, f"{documents[number][1]}. {items[number][1]}") for number in (0, 7, 29)]
+    expected = all_leaks(documents, items)
+    assert {(100, 0, 1.0), (107, 7, 1.0), (129, 29, 1.0)} <= set(expected) and len(expected) < 600
+    assert_same_rows(find_leaks(table(spark, "documents", documents), table(spark, "benchmark", items)), expected)
+
+
 def test_every_row_is_flagged_or_cleared_and_ties_go_to_the_smallest_item(spark):
     text = ITEMS[3][1]
     on_threshold = " ".join(text.split()[:-2])

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from tripstrata.llm.batches import (
     in_small_batches,
     offsets_of,
     owners,
+    range_sums,
     spans,
     split_words,
     whole_text,
@@ -47,12 +48,13 @@ _SIGNATURE_BYTES = 640
 
 @dataclass(frozen=True)
 class _Partition:
-    """The signatures of the items that have from `tile` to twice as many shingles.
+    """The signatures of the items that have from `tile` to twice as many shingles of `width` words.
 
     `keys` are sorted, and join the number of a hash function to an item's minimum under it. `sieve` marks the
     low bits of all minima, and spares most tiles the search.
     """
 
+    width: int
     tile: int
     keys: np.ndarray
     items: np.ndarray
@@ -65,12 +67,16 @@ class LeakSearch:
 
     Case, and all but letters and digits, are ignored. A pair on the threshold is missed with at most
     `miss_probability`. The benchmark is indexed in blocks of about `block_bytes`, each run against all documents.
+
+    An item shorter than a shingle is one shingle, and is sought as that phrase. With fewer than `min_item_words`
+    it would occur in countless innocent texts, so it matches only a document that is nothing else.
     """
 
     shingle_words: int = 5
     min_containment: float = 0.8
     miss_probability: float = 1e-9
     block_bytes: int = 32 * 2**20
+    min_item_words: int = 3
 
     def __post_init__(self) -> None:
         if not 0 < self.min_containment <= 1:
@@ -84,17 +90,21 @@ class LeakSearch:
 
 @dataclass(frozen=True)
 class _Index:
+    """A block of items. The distinct shingle `hashes` of item i lie from `offsets[i]` to `offsets[i + 1]`."""
+
     search: LeakSearch
     multipliers: np.ndarray
     item_ids: pa.Array
     words: Words
+    n_shingles: np.ndarray
+    hashes: np.ndarray
+    offsets: np.ndarray
     partitions: list[_Partition]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The pairs `doc_id`, `item_id` in which the whole `text` of one leaks the other, with the exact `containment`.
 
-    A text shorter than a shingle is one shingle, so such an item is found only in a document that is just that.
     Texts without words, null included, match nothing. Repeated items count once. Each row of `documents` is
     searched, and null ids are reported like any other. If either table is empty, so is the result.
     """
@@ -141,16 +151,20 @@ def _build_index(items: pa.Table, search: LeakSearch) -> _Index:
     words, multipliers = _plain_words(items["text"].combine_chunks()), search.multipliers()
     hashes, offsets = _shingle_hashes(words, search.shingle_words)
     distinct = np.unique(owners(offsets) << 32 | hashes)
-    worded, sizes = np.unique(distinct >> 32, return_counts=True)
+    sizes = np.bincount(distinct >> 32, minlength=len(items))
+    worded = np.flatnonzero(sizes)
     minima = np.stack([np.minimum.reduceat(hashes * multiplier, offsets[worded]) for multiplier in multipliers])
-    tiles = 2 ** np.log2(sizes).astype(np.int64)
+    lengths, tiles = np.diff(words.offsets)[worded], 2 ** np.log2(sizes[worded]).astype(np.int64)
+    widths = np.where(lengths < search.min_item_words, search.shingle_words, np.minimum(lengths, search.shingle_words))
     partitions = []
-    for tile in np.unique(tiles).tolist():
-        keys = (np.arange(len(multipliers))[:, None] << 32 | minima[:, tiles == tile]).ravel()
+    for width, tile in sorted(set(zip(widths.tolist(), tiles.tolist()))):
+        members = (widths == width) & (tiles == tile)
+        keys = (np.arange(len(multipliers))[:, None] << 32 | minima[:, members]).ravel()
         order, sieve = np.argsort(keys), np.zeros(_SIEVE_SIZE, bool)
         sieve[keys % _SIEVE_SIZE] = True
-        partitions.append(_Partition(tile, keys[order], np.tile(worded[tiles == tile], len(multipliers))[order], sieve))
-    return _Index(search, multipliers, items["item_id"].combine_chunks(), words, partitions)
+        partitions.append(_Partition(width, tile, keys[order], np.tile(worded[members], len(minima))[order], sieve))
+    item_ids, hashes = items["item_id"].combine_chunks(), distinct.astype(np.uint32)
+    return _Index(search, multipliers, item_ids, words, np.diff(offsets), hashes, offsets_of(sizes), partitions)
 
 
 def _report(index: _Index, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,21 +182,27 @@ def _is_clean(index: _Index, texts: pa.Array) -> np.ndarray:
 
 def _leaks(index: _Index, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
     """The number of a text, that of an item, and their containment, for the candidates that the words confirm."""
-    words, width = _plain_words(texts), index.search.shingle_words
-    hashes, offsets = _shingle_hashes(words, width)
-    candidates = {pair for partition in index.partitions for pair in _candidates(index, partition, hashes, offsets)}
-    for document, pairs in groupby(sorted(candidates), itemgetter(0)):
-        present = _shingles(words, document, width)
-        for _, item in pairs:
-            wanted = _shingles(index.words, item, width)
-            if (containment := len(wanted & present) / len(wanted)) >= index.search.min_containment:
-                yield document, item, containment
+    words = _plain_words(texts)
+    for width, partitions in groupby(index.partitions, attrgetter("width")):
+        hashes, offsets = _shingle_hashes(words, width)
+        candidates = (found for partition in partitions for found in _candidates(index, partition, hashes, offsets))
+        for document, items in candidates:
+            items = _within_reach(index, items, hashes[offsets[document] : offsets[document + 1]]).tolist()
+            present = _shingles(words, document, width) if items else set()
+            for item in items:
+                wanted = _shingles(index.words, item, width)
+                if (containment := len(wanted & present) / len(wanted)) >= index.search.min_containment:
+                    yield document, item, containment
 
 
 def _candidates(
     index: _Index, partition: _Partition, hashes: np.ndarray, offsets: np.ndarray
-) -> Iterator[tuple[int, int]]:
-    """The documents and items such that a tile of one and the other have the same minimum under a hash function."""
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each document with the items that have the same minimum as one of its tiles, under some hash function.
+
+    A phrase that many items share, such as a question's template, is looked up once per document. Its items are
+    listed for one document at a time, so they never take more memory than the index.
+    """
     sizes = np.diff(offsets)
     # A document with too few shingles cannot contain any item of this partition.
     n_tiles = np.where(sizes / partition.tile >= index.search.min_containment, -(-sizes // partition.tile), 0)
@@ -190,13 +210,31 @@ def _candidates(
     starts = offsets[document] + partition.tile * spans(0, n_tiles)
     # One column per tile. A document's last tile is filled up with its last shingle.
     tiles = hashes[np.minimum(starts + np.arange(partition.tile)[:, None], offsets[document + 1] - 1)]
-    for number, multiplier in enumerate(index.multipliers):
+    matches = []
+    # A single shingle is the minimum under every function, so one is enough.
+    for number, multiplier in enumerate(index.multipliers[: 1 if partition.tile == 1 else None]):
         minima = (tiles * multiplier).min(axis=0)
         hits = np.flatnonzero(partition.sieve[minima & np.uint32(_SIEVE_SIZE - 1)])
         keys = number << 32 | minima[hits].astype(np.int64)
-        first, end = (np.searchsorted(partition.keys, keys, side) for side in ("left", "right"))
-        items = partition.items[spans(first, end - first)]
-        yield from zip(np.repeat(document[hits], end - first).tolist(), items.tolist())
+        slots = np.searchsorted(partition.keys, keys)
+        matches.append((document[hits] << 32 | slots)[partition.keys.take(slots, mode="clip") == keys])
+    matched, slots = np.divmod(np.unique(np.concatenate(matches)), 2**32)
+    matched, cuts = np.unique(matched, return_index=True)
+    for text, first in zip(matched.tolist(), np.split(slots, cuts[1:])):
+        end = np.searchsorted(partition.keys, partition.keys[first], "right")
+        yield text, np.unique(partition.items[spans(first, end - first)])
+
+
+def _within_reach(index: _Index, items: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Those of `items` that a text with the shingle hashes `present` may contain, decided for all at once.
+
+    Each absent hash is at least one absent shingle, and `n_shingles` counts repeats too. So the share that is
+    computed here is never below the exact containment, whatever hashes collide.
+    """
+    sizes = index.offsets[items + 1] - index.offsets[items]
+    found = pc.is_in(index.hashes[spans(index.offsets[items], sizes)], pa.array(present))
+    absent = sizes - range_sums(found.to_numpy(zero_copy_only=False), offsets_of(sizes))
+    return items[(index.n_shingles[items] - absent) / index.n_shingles[items] >= index.search.min_containment]
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -216,7 +254,8 @@ def _shingle_hashes(words: Words, shingle_words: int) -> tuple[np.ndarray, np.nd
     padded = np.zeros(starts[-1] + shingle_words, np.uint64)
     padded[spans(starts[:-1], lengths)] = word_hashes[words.codes]
     hashes = np.zeros(starts[-1], np.uint64)
-    for shift in range(shingle_words):
+    # Going backwards, those zeros add nothing, so a short text hashes like the same phrase in a longer one.
+    for shift in reversed(range(shingle_words)):
         hashes += padded[shift : shift + len(hashes)]
         hashes *= _MIXER
     n_shingles = np.maximum(lengths - shingle_words + 1, lengths > 0)
