@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.llm.corpus import odd_documents, prose, table
 from tripstrata.llm.language_id import identify_languages, markup_language
 from tripstrata.llm.language_profiles import learn_profiles
 from tripstrata.llm.queries import document_languages, page_languages
+from tripstrata.llm.sampling import stratified_sample
 from tripstrata.llm.tables import read_table
 
 # A word that is equally at home in all the made-up languages.
@@ -67,6 +69,26 @@ def test_without_labels_every_text_is_undetermined_and_kept_if_it_has_letters(sp
     assert sorted(found) == [(1, "und", 1.0, "und", True), (2, "und", 0.0, "und", False)]
 
 
+def test_a_rare_language_is_learned_however_small_the_sample(spark):
+    common = [(n, prose(n, 30), "en", "a") for n in range(3000)]
+    rare = [(3000 + n, prose(n, 60, "de"), "de" if n < 3 else None, "a") for n in range(6)]
+    documents = table(spark, "documents", common + rare)
+    found = identify_languages(documents, learn_profiles(documents, max_training_rows=20), address=F.col("source"))
+    assert_same_rows(found.groupBy("language", "kept").count(), [("en", True, 3000), ("de", True, 6)])
+
+
+def test_strata_share_a_sample_evenly_whatever_the_partitioning(spark):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "if(id < 4, 'de', if(id < 300, 'fr', 'en')) AS lang")
+    sample = stratified_sample(rows, 50, "lang")
+    assert_same_rows(sample.groupBy("lang").count(), [("de", 4), ("en", 23), ("fr", 23)])
+    assert_same_rows(stratified_sample(rows.union(rows).repartition(3), 50, "lang"), sample)
+
+
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        learn_profiles(table(spark, "documents", TRAINING), max_languages=2)
+
+
 def test_the_declared_language_is_read_from_markup(spark):
     cases = {
         '<!DOCTYPE html><HTML class="a"\n LANG="de-AT">': "de",

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import bounded, in_small_batches, range_sums, split_words, utf8_bytes, whole_text
-from tripstrata.llm.sampling import bounded_sample
+from tripstrata.llm.sampling import stratified_sample
 from tripstrata.operators.broadcasts import broadcast_if_small
 from tripstrata.workspace import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 _BUCKET_BITS = 16
 # The share of any language's trigrams that are taken to be names, loans and noise.
 _NOISE = 0.1
@@ -44,20 +43,21 @@ def primary_language(tag: Column) -> Column:
     return F.when(~language.isin("", UNDETERMINED), language)
 
 
-def learn_profiles(documents: DataFrame, max_training_rows: int = 20_000) -> LanguageProfiles:
+def learn_profiles(documents: DataFrame, max_training_rows: int = 20_000, max_languages: int = 256) -> LanguageProfiles:
     """Count the trigrams in the whole `text` of the rows of at most `max_training_rows` ids that have a `lang`.
 
-    Without such rows no language is known, and every text is undetermined.
+    The languages share these evenly, so one with a millionth of the corpus is still learned. Without such rows
+    no language is known, and every text is undetermined. More than `max_languages` are an error.
     """
     labelled = documents.select("doc_id", primary_language(F.col("lang")).alias("language"), whole_text()).dropna()
-    chosen = materialize(bounded_sample(labelled.select("doc_id"), max_training_rows), "sample")
+    chosen = materialize(stratified_sample(labelled, max_training_rows, "language").select("doc_id"), "sample")
     sample = labelled.join(broadcast_if_small(chosen), "doc_id", "left_semi").drop("doc_id")
     by_task = in_small_batches(sample).mapInArrow(_count_trigrams, "language string, trigram long, count double")
-    most = MAX_LANGUAGES * 2**_BUCKET_BITS + 1
+    most = max_languages * 2**_BUCKET_BITS + 1
     counted = by_task.groupBy("language", "trigram").agg(F.sum("count").alias("count")).limit(most).toArrow()
     languages, rows = np.unique(counted["language"].to_numpy(), return_inverse=True)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    if len(languages) > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
     counts = np.zeros((1 + len(languages), 2**_BUCKET_BITS))
     counts[0] = 1
     counts[1 + rows, counted["trigram"].to_numpy()] = counted["count"].to_numpy()

@@ -1,16 +1,35 @@
 """Bounded samples to fit models on. They depend on the rows alone, not on their order or partitioning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstrata.operators.broadcasts import broadcast_if_small
+from tripstrata.workspace import materialize
+
 _LOTS = 2**52
 
 
 def bounded_sample(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
-    """At most `size` rows: those whose `key` hashes lowest.
+    """At most `size` rows: those whose `key` hashes lowest."""
+    return rows.where(_shortlisted(key, size, F.lit(rows.count()))).orderBy(_lot(key), *rows.columns).limit(size)
+
 
-    A filter first leaves about twice as many, so what the tasks hand on does not grow with their number.
+def stratified_sample(rows: DataFrame, size: int, stratum: str, key: str = "doc_id") -> DataFrame:
+    """At most `size` pairs of a `key` and a non-null `stratum`, drawn from the strata in turn.
+
+    A rare stratum thus gets as many as a common one, or all that it has, however large the table is.
     """
-    lot = F.pmod(F.xxhash64(key), F.lit(_LOTS))
-    share = min(1.0, (2 * size + 100) / max(1, rows.count()))
-    return rows.where(lot < int(share * _LOTS)).orderBy(lot, *rows.columns).limit(size)
+    rows = rows.select(key, stratum)
+    counts = broadcast_if_small(materialize(rows.groupBy(stratum).count(), "strata"))
+    shortlist = rows.join(counts, stratum).where(_shortlisted(key, size, F.col("count")))
+    turn = F.row_number().over(Window.partitionBy(stratum).orderBy(_lot(key), key))
+    return shortlist.distinct().withColumn("turn", turn).orderBy("turn", stratum).limit(size).select(key, stratum)
+
+
+def _lot(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_LOTS))
+
+
+def _shortlisted(key: str, size: int, n_rows: Column) -> Column:
+    """True for about twice `size` of `n_rows`, so that what the tasks hand on does not grow with their number."""
+    return _lot(key) / _LOTS * n_rows < 2 * size + 100
