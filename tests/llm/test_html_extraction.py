@@ -60,6 +60,43 @@ def test_blocks_and_characters(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{nav}<div class='page has-sidebar'><div>{title}{text}</div><div class='sidebar'>{other}</div></div>",
+        "{nav}<div class='content-sidebar-wrap'><main><article>{title}{text}</article></main><aside>{other}</aside>",
+        "<div class='fixed-header'>{nav}<main>{title}{text}</main></div>",
+        "{nav}<article class='post tag-social category-menu'>{title}{text}</article>",
+        "{nav}<article>{title}<div class='entry has-comments'>{text}</div></article>",
+        "<article>{title}<div class='category-menu'><a href='/'>News</a></div>{text}</article>",
+        "<div id='page'><header><h1>Site</h1><p>Motto</header>{nav}<div>{title}{text}</div><footer>End</footer></div>",
+        "<form>{nav}<div>{title}{text}</div></form>",
+        "<div><button>Menu<article>{title}{text}</article></div>",
+        "<article>{title}<ins class='adsbygoogle'>Buy</ins>{text}<div id='disqus_thread'>{other}</div></article>",
+    ],
+)
+def test_what_wraps_an_article_with_a_lesser_headline_is_no_furniture(layout):
+    page = layout.format(nav=f"<nav>{LINKS}</nav>", title="<h2>Title</h2>", text=PARAGRAPHS, other=OTHER)
+    assert main_text(page) == f"Title\n\n{ONE}\n\n{TWO}\n\n{THREE}"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<p title='&#{'9' * 5000};'>a &#{'9' * 5000}; &#{'0' * 5000}98; &#99;", "a \ufffd b c"),
+        ("<p>a" + "<!-- " * 200_000, "a"),
+        ("<p>a" + "<b c=" * 20_000, "a"),
+        ("<p>a<!-->b<!--->c<!-- note --!>d", "abcd"),
+        ("<p>fish &amp", "fish &"),
+        ("<p>a <", "a <"),
+        ("<div>a</p>b</br>c<br/>d</div>", "a\n\nb c d"),
+    ],
+    ids=["huge number", "open comments", "open tags", "short comments", "open reference", "last sign", "stray ends"],
+)
+def test_damaged_markup_is_read_as_browsers_do(page, text):
+    assert main_text(page) == text
+
+
 def test_the_density_follows_the_formula():
     body, block, *_ = parse_page(f"<div><p>{'x' * 90}</p><a>{'y' * 10}</a></div><a>{'z' * 100}</a>")
     base = math.log(100 / 90 * 10 + 110 / 200 * 100 + math.e)

@@ -22,10 +22,13 @@ from tripstrata.llm.page_tree import BLOCKS, CONTAINERS, HEADINGS, Node, parse_p
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _HEADER_WORDS = frozenset("banner header masthead".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog footer menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
+    "sponsored subscribe widget".split()
 )
+# Classes that say what an element comes with or is about, not what it is: "has-sidebar", "tag-social".
+_QUALIFIER = re.compile(r"(?:\b(?:has|no|with|without)|(?<!\S)(?:category|tag))[-_]\S+")
 _LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_TAGS = ("article", "main")
 _LONGEST_BYLINE, _FEWEST_MENU_LINKS = 60, 5
@@ -36,8 +39,9 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")
     """The columns `keep` of each row, and as `text` the article in its whole `html`. Nothing is shuffled.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by a
-    blank line. A page that is null, empty or all furniture has the empty text. Unclosed and deeply nested markup
-    is read to its end. Of subtrees with equal sums the first wins. Each row is read alone, repeated or not.
+    blank line. A page that is null, empty or all furniture has the empty text. Unclosed and deeply nested elements
+    are read to their end. A tag or comment that never ends is markup, as in browsers, and a reference beyond
+    Unicode is U+FFFD. Of subtrees with equal sums the first wins. Each row is read alone, repeated or not.
     """
 
     def extract(batch: pa.Array) -> list[list[str]]:
@@ -89,13 +93,18 @@ def _is_furniture(node: Node, body: Node, in_article: bool) -> bool:
     # The id of a heading is made from its words, and a class within running text is mere style.
     if node.tag in HEADINGS or node.tag not in BLOCKS and node.parent.tag not in CONTAINERS:
         return False
-    words = {word.lower() for word in _LABEL_WORD.findall(node.labels)}
-    if node.tag == "header" or not words.isdisjoint(_HEADER_WORDS):
-        return not (in_article and "banner" not in words or node.has_headline and node.parent is not body)
+    labels = _QUALIFIER.sub("", node.labels) if node.link_chars < _plain_chars(node) else node.labels
+    words = {word.lower() for word in _LABEL_WORD.findall(labels)}
     if node.tag in _FURNITURE_TAGS:
         return True
-    # A form around the whole page, or a layout with a class such as "has-sidebar", is no furniture itself.
-    return not node.has_headline and (node.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS))
+    if node.has_main:
+        return False
+    if node.tag == "header" or not words.isdisjoint(_HEADER_WORDS):
+        heads_page = node.parent is body or node.parent.has_nav and node.parent.chars == body.chars
+        return not (in_article and "banner" not in words or node.has_headline and not heads_page)
+    # A form around the whole page, or a layout with a class such as "sidebar-left", is no furniture itself.
+    is_form = node.tag == "form" and not node.has_nav
+    return not node.has_headline and (is_form or not words.isdisjoint(_FURNITURE_WORDS))
 
 
 def _density_sum(node: Node, densities: dict[Node, float]) -> float:

@@ -15,7 +15,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-# An element that ends open ones of its own kind: those that it ends, and those that shield them from it.
+# An element that ends open ones: those that it ends, and those that shield them from it.
 _ENDS_OPEN = {
     "a": ({"a"}, BLOCKS),
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -24,10 +24,14 @@ _ENDS_OPEN = {
     "td": ({"td", "th"}, {"table"}),
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
+    "article": ({"button"}, CONTAINERS),
+    "main": ({"button"}, CONTAINERS),
 }
 # As in browsers, deeper elements become siblings. No text is lost, and no tag costs more than this many steps.
 _DEEPEST = 256
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -46,14 +50,19 @@ class Node:
     link_chars: int = 0
     links: int = 0
     has_headline: bool = False
+    has_main: bool = False
+    has_nav: bool = False
 
 
 def parse_page(html: str) -> list[Node]:
     """The nodes that a reader would see, in page order. The first is the body."""
-    builder = _TreeBuilder()
     # Browsers take a marked section for a comment, where some versions of the parser raise an error.
-    builder.feed(html.replace("<![", "<!-["))
-    builder.close()
+    html = _DECIMAL_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-["))
+    # These close a comment too, though not in every version of the parser.
+    html = html.replace("<!-->", "<!---->").replace("<!--->", "<!---->").replace("--!>", "-->")
+    builder = _TreeBuilder()
+    # The space ends the last text. Closing the parser would turn an unfinished tag or comment into text as well.
+    builder.feed(f"{html} ")
     for node in reversed(builder.nodes[1:]):
         parent, is_link = node.parent, node.tag == "a"
         if is_link:
@@ -64,6 +73,8 @@ def parse_page(html: str) -> list[Node]:
         parent.tags += node.tags + bool(node.tag)
         parent.links += node.links + is_link
         parent.has_headline |= node.has_headline
+        parent.has_main |= node.has_main or node.tag == "main"
+        parent.has_nav |= node.has_nav or node.tag == "nav"
     return builder.nodes
 
 
@@ -89,8 +100,14 @@ class _TreeBuilder(HTMLParser):
         if tag not in _VOID:
             self._open.append(node)
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        self._end({tag}, ())
+
     def handle_endtag(self, tag: str) -> None:
-        self._end(HEADINGS if tag in HEADINGS else {tag}, ())
+        # Even without a start, these two separate the words around them.
+        if not self._end(HEADINGS if tag in HEADINGS else {tag}, ()) and tag in ("p", "br"):
+            self.handle_startendtag(tag, [])
 
     def handle_data(self, data: str) -> None:
         self._add(Node("", text=data, chars=len(data.strip())))
@@ -102,11 +119,12 @@ class _TreeBuilder(HTMLParser):
             node.parent.children.append(node)
             self.nodes.append(node)
 
-    def _end(self, tags, shields) -> None:
+    def _end(self, tags, shields) -> bool:
         """End the innermost open element among `tags`, and all within it, unless one of `shields` comes first."""
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self._open[depth].tag
             if tag in tags:
                 del self._open[depth:]
             if tag in tags or tag in shields:
-                return
+                return tag in tags
+        return False
