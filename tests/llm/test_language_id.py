@@ -84,6 +84,11 @@ def test_strata_share_a_sample_evenly_whatever_the_partitioning(spark):
     assert_same_rows(stratified_sample(rows.union(rows).repartition(3), 50, "lang"), sample)
 
 
+def test_a_label_whose_texts_have_no_letters_is_no_language(spark):
+    documents = table(spark, "documents", [*TRAINING, (97, None, "it"), (98, "", "nl"), (99, "1 + 2", "pl")])
+    assert learn_profiles(documents).languages == ["und", *LANGUAGES]
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2 languages"):
         learn_profiles(table(spark, "documents", TRAINING), max_languages=2)
