@@ -4,9 +4,10 @@ from importlib import resources
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import odd_documents, write_folder
+from tests.llm.corpus import odd_documents, prose, write_folder
 from tests.plans import assert_plan_scales
 from tripstrata.llm import queries
 
@@ -29,6 +30,26 @@ def odd_corpus(spark, tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("odd"), documents=odd_documents())
 
 
+@pytest.fixture(scope="module")
+def damaged_and_mended(spark, tmp_path_factory) -> list[str]:
+    """Two folders. Where one has bytes that are no UTF-8, made up for the test, the other has U+FFFD."""
+    folders = []
+    for word in (b"caf\xe9 \xff", "caf\ufffd \ufffd".encode()):
+        folder = write_folder(tmp_path_factory.mktemp("bytes"), labels=[(0, 1)], benchmark=[(1, prose(1))])
+        text = F.concat(F.lit(f"{prose(1)} ".encode() + word).cast("string"), F.lit(" "), "id")
+        rows = spark.range(2).withColumns({"text": text, "lang": F.lit("en"), "source": F.lit("a")})
+        rows.withColumnRenamed("id", "doc_id").write.parquet(f"{folder}/documents.parquet", "overwrite")
+        pages = rows.select("id", "source", "text").toDF("page_id", "url", "html")
+        pages.write.parquet(f"{folder}/pages.parquet", "overwrite")
+        folders.append(folder)
+    return folders
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_invalid_bytes_are_read_as_replacement_characters(spark, damaged_and_mended, query):
+    assert_same_rows(*(query(spark, folder) for folder in damaged_and_mended))
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     result = query(spark, write_folder(tmp_path))

@@ -26,8 +26,8 @@ class Words(NamedTuple):
 
 
 def whole_text(column: str = "text") -> Column:
-    """A column under the name `text`, with null as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("text")
+    """A column under the name `text`, with null as the empty text and U+FFFD for bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias("text")
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
