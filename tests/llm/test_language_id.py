@@ -89,6 +89,11 @@ def test_a_label_whose_texts_have_no_letters_is_no_language(spark):
     assert learn_profiles(documents).languages == ["und", *LANGUAGES]
 
 
+def test_the_sample_is_drawn_without_reading_a_text(spark, city, written):
+    learn_profiles(read_table(spark, city, "documents"))
+    assert written and not any("text#" in plan for plan in written)
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2 languages"):
         learn_profiles(table(spark, "documents", TRAINING), max_languages=2)

@@ -49,7 +49,8 @@ def learn_profiles(documents: DataFrame, max_training_rows: int = 20_000, max_la
     The languages share these evenly, so one with a millionth of the corpus is still learned. Without such rows
     no language is known, and every text is undetermined. More than `max_languages` are an error.
     """
-    labelled = documents.select("doc_id", primary_language(F.col("lang")).alias("language"), whole_text()).dropna()
+    labelled = documents.select("doc_id", primary_language(F.col("lang")).alias("language"), whole_text())
+    labelled = labelled.dropna(subset=["doc_id", "language"])
     chosen = materialize(stratified_sample(labelled, max_training_rows, "language").select("doc_id"), "sample")
     sample = labelled.join(broadcast_if_small(chosen), "doc_id", "left_semi").drop("doc_id")
     by_task = in_small_batches(sample).mapInArrow(_count_trigrams, "language string, trigram long, count double")
