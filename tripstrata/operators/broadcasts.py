@@ -1,4 +1,6 @@
-"""Broadcasts behind a check of size. Nothing else in the library asks for one."""
+"""Broadcasts whose size is checked or proven. Nothing else in the library asks for one."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,3 +17,21 @@ def is_small(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The small side of a join. Beyond the limit the join shuffles, and adaptive execution splits hot keys."""
     return F.broadcast(rows) if is_small(rows) else rows
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], max_hot_groups: int = 4096) -> DataFrame:
+    """Give each row the columns of its group, however unevenly the rows are spread over the groups.
+
+    `groups` has one row per key, with the size of the group in the column `rows`, which is not returned.
+    A group is hot if it has several rows and over the share 1 / `max_hot_groups` of all. There are always fewer
+    of those than that number, so they are broadcast and their rows stay where they are. The other rows are
+    shuffled, and no key brings more than that share to a task.
+
+    As in any inner join, a row with a null key or without a group is left out. Both tables are read more than
+    once, so they should be stored ones.
+    """
+    total = groups.agg(F.sum("rows")).first()[0] or 0
+    is_hot = F.col("rows") > max(1, total // max_hot_groups)
+    hot, others = F.broadcast(groups.where(is_hot).drop("rows")), groups.where(~is_hot).drop("rows")
+    keys = list(keys)
+    return rows.join(hot, keys).union(rows.join(hot, keys, "left_anti").join(others, keys))
