@@ -71,6 +71,7 @@ def test_blocks_and_characters(page, text):
         "<article>{title}<div class='category-menu'><a href='/'>News</a></div>{text}</article>",
         "<div id='page'><header><h1>Site</h1><p>Motto</header>{nav}<div>{title}{text}</div><footer>End</footer></div>",
         "<form>{nav}<div>{title}{text}</div></form>",
+        "<form><div class='menu'><a href='/'>Home</a></div><div>{title}{text}</div></form>",
         "<div><button>Menu<article>{title}{text}</article></div>",
         "<article>{title}<ins class='adsbygoogle'>Buy</ins>{text}<div id='disqus_thread'>{other}</div></article>",
     ],
@@ -97,6 +98,11 @@ def test_damaged_markup_is_read_as_browsers_do(page, text):
     assert main_text(page) == text
 
 
+def test_a_page_that_is_only_a_form_has_no_text():
+    assert main_text("<form><h2>Sign in</h2><p>Name <input><p>Password <input><button>Go</button></form>") == ""
+    assert main_text(f"<nav>{LINKS}</nav><form>{PARAGRAPHS}<button>Agree</button></form>") == ""
+
+
 def test_the_density_follows_the_formula():
     body, block, *_ = parse_page(f"<div><p>{'x' * 90}</p><a>{'y' * 10}</a></div><a>{'z' * 100}</a>")
     base = math.log(100 / 90 * 10 + 110 / 200 * 100 + math.e)

@@ -31,7 +31,7 @@ _FURNITURE_WORDS = frozenset(
 _QUALIFIER = re.compile(r"(?:\b(?:has|no|with|without)|(?<!\S)(?:category|tag))[-_]\S+")
 _LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_TAGS = ("article", "main")
-_LONGEST_BYLINE, _FEWEST_MENU_LINKS = 60, 5
+_LONGEST_BYLINE, _LONGEST_FORM_TEXT, _FEWEST_MENU_LINKS = 60, 400, 5
 _LIST_TAGS = CONTAINERS - {"td"} | {"ul", "ol", "dl", "table"}
 
 
@@ -103,7 +103,8 @@ def _is_furniture(node: Node, body: Node, in_article: bool) -> bool:
         heads_page = node.parent is body or node.parent.has_nav and node.parent.chars == body.chars
         return not (in_article and "banner" not in words or node.has_headline and not heads_page)
     # A form around the whole page, or a layout with a class such as "sidebar-left", is no furniture itself.
-    is_form = node.tag == "form" and not node.has_nav
+    wraps_page = node.has_nav or node.chars == body.chars and _plain_chars(node) > _LONGEST_FORM_TEXT
+    is_form = node.tag == "form" and not wraps_page
     return not node.has_headline and (is_form or not words.isdisjoint(_FURNITURE_WORDS))
 
 
