@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tripstrata.llm.batches import map_texts, spans, whole_text
-from tripstrata.operators.broadcasts import broadcast_if_small
+from tripstrata.operators.broadcasts import join_groups
 from tripstrata.operators.components import connected_components
+from tripstrata.operators.keyed import row_count
 from tripstrata.workspace import materialize, materialize_summary
 
 _FEWEST_CELL_BITS = 10
@@ -44,19 +45,24 @@ class _Ball(NamedTuple):
 def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, seed: int = 42) -> DataFrame:
     """Each row's `doc_id`, `fingerprint` and `component_id`: the smallest id that a chain of links reaches.
 
-    Copies collapse into one fingerprint before any link is sought. Texts without a word, null included, have
-    fingerprint zero and are linked like any other. Repeated rows are all returned. A null id never names a
-    component, unless that has no other. No rows give no rows.
+    Copies collapse into one fingerprint before any link is sought. The members of a large group get its name
+    where they lie, and only the names of such groups are broadcast.
+
+    Texts without a word, null included, have fingerprint zero and are linked like any other. Repeated rows are
+    all returned. A null id never names a component, unless that has no other. No rows give no rows.
     """
     prints = materialize(fingerprints(documents, shingle_words, seed), "fingerprints")
     stored = partial(materialize_summary, source=prints)
-    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes")
+    size = row_count().alias("rows")
+    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), size), "classes")
     components = connected_components(spanning_links(classes.select("fingerprint"), max_distance))
-    linked = stored(classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"), "linked-classes")
-    names = stored(linked.groupBy("component").agg(F.min("first_id").alias("lowest_id")), "component-names")
-    named = classes.join(linked.drop("first_id").join(broadcast_if_small(names), "component"), "fingerprint", "left")
-    named = stored(named.select("fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id")), "named")
-    return prints.join(broadcast_if_small(named), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    components = components.withColumnRenamed("node", "fingerprint")
+    linked = stored(classes.drop("rows").join(components, "fingerprint"), "linked-classes")
+    names = stored(linked.groupBy("component").agg(F.min("first_id").alias("lowest_id"), size), "component-names")
+    named = classes.join(join_groups(linked.drop("first_id"), names, ["component"]), "fingerprint", "left")
+    name = F.coalesce("lowest_id", "first_id").alias("component_id")
+    named = stored(named.select("fingerprint", name, "rows"), "named")
+    return join_groups(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 4, seed: int = 42) -> DataFrame:
