@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import map_texts, whole_text, with_id_schema
 from tripstrata.llm.language_profiles import UNDETERMINED, LanguageProfiles, primary_language
-from tripstrata.operators.broadcasts import broadcast_if_small
+from tripstrata.operators.broadcasts import join_groups
+from tripstrata.operators.keyed import row_count
 from tripstrata.workspace import materialize
 
 # The country suffixes under which each language is to be expected, before any document has been seen.
@@ -90,7 +91,7 @@ def identify_languages(
     by_tag = np.zeros((len(languages), len(languages)))
     for number, sums in evidence.groupBy("declared").agg(votes).collect():
         by_tag[number] = sums
-    surrounded = evidence.join(broadcast_if_small(_host_votes(evidence, votes, languages)), "host")
+    surrounded = join_groups(evidence, _host_votes(evidence, votes, languages), ["host"])
     fused = surrounded.mapInArrow(
         partial(_fuse, languages, by_tag, smoothing),
         with_id_schema(evidence, "language string, confidence double, text_language string"),
@@ -107,14 +108,16 @@ def _read_texts(profiles: LanguageProfiles, texts: pa.Array) -> list[list]:
 
 
 def _host_votes(evidence: DataFrame, votes: Column, languages: list[str]) -> DataFrame:
-    """Each host with its own votes, those of its domain and suffix, and the language of its `country`."""
-    hosts = evidence.groupBy("host").agg(votes)
+    """Each host with its `rows` and votes, the votes of its domain and suffix, and the language of its `country`."""
+    size = row_count().alias("rows")
+    hosts = evidence.groupBy("host").agg(votes, size)
     levels = {"domain": F.regexp_extract("host", _DOMAIN, 1), "suffix": F.regexp_extract("host", _SUFFIX, 1)}
     hosts = materialize(hosts.withColumns(levels), "hosts")
-    joined = hosts.withColumnRenamed("votes", "host_votes")
-    for keys in (["domain", "suffix"], ["suffix"]):
-        level = materialize(hosts.groupBy(*keys).agg(votes.alias(f"{keys[0]}_votes")), keys[0])
-        joined = joined.join(broadcast_if_small(level), keys)
+    domains = materialize(hosts.groupBy(*levels).agg(votes, size), "domains")
+    suffixes = materialize(domains.groupBy("suffix").agg(votes.alias("suffix_votes"), size), "suffixes")
+    domains = join_groups(domains.withColumnRenamed("votes", "domain_votes"), suffixes, ["suffix"])
+    domains = materialize(domains, "domain-votes")
+    joined = join_groups(hosts.withColumnRenamed("votes", "host_votes"), domains, list(levels))
     country = F.lit(0)
     for number, language in enumerate(languages):
         if language in COUNTRY_SUFFIXES:
