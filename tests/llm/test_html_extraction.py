@@ -98,6 +98,37 @@ def test_damaged_markup_is_read_as_browsers_do(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("headline", ["Elsewhere", "<a href='/'>Elsewhere</a>"], ids=["plain", "linked"])
+@pytest.mark.parametrize(
+    "layout, title",
+    [
+        ("{teaser}<div><h1>Title</h1>{text}</div>", "Title\n\n"),
+        ("{teaser}<div><h2>Title</h2>{text}</div>", "Title\n\n"),
+        ("<div><h2>Title</h2>{text}{teaser}</div>", "Title\n\n"),
+        ("<h1>Title</h1><div>{text}</div>{teaser}", "Title\n\n"),
+        ("<article><h2>Title</h2>{text}</article>{teaser}", "Title\n\n"),
+        ("{teaser}<div>{text}</div>", ""),
+    ],
+)
+def test_a_teaser_with_a_headline_loses_to_the_denser_story(layout, title, headline):
+    page = layout.format(teaser=f"<article><h1>{headline}</h1><p>{OTHER}</p></article>", text=PARAGRAPHS)
+    assert main_text(f"<nav>{LINKS}</nav>{page}") == f"{title}{ONE}\n\n{TWO}\n\n{THREE}"
+
+
+@pytest.mark.parametrize("wrapper", ["{}", "<div>{}</div>"])
+@pytest.mark.parametrize("cut", [1, 2])
+def test_a_story_in_two_articles_is_joined_without_what_is_below_the_threshold(wrapper, cut):
+    paragraphs = [f"<p>{text}</p>" for text in (ONE, TWO, THREE)]
+    parts = [TITLE + "".join(paragraphs[:cut]), "<p>Buy now</p>", "".join(paragraphs[cut:])]
+    page = "".join(wrapper.format(f"<article>{part}</article>") for part in parts)
+    assert main_text(f"<nav>{LINKS}</nav>{page}") == f"Title\n\n{ONE}\n\n{TWO}\n\n{THREE}"
+
+
+def test_a_story_above_the_threshold_stays_beside_a_denser_one():
+    page = f"<nav>{LINKS}</nav><article>{TITLE}{PARAGRAPHS}</article><div><h2>More</h2>{f'<p>{OTHER}' * 5}</div>"
+    assert main_text(page) == "\n\n".join(["Title", ONE, TWO, THREE, "More", *[OTHER] * 5])
+
+
 def test_a_page_that_is_only_a_form_has_no_text():
     assert main_text("<form><h2>Sign in</h2><p>Name <input><p>Password <input><button>Go</button></form>") == ""
     assert main_text(f"<nav>{LINKS}</nav><form>{PARAGRAPHS}<button>Agree</button></form>") == ""

@@ -5,12 +5,14 @@ largest sum holds the article. The lowest density on the path from the body to t
 other parts must reach to belong to it.
 
 Density cannot tell a plain-text advert or a long comment from a paragraph. So what the markup itself calls
-furniture counts towards the densities of the page, but is never selected.
+furniture counts towards the densities of the page, but is never selected. For the same reason, a winner without
+a title gives way to an `article` element that has the headline and is no teaser.
 """
 
 import math
 import re
 from collections.abc import Collection, Iterator, Sequence
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +34,8 @@ _QUALIFIER = re.compile(r"(?:\b(?:has|no|with|without)|(?<!\S)(?:category|tag))[
 _LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ARTICLE_TAGS = ("article", "main")
 _LONGEST_BYLINE, _LONGEST_FORM_TEXT, _FEWEST_MENU_LINKS = 60, 400, 5
+# A teaser's own element, its headline and its summary.
+_TEASER_BLOCKS = 3
 _LIST_TAGS = CONTAINERS - {"td"} | {"ul", "ol", "dl", "table"}
 
 
@@ -55,14 +59,16 @@ def main_text(html: str) -> str:
     body = nodes[0]
     densities = {node: composite_density(node, body) for node in _without_furniture(nodes)}
     sums = {node: _density_sum(node, densities) for node in densities if node.tag}
-    candidates = {node: sums[node] for node in _candidates(sums)}
-    article = _article_around(max(candidates, key=candidates.get), densities)
+    candidates = {node: sums[node] for node in _outside_threads(sums)}
+    winner = _article_around(max(candidates, key=candidates.get), candidates)
+    article = max(_titled_rivals(winner, candidates, densities), key=candidates.get, default=winner)
     threshold = min(densities[node] for node in _path(article))
-    parts = [article]
-    if article.parent:
-        dense = (node for node in article.parent.children if node in candidates and densities[node] >= threshold)
-        joined = {article, *(node for node in dense if _continues(article, node, sums)), *_headline(article, sums)}
-        parts = [node for node in article.parent.children if node in joined]
+    dense = (node for node in candidates if densities[node] >= threshold)
+    joined = [
+        node for node in dense if node is article or _continues(article, node, sums) or _is_story(node, densities)
+    ]
+    chosen = {*joined, *([] if article.has_headline else _headline(joined[0], candidates))}
+    parts = [node for node in candidates if node in chosen and chosen.isdisjoint(_path(node.parent))]
     blocks = (" ".join(block.split()) for part in parts for block in _blocks(part, densities, threshold))
     return "\n\n".join(filter(None, blocks))
 
@@ -115,16 +121,14 @@ def _density_sum(node: Node, densities: dict[Node, float]) -> float:
     return densities[node]
 
 
-def _candidates(elements: Collection[Node]) -> list[Node]:
-    """Where the article may lie: in the article element with the headline, or else anywhere but in a thread."""
-    marked, threads, has_prose = set(), set(), False
+def _outside_threads(elements: Collection[Node]) -> list[Node]:
+    """Where the article may lie: anywhere but in a thread of comments."""
+    threads, has_prose = set(), False
     for node in elements:
-        if node.parent in marked or node.tag == "article" and node.has_headline:
-            marked.add(node)
         if node.parent in threads or has_prose and _is_thread(node):
             threads.add(node)
         has_prose |= node.tag in ("p", "h1")
-    return [node for node in elements if node not in threads and (node in marked or not marked)]
+    return [node for node in elements if node not in threads]
 
 
 def _is_thread(node: Node) -> bool:
@@ -139,7 +143,7 @@ def _is_thread(node: Node) -> bool:
     return len(posts) > 1 and not node.has_headline and all(map(is_post, posts))
 
 
-def _article_around(densest: Node, densities: dict[Node, float]) -> Node:
+def _article_around(densest: Node, sums: dict[Node, float]) -> Node:
     """Move from the densest subtree to the edge of its article.
 
     A long list or quotation can outweigh the article around it, and the page around a very short article can
@@ -153,28 +157,82 @@ def _article_around(densest: Node, densities: dict[Node, float]) -> Node:
     def is_article(node: Node) -> bool:
         holds_most = 2 * _plain_chars(node) > _plain_chars(container)
         if node.tag in _ARTICLE_TAGS:
-            return holds_most or node.has_headline
+            return holds_most or node.tag == "main" and node.has_headline
         beside_menus = container.links - node.links >= _FEWEST_MENU_LINKS
         has_text = any(child.chars and not child.has_headline for child in node.children)
         return node.has_headline and has_text and not has_paragraphs and (holds_most or beside_menus)
 
-    inner = [node for node in densities if node.tag in CONTAINERS and is_article(node) and container in _path(node)]
+    inner = [node for node in _within(container, sums) if node.tag in CONTAINERS and is_article(node)]
     return next((node for node in inner if node.tag == "article"), inner[-1] if inner else container)
 
 
-def _continues(article: Node, sibling: Node, sums: dict[Node, float]) -> bool:
-    """Whether a sibling is more of the article: it looks the same, and shares a class or weighs about as much."""
-    alike = (sibling.tag, sibling.style_class) == (article.tag, article.style_class) and article.tag != "article"
-    signs = bool(article.style_class), 2 * sums[sibling] >= sums[article]
+def _titled_rivals(winner: Node, sums: dict[Node, float], densities: dict[Node, float]) -> list[Node]:
+    """The article elements with a headline, if the winner has no h1 or h2 and so may be a notice or comments.
+
+    One as short as a teaser counts only against a winner that is as short itself.
+    """
+    if winner.tag == "article":
+        return []
+    own = (node for part in [winner, *_headline(winner, sums)] for node in _within(part, sums))
+    if any(node.tag in ("h1", "h2") and node.chars and not _in_article(node) for node in own):
+        return []
+    titled = [node for node in sums if node.tag == "article" and node.has_headline and not _links_away(node, sums)]
+    is_short = bool(titled) and _n_paragraphs(winner, densities, HEADINGS | {"article"}) <= 1
+    return [node for node in titled if is_short or _is_story(node, densities)]
+
+
+def _is_story(node: Node, densities: dict[Node, float]) -> bool:
+    """Whether a node is an article element with a headline, and neither links away nor is as short as a teaser."""
+    is_titled = node.tag == "article" and node.has_headline
+    return is_titled and not _links_away(node, densities) and _n_paragraphs(node, densities, HEADINGS) > 1
+
+
+def _n_paragraphs(root: Node, densities: dict[Node, float], ignored_tags: Collection[str]) -> int:
+    """The number of blocks in a node that are longer than a byline."""
+    counted = {node: densities[node] for node in _within(root, densities) if node.tag not in ignored_tags}
+    return sum(len(block.strip()) > _LONGEST_BYLINE for block in _blocks(root, counted, math.inf))
+
+
+def _continues(article: Node, other: Node, sums: dict[Node, float]) -> bool:
+    """Whether a node is more of the article: it looks the same, and shares a class or weighs about as much."""
+    if not _alike(article, other):
+        return False
+    signs = bool(article.style_class), 2 * sums[other] >= sums[article]
+    if article.tag == "article":
+        return not _links_away(other, sums) and (signs[1] or not other.has_headline)
     # What has a headline of its own is usually complete.
-    return alike and (article.tag == "section" or (all if article.has_headline else any)(signs))
+    return article.tag == "section" or (all if article.has_headline else any)(signs)
+
+
+def _alike(one: Node, other: Node) -> bool:
+    """Whether two nodes have the same tag and class, as have their ancestors. Outermost articles are all alike."""
+    if one.tag == other.tag == "article":
+        return not (_in_article(one.parent) or _in_article(other.parent))
+    return all((a.tag, a.style_class) == (b.tag, b.style_class) for a, b in zip(_path(one), _path(other)))
+
+
+def _links_away(article: Node, sums: dict[Node, float]) -> bool:
+    """Whether an element opens with a link, as a teaser does with its headline and a comment with its author."""
+    elements = [node for node in _within(article, sums) if node.chars]
+    headings = (node for node in elements if node.tag == "h1" or node.tag in HEADINGS and not article.has_headline)
+    opening = next(headings, None) or next((child for child in article.children if child.chars), article)
+    return not _plain_chars(opening) or any(node.tag == "a" for node in _path(opening))
 
 
 def _headline(article: Node, sums: dict[Node, float]) -> list[Node]:
-    """For an article without a headline, the nearest one before it and the paragraphs between them."""
-    if article.has_headline:
+    """For an article without a headline, the nearest one before it and the paragraphs between them.
+
+    The headline of an article element heads only further article elements, and comes with the whole of its own.
+    """
+    if article.has_headline or not article.parent:
         return []
-    before = [node for node in article.parent.children[: article.parent.children.index(article)] if node in sums]
+    if article.tag == "article":
+        earlier = takewhile(lambda node: node is not article, sums)
+        openings = [node for node in earlier if node.has_headline and _alike(article, node)]
+        if openings := [node for node in openings if not _links_away(node, sums)]:
+            return openings[-1:]
+    siblings = article.parent.children[: article.parent.children.index(article)]
+    before = [node for node in siblings if node in sums and node.tag != "article"]
     heads = [place for place, node in enumerate(before) if node.has_headline or node.tag in HEADINGS]
     if not heads or not _plain_chars(before[heads[-1]]):
         return []
@@ -183,7 +241,7 @@ def _headline(article: Node, sums: dict[Node, float]) -> list[Node]:
 
 def _blocks(root: Node, densities: dict[Node, float], threshold: float) -> Iterator[str]:
     """The runs of text between block boundaries, without furniture and without link lists below the threshold."""
-    pending, run, after_break = [None, *reversed(_without_closing_thread(root.children))], [], False
+    pending, run, after_break = [None, *reversed(_without_trailers(root.children, densities))], [], False
     while pending:
         node = pending.pop()
         if node is None or node.tag in BLOCKS or node.tag == "br" and after_break:
@@ -200,10 +258,17 @@ def _blocks(root: Node, densities: dict[Node, float], threshold: float) -> Itera
         pending.extend(reversed(node.children))
 
 
-def _without_closing_thread(nodes: list[Node]) -> list[Node]:
-    """Leave out comments that follow the last paragraph within the article's own element."""
+def _without_trailers(nodes: list[Node], densities: dict[Node, float]) -> list[Node]:
+    """Leave out comments and teasers that follow the last paragraph within the article's own element."""
+
+    def is_trailer(node: Node) -> bool:
+        if has_heading and node.tag == "article" and node.has_headline:
+            return sum(part.tag in BLOCKS or part.tag == "br" for part in _within(node, densities)) <= _TEASER_BLOCKS
+        return node.tag in CONTAINERS and _is_thread(node)
+
     end = max((place for place, node in enumerate(nodes) if node.tag == "p"), default=len(nodes))
-    return nodes[:end] + [node for node in nodes[end:] if not (node.tag in CONTAINERS and _is_thread(node))]
+    has_heading = any(node.tag in HEADINGS or node.has_headline for node in nodes[:end])
+    return nodes[:end] + [node for node in nodes[end:] if not is_trailer(node)]
 
 
 def _is_link_list(node: Node) -> bool:
@@ -217,5 +282,17 @@ def _path(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
+def _within(root: Node, elements: Collection[Node]) -> Iterator[Node]:
+    """A node and those of `elements` below it, in page order."""
+    pending = [root]
+    while pending:
+        yield (node := pending.pop())
+        pending.extend(child for child in reversed(node.children) if child in elements)
+
+
+def _in_article(node: Node) -> bool:
+    return any(around.tag == "article" for around in _path(node))
+
+
 def _plain_chars(node: Node) -> int:
     return node.chars - node.link_chars
