@@ -104,6 +104,19 @@ def test_a_huge_conversation_is_spread_over_the_tasks_however_it_is_numbered(spa
     assert sum(targets) == 20_000 and max(targets) < 4_000
 
 
+def test_long_conversations_are_digested_without_gathering_them_in_a_row(spark, setting, tmp_path):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    turns = [(turn, ("user", "assistant")[turn % 2], f"{prose(turn, 5)} 😀") for turn in range(60)]
+    rows = [(conv_id, *turn) for conv_id, size in [(None, 60), (1, 45), (2, 9)] for turn in turns[:size]]
+    format_windows(table(spark, "conversations", rows), budget=60, section_turns=8).write.parquet(f"{tmp_path}/windows")
+    windows = spark.read.parquet(f"{tmp_path}/windows")
+    sizes = dict(windows.groupBy("conv_id").agg(F.sum(F.length("text"))).collect())
+    # As a constant, the mark lets Spark drop the branch for short conversations from the plan.
+    digested = digest_conversations(windows.withColumn("in_sections", F.lit(True)))
+    assert_same_rows(digested, [(*digest, sizes[digest[0]]) for digest in digests(rows)])
+    assert "collect_list" not in explained(digested)
+
+
 def test_ordinary_conversations_are_formatted_and_digested_in_one_shuffle(spark):
     rows = [(number // 4, number, "assistant", prose(number)) for number in range(40)]
     digested = digest_conversations(format_windows(table(spark, "conversations", rows)))

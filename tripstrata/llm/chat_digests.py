@@ -1,8 +1,16 @@
 """Digests of formatted conversations, to prove that windows lose no turn and train on no target twice."""
 
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tripstrata.llm.batches import in_small_batches
 from tripstrata.llm.chat_format import read_windows
 
 
@@ -11,20 +19,34 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
 
     `turns_sha256` covers the role and the text of each turn, each followed by a line feed. `loss_chars` and
     `loss_sha256` cover the unescaped text under the loss mask. `formatted_chars` is the length of all windows.
-    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, holds a conversation in one row.
+
+    Spark's SHA-256 needs its whole input in one row. So a conversation that is `in_sections` is sorted by Spark
+    and streamed through a hash in Python, a batch of windows at a time. If there is none, no Python runs in tasks.
     """
     # The windows of a single section already lie together, so only the others need another shuffle.
-    return _digests(windows.where(~F.col("in_sections"))).union(_digests(windows.where("in_sections")))
+    whole, cut = _gathered_digests(_texts(windows.where(~F.col("in_sections")))), windows.where("in_sections")
+    return whole if cut.isEmpty() else whole.union(_streamed_digests(_texts(cut), whole.schema))
 
 
-def _digests(windows: DataFrame) -> DataFrame:
+def _texts(windows: DataFrame) -> DataFrame:
+    """What each window adds to the digests of its conversation."""
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    targets = F.array_join("targets", "")
-    texts = F.struct("section", "window", F.array_join(lines, "").alias("all"), targets.alias("loss"))
-    conversations = read_windows(windows).groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.array_sort(F.collect_list(texts)).alias("texts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    return read_windows(windows).select(
+        "conv_id",
+        "section",
+        "window",
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("all"),
+        F.array_join("targets", "").alias("loss"),
+        F.length("text").alias("formatted_chars"),
+    )
+
+
+def _gathered_digests(texts: DataFrame) -> DataFrame:
+    conversations = texts.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.array_sort(F.collect_list(F.struct("section", "window", "all", "loss"))).alias("texts"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
 
     def joined(part: str) -> Column:
@@ -38,3 +60,29 @@ def _digests(windows: DataFrame) -> DataFrame:
         F.sha2(joined("loss"), 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _streamed_digests(texts: DataFrame, schema: StructType) -> DataFrame:
+    fields = to_arrow_schema(schema)
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = (window for batch in batches for window in batch.to_pylist())
+        for conv_id, own in groupby(windows, lambda window: window["conv_id"]):
+            yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **_digest(own)}], fields)
+
+    as_bytes = {part: F.col(part).cast("binary") for part in ("all", "loss")}
+    texts = texts.withColumn("loss_chars", F.length("loss")).withColumns(as_bytes)
+    ordered = texts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
+    return in_small_batches(ordered).mapInArrow(task, schema)
+
+
+def _digest(windows: Iterable[dict]) -> dict:
+    """The counts and hashes of one conversation, in a single pass over its ordered windows."""
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+    for window in windows:
+        turns.update(window["all"])
+        loss.update(window["loss"])
+        for name in counts:
+            counts[name] += window[name]
+    return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
