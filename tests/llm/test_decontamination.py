@@ -69,6 +69,31 @@ def test_items_shorter_than_a_shingle_are_sought_as_phrases(spark, min_item_word
     assert_same_rows(found, [(2, 1, 1.0), *((1, item_id, 1.0) for item_id in inside)])
 
 
+# The questions and the texts around them are made up for the test.
+@pytest.mark.parametrize(
+    "item, around",
+    [
+        ("一列火车每小时行驶80公里，三个半小时以后它一共走了多远的路程", "今天天气很好"),
+        ("スーパーでりんごを三つ買うと、代金は全部でいくらになりますか", "きょうは晴れです"),
+        ("รถไฟวิ่งด้วยความเร็วคงที่สามชั่วโมงจะได้ระยะทางเท่าไร", "วันนี้อากาศดี"),
+    ],
+    ids=["Chinese", "Japanese", "Thai"],
+)
+def test_items_in_scripts_without_spaces_are_found_inside_documents(spark, item, around):
+    texts = [around + item + around, f"{prose(1)} {item} {prose(2)}", around + item[:-2], item[:9] + around, None]
+    found = find_leaks(table(spark, "documents", enumerate(texts)), table(spark, "benchmark", [(99, item), *ITEMS]))
+    shares = {doc_id: share for doc_id, _, share in found.collect()}
+    assert shares.keys() == {0, 1, 2} and shares[0] == shares[1] == 1.0 and 0.8 <= shares[2] < 1.0
+
+
+def test_only_items_that_are_short_in_characters_too_need_a_document_of_their_own(spark):
+    # The terms are made up for the test.
+    items = [(1, "Polyquokkamethylene hexawombatide"), (2, "purple quokka"), (3, "为什么")]
+    documents = [(1, f"{prose(1)} {' '.join(text for _, text in items)} {prose(2)}"), (2, "为什么？")]
+    found = find_leaks(table(spark, "documents", documents), table(spark, "benchmark", items))
+    assert_same_rows(found, [(1, 1, 1.0), (2, 3, 1.0)])
+
+
 def test_a_template_that_all_items_and_documents_share_is_no_leak(spark):
     # The question is made up for the test.
     template = "which of the following statements about the passage above is most likely to be true"

@@ -44,6 +44,11 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_SIZE = 2**22
 # What an item takes in the index besides its text, for about forty hash functions.
 _SIGNATURE_BYTES = 640
+# A character, with its marks, of a script that puts no spaces between words. The code points are kana signs.
+_UNSPACED_CHARACTER = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}"
+    r"\p{Myanmar}\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}]\pM*"
+)
 
 
 @dataclass(frozen=True)
@@ -68,8 +73,11 @@ class LeakSearch:
     Case, and all but letters and digits, are ignored. A pair on the threshold is missed with at most
     `miss_probability`. The benchmark is indexed in blocks of about `block_bytes`, each run against all documents.
 
-    An item shorter than a shingle is one shingle, and is sought as that phrase. With fewer than `min_item_words`
-    it would occur in countless innocent texts, so it matches only a document that is nothing else.
+    In scripts without spaces, such as Chinese, Japanese and Thai, each character takes a word's place in a shingle.
+
+    An item shorter than a shingle is one shingle, and is sought as that phrase. If it has both fewer than
+    `min_item_words` words between spaces and fewer than `min_item_chars` letters and digits, it would occur in
+    countless innocent texts, so it matches only a document that is nothing else.
     """
 
     shingle_words: int = 5
@@ -77,6 +85,7 @@ class LeakSearch:
     miss_probability: float = 1e-9
     block_bytes: int = 32 * 2**20
     min_item_words: int = 3
+    min_item_chars: int = 24
 
     def __post_init__(self) -> None:
         if not 0 < self.min_containment <= 1:
@@ -148,14 +157,17 @@ def _index_in_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[_Inde
 
 
 def _build_index(items: pa.Table, search: LeakSearch) -> _Index:
-    words, multipliers = _plain_words(items["text"].combine_chunks()), search.multipliers()
+    spaced = _plain_words(items["text"].combine_chunks())
+    words, multipliers = _split_unspaced(spaced), search.multipliers()
     hashes, offsets = _shingle_hashes(words, search.shingle_words)
     distinct = np.unique(owners(offsets) << 32 | hashes)
     sizes = np.bincount(distinct >> 32, minlength=len(items))
     worded = np.flatnonzero(sizes)
     minima = np.stack([np.minimum.reduceat(hashes * multiplier, offsets[worded]) for multiplier in multipliers])
     lengths, tiles = np.diff(words.offsets)[worded], 2 ** np.log2(sizes[worded]).astype(np.int64)
-    widths = np.where(lengths < search.min_item_words, search.shingle_words, np.minimum(lengths, search.shingle_words))
+    n_chars = range_sums(pc.utf8_length(spaced.vocabulary).to_numpy()[spaced.codes], spaced.offsets)
+    is_tiny = (np.diff(spaced.offsets) < search.min_item_words) & (n_chars < search.min_item_chars)
+    widths = np.where(is_tiny[worded], search.shingle_words, np.minimum(lengths, search.shingle_words))
     partitions = []
     for width, tile in sorted(set(zip(widths.tolist(), tiles.tolist()))):
         members = (widths == width) & (tiles == tile)
@@ -182,7 +194,7 @@ def _is_clean(index: _Index, texts: pa.Array) -> np.ndarray:
 
 def _leaks(index: _Index, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
     """The number of a text, that of an item, and their containment, for the candidates that the words confirm."""
-    words = _plain_words(texts)
+    words = _split_unspaced(_plain_words(texts))
     for width, partitions in groupby(index.partitions, attrgetter("width")):
         hashes, offsets = _shingle_hashes(words, width)
         candidates = (found for partition in partitions for found in _candidates(index, partition, hashes, offsets))
@@ -242,7 +254,17 @@ def _plain_words(texts: pa.Array) -> Words:
     words = split_words(texts)
     plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", "")
     stays = (pc.binary_length(plain).to_numpy() > 0)[words.codes]
-    return Words(plain.cast(pa.binary()), words.codes[stays], offsets_of(stays)[words.offsets])
+    return Words(plain, words.codes[stays], offsets_of(stays)[words.offsets])
+
+
+def _split_unspaced(words: Words) -> Words:
+    """The words as bytes, with each character of a script without spaces as a word of its own."""
+    if pc.any(pc.match_substring_regex(words.vocabulary, _UNSPACED_CHARACTER)).as_py():
+        parts = split_words(pc.replace_substring_regex(words.vocabulary, _UNSPACED_CHARACTER, r" \0 "))
+        sizes = np.diff(parts.offsets)[words.codes]
+        codes = parts.codes[spans(parts.offsets[words.codes], sizes)]
+        words = Words(parts.vocabulary, codes, offsets_of(sizes)[words.offsets])
+    return words._replace(vocabulary=words.vocabulary.cast(pa.binary()))
 
 
 def _shingle_hashes(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
