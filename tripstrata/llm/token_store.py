@@ -66,7 +66,7 @@ def write_token_store(
 ) -> Manifest:
     """Encode the whole `text` of every document, append `end_id`, and store the ids by ascending `doc_id`.
 
-    The dictionary is trained on the short ones among at most `dictionary_sample` documents. Texts are encoded
+    The dictionary is trained on at most `dictionary_sample` documents, drawn from the short ones. Texts are encoded
     once, and only their compressed frames are shuffled. `folder` must be new or empty, on storage that pyarrow
     reaches from every executor: a shared mount, HDFS, S3 or GCS.
 
@@ -81,7 +81,7 @@ def write_token_store(
     definition = read_tokenizer(tokenizer_path)
     encoder = Encoder(definition, end_id)
     id_type = "<u2" if encoder.largest_id < 2**16 else "<u4"
-    sample = bounded_sample(texts.withColumn("text", _if_short("text")), dictionary_sample).dropna(subset="text")
+    sample = bounded_sample(texts.where(F.octet_length("text") <= _SHORT_DOCUMENT_BYTES), dictionary_sample)
     ids, offsets = encoder.encode(sample.toArrow()["text"].combine_chunks())
     dictionary = _train_dictionary(as_binary(ids.astype(id_type), offsets).to_pylist(), dictionary_bytes, level)
     _write_file(f"{folder}/dictionary.zdict", dictionary)
@@ -131,10 +131,6 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
     return by_shard.mapInArrow(read_documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _if_short(column: str) -> Column:
-    return F.when(F.octet_length(column) <= _SHORT_DOCUMENT_BYTES, F.col(column))
-
-
 def _train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:
     """Samples that are too few to train on serve as the dictionary themselves."""
     if len(samples) < _FEWEST_TRAINING_SAMPLES or sum(map(len, samples)) <= size:
