@@ -1,14 +1,16 @@
 """The stored silver and gold tables: their layout and their upkeep."""
 
 from datetime import datetime
+from functools import reduce
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import ZONES, data_files, frame, trip, zone
+from tests.rows import ZONES, data_files, frame, trip, write_file, zone
 from tripstrata.filesystem import move_folder
 from tripstrata.plans import gold
 from tripstrata.plans.revisions import merge_rides
@@ -69,6 +71,29 @@ def test_silver_is_written_in_the_number_of_files_asked_for(spark, zones, silver
     assert len(data_files(silver)) == 5
 
 
+def test_input_splits_that_fill_the_files_evenly_are_not_shuffled(spark, zones, silver, tmp_path, written):
+    for number in range(10):
+        write_file(tmp_path / "bronze" / f"{number}.parquet", TRIPS)
+    splits = [spark.read.parquet(str(file)) for file in (tmp_path / "bronze").iterdir()]
+    bronze = reduce(DataFrame.union, splits)
+
+    assert write_silver(bronze, zones, silver, files=5) == SilverCounts(read=100, clean=90, kept=50)
+    assert [pq.read_metadata(file).num_rows for file in Path(silver).glob("*.parquet")] == [10] * 5
+    assert_same_rows(stored_silver(spark, silver), fresh_silver(bronze, zones))
+    [plan] = written
+    assert " Exchange " not in plan
+
+
+@pytest.mark.parametrize("kept", [[50, 50, 50, 50, 0], [160, 10, 10, 10, 10]])
+def test_uneven_input_splits_still_give_even_files(spark, zones, silver, tmp_path, setting, kept):
+    setting("spark.sql.files.minPartitionNum", "8")
+    for number, rows in enumerate(kept):
+        write_file(tmp_path / "bronze" / f"{number}.parquet", [trip(passenger_count=None), *[trip()] * rows])
+    write_silver(spark.read.parquet(f"{tmp_path}/bronze"), zones, silver, files=5)
+    sizes = [pq.read_metadata(file).num_rows for file in Path(silver).glob("*.parquet")]
+    assert len(sizes) == 5 and sum(sizes) == 200 and max(sizes) <= 45
+
+
 def test_quarantine_and_silver_must_add_up(spark, bronze, zones, silver, tmp_path):
     assert split_bronze(bronze, zones, silver, f"{tmp_path}/quarantine").count() == 5
     assert_same_rows(stored_silver(spark, silver), fresh_silver(bronze, zones))

@@ -25,7 +25,7 @@ from tripstrata.schema import (
     ZONE_ROLES,
     ZONE_SCHEMA,
 )
-from tripstrata.sinks.parquet import replace_table
+from tripstrata.sinks.parquet import coalesces_evenly, replace_table
 from tripstrata.sources.parquet import read_declared
 from tripstrata.sources.stores import DimensionStore
 from tripstrata.sources.tables import read_table
@@ -90,12 +90,17 @@ def write_silver(
 
     By default nothing is shuffled and each input split gives a file. `files` sets their number,
     for each month if `by_month`. Partitioning by month lets later corrections skip untouched months.
+
+    For a flat table of `files` files, a scan of three columns first tells whether whole splits fill them
+    evenly. The rows are shuffled only if they do not.
     """
+    is_kept = F.col("reason").isNull()
 
     def store(judged: DataFrame) -> None:
-        rows = judged.where(F.col("reason").isNull()).select(*SILVER_COLUMNS)
+        rows = judged.where(is_kept).select(*SILVER_COLUMNS)
         if files is not None:
-            rows = rows.repartition(files)
+            by_splits = not by_month and coalesces_evenly(with_rejection_reason(bronze, zones).where(is_kept), files)
+            rows = rows.coalesce(files) if by_splits else rows.repartition(files)
         replace_table(with_month(rows) if by_month else rows, silver, MONTH if by_month else None)
 
     return store_judged(bronze.select(*TRIP_COLUMNS), zones, store, silver)

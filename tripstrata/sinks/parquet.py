@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstrata import filesystem
 from tripstrata.operators.keyed import distinct_values, is_among, null_safe_join
@@ -38,6 +39,14 @@ def stored_as(rows: DataFrame, path: str, partition_by: Partitioning = None, **o
     return read_declared(rows.sparkSession, path, rows.schema)
 
 
+def coalesces_evenly(rows: DataFrame, files: int) -> bool:
+    """Whether writing `rows.coalesce(files)` gives that many files, none with more than twice its share of rows."""
+    with balanced_scans(rows.sparkSession):
+        shares = rows.coalesce(files).select(F.spark_partition_id().alias("file")).groupBy("file").count()
+        filled, fullest, mean = shares.agg(F.count("file"), F.max("count"), F.avg("count")).first()
+    return filled == files and fullest <= 2 * mean
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions that occur in `rows`. The files of all others are left alone."""
     _overwrite(rows, filesystem.require_location(path), partition_by, partitionOverwriteMode="dynamic")
