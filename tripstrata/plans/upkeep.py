@@ -38,7 +38,7 @@ from tripstrata.schema import (
     ZONE_KEY,
     ZONE_ROLES,
 )
-from tripstrata.sinks.parquet import finish_rewrite, stored_as, swap_in
+from tripstrata.sinks.parquet import append_rows, finish_rewrite, stored_as, swap_in
 from tripstrata.sources.parquet import read_declared, read_for_rewrite, require_layout
 from tripstrata.workspace import materialize
 
@@ -97,7 +97,7 @@ def recover_orphans(bronze: DataFrame, zones: DataFrame, silver: str) -> DataFra
 
     stale = pickup_months(missing)
     if stale:
-        (with_month(missing) if partition else missing).write.parquet(silver, mode="append", partitionBy=partition)
+        append_rows(with_month(missing) if partition else missing, silver, partition)
         log.warning("%s: recovered trips make the marts of these months stale: %s", silver, sorted(stale, key=str))
     return missing
 

@@ -1,7 +1,9 @@
 """Spark settings. The command line builds its own session, but library functions work in any."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -18,8 +20,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 _FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# For each session and setting, how many blocks of `_by_default` rely on it now.
+_open_blocks, _open_blocks_lock = Counter(), Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, resources and storage access come from spark-submit or `settings`."""
@@ -33,14 +39,19 @@ def balanced_scans(spark: SparkSession) -> Iterator[None]:
     Spark adds 4 MB to each file for the cost of opening it. Among many small files, that crowds the
     large files of a hot partition into a few tasks, which a job that rewrites every row then waits for.
     """
-    if spark.conf.get(_FILE_OPEN_COST, None) is not None:
+    with _by_default(spark, _FILE_OPEN_COST, "128k"):
         yield
-        return
-    spark.conf.set(_FILE_OPEN_COST, "128k")
-    try:
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, write each row straight to its partition's file, unless the session has its own setting.
+
+    Spark would first sort a task's rows by partition. It holds them uncompressed for that, at over ten times
+    their size on disk, and spills what does not fit. A task that has opened 32 files sorts its remaining rows.
+    """
+    with _by_default(spark, _OPEN_WRITERS, "32"):
         yield
-    finally:
-        spark.conf.unset(_FILE_OPEN_COST)
 
 
 @contextmanager
@@ -60,3 +71,27 @@ def state_store_count(spark: SparkSession, stores: int | None) -> Iterator[None]
             spark.conf.unset(_SHUFFLE_PARTITIONS)
         else:
             spark.conf.set(_SHUFFLE_PARTITIONS, own_setting)
+
+
+@contextmanager
+def _by_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Within the block, give a value to a setting that the session has left open.
+
+    Blocks may overlap in several threads, and the value lasts until all have ended: a write that was planned
+    without a sort would fail if it lost its open writers before it runs.
+    """
+    held = spark._jsparkSession, key
+    with _open_blocks_lock:
+        left_open = held in _open_blocks or spark.conf.get(key, None) is None
+        if left_open:
+            spark.conf.set(key, value)
+            _open_blocks[held] += 1
+    try:
+        yield
+    finally:
+        if left_open:
+            with _open_blocks_lock:
+                _open_blocks[held] -= 1
+                if not _open_blocks[held]:
+                    del _open_blocks[held]
+                    spark.conf.unset(key)

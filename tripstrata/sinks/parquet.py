@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripstrata import filesystem
 from tripstrata.operators.keyed import distinct_values, is_among, null_safe_join
-from tripstrata.session import balanced_scans
+from tripstrata.session import balanced_scans, unsorted_writes
 from tripstrata.sources.parquet import read_declared, read_inferred
 from tripstrata.workspace import materialize
 
@@ -24,6 +24,8 @@ Partitioning = str | tuple[str, ...] | None
 # A complete staged copy holds one of these markers, which says what remains to be done with it.
 # The first is followed by the name of the table's partition column.
 _TO_COPY, _TO_MOVE_OUT, _TO_MOVE_IN = "_TO-COPY-", "_TO-MOVE-OUT", "_TO-MOVE-IN"
+# Every open file buffers a row group, and a task has a file open for each of its partitions.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 32 * 2**20}
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Partitioning = None, **options: str | int) -> None:
@@ -52,6 +54,11 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     _overwrite(rows, filesystem.require_location(path), partition_by, partitionOverwriteMode="dynamic")
 
 
+def append_rows(rows: DataFrame, path: str, partition_by: Partitioning = None) -> None:
+    """Add rows to a table, or start one. A second call adds them again."""
+    _write(rows, filesystem.require_location(path), "append", partition_by)
+
+
 def rewrite(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace a table, or the partitions that occur in `rows`, with rows computed from it.
 
@@ -73,8 +80,8 @@ def swap_in(rows: DataFrame, path: str, partition_by: str | None = None) -> None
     The files that they replace are kept in a new folder under `PATH.previous`, for a rollback.
     """
     spark, path = rows.sparkSession, filesystem.require_location(path)
-    with _staging_folder(spark, path) as staged, balanced_scans(spark):
-        rows.write.parquet(f"{staged}/rows", partitionBy=partition_by)
+    with _staging_folder(spark, path) as staged:
+        _write(rows, f"{staged}/rows", "errorifexists", partition_by)
         filesystem.touch(spark, f"{staged}/{_TO_MOVE_OUT}")
         _swap(spark, staged, path)
 
@@ -107,7 +114,7 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition_by: str
     spark, schema = changes.sparkSession, changes.schema
     finish_rewrite(spark, path)
     if not filesystem.matching(spark, f"{path}/{partition_by}=*"):
-        _gathered(changes, partition_by).write.parquet(path, mode="append", partitionBy=partition_by)
+        append_rows(_gathered(changes, partition_by), path, partition_by)
         return read_declared(spark, path, schema)
     changes = materialize(changes, "changes")
     touched = is_among(partition_by, distinct_values(changes, partition_by))
@@ -123,8 +130,13 @@ def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Partitioning, **options: str | int) -> None:
-    with balanced_scans(rows.sparkSession):
-        rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=partition_by)
+    _write(rows, path, "overwrite", partition_by, **options)
+
+
+def _write(rows: DataFrame, path: str, mode: str, partition_by: Partitioning, **options: str | int) -> None:
+    options = _SMALL_ROW_GROUPS | options if partition_by else options
+    with balanced_scans(rows.sparkSession), unsorted_writes(rows.sparkSession):
+        rows.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)
 
 
 def _publish(rows: DataFrame, path: str, partition_by: str | None) -> None:
