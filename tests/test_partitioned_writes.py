@@ -87,3 +87,9 @@ def test_restating_sorts_no_trips(spark, mixed, partitioned):
     found = queries.silver_restate_zones(spark, mixed)
     assert_matches_sql(found, STATEMENTS["silver_restate_zones"], mixed)
     assert partitioned == {("pickup_month", "unsorted")}
+
+
+def test_replacing_refetched_files_sorts_no_trips(spark, mixed, partitioned):
+    found = queries.replace_refetched_files(spark, mixed)
+    assert_matches_sql(found, STATEMENTS["replace_refetched_files"], mixed)
+    assert partitioned == {("source_file", "unsorted"), ("pickup_month", "unsorted")}
