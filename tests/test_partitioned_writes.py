@@ -93,3 +93,9 @@ def test_replacing_refetched_files_sorts_no_trips(spark, mixed, partitioned):
     found = queries.replace_refetched_files(spark, mixed)
     assert_matches_sql(found, STATEMENTS["replace_refetched_files"], mixed)
     assert partitioned == {("source_file", "unsorted"), ("pickup_month", "unsorted")}
+
+
+def test_landing_sorts_no_trips(spark, mixed, partitioned):
+    found = queries.land_bronze_files(spark, mixed)
+    assert_matches_sql(found, STATEMENTS["land_bronze_files"], mixed)
+    assert partitioned == {("source_file", "unsorted")}
