@@ -99,3 +99,9 @@ def test_landing_sorts_no_trips(spark, mixed, partitioned):
     found = queries.land_bronze_files(spark, mixed)
     assert_matches_sql(found, STATEMENTS["land_bronze_files"], mixed)
     assert partitioned == {("source_file", "unsorted")}
+
+
+def test_reissues_and_new_zones_sort_no_trips(spark, mixed, partitioned):
+    found = queries.daily_run_with_corrections(spark, mixed)
+    assert_matches_sql(found, STATEMENTS["daily_run_with_corrections"], mixed)
+    assert partitioned == {("source_file", "unsorted"), ("pickup_month", "unsorted")}
