@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tests.rows import ZONES, delivery, trip, write_tables, zone
@@ -12,6 +13,8 @@ from tripstrata.catalog import all_statements
 from tripstrata.plans import queries
 from tripstrata.session import unsorted_writes
 from tripstrata.sinks.parquet import append_rows, replace_partitions, replace_table, swap_in
+from tripstrata.sources.tables import read_table, stream_table
+from tripstrata.streaming.records import route_by_age
 
 STATEMENTS = all_statements()
 OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
@@ -105,3 +108,16 @@ def test_reissues_and_new_zones_sort_no_trips(spark, mixed, partitioned):
     found = queries.daily_run_with_corrections(spark, mixed)
     assert_matches_sql(found, STATEMENTS["daily_run_with_corrections"], mixed)
     assert partitioned == {("source_file", "unsorted"), ("pickup_month", "unsorted")}
+
+
+def test_routed_rows_reach_their_lanes_while_the_task_still_reads(spark, mixed, tmp_path):
+    def watch(batches):
+        yield from batches
+        if not list(tmp_path.glob("lanes/lane=*")):
+            raise RuntimeError("the rows were held back")
+
+    trips = stream_table(spark, mixed, "trips")
+    copies = trips.withColumn("vendorid", F.explode(F.sequence(F.lit(1), F.lit(10_000))))
+    deliveries = read_table(spark, mixed, "deliveries")
+    route_by_age(copies.mapInArrow(watch, trips.schema), deliveries, f"{tmp_path}/lanes", f"{tmp_path}/checkpoint")
+    assert spark.read.parquet(f"{tmp_path}/lanes").count() == 10_000 * read_table(spark, mixed, "trips").count()

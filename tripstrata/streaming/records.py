@@ -32,6 +32,7 @@ from tripstrata.schema import (
     TRIP_SCHEMA,
     schema_of,
 )
+from tripstrata.session import unsorted_writes
 from tripstrata.sinks.batches import BatchTable
 from tripstrata.sources.parquet import read_if_present
 from tripstrata.streaming.batches import for_each_batch, run_available
@@ -123,7 +124,8 @@ def route_by_age(
         *trips.columns, in_whole_seconds(age).alias("age_seconds"), lane.alias("lane")
     )
     writer = routed.writeStream.format("parquet").partitionBy("lane").option("path", require_location(target))
-    run_available(writer, checkpoint)
+    with unsorted_writes(trips.sparkSession):
+        run_available(writer, checkpoint)
 
 
 def lane_summary(spark: SparkSession, target: str) -> DataFrame:
