@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql
 from tests.rows import ZONES, delivery, trip, write_tables, zone
 from tripstrata.catalog import all_statements
-from tripstrata.plans import queries
+from tripstrata.plans import queries, steps
 from tripstrata.session import unsorted_writes
 from tripstrata.sinks.parquet import append_rows, replace_partitions, replace_table, swap_in
 from tripstrata.sources.tables import read_table, stream_table
@@ -121,3 +121,9 @@ def test_routed_rows_reach_their_lanes_while_the_task_still_reads(spark, mixed,
     deliveries = read_table(spark, mixed, "deliveries")
     route_by_age(copies.mapInArrow(watch, trips.schema), deliveries, f"{tmp_path}/lanes", f"{tmp_path}/checkpoint")
     assert spark.read.parquet(f"{tmp_path}/lanes").count() == 10_000 * read_table(spark, mixed, "trips").count()
+
+
+def test_silver_by_month_sorts_no_trips(spark, mixed, partitioned):
+    found = steps.write_partitioned(spark, mixed)
+    assert_matches_sql(found, STATEMENTS["write_partitioned"], mixed)
+    assert partitioned == {("pickup_month", "unsorted")}
