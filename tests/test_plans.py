@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.plans import assert_plan_scales, explained
+from tests.rows import trip, write_file
 from tripstrata.audits.charges import net_of_reversals
 from tripstrata.operators import broadcasts
 from tripstrata.plans.gold import PAYMENT_TYPE, monthly_totals
 from tripstrata.plans.revisions import distinct_records
 from tripstrata.plans.silver import picked_up_in, silver_view, to_silver, write_silver
+from tripstrata.reports.fleet import fewest_shifts, shareable_rides
 from tripstrata.schema import MONTHLY_SILVER_SCHEMA
 from tripstrata.sources.parquet import read_declared
 from tripstrata.sources.tables import read_table
@@ -89,6 +91,22 @@ def test_copies_collapse_in_a_single_shuffle(spark, city):
     assert shuffles(explained(distinct_records(read_table(spark, city, "trips")))) == ["hashpartitioning"]
 
 
+@pytest.mark.parametrize("report", [fewest_shifts, shareable_rides])
+def test_more_rides_are_grouped_by_more_tasks(spark, tmp_path, setting, written, report):
+    setting("spark.sql.shuffle.partitions", "2")
+    setting("spark.sql.files.minPartitionNum", "8")
+    settings, partitions = spark.conf.getAll, []
+    for files in (1, 4):
+        for vendor in range(files):
+            write_file(tmp_path / f"{vendor}.parquet", [trip(vendorid=vendor)] * 2)
+        days = report(spark.read.parquet(str(tmp_path)))
+        assert [day.ride_count for day in days.collect()] == [files]
+        plan = written.pop() if written else explained(days)
+        partitions.append(min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), ", plan))))
+    assert partitions[1] == 4 * partitions[0]
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize(
     "build",
     [

@@ -12,6 +12,8 @@ from tripstrata.operators.matching import unserved_requests
 from tripstrata.operators.roles import unpivot_roles
 from tripstrata.operators.timeline import sum_nearby, sweep, wait_for_next
 from tripstrata.schema import DATE, DROPOFF_TIME, PICKUP_TIME, RIDE, ROUTE
+from tripstrata.session import small_tasks
+from tripstrata.workspace import materialize
 
 
 def peak_concurrency(silver: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def shareable_rides(silver: DataFrame, within: timedelta = timedelta(minutes=5))
     rides = silver.where(F.isnotnull(PICKUP_TIME)).select(*RIDE).distinct()
     departures = rides.groupBy(*ROUTE, epoch_micros(PICKUP_TIME).alias("at")).agg(row_count().alias("rows"))
     partners = F.col("nearby") - 1
-    return (
+    days = (
         sum_nearby(departures, ROUTE, "rows", within, within)
         .groupBy("pulocationid", date_of(from_epoch_micros("at")).alias(DATE))
         .agg(
@@ -44,6 +46,8 @@ def shareable_rides(silver: DataFrame, within: timedelta = timedelta(minutes=5))
             F.max(partners).alias("max_partners"),
         )
     )
+    with small_tasks(silver):
+        return materialize(days, "shareable-rides")
 
 
 def waits_for_next_fare(silver: DataFrame, patience: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -74,11 +78,13 @@ def fewest_shifts(silver: DataFrame, patience: timedelta = timedelta(minutes=15)
     rides = _on_time_line(silver.where(has_plausible_duration()).select(*RIDE).distinct())
     roles = {True: {"zone": "dolocationid", "at": "dropoff"}, False: {"zone": "pulocationid", "at": "pickup"}}
     ends = unpivot_roles(rides, roles, date_of(PICKUP_TIME).alias(DATE), name="is_offer")
-    return (
+    days = (
         unserved_requests(ends, [DATE, "zone"], patience)
         .groupBy(DATE)
         .agg(F.sum("requests").alias("ride_count"), F.sum("unserved").alias("min_shifts"))
     )
+    with small_tasks(silver):
+        return materialize(days, "shifts")
 
 
 def _on_time_line(trips: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +22,13 @@ SETTINGS = {
 _FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
 _OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The most that a small task reads from files and from a shuffle.
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 32 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+}
+# Shuffled rows take several times the room that they have in Parquet.
+_PARTITIONS_PER_SPLIT = 8
 
 # For each session and setting, how many blocks of `_by_default` rely on it now.
 _open_blocks, _open_blocks_lock = Counter(), Lock()
@@ -61,16 +68,39 @@ def state_store_count(spark: SparkSession, stores: int | None) -> Iterator[None]
     With None, Spark makes one for each shuffle partition. That number is chosen for shuffling trips, and
     each store costs a commit in every batch, however little it holds.
     """
-    own_setting = spark.conf.get(_SHUFFLE_PARTITIONS, None)
-    if stores is not None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, stores)
+    with _overridden(spark, {} if stores is None else {_SHUFFLE_PARTITIONS: stores}):
+        yield
+
+
+@contextmanager
+def small_tasks(source: DataFrame) -> Iterator[None]:
+    """Within the block, a larger `source` makes more tasks instead of larger ones.
+
+    Spark sizes tasks by compressed bytes, and makes no more than the session's shuffle partitions. That is too
+    coarse where nearly every row is a group of its own: the hash tables take over ten times those bytes.
+    """
+    spark = source.sparkSession
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: min(most, in_bytes(spark.conf.get(key))) for key, most in _SMALL_TASK_BYTES.items()}
+    with _overridden(spark, sizes):
+        needed = _PARTITIONS_PER_SPLIT * source.rdd.getNumPartitions()
+        with _overridden(spark, {_SHUFFLE_PARTITIONS: max(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))}):
+            yield
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    own_settings = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if own_setting is None:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
-        else:
-            spark.conf.set(_SHUFFLE_PARTITIONS, own_setting)
+        for key, value in own_settings.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager
