@@ -11,6 +11,8 @@ from tests.compare import assert_matches_sql
 from tests.rows import ZONES, delivery, trip, write_tables, zone
 from tripstrata.catalog import all_statements
 from tripstrata.plans import queries, steps
+from tripstrata.plans.silver import silver_view
+from tripstrata.plans.upkeep import compact_silver
 from tripstrata.session import unsorted_writes
 from tripstrata.sinks.parquet import append_rows, replace_partitions, replace_table, swap_in
 from tripstrata.sources.tables import read_table, stream_table
@@ -127,3 +129,11 @@ def test_silver_by_month_sorts_no_trips(spark, mixed, partitioned):
     found = steps.write_partitioned(spark, mixed)
     assert_matches_sql(found, STATEMENTS["write_partitioned"], mixed)
     assert partitioned == {("pickup_month", "unsorted")}
+
+
+def test_compaction_sorts_no_trips(spark, mixed, partitioned, tmp_path):
+    replace_table(silver_view(spark, mixed), f"{tmp_path}/fragmented", "delivery_id")
+    months = compact_silver(spark, f"{tmp_path}/fragmented", f"{tmp_path}/compact").collect()
+    found = {month.pickup_month: (month.trip_count, month.file_count) for month in months}
+    assert found == {"2024-01": (6, 1), "2024-02": (1, 1), "2024-03": (6, 1), None: (6, 1)}
+    assert partitioned == {("delivery_id", "unsorted"), ("pickup_month", "unsorted")}
