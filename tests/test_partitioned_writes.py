@@ -137,3 +137,9 @@ def test_compaction_sorts_no_trips(spark, mixed, partitioned, tmp_path):
     found = {month.pickup_month: (month.trip_count, month.file_count) for month in months}
     assert found == {"2024-01": (6, 1), "2024-02": (1, 1), "2024-03": (6, 1), None: (6, 1)}
     assert partitioned == {("delivery_id", "unsorted"), ("pickup_month", "unsorted")}
+
+
+def test_runs_on_published_files_sort_no_trips(spark, mixed, partitioned):
+    found = queries.published_folder_run(spark, mixed)
+    assert_matches_sql(found, STATEMENTS["published_folder_run"], mixed)
+    assert partitioned == {("source_file", "unsorted"), ("pickup_month", "unsorted")}
