@@ -143,3 +143,9 @@ def test_runs_on_published_files_sort_no_trips(spark, mixed, partitioned):
     found = queries.published_folder_run(spark, mixed)
     assert_matches_sql(found, STATEMENTS["published_folder_run"], mixed)
     assert partitioned == {("source_file", "unsorted"), ("pickup_month", "unsorted")}
+
+
+def test_a_run_from_bronze_to_gold_sorts_no_trips(spark, mixed, partitioned):
+    found = queries.bronze_to_gold_run(spark, mixed)
+    assert_matches_sql(found, STATEMENTS["bronze_to_gold_run"], mixed)
+    assert partitioned == {("source_file", "unsorted"), ("pickup_month", "unsorted")}
