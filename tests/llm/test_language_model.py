@@ -1,5 +1,6 @@
 """The recursions equal sums over all paths, and the model is a distribution that beats word counts."""
 
+import cProfile
 import math
 from itertools import product
 
@@ -46,6 +47,46 @@ def test_the_recursions_equal_sums_over_all_paths(monkeypatch, symbols_at_once):
         assert found == pytest.approx(wanted)
 
 
+def test_long_sequences_share_about_two_matrix_products_per_step():
+    rng = np.random.default_rng(0)
+    chain = Chain(np.full(4, 0.25), 0.9 * np.eye(4) + 0.025, rng.dirichlet(np.ones(50), 4).T)
+    lengths = np.full(200, 2000)
+    symbols, starts = rng.integers(50, size=lengths.sum()), offsets_of(lengths)[:-1]
+    with cProfile.Profile() as profile:
+        counts = expected_counts(Chain(*(part.astype(np.float32) for part in chain)), symbols, starts, lengths)
+    assert 0 < sum(call.callcount for call in profile.getstats() if "'dot'" in str(call.code)) < 2.5 * 2000
+    assert counts.emission.sum(axis=1) == pytest.approx(np.bincount(symbols), rel=1e-4)
+
+
+@pytest.mark.parametrize("rare", [0.1, 1e-6, 1e-12, 0])
+@pytest.mark.parametrize("symbols_in_cache", [1, 100])
+def test_long_unlikely_sequences_do_not_underflow_in_single_precision(monkeypatch, symbols_in_cache, rare):
+    monkeypatch.setattr(hidden_markov, "_SYMBOLS_IN_CACHE", symbols_in_cache)
+    transition = np.array([[0.5, 0.5 - rare, rare], [rare, 0.5, 0.5 - rare], [0.5 - rare, rare, 0.5]])
+    chain = Chain(np.full(3, 1 / 3), transition, 1e-6 * np.eye(3) + 1e-16)
+    lengths = np.array([700, 1, 333, 700, 2])
+    symbols, starts = -np.arange(lengths.sum()) % 3, offsets_of(lengths)[:-1]
+
+    counts = Chain(*(np.zeros(part.shape) for part in chain))
+    for sequence in np.split(symbols, starts[1:]):
+        forward, expected, backward = [], chain.initial, np.ones(3)
+        for symbol in sequence:
+            forward.append(expected * chain.emission[symbol] / (expected @ chain.emission[symbol]))
+            expected = forward[-1] @ transition
+        for place in reversed(range(len(sequence))):
+            counts.emission[sequence[place]] += forward[place] * backward
+            if place:
+                onward = chain.emission[sequence[place]] * backward
+                onward /= forward[place - 1] @ transition @ onward
+                counts.transition[...] += transition * np.outer(forward[place - 1], onward)
+                backward = transition @ onward
+        counts.initial[...] += forward[0] * backward
+
+    single = Chain(*(part.astype(np.float32) for part in chain))
+    for found, wanted in zip(expected_counts(single, symbols, starts, lengths), counts):
+        assert found == pytest.approx(wanted, rel=1e-4)
+
+
 def test_each_state_emits_a_distribution_over_the_known_words_and_one_unknown_per_class(model):
     per_count = model.chain.emission / model.class_masses[:, None]
     known = sum(per_count[row["class"]] * (row["count"] + 0.5) for row in model.vocabulary.collect())

@@ -1,14 +1,18 @@
 """The scaled forward and backward recursions of a hidden Markov model, over many sequences at once."""
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tripstrata.llm.batches import even_parts, offsets_of, owners, spans
+from tripstrata.llm.batches import even_parts, offsets_of, owners, range_sums, spans
 
-_SYMBOLS_AT_ONCE = 2**17
+# A step costs several calls however few sequences it holds, so a trellis is wide. Its arrays outgrow
+# the CPU's cache, and are worked on in stretches that do not.
+_SYMBOLS_AT_ONCE = 2**19
+_SYMBOLS_IN_CACHE = 2**13
 
 
 class Chain(NamedTuple):
@@ -26,52 +30,105 @@ class _Trellis(NamedTuple):
     steps: np.ndarray
     lanes: np.ndarray
     symbols: np.ndarray
+    last_symbols: np.ndarray
+
+    def stretches(self) -> list[np.ndarray]:
+        """The offsets of the steps, in runs of few symbols. Each run ends with the first offset of the next."""
+        return [self.steps[first : end + 1] for first, end in even_parts(np.diff(self.steps), _SYMBOLS_IN_CACHE)]
 
 
 def log10_likelihoods(chain: Chain, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The exact log probability of each non-empty sequence, summed over all paths of states."""
     result = np.zeros(len(lengths))
     for trellis in _trellises(symbols, starts, lengths):
-        _, scales = _forward(chain, trellis)
-        result[trellis.sequences] = np.bincount(trellis.lanes, np.log10(scales[:, 0]))
+        result[trellis.sequences] = np.bincount(trellis.lanes, np.log10(_symbol_probabilities(chain, trellis)))
     return result
 
 
 def expected_counts(chain: Chain, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Chain:
     """The expectation step of Baum-Welch: how often each start, transition and emission is used."""
     counts = Chain(*(np.zeros(part.shape) for part in chain))
+    weights, rescale_every = _slowly_shrinking(chain)
+    most_symbols = min(lengths.sum(), _SYMBOLS_AT_ONCE + lengths.max(initial=0))
+    room = np.empty((2, most_symbols, len(chain.initial)), chain.emission.dtype)
     for trellis in _trellises(symbols, starts, lengths):
-        forward, scales = _forward(chain, trellis)
-        # Becomes the scaled probability of a symbol and all after it, given the state at that symbol.
-        onward = chain.emission.take(trellis.symbols, axis=0) / scales
-        backward, reverse = np.ones_like(forward), np.ascontiguousarray(chain.transition.T)
-        steps = trellis.steps.tolist()
-        for before, first, end in zip(steps[-3::-1], steps[-2::-1], steps[::-1]):
-            step = onward[first:end]
-            step *= backward[first:end]
-            step.dot(reverse, backward[before : before + end - first])
-
-        n_sequences = len(trellis.sequences)
-        previous = spans(trellis.steps[:-2], np.diff(trellis.steps)[1:])
-        counts.transition[...] += chain.transition * (forward.take(previous, axis=0).T @ onward[n_sequences:])
-        forward *= backward
-        counts.initial[...] += forward[:n_sequences].sum(axis=0)
-        for state, posterior in enumerate(forward.T):
-            counts.emission[:, state] += np.bincount(trellis.symbols, posterior, len(chain.emission))
+        states, next_states = room[:, : len(trellis.symbols)]
+        _forward(weights, trellis, rescale_every, states, next_states)
+        counts.transition[...] += chain.transition * _backward(weights, trellis, states, next_states)
+        counts.initial[...] += states[: len(trellis.sequences)].sum(axis=0, dtype=np.float64)
+        _add_by_symbol(counts.emission, trellis.symbols, states)
     return counts
 
 
-def _forward(chain: Chain, trellis: _Trellis) -> tuple[np.ndarray, np.ndarray]:
-    """The distribution of the state after each symbol, and the probability of that symbol given those before."""
-    forward = chain.emission.take(trellis.symbols, axis=0)
-    scales, ones = np.empty((len(forward), 1), forward.dtype), np.ones((len(chain.initial), 1), forward.dtype)
-    expected, transition = np.tile(chain.initial, (len(trellis.sequences), 1)), chain.transition
-    for first, end in pairwise(trellis.steps.tolist()):
-        step = forward[first:end]
-        step *= expected[: end - first]
-        step /= step.dot(ones, scales[first:end])
-        expected = step.dot(transition)
-    return forward, scales
+def _symbol_probabilities(chain: Chain, trellis: _Trellis) -> np.ndarray:
+    """The probability of each symbol, given those before it."""
+    ones = np.ones((len(chain.initial), 1), chain.emission.dtype)
+    expected, transition, parts = np.tile(chain.initial, (len(trellis.sequences), 1)), chain.transition, []
+    for steps in trellis.stretches():
+        forward = chain.emission.take(trellis.symbols[steps[0] : steps[-1]], axis=0)
+        scales = np.empty((len(forward), 1), forward.dtype)
+        for first, end in pairwise((steps - steps[0]).tolist()):
+            step = forward[first:end]
+            step *= expected[: end - first]
+            step /= step.dot(ones, scales[first:end])
+            expected = step.dot(transition)
+        parts.append(scales[:, 0])
+    return np.concatenate(parts)
+
+
+def _slowly_shrinking(chain: Chain) -> tuple[Chain, int]:
+    """Weights with the same expected counts as `chain`, and how many steps they last without an underflow.
+
+    Each symbol has weight 1 in its likeliest state, so no step shrinks a sum by more than the least transition.
+    """
+    least = np.finfo(chain.emission.dtype).tiny ** 0.8
+    transition = np.maximum(chain.transition, least)
+    emission = chain.emission / chain.emission.max(axis=1, keepdims=True, initial=least)
+    return Chain(chain.initial, transition, emission), int(math.log(least, transition.min(initial=0.5)))
+
+
+def _forward(chain: Chain, trellis: _Trellis, rescale_every: int, states: np.ndarray, next_states: np.ndarray) -> None:
+    """Fill in the weights of the state at each symbol and at the one after it, given the symbols so far."""
+    ones, transition = np.ones((len(chain.initial), 1), states.dtype), chain.transition
+    expected, number = np.tile(chain.initial, (len(trellis.sequences), 1)), 0
+    for steps in trellis.stretches():
+        rows = slice(steps[0], steps[-1])
+        # In its default mode, `take` would fill a copy of `out` first.
+        chain.emission.take(trellis.symbols[rows], axis=0, out=states[rows], mode="clip")
+        for first, end in pairwise(steps.tolist()):
+            step = states[first:end]
+            step *= expected[: end - first]
+            if number % rescale_every == 0:
+                step /= step.dot(ones)
+            expected, number = step.dot(transition, next_states[first:end]), number + 1
+
+
+def _backward(chain: Chain, trellis: _Trellis, states: np.ndarray, next_states: np.ndarray) -> np.ndarray:
+    """Turn `states` into distributions given the whole sequence, using up `next_states`.
+
+    Returns the expected uses of each transition, divided by its probability.
+    """
+    states[trellis.last_symbols] /= states[trellis.last_symbols].sum(axis=1, keepdims=True)
+    next_states[trellis.last_symbols] = 0
+    uses, reverse, later = np.zeros(chain.transition.shape), np.ascontiguousarray(chain.transition.T), states[:0]
+    for steps in reversed(trellis.stretches()):
+        rows = slice(steps[0], steps[-1])
+        forward = states[rows].copy()
+        for end, first in pairwise(steps[::-1].tolist()):
+            going_on = slice(first, first + len(later))
+            step, gain = states[going_on], next_states[going_on]
+            step *= np.divide(later, gain, gain).dot(reverse)
+            later = states[first:end]
+        uses += forward.T @ next_states[rows]
+    return uses
+
+
+def _add_by_symbol(totals: np.ndarray, symbols: np.ndarray, rows: np.ndarray) -> None:
+    order, uses = np.argsort(symbols, kind="stable"), np.bincount(symbols)
+    offsets = offsets_of(uses)
+    for first, end in even_parts(uses, _SYMBOLS_IN_CACHE):
+        alike = rows.take(order[offsets[first] : offsets[end]], axis=0)
+        totals[first:end] += range_sums(alike, offsets[first : end + 1] - offsets[first], rows.dtype)
 
 
 def _trellises(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[_Trellis]:
@@ -81,4 +138,5 @@ def _trellises(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
         sequences = longest_first[first:end]
         running = len(sequences) - np.cumsum(np.bincount(lengths[sequences]))[:-1]
         steps, lanes = offsets_of(running), spans(0, running)
-        yield _Trellis(sequences, steps, lanes, symbols[starts[sequences][lanes] + owners(steps)].astype(np.intp))
+        last_symbols = steps[lengths[sequences] - 1] + np.arange(len(sequences))
+        yield _Trellis(sequences, steps, lanes, symbols[starts[sequences][lanes] + owners(steps)], last_symbols)
