@@ -3,6 +3,8 @@
 from contextlib import ExitStack
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from tripstrata.streaming.records import route_by_age
 
 STATEMENTS = all_statements()
 OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+SMALL_SPLIT = 32 * 2**20
 JANUARY, MARCH = datetime(2024, 1, 31, 23, 59, 59), datetime(2024, 3, 1)
 
 
@@ -39,6 +42,37 @@ def mixed(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def scattered(tmp_path_factory) -> str:
+    """A data folder whose broken clocks, made up for the test, give a task more months than it keeps open."""
+    pickups = [datetime(year, 1, 1) for year in range(1990, 2024)]
+    trips = [trip(pickup, delivery_id=number) for number in (1, 2, 3) for pickup in pickups[number // 3 :]]
+    return write_tables(
+        tmp_path_factory.mktemp("scattered"),
+        trips=[*trips, trip(), trip(dolocationid=7)],
+        trips_revised=[trip(vendorid=2), trip(vendorid=2, dolocationid=7)],
+        trips_legacy=trips[:2],
+        deliveries=[delivery(number, name) for number, name in enumerate("aba", 1)],
+        zones=ZONES,
+        zone_updates=[zone(7, "New", valid_from=MARCH, update_id=1)],
+        zone_lines=[dict(line_id=n, edition=1, line_no=n + 1, line_text=f"{n},North,Quay,Core") for n in (1, 2)],
+    )
+
+
+@pytest.fixture
+def splits(monkeypatch) -> set[tuple[str, int]]:
+    """The partition column of each write during a test, and the bytes of files that one of its tasks could read."""
+    writes, write = set(), DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        if column := options.get("partitionBy"):
+            writes.add((column, writer._spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return writes
+
+
 @pytest.fixture
 def partitioned(monkeypatch) -> set[tuple[str, str]]:
     """The partition column of each write during a test, and whether Spark was set to sort the rows by it."""
@@ -149,3 +183,24 @@ def test_a_run_from_bronze_to_gold_sorts_no_trips(spark, mixed, partitioned):
     found = queries.bronze_to_gold_run(spark, mixed)
     assert_matches_sql(found, STATEMENTS["bronze_to_gold_run"], mixed)
     assert partitioned == {("source_file", "unsorted"), ("pickup_month", "unsorted")}
+
+
+@pytest.mark.parametrize("partition_by, own_size, tasks", [("key", None, 3), ("key", "48m", 2), (None, None, 1)])
+def test_a_partitioned_write_deals_its_input_to_small_tasks(spark, setting, tmp_path, partition_by, own_size, tasks):
+    padded = pa.table({"id": range(80), "key": [0, 1] * 40, "padding": [bytes(2**20)] * 80})
+    pq.write_table(padded, tmp_path / "large.parquet", row_group_size=1, compression="none", use_dictionary=False)
+    setting("spark.sql.files.minPartitionNum", "1")
+    if own_size:
+        setting("spark.sql.files.maxPartitionBytes", own_size)
+    rows = spark.read.parquet(f"{tmp_path}/large.parquet").select("id", "key", F.spark_partition_id().alias("task"))
+    replace_table(rows, f"{tmp_path}/table", partition_by)
+    stored = spark.read.parquet(f"{tmp_path}/table").collect()
+    assert sorted(row.id for row in stored) == list(range(80))
+    assert len({row.task for row in stored}) == tasks
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) == own_size
+
+
+def test_silver_by_month_takes_stray_months_in_small_splits(spark, scattered, splits):
+    found = steps.write_partitioned(spark, scattered)
+    assert_matches_sql(found, STATEMENTS["write_partitioned"], scattered)
+    assert splits == {("pickup_month", SMALL_SPLIT)}

@@ -22,9 +22,10 @@ SETTINGS = {
 _FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
 _OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 # The most that a small task reads from files and from a shuffle.
 _SMALL_TASK_BYTES = {
-    "spark.sql.files.maxPartitionBytes": 32 * 2**20,
+    _SPLIT_BYTES: 32 * 2**20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
 }
 # Shuffled rows take several times the room that they have in Parquet.
@@ -61,6 +62,17 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task reads at most 32 MB of files, unless the session has its own setting.
+
+    Broken clocks or many small files can bring a task more partitions than it may keep open, so that it sorts
+    its rows after all. Those of a small split take about half a gigabyte; those of Spark's usual one would spill.
+    """
+    with _by_default(spark, _SPLIT_BYTES, str(_SMALL_TASK_BYTES[_SPLIT_BYTES])):
+        yield
+
+
 @contextmanager
 def state_store_count(spark: SparkSession, stores: int | None) -> Iterator[None]:
     """Give a stream that first starts within the block this many state stores. It keeps that number for good.

@@ -7,7 +7,7 @@ an overwrite deletes the old files before the new ones are in place.
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripstrata import filesystem
 from tripstrata.operators.keyed import distinct_values, is_among, null_safe_join
-from tripstrata.session import balanced_scans, unsorted_writes
+from tripstrata.session import balanced_scans, small_splits, unsorted_writes
 from tripstrata.sources.parquet import read_declared, read_inferred
 from tripstrata.workspace import materialize
 
@@ -134,8 +134,9 @@ def _overwrite(rows: DataFrame, path: str, partition_by: Partitioning, **options
 
 
 def _write(rows: DataFrame, path: str, mode: str, partition_by: Partitioning, **options: str | int) -> None:
+    spark = rows.sparkSession
     options = _SMALL_ROW_GROUPS | options if partition_by else options
-    with balanced_scans(rows.sparkSession), unsorted_writes(rows.sparkSession):
+    with balanced_scans(spark), unsorted_writes(spark), small_splits(spark) if partition_by else nullcontext():
         rows.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)
 
 
