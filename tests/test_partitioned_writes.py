@@ -204,3 +204,9 @@ def test_silver_by_month_takes_stray_months_in_small_splits(spark, scattered, sp
     found = steps.write_partitioned(spark, scattered)
     assert_matches_sql(found, STATEMENTS["write_partitioned"], scattered)
     assert splits == {("pickup_month", SMALL_SPLIT)}
+
+
+def test_replacing_refetched_files_takes_stray_months_in_small_splits(spark, scattered, splits):
+    found = queries.replace_refetched_files(spark, scattered)
+    assert_matches_sql(found, STATEMENTS["replace_refetched_files"], scattered)
+    assert splits == {("source_file", SMALL_SPLIT), ("pickup_month", SMALL_SPLIT)}
