@@ -210,3 +210,9 @@ def test_replacing_refetched_files_takes_stray_months_in_small_splits(spark, sca
     found = queries.replace_refetched_files(spark, scattered)
     assert_matches_sql(found, STATEMENTS["replace_refetched_files"], scattered)
     assert splits == {("source_file", SMALL_SPLIT), ("pickup_month", SMALL_SPLIT)}
+
+
+def test_landing_reads_small_splits(spark, scattered, splits):
+    found = queries.land_bronze_files(spark, scattered)
+    assert_matches_sql(found, STATEMENTS["land_bronze_files"], scattered)
+    assert splits == {("source_file", SMALL_SPLIT)}
