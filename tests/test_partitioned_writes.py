@@ -216,3 +216,9 @@ def test_landing_reads_small_splits(spark, scattered, splits):
     found = queries.land_bronze_files(spark, scattered)
     assert_matches_sql(found, STATEMENTS["land_bronze_files"], scattered)
     assert splits == {("source_file", SMALL_SPLIT)}
+
+
+def test_reissues_and_new_zones_take_stray_months_in_small_splits(spark, scattered, splits):
+    found = queries.daily_run_with_corrections(spark, scattered)
+    assert_matches_sql(found, STATEMENTS["daily_run_with_corrections"], scattered)
+    assert splits == {("source_file", SMALL_SPLIT), ("pickup_month", SMALL_SPLIT)}
