@@ -228,3 +228,11 @@ def test_a_run_from_bronze_to_gold_takes_stray_months_in_small_splits(spark, sca
     found = queries.bronze_to_gold_run(spark, scattered)
     assert_matches_sql(found, STATEMENTS["bronze_to_gold_run"], scattered)
     assert splits == {("source_file", SMALL_SPLIT), ("pickup_month", SMALL_SPLIT)}
+
+
+def test_compaction_takes_stray_months_in_small_splits(spark, scattered, splits, tmp_path):
+    replace_table(silver_view(spark, scattered), f"{tmp_path}/fragmented", "delivery_id")
+    months = compact_silver(spark, f"{tmp_path}/fragmented", f"{tmp_path}/compact").collect()
+    found = {month.pickup_month: (month.trip_count, month.file_count) for month in months}
+    assert found == {"1990-01": (2, 1), "2024-02": (1, 1)} | {f"{year}-01": (3, 1) for year in range(1991, 2024)}
+    assert splits == {("delivery_id", SMALL_SPLIT), ("pickup_month", SMALL_SPLIT)}
