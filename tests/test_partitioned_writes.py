@@ -224,6 +224,12 @@ def test_reissues_and_new_zones_take_stray_months_in_small_splits(spark, scatter
     assert splits == {("source_file", SMALL_SPLIT), ("pickup_month", SMALL_SPLIT)}
 
 
+def test_runs_on_published_files_take_stray_months_in_small_splits(spark, scattered, splits):
+    found = queries.published_folder_run(spark, scattered)
+    assert_matches_sql(found, STATEMENTS["published_folder_run"], scattered)
+    assert splits == {("source_file", SMALL_SPLIT), ("pickup_month", SMALL_SPLIT)}
+
+
 def test_a_run_from_bronze_to_gold_takes_stray_months_in_small_splits(spark, scattered, splits):
     found = queries.bronze_to_gold_run(spark, scattered)
     assert_matches_sql(found, STATEMENTS["bronze_to_gold_run"], scattered)
