@@ -22,6 +22,7 @@ from tripstrata.streaming.records import route_by_age
 
 STATEMENTS = all_statements()
 OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 SMALL_SPLIT = 32 * 2**20
 JANUARY, MARCH = datetime(2024, 1, 31, 23, 59, 59), datetime(2024, 3, 1)
 
@@ -242,3 +243,16 @@ def test_compaction_takes_stray_months_in_small_splits(spark, scattered, splits,
     found = {month.pickup_month: (month.trip_count, month.file_count) for month in months}
     assert found == {"1990-01": (2, 1), "2024-02": (1, 1)} | {f"{year}-01": (3, 1) for year in range(1991, 2024)}
     assert splits == {("delivery_id", SMALL_SPLIT), ("pickup_month", SMALL_SPLIT)}
+
+
+@pytest.mark.parametrize("own_size, size", [("1g", SMALL_SPLIT), ("1m", 2**20)])
+def test_a_backlog_lands_in_small_splits_whatever_the_session_reads(spark, setting, splits, tmp_path, own_size, size):
+    backlog = write_tables(
+        tmp_path,
+        trips=[trip(delivery_id=number % 40) for number in range(80)],
+        deliveries=[delivery(number, f"file {number}") for number in range(40)],
+    )
+    setting(SPLIT_BYTES, own_size)
+    assert_matches_sql(queries.land_bronze_files(spark, backlog), STATEMENTS["land_bronze_files"], backlog)
+    assert splits == {("source_file", size)}
+    assert spark.conf.get(SPLIT_BYTES) == own_size

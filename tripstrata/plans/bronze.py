@@ -28,6 +28,7 @@ from tripstrata.operators.keyed import (
 )
 from tripstrata.plans.silver import picked_up_in, with_month
 from tripstrata.schema import DELIVERED_TRIP_SCHEMA, LONG, MONTH, PICKUP_TIME, TEXT, TRIP_SCHEMA, schema_of
+from tripstrata.session import bounded_splits
 from tripstrata.sinks.journal import Journal
 from tripstrata.sinks.parquet import replace_table, set_aside
 from tripstrata.sources.layouts import list_files, read_files
@@ -204,7 +205,8 @@ def _open_ledger(spark: SparkSession, bronze: str) -> list[Landing]:
 
 
 def _commit(records: DataFrame, bronze: str, landing: Landing) -> None:
-    replace_table(records, f"{landing.table(bronze)}/{landing.folder}", SOURCE_FILE)
+    with bounded_splits(records.sparkSession):
+        replace_table(records, f"{landing.table(bronze)}/{landing.folder}", SOURCE_FILE)
     Journal(bronze, Landing).commit(records.sparkSession, landing)
     set_aside(records.sparkSession, bronze, landing.replaced)
 

@@ -73,6 +73,18 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def bounded_splits(spark: SparkSession) -> Iterator[None]:
+    """Like `small_splits`, but a larger setting of the session gives way too.
+
+    This is for jobs in which the data decides how many partitions a task meets. A size that was chosen for
+    scans would let their sort grow with the table.
+    """
+    most = _SMALL_TASK_BYTES[_SPLIT_BYTES]
+    with small_splits(spark), _overridden(spark, {_SPLIT_BYTES: most} if _in_bytes(spark, _SPLIT_BYTES) > most else {}):
+        yield
+
+
 @contextmanager
 def state_store_count(spark: SparkSession, stores: int | None) -> Iterator[None]:
     """Give a stream that first starts within the block this many state stores. It keeps that number for good.
@@ -92,14 +104,17 @@ def small_tasks(source: DataFrame) -> Iterator[None]:
     coarse where nearly every row is a group of its own: the hash tables take over ten times those bytes.
     """
     spark = source.sparkSession
-    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    sizes = {key: min(most, in_bytes(spark.conf.get(key))) for key, most in _SMALL_TASK_BYTES.items()}
+    sizes = {key: min(most, _in_bytes(spark, key)) for key, most in _SMALL_TASK_BYTES.items()}
     with _overridden(spark, sizes):
         needed = _PARTITIONS_PER_SPLIT * source.rdd.getNumPartitions()
         with _overridden(spark, {_SHUFFLE_PARTITIONS: max(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))}):
             yield
 
 
+def _in_bytes(spark: SparkSession, key: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+
+
 @contextmanager
 def _overridden(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
     own_settings = {key: spark.conf.get(key, None) for key in settings}
