@@ -256,3 +256,25 @@ def test_a_backlog_lands_in_small_splits_whatever_the_session_reads(spark, setti
     assert_matches_sql(queries.land_bronze_files(spark, backlog), STATEMENTS["land_bronze_files"], backlog)
     assert splits == {("source_file", size)}
     assert spark.conf.get(SPLIT_BYTES) == own_size
+
+
+@pytest.fixture
+def trip_splits(monkeypatch, setting) -> list[int]:
+    """In a session set to large splits, the bytes that a task could read in each partitioned write of trips."""
+    setting(SPLIT_BYTES, "1g")
+    sizes, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        if options.get("partitionBy") and "vendorid" in writer._df.columns:
+            sizes.append(writer._spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return sizes
+
+
+def test_corrections_take_stray_months_in_small_splits_whatever_the_session_reads(spark, scattered, trip_splits):
+    found = queries.daily_run_with_corrections(spark, scattered)
+    assert_matches_sql(found, STATEMENTS["daily_run_with_corrections"], scattered)
+    assert trip_splits == [SMALL_SPLIT] * 5
+    assert spark.conf.get(SPLIT_BYTES) == "1g"

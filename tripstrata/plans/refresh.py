@@ -25,6 +25,7 @@ from tripstrata.plans.bronze import SOURCE_FILE, Landing, is_superseded, read_la
 from tripstrata.plans.gold import MARTS, TOTALS_SCHEMA, monthly_totals, write_marts
 from tripstrata.plans.silver import store_judged, with_month
 from tripstrata.schema import LONG, MONTH, MONTHLY_SILVER_SCHEMA, ROUTE, TEXT, ZONE_KEY, ZONE_SCHEMA, schema_of
+from tripstrata.session import bounded_splits
 from tripstrata.sinks.batches import claim_table
 from tripstrata.sinks.journal import Journal
 from tripstrata.sinks.parquet import replace_partitions, replace_table, set_aside
@@ -146,7 +147,8 @@ def _write_batch(trips: DataFrame, zones: DataFrame, silver: str, batch_id: int,
         # The few orphans are written as one more partition, which is then moved out of sight.
         partition = F.when(F.isnull("reason"), F.col(MONTH)).otherwise("orphans")
         rows = judged.dropna(subset=["passenger_count", *ROUTE]).withColumn(MONTH, partition)
-        replace_table(rows.select(*_ROW_SCHEMA.names), f"{silver}/{batch}", MONTH)
+        with bounded_splits(spark):
+            replace_table(rows.select(*_ROW_SCHEMA.names), f"{silver}/{batch}", MONTH)
 
     # This also discards the orphans that a stopped attempt at this batch has left.
     side_tables = {_ORPHANS: no_rows(spark, _ROW_SCHEMA).drop(MONTH)} | ({_ZONES: zones} if with_zones else {})
