@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
@@ -184,6 +185,50 @@ def test_a_refetch_replaces_its_file_in_all_layers_however_often_the_run_stops(s
     assert site.files() == finished
 
 
+@pytest.fixture
+def spread(site, setting) -> list[dict]:
+    """The records of six fetches of one month. The first four have landed, two in each file of silver."""
+    setting("spark.sql.files.openCostInBytes", "20m")
+    setting("spark.sql.files.minPartitionNum", "1")
+    records = [trip(delivery_id=number, tip_amount=2.0**number) for number in range(1, 7)]
+    site.fetch("abcd", records)
+    site.run()
+    assert len(site.files("silver/batch_id=0")) == 2
+    return records
+
+
+def test_a_refetch_rewrites_only_the_silver_files_that_held_the_old_fetch(site, spread, stop_in, caplog):
+    caplog.set_level(logging.INFO, "tripstrata")
+    before = site.files("silver/batch_id=0")
+    site.fetch("abcda", spread, take_refetches=True)
+    with stop_in("tripstrata.plans.daily.update_gold"):
+        site.run()
+    site.run_and_expect(spread[1:5])
+    assert "batch_id=1: 2 rows read" in caplog.text
+    assert len(before & site.files()) == 1
+
+    site.fetch("abcdab", spread)
+    site.run_and_expect(spread[2:])
+    site.reissue_february([])
+    site.run_and_expect([])
+
+
+def test_a_zone_that_changes_along_with_a_refetch_is_restated_in_all_files(spark, site, spread):
+    renamed = zone(2, "Renamed", valid_from=MARCH, update_id=1)
+    apply_updates(frame(spark, [renamed], ZONE_UPDATE_SCHEMA), site.lake.zones.path)
+    site.fetch("abcda", spread, take_refetches=True)
+    site.run_and_expect(spread[1:5])
+
+
+def test_a_refetch_retires_the_whole_partition_if_its_totals_name_no_files(site, spread):
+    for file in Path(site.lake.silver, "_totals").rglob("*.parquet"):
+        pq.write_table(pq.ParquetFile(file).read().drop_columns("silver_file"), file)
+        file.with_name(f".{file.name}.crc").unlink()
+    site.fetch("abcda", spread, take_refetches=True)
+    site.run_and_expect(spread[1:5])
+    assert not site.files("silver/batch_id=0")
+
+
 def test_a_refetch_of_an_earlier_file_does_not_undo_a_reissue(site):
     records = [trip(), trip(JANUARY), trip(delivery_id=2), trip(MARCH, delivery_id=2)]
     site.fetch("aa", records)

@@ -1,10 +1,10 @@
 """Carry what has changed in bronze and in the zones through to silver and gold, and touch nothing else.
 
 Each run adds one batch to silver, in folders `batch_id=N/pickup_month=M`. Every row names its `source_file`.
-Hidden beside them lie each batch's monthly totals, the trips that wait for a zone, and the zones that it used.
+Hidden beside them lie the totals of each batch's files, the trips that wait for a zone, and the zones that it used.
 
-Stored partitions are never changed. One that holds a replaced trip, or a zone whose attributes have changed,
-is retired: its valid rows pass into the new batch, and its files go to `SILVER.previous`.
+Stored files are never changed. A file that holds a replaced trip, or a partition with a zone whose attributes have
+changed, is retired: its valid rows pass into the new batch, and it goes to `SILVER.previous`.
 """
 
 import logging
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,7 +36,8 @@ log = logging.getLogger(__name__)
 
 _TOTALS, _ORPHANS, _ZONES = "_totals/monthly", "_orphans/trips", "_zones/used"
 _ROW_SCHEMA = StructType([*MONTHLY_SILVER_SCHEMA, *schema_of(source_file=TEXT)])
-_TOTALS_SCHEMA = StructType([*TOTALS_SCHEMA, *schema_of(source_file=TEXT)])
+_SILVER_FILE = "silver_file"
+_TOTALS_SCHEMA = StructType([*TOTALS_SCHEMA, *schema_of(source_file=TEXT, silver_file=TEXT)])
 # Spark's name for the folder of a null value.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -46,8 +47,8 @@ class SilverBatch:
     """An entry of silver's journal.
 
     With it, silver reflects the first `landings` entries of bronze's ledger, and the zones that were stored with
-    batch `zones_since`. All trips that wait for a zone are in that batch or a later one. `written` and `retired`
-    are the partitions that this batch has added and taken away.
+    batch `zones_since`. All trips that wait for a zone are in that batch or a later one. `written` are the partitions
+    that this batch has added, and `retired` the partitions and single files that it has taken away.
     """
 
     batch_id: int
@@ -98,11 +99,11 @@ def update_gold(spark: SparkSession, silver: str, gold: str) -> None:
         return
     live = _live_partitions(batches)
     if len(due) == len(batches):
-        write_marts(_read_totals(spark, silver, live), gold)
+        write_marts(_read_totals(spark, silver, batches, live), gold)
     else:
-        months = {_month_folder(partition) for batch in due for partition in (*batch.written, *batch.retired)}
+        months = {_month_folder(part) for batch in due for part in (*batch.written, *batch.retired)}
         feeding = [partition for partition in live if _month_folder(partition) in months]
-        write_marts(_read_totals(spark, silver, feeding), gold, write=replace_partitions)
+        write_marts(_read_totals(spark, silver, batches, feeding), gold, write=replace_partitions)
         emptied = [f"{mart.name}/{month}" for mart in MARTS for month in months - set(map(_month_folder, feeding))]
         set_aside(spark, gold, emptied, batches[-1].version)
     for marker in markers(batches[-1]):
@@ -119,26 +120,38 @@ def _zone_changes(zones: DataFrame, used: str) -> DataFrame | None:
 def _rows_to_judge_again(
     spark: SparkSession, silver: str, batches: list[SilverBatch], ledger: list[Landing], changes: DataFrame | None
 ) -> tuple[list[str], DataFrame]:
-    """The partitions to retire, and their trips that are still in force. If zones have changed, the orphans too."""
+    """The partitions and files to retire, and their trips still in force. If zones have changed, the orphans too."""
     live, superseded, schema = _live_partitions(batches), is_superseded(ledger), _with_batch(_ROW_SCHEMA)
-    # For each outdated partition, whether all of it is, so that it need not be read.
+    # For each outdated partition or file, whether all of it is, so that it need not be read.
     outdated = {}
     if changes is not None and not (altered := changes.where("old_copies > 0")).isEmpty():
         ends = read_partitions(spark, silver, live, schema).withColumn(ZONE_KEY, F.explode(F.array(*ROUTE)))
         affected = ends.join(broadcast_if_small(altered), ZONE_KEY, "left_semi")
         outdated |= dict.fromkeys(distinct_values(affected, _partition()), False)
     if any(landing.replaced or landing.reissued_month for landing in ledger[batches[-1].landings :]):
-        totals = _read_totals(spark, silver, live).groupBy(_partition())
-        shares = totals.agg(F.bool_and(superseded), F.bool_or(superseded).alias("some"))
-        outdated |= dict(fetch_partitions(shares.where("some").drop("some")))
+        outdated |= _superseded_parts(_read_totals(spark, silver, batches, live), superseded, undivided=outdated)
 
-    rows = read_partitions(spark, silver, [partition for partition, wholly in outdated.items() if not wholly], schema)
+    rows = read_partitions(spark, silver, [part for part, wholly in outdated.items() if not wholly], schema)
     if changes is not None:
         waiting = [f"batch_id={batch.batch_id}" for batch in batches[batches[-1].zones_since :]]
         rows = rows.union(with_month(read_partitions(spark, f"{silver}/{_ORPHANS}", waiting, schema)))
     return sorted(outdated), rows.where(~superseded)
 
 
+def _superseded_parts(totals: DataFrame, superseded: Column, undivided: Collection[str]) -> dict[str, bool]:
+    """The files that hold superseded trips, and for each whether it holds nothing else.
+
+    A partition stands for all its files if none of them would stay, or if it is among the `undivided`.
+    """
+    files = totals.groupBy(_partition().alias("folder"), _file().alias("file")).agg(
+        F.bool_and(superseded).alias("wholly"), F.bool_or(superseded).alias("some")
+    )
+    as_one = F.bool_and("some").over(Window.partitionBy("folder")) | is_among("folder", undivided)
+    parts = files.withColumn("part", F.when(as_one, F.col("folder")).otherwise(F.col("file")))
+    shares = parts.groupBy("part").agg(F.bool_and("wholly"), F.bool_or("some").alias("some"))
+    return dict(fetch_partitions(shares.where("some").drop("some")))
+
+
 def _write_batch(trips: DataFrame, zones: DataFrame, silver: str, batch_id: int, with_zones: bool) -> list[str]:
     """Store a batch with its totals and orphans, in one scan of `trips`, and return its partitions."""
     spark, batch = trips.sparkSession, f"batch_id={batch_id}"
@@ -156,16 +169,22 @@ def _write_batch(trips: DataFrame, zones: DataFrame, silver: str, batch_id: int,
     run_together(spark, [partial(store_judged, trips, zones, store, f"{silver}/{batch}"), *writes])
     filesystem.move_folder(spark, f"{silver}/{batch}/{MONTH}=orphans", f"{silver}/{_ORPHANS}/{batch}")
 
-    totals = monthly_totals(read_declared(spark, f"{silver}/{batch}", _ROW_SCHEMA), also_by=[SOURCE_FILE])
+    stored = read_declared(spark, f"{silver}/{batch}", _ROW_SCHEMA)
+    stored = stored.withColumn(_SILVER_FILE, F.col("_metadata.file_name"))
+    totals = monthly_totals(stored, also_by=[SOURCE_FILE, _SILVER_FILE])
     replace_table(totals.select(*_TOTALS_SCHEMA.names), f"{silver}/{_TOTALS}/{batch}")
-    return [f"{batch}/{_month_folder(found)}" for found in filesystem.matching(spark, f"{silver}/{batch}/{MONTH}=*")]
+    folders = filesystem.matching(spark, f"{silver}/{batch}/{MONTH}=*")
+    return [f"{batch}/{folder.rpartition('/')[2]}" for folder in folders]
 
 
-def _read_totals(spark: SparkSession, silver: str, partitions: Collection[str]) -> DataFrame:
-    """The stored totals of some partitions of silver."""
-    batches = {partition.partition("/")[0] for partition in partitions}
-    totals = read_partitions(spark, f"{silver}/{_TOTALS}", batches, _with_batch(_TOTALS_SCHEMA))
-    return totals.where(is_among(_partition(), partitions))
+def _read_totals(
+    spark: SparkSession, silver: str, batches: Sequence[SilverBatch], partitions: Collection[str]
+) -> DataFrame:
+    """The stored totals of some partitions of silver, without those of the files that `batches` have retired."""
+    folders = {partition.partition("/")[0] for partition in partitions}
+    totals = read_partitions(spark, f"{silver}/{_TOTALS}", folders, _with_batch(_TOTALS_SCHEMA))
+    retired = [part for batch in batches for part in batch.retired if part.rpartition("/")[0] in partitions]
+    return totals.where(is_among(_partition(), partitions) & ~is_among(_file(), retired))
 
 
 def _with_batch(schema: StructType) -> StructType:
@@ -182,5 +201,10 @@ def _partition() -> Column:
     return F.concat(F.lit("batch_id="), "batch_id", F.lit(f"/{MONTH}="), F.coalesce(MONTH, F.lit(_NO_MONTH)))
 
 
-def _month_folder(partition: str) -> str:
-    return partition.rpartition("/")[2]
+def _file() -> Column:
+    """The path below silver of the file that a row of totals sums up. Totals that name none stand for a partition."""
+    return F.concat_ws("/", _partition(), _SILVER_FILE)
+
+
+def _month_folder(part: str) -> str:
+    return part.split("/")[1]
