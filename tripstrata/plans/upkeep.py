@@ -15,6 +15,7 @@ from tripstrata import filesystem
 from tripstrata.functions.clock import month_start
 from tripstrata.functions.money import rounded_sum
 from tripstrata.operators.broadcasts import broadcast_if_small
+from tripstrata.operators.dealing import deal_compressed
 from tripstrata.operators.keyed import (
     aggregate_by_month,
     count_in_both,
@@ -44,8 +45,8 @@ from tripstrata.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Rows are dealt to files by hash. Aiming below the limit keeps the fuller ones from spilling over.
-_FILE_FILL = 0.9
+# Rows are dealt to files in runs. Aiming below the limit keeps the fuller ones from spilling over.
+_RUNS_PER_FILE, _FILE_FILL = 1000, 0.9
 _LAYOUT_SCHEMA = pa.schema({"month": pa.int32(), "files": pa.int64(), "first_task": pa.int64()})
 
 
@@ -65,12 +66,11 @@ def compact_silver(spark: SparkSession, source: str, target: str, max_rows_per_f
     layout = spark.createDataFrame(pa.table([list(quotas), list(quotas.values()), first_tasks], schema=_LAYOUT_SCHEMA))
 
     # A row's place in its source file spreads copies of one record, and is the same on a retry.
-    lot = F.xxhash64("_metadata.row_index", "_metadata.file_size", PICKUP_TIME)
-    compacted = (
-        null_safe_join(rows.withColumns({"month": month, "lot": lot}), broadcast_if_small(layout), ["month"])
-        .repartitionById(max(tasks, 1), (F.col("first_task") + F.pmod("lot", "files")).cast("int"))
-        .select(*SILVER_COLUMNS)
-    )
+    run = F.floor(F.col("_metadata.row_index") / max(1, max_rows_per_file // _RUNS_PER_FILE))
+    lot = F.hash("_metadata.file_path") + run
+    placed = null_safe_join(rows.withColumns({"month": month, "lot": lot}), broadcast_if_small(layout), ["month"])
+    task = F.col("first_task") + F.pmod("lot", "files")
+    compacted = deal_compressed(placed.select(*SILVER_COLUMNS, task.alias("task")), max(tasks, 1), "task")
     stored = stored_as(with_month(compacted), target, MONTH, maxRecordsPerFile=max_rows_per_file)
     return stored.groupBy(MONTH).agg(
         row_count().alias("trip_count"),
