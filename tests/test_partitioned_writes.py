@@ -278,3 +278,9 @@ def test_corrections_take_stray_months_in_small_splits_whatever_the_session_read
     assert_matches_sql(found, STATEMENTS["daily_run_with_corrections"], scattered)
     assert trip_splits == [SMALL_SPLIT] * 5
     assert spark.conf.get(SPLIT_BYTES) == "1g"
+
+
+def test_published_files_take_stray_months_in_small_splits_whatever_the_session_reads(spark, scattered, trip_splits):
+    found = queries.published_folder_run(spark, scattered)
+    assert_matches_sql(found, STATEMENTS["published_folder_run"], scattered)
+    assert trip_splits == [SMALL_SPLIT] * 4
