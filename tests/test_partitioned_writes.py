@@ -284,3 +284,9 @@ def test_published_files_take_stray_months_in_small_splits_whatever_the_session_
     found = queries.published_folder_run(spark, scattered)
     assert_matches_sql(found, STATEMENTS["published_folder_run"], scattered)
     assert trip_splits == [SMALL_SPLIT] * 4
+
+
+def test_bronze_to_gold_takes_stray_months_in_small_splits_whatever_the_session_reads(spark, scattered, trip_splits):
+    found = queries.bronze_to_gold_run(spark, scattered)
+    assert_matches_sql(found, STATEMENTS["bronze_to_gold_run"], scattered)
+    assert trip_splits == [SMALL_SPLIT] * 2
